@@ -1,0 +1,36 @@
+"""Working through several tables in one run, where one failure must not stop the rest."""
+
+import logging
+from collections.abc import Callable, Hashable, Mapping
+from functools import partial
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+from forecourt.runtime import in_parallel
+
+log = logging.getLogger(__name__)
+
+SUCCESS, FAILED = "success", "failed"
+
+Figures = dict[str, Any]
+
+
+class CheckFailed(ValueError):
+    """A table that a job produced does not hold what it should."""
+
+
+def attempt_each(spark: SparkSession, steps: Mapping[Hashable, Callable[[], Figures]]) -> dict[Hashable, Figures]:
+    """Run all steps. Each gives its ``status``, and either the figures that it returned or its ``error``."""
+    outcomes = in_parallel(spark, *(partial(_attempt, name, step) for name, step in steps.items()))
+    return dict(zip(steps, outcomes, strict=True))
+
+
+def _attempt(name: Hashable, step: Callable[[], Figures]) -> Figures:
+    try:
+        return {"status": SUCCESS, **step()}
+    except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
+        log.warning("%s failed: %s", name, error)
+        return {"status": FAILED, "error": str(error)}

@@ -1,0 +1,176 @@
+"""The steps that take listings from raw to featured, preprocessed, final and enriched, shared by all jobs."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.dates import calendar_years
+from forecourt.listings import (
+    BRAND_MEASURES,
+    DAMAGE,
+    DATE_PREFIXES,
+    ID,
+    LISTING_SCHEMA,
+    LONG_TAILED_FEATURE,
+    MAX_PLAUSIBLE_POWER,
+    MIN_GENUINE_PRICE,
+    OUTLIER_FLAG,
+    POSSIBLE_POWER,
+    PRICE,
+    PRODUCTS,
+    RATIOS,
+    REDUNDANT_FEATURES,
+    USELESS_COLUMNS,
+)
+from forecourt.operators import features
+from forecourt.operators.datasets import SCORE, TRAIN, stack, train_rows, unstack
+from forecourt.operators.encoding import GroupStatistics, Vocabulary
+from forecourt.operators.outliers import Fences
+from forecourt.operators.schema import require_columns, require_same_columns, shared_features
+from forecourt.runtime import in_parallel
+from forecourt.sources.store import Store
+from forecourt.sources.tables import read_listings
+
+
+def with_car_age(listings: DataFrame) -> DataFrame:
+    """Add ``car_age``: the year of the sale minus the year of first registration."""
+    return listings.withColumn("car_age", calendar_years("reg_date", "creat_date"))
+
+
+def is_typical() -> Column:
+    """Whether a listing has a plausible power and a genuine price."""
+    return (F.col("power") <= MAX_PLAUSIBLE_POWER) & (F.col(PRICE) >= MIN_GENUINE_PRICE)
+
+
+def log_price() -> Column:
+    """``ln(1 + price)``, which is far less skewed than the price. Null for a negative price."""
+    return F.when(F.col(PRICE) >= 0, F.log1p(PRICE))
+
+
+def with_dates_split(listings: DataFrame) -> DataFrame:
+    """Replace both dates with their parts and the vehicle's age in years and in months."""
+    dated = features.with_date_parts(listings, DATE_PREFIXES)
+    return features.with_age(dated, "reg_date", "creat_date", "car_age").drop(*DATE_PREFIXES)
+
+
+def fit_brand_statistics(train: DataFrame) -> GroupStatistics:
+    """Learn each brand's typical power and mileage."""
+    return GroupStatistics.fit(train, "brand", BRAND_MEASURES)
+
+
+def to_featured(listings: DataFrame, brands: GroupStatistics) -> DataFrame:
+    """Add the date, calendar, ratio and brand features."""
+    return (
+        with_dates_split(listings)
+        .transform(features.with_season_flags, "creat_month")
+        .transform(features.with_quarters, {"reg_quarter": "reg_month", "creat_quarter": "creat_month"})
+        .transform(features.with_smoothed_ratios, RATIOS)
+        .transform(brands.transform)
+    )
+
+
+def to_preprocessed(featured: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Drop the useless columns and encode the damage text, which leaves only numbers."""
+    return vocabulary.transform(featured.drop(*USELESS_COLUMNS))
+
+
+def with_power_clipped(listings: DataFrame) -> DataFrame:
+    """Limit power to what a vehicle can have."""
+    return features.clip(listings, "power", *POSSIBLE_POWER)
+
+
+def to_final(listings: DataFrame) -> DataFrame:
+    """Clip power, and compute the ratios anew so that they agree with it. Doing so twice changes nothing."""
+    return features.with_safe_ratios(with_power_clipped(listings), RATIOS)
+
+
+def to_enriched(final: DataFrame) -> DataFrame:
+    """Trade the redundant features for squares and interactions."""
+    return features.with_products(final.drop(*REDUNDANT_FEATURES), PRODUCTS)
+
+
+def with_outlier_flag(listings: DataFrame, train: DataFrame) -> DataFrame:
+    """Flag, as 0 or 1, the listings whose long-tailed feature lies outside the fences of ``train``."""
+    return listings.withColumn(OUTLIER_FLAG, Fences.fit(train, LONG_TAILED_FEATURE).is_outlier().cast("long"))
+
+
+def model_ready_checks() -> dict[str, Column]:
+    """What final listings should satisfy: possible power, and ratios that are neither negative nor missing."""
+    return {"power": F.col("power").between(*POSSIBLE_POWER)} | {ratio: F.col(ratio) >= 0 for ratio in RATIOS}
+
+
+def model_features(stacked: DataFrame) -> list[str]:
+    """The numeric columns of both datasets, other than the id."""
+    tables = unstack(stacked, PRICE)
+    return shared_features(tables[TRAIN], tables[SCORE], exclude=[ID])
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """All that is learned on the way from raw listings to model features."""
+
+    brands: GroupStatistics
+    vocabulary: Vocabulary
+
+    @classmethod
+    def fit(cls, listings: DataFrame) -> "Preparation":
+        """Learn the brand statistics from the training rows, and the vocabulary from all rows."""
+        learned = in_parallel(
+            listings.sparkSession,
+            lambda: fit_brand_statistics(train_rows(listings)),
+            lambda: Vocabulary.fit(listings, DAMAGE),
+        )
+        return cls(*learned)
+
+    def preprocessed(self, listings: DataFrame) -> DataFrame:
+        """Raw listings as numeric features, with power unclipped."""
+        needed = (name for name in LISTING_SCHEMA.names if name not in (PRICE, *USELESS_COLUMNS))
+        require_columns(listings, needed, "the listing table")
+        return to_preprocessed(to_featured(listings, self.brands), self.vocabulary)
+
+    def final(self, listings: DataFrame) -> DataFrame:
+        """Raw listings as the features that most models are trained on."""
+        return to_final(self.preprocessed(listings))
+
+    def save(self, store: Store, name: str = "preparation") -> None:
+        """Store both parts as one version."""
+        with store.new_version(name) as path:
+            folder = Store(store.spark, path)
+            in_parallel(store.spark, lambda: self.brands.save(folder), lambda: self.vocabulary.save(folder))
+
+    @classmethod
+    def load(cls, store: Store, name: str = "preparation") -> "Preparation":
+        """Restore a saved preparation."""
+        folder = Store(store.spark, store.path(name))
+        return cls(*in_parallel(store.spark, lambda: GroupStatistics.load(folder), lambda: Vocabulary.load(folder)))
+
+
+def read_preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both datasets, preprocessed straight from the raw tables."""
+    listings = read_listings(spark, data_dir)
+    return Preparation.fit(listings).preprocessed(listings)
+
+
+def read_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both datasets in their final form, straight from the raw tables."""
+    return to_final(read_preprocessed(spark, data_dir))
+
+
+def write_stage(stage: Store, stacked: DataFrame) -> DataFrame:
+    """Store a stage as a training and a scoring table, and return it as read from them."""
+    tables = unstack(stacked, PRICE)
+    stored = in_parallel(stage.spark, *(partial(stage.write, dataset, table) for dataset, table in tables.items()))
+    return _stack_matching(dict(zip(tables, stored, strict=True)))
+
+
+def read_stage(stage: Store) -> DataFrame:
+    """The current tables of a stored stage."""
+    return _stack_matching({dataset: stage.read(dataset) for dataset in (TRAIN, SCORE)})
+
+
+def _stack_matching(tables: Mapping[str, DataFrame]) -> DataFrame:
+    require_same_columns(tables[TRAIN], tables[SCORE], PRICE)
+    return stack(tables)

@@ -1,0 +1,100 @@
+"""The steps that all price-model jobs share: hold out, fit, price, report and hand in."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from itertools import islice
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.listings import ID, PRICE
+from forecourt.operators.boosting import PREDICTION, VALIDATION, BoostedModel, BoostingParams
+from forecourt.operators.datasets import DATASET, is_train, stack
+from forecourt.operators.metrics import regression_metrics
+from forecourt.operators.rules import failure_counts
+from forecourt.operators.sampling import in_holdout
+from forecourt.plans import stages
+from forecourt.plans.outcomes import CheckFailed
+from forecourt.runtime import checkpoint, in_parallel
+from forecourt.sources.delimited import write_csv
+from forecourt.sources.store import Store
+
+# MLlib scans the data once per tree level, so jobs stop after this many boosted trees unless the caller
+# passes a larger budget, or None for the full length of the settings below.
+DEFAULT_BUDGET = 10
+
+BRISK = BoostingParams(rounds=1_000, learning_rate=0.05, min_leaf_rows=5, row_share=0.8, feature_share=0.8, patience=50)
+PATIENT = BoostingParams(rounds=5_000, learning_rate=0.02, min_leaf_rows=10, patience=100)
+THOROUGH = replace(PATIENT, rounds=8_000)
+
+PRICED_COLUMNS = (DATASET, ID, PRICE, VALIDATION)
+REPORTED_FEATURES = 20
+
+
+def with_holdout(listings: DataFrame, target: str = PRICE) -> DataFrame:
+    """Mark a fifth of the training listings that have a target, and keep the table for the scans to come."""
+    return checkpoint(listings.withColumn(VALIDATION, is_train() & F.isnotnull(target) & in_holdout(ID)))
+
+
+def fit_price_model(
+    listings: DataFrame, params: BoostingParams, categories: Mapping[str, list[int]] | None = None
+) -> BoostedModel:
+    """Fit the price on all features of listings that have a holdout."""
+    return BoostedModel.fit(listings, stages.model_features(listings), PRICE, ID, params, categories)
+
+
+def price_and_publish(
+    store: Store,
+    listings: DataFrame,
+    model: BoostedModel,
+    floor: float | None = 0.0,
+    keep: Sequence[str] = (),
+    watched: Sequence[str] = (),
+) -> DataFrame:
+    """Price all listings, then store the model, the submission, the errors and the importances."""
+    priced = checkpoint(model.predict(listings, floor=floor).select(*PRICED_COLUMNS, PREDICTION, *keep))
+    in_parallel(
+        store.spark,
+        lambda: model.save(store),
+        lambda: write_submission(store, priced),
+        lambda: report_errors(store, priced),
+        lambda: report_importances(store, model, watched),
+    )
+    return priced
+
+
+def write_submission(store: Store, priced: DataFrame) -> None:
+    """Store the prices of the scoring listings as CSV with the columns ``sale_id`` and ``price``."""
+    with store.new_version("submission") as path:
+        write_csv(priced.where(~is_train()).select(ID, F.col(PREDICTION).alias(PRICE)), path)
+
+
+def report_errors(store: Store, priced: DataFrame, predictions: Sequence[str] = (PREDICTION,)) -> None:
+    """Report RMSE, MAE and R2 of each prediction column, on the holdout and on all priced listings."""
+    parts = priced.withColumn("part", F.expr(f"explode(IF({VALIDATION}, array('validation', 'all'), array('all')))"))
+    store.report("errors", stack({name: regression_metrics(parts, PRICE, name, ["part"]) for name in predictions}, "column"))
+
+
+def report_importances(store: Store, model: BoostedModel, watched: Sequence[str] = ()) -> None:
+    """Report the most important features, and the importance and place of the ``watched`` ones."""
+    ranking = [
+        {"feature": feature, "importance": importance, "place": place}
+        for place, (feature, importance) in enumerate(model.importances.items(), start=1)
+    ]
+    findings = {"most_important": ranking[:REPORTED_FEATURES], "watched": [row for row in ranking if row["feature"] in watched]}
+    store.report("importances", {"best_round": model.curve.best_round, **findings})
+
+
+def most_important(model: BoostedModel, n: int) -> dict[str, float]:
+    """The ``n`` most important features with their importance."""
+    return dict(islice(model.importances.items(), n))
+
+
+def check_model_ready(store: Store, listings: DataFrame) -> None:
+    """Report negative or missing ratios, and refuse listings whose power has not been clipped."""
+    checks = stages.model_ready_checks()
+    checks["power"] |= F.isnull("power")
+    failures = {row.check_name: row.n_failed for row in failure_counts(listings, checks).collect()}
+    store.report("failed_checks", failures)
+    if failures["power"]:
+        raise CheckFailed(f"{failures['power']} listings have an impossible power")
