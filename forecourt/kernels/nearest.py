@@ -17,9 +17,13 @@ def nearest_in_block(
     Returns their mean squared differences and their positions, nearest first, with ties to the earlier
     donor. Places for which no donor qualifies hold infinity.
     """
-    tree, regions = split_space(donors, _REGION_ROWS)
     best = np.full((len(points), k), np.inf)
     chosen = np.zeros((len(points), k), dtype=np.int64)
+    if not len(points):
+        return best, chosen
+
+    # Fine regions only repay their cost when many points search them.
+    tree, regions = split_space(donors, _REGION_ROWS * max(1.0, np.sqrt(len(donors) / len(points)) / 3))
     radius = radius.copy()
     reach = radius * thoroughness
 

@@ -13,19 +13,25 @@ Node = int | tuple
 # Bounds and distances are summed in different orders, so a tie may differ by rounding.
 _ROUNDING_MARGIN = 1 + 1e-9
 
+# This many rows are enough to choose where to cut.
+_ROWS_PER_CUT = 256
+
 
 def split_space(points: np.ndarray, region_rows: float) -> tuple[Node, list[np.ndarray]]:
     """Halve the points along their widest axis until each region is small. Also gives the regions' rows."""
     regions = []
 
     def split(rows: np.ndarray) -> Node:
-        cut = _widest_cut(points[rows]) if len(rows) > region_rows else None
+        cut = None
+        if len(rows) > region_rows:
+            cut = _widest_cut(points[rows[:: 1 + len(rows) // _ROWS_PER_CUT]]) or _widest_cut(points[rows])
         if cut is None:
             regions.append(rows)
             return len(regions) - 1
         axis, threshold = cut
         values = points[rows, axis]
-        return axis, threshold, *(split(rows[side]) for side in (values <= threshold, values > threshold, np.isnan(values)))
+        sides = (values <= threshold, values > threshold, np.isnan(values))
+        return axis, threshold, *(split(rows[side]) for side in sides)
 
     return split(np.arange(len(points))), regions
 

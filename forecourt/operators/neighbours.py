@@ -30,58 +30,72 @@ from forecourt.runtime import checkpoint, checkpoint_and_measure, in_parallel, t
 
 MIN_BLOCK_ROWS = 1_000
 MAX_BLOCK_ROWS = 250_000
-PREFERRED_BLOCKS = 24
+PREFERRED_BLOCKS = 64
 REQUESTS_PER_LANE = 100_000
 MAX_SAMPLE_ROWS = 1_000_000
 
 _SAMPLE_ROWS_PER_BLOCK = 64
 _MIN_SAMPLE_ROWS_PER_REGION = 8
-_REQUEST = ["space", "slot", "point"]
-_VISIT_SCHEMA = "space bigint, slot int, point array<double>, salt bigint, radius double, block bigint"
+
+_FINGERPRINT = ["hash_a", "hash_b"]
+_REQUEST = [*_FINGERPRINT, "slot"]
+_VISIT_SCHEMA = "hash_a bigint, hash_b bigint, slot int, space bigint, point array<double>, radius double, block bigint"
 _FINDS_SCHEMA = f"{_VISIT_SCHEMA}, finds array<struct<distance double, donor_id bigint, value double>>"
 
 
 def with_neighbours(
-    requests: DataFrame, donors: DataFrame, k: int, slack: float = 0.0, block_rows: int | None = None
+    requests: DataFrame,
+    donors: DataFrame,
+    k: int,
+    slack: float = 0.0,
+    block_rows: int | None = None,
+    requests_per_lane: int = REQUESTS_PER_LANE,
 ) -> DataFrame:
-    """Add ``neighbours``: the up to ``k`` nearest donors as (distance, donor_id, value), or null if none.
+    """Replace ``point`` with ``neighbours``: up to ``k`` structs (distance, donor_id, value), or null if none.
 
     ``requests`` has the columns ``space``, ``slot`` and ``point``; ``donors`` has ``space``, ``donor_id``
     and ``point``. A request is served by the donors of its space whose point has a value at its slot
-    and shares some coordinate with its own. Ties go to the smaller id.
+    and shares some coordinate with its own. The nearest come first, and ties go to the smaller id.
 
     With ``slack`` above 0 the search is approximate and visits fewer blocks: no neighbour is more than
     ``1 + slack`` times as far away as the true one in its place (Arya et al. 1998).
     """
-    spark = requests.sparkSession
-    salted = {"salt": F.xxhash64("point")}
-    contenders = top_rows(donors.withColumns(salted), ["donor_id"], k, ["salt", "space", "point"]).drop("place")
-    distinct = requests.select(*_REQUEST).where("array_max(point) IS NOT NULL").distinct()
+    spark, requests = requests.sparkSession, _fingerprinted(requests)
+    contenders = top_rows(_fingerprinted(donors), ["donor_id"], k, _FINGERPRINT).drop("place", "hash_b")
+    answerable = requests.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
+    distinct = answerable.select(*_REQUEST, "space", "point").dropDuplicates(_REQUEST)
     (contenders, pool), (distinct, demand) = in_parallel(
         spark,
         lambda: checkpoint_and_measure(contenders, n=F.count("*")),
-        lambda: checkpoint_and_measure(distinct.withColumns(salted | {"radius": F.lit(math.inf)}), n=F.count("*")),
+        lambda: checkpoint_and_measure(distinct.withColumn("radius", F.lit(math.inf)), n=F.count("*")),
     )
 
     block_rows = block_rows or min(max(pool["n"] // PREFERRED_BLOCKS, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     layout = spark.sparkContext.broadcast(_plan_blocks(contenders, pool["n"], block_rows))
     search = _BlockSearch(
-        donors=_with_block(contenders, layout, use_blanks=True),
+        donors=_with_block(contenders, layout, use_blanks=True).drop("hash_a"),
         k=k,
         thoroughness=(1 + slack) ** -2,
-        n_requests=demand["n"],
+        requests_per_lane=requests_per_lane if demand["n"] > requests_per_lane else None,
         n_tasks=task_count(spark, pool["n"] + demand["n"], MIN_BLOCK_ROWS, 2 * MAX_BLOCK_ROWS),
     )
     at_home = checkpoint(search.run(_with_block(distinct, layout, use_blanks=False)))
     nearby = search.run(_further_visits(at_home.drop("finds"), layout, search.thoroughness))
 
-    finds = at_home.unionByName(nearby).select("salt", *_REQUEST, F.inline("finds"))
+    finds = at_home.unionByName(nearby).select(*_REQUEST, F.inline("finds"))
     nearest = (
-        top_rows(finds, ["distance", "donor_id"], k, ["salt", *_REQUEST])
-        .groupBy("salt", *_REQUEST)
+        top_rows(finds, ["distance", "donor_id"], k, _REQUEST)
+        .groupBy(*_REQUEST)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "donor_id", "value"))).alias("neighbours"))
     )
-    return Lookup.of(nearest.drop("salt"), _REQUEST).attach(requests)
+    return Lookup.of(nearest, _REQUEST).attach(requests.drop("point")).drop(*_FINGERPRINT)
+
+
+def _fingerprinted(df: DataFrame) -> DataFrame:
+    """Add 128 bits that identify a point within its space. Gaps become NaN, because a hash skips nulls."""
+    return df.withColumn("point", F.expr("transform(point, value -> coalesce(value, double('NaN')))")).withColumns(
+        {half: F.xxhash64(F.lit(half), "space", "point") for half in _FINGERPRINT}
+    )
 
 
 def _plan_blocks(donors: DataFrame, n_donors: int, block_rows: int) -> dict:
@@ -91,7 +105,7 @@ def _plan_blocks(donors: DataFrame, n_donors: int, block_rows: int) -> dict:
     serves spaces that are too small to show in the sample, each with a single block.
     """
     share = min(1.0, _SAMPLE_ROWS_PER_BLOCK / block_rows, MAX_SAMPLE_ROWS / max(n_donors, 1))
-    sample = donors.where(random_fraction("donor_id", "regions") < share).toArrow().sort_by("donor_id")
+    sample = donors.where(random_fraction("hash_a", "regions") < share).toArrow().sort_by("donor_id")
     points = to_matrix(sample["point"])
     layout = {None: (0, np.array([0, 1]))}
     for space, rows in groups_of(sample["space"].to_numpy()):
@@ -113,7 +127,7 @@ def _with_block(df: DataFrame, layout: Broadcast, use_blanks: bool) -> DataFrame
             blocks[rows] = starts[regions] + salts.to_numpy()[rows] % (starts[regions + 1] - starts[regions])
         return pa.array(blocks)
 
-    return df.withColumn("block", block_of("space", "point", "salt"))
+    return df.withColumn("block", block_of("space", "point", "hash_a"))
 
 
 def _further_visits(searched: DataFrame, layout: Broadcast, thoroughness: float) -> DataFrame:
@@ -136,12 +150,16 @@ def _further_visits(searched: DataFrame, layout: Broadcast, thoroughness: float)
 
 @dataclass(frozen=True)
 class _BlockSearch:
-    """Brings visits and donors together by block, and searches each block."""
+    """Brings visits and donors together by block, and searches each block.
+
+    A block with more than ``requests_per_lane`` visits is searched by several tasks. That is None if
+    there are too few requests for it to happen.
+    """
 
     donors: DataFrame
     k: int
     thoroughness: float
-    n_requests: int
+    requests_per_lane: int | None
     n_tasks: int
 
     def run(self, visits: DataFrame) -> DataFrame:
@@ -150,14 +168,14 @@ class _BlockSearch:
 
         def search_block(visitors: pa.Table, donors: pa.Table) -> pa.Table:
             donors = donors.sort_by("donor_id")
-            slots, points = visitors["slot"].to_numpy(), to_matrix(donors["point"])
+            slots, ids, points = visitors["slot"].to_numpy(), donors["donor_id"].to_numpy(), to_matrix(donors["point"])
             best, chosen = nearest_in_block(
                 to_matrix(visitors["point"]), slots, visitors["radius"].to_numpy(), points, k, thoroughness
             )
             is_found = np.isfinite(best)
             n_found, winners = is_found.sum(axis=1), chosen[is_found]
             finds = pa.StructArray.from_arrays(
-                [np.sqrt(best[is_found]), donors["donor_id"].to_numpy()[winners], points[winners, slots.repeat(n_found)]],
+                [np.sqrt(best[is_found]), ids[winners], points[winners, slots.repeat(n_found)]],
                 ["distance", "donor_id", "value"],
             )
             narrowed = visitors.set_column(visitors.column_names.index("radius"), "radius", pa.array(best[:, -1]))
@@ -165,8 +183,8 @@ class _BlockSearch:
             return narrowed.drop_columns(LANE).append_column("finds", per_visit)
 
         keys = ["space", "block"]
-        if self.n_requests > REQUESTS_PER_LANE:
-            sides = spread_hot_keys(checkpoint(visits), self.donors, keys, REQUESTS_PER_LANE, F.xxhash64("salt"))
+        if self.requests_per_lane:
+            sides = spread_hot_keys(checkpoint(visits), self.donors, keys, self.requests_per_lane, F.col("hash_b"))
         else:
             sides = (side.withColumn(LANE, F.lit(0)) for side in (visits, self.donors))
         visits, donors = (side.repartition(self.n_tasks, *keys, LANE).groupBy(*keys, LANE) for side in sides)

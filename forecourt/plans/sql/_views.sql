@@ -1,17 +1,21 @@
 WITH
--- The three listing tables in one, with NaN read as null.
+-- The three listing tables in one, with NaN read as null. NaN is found by its text, because DuckDB
+-- concludes from Parquet's column ranges, which leave NaN out, that isnan() is never true.
 all_listings AS (
     SELECT * REPLACE (
-        IF(isnan(model), NULL, model) AS model, IF(isnan(body_type), NULL, body_type) AS body_type,
-        IF(isnan(fuel_type), NULL, fuel_type) AS fuel_type, IF(isnan(gearbox), NULL, gearbox) AS gearbox,
-        IF(isnan(kilometer), NULL, kilometer) AS kilometer, IF(isnan(v_0), NULL, v_0) AS v_0,
-        IF(isnan(v_1), NULL, v_1) AS v_1, IF(isnan(v_2), NULL, v_2) AS v_2,
-        IF(isnan(v_3), NULL, v_3) AS v_3, IF(isnan(v_4), NULL, v_4) AS v_4,
-        IF(isnan(v_5), NULL, v_5) AS v_5, IF(isnan(v_6), NULL, v_6) AS v_6,
-        IF(isnan(v_7), NULL, v_7) AS v_7, IF(isnan(v_8), NULL, v_8) AS v_8,
-        IF(isnan(v_9), NULL, v_9) AS v_9, IF(isnan(v_10), NULL, v_10) AS v_10,
-        IF(isnan(v_11), NULL, v_11) AS v_11, IF(isnan(v_12), NULL, v_12) AS v_12,
-        IF(isnan(v_13), NULL, v_13) AS v_13, IF(isnan(v_14), NULL, v_14) AS v_14
+        IF(model::TEXT LIKE '%nan', NULL, model) AS model,
+        IF(body_type::TEXT LIKE '%nan', NULL, body_type) AS body_type,
+        IF(fuel_type::TEXT LIKE '%nan', NULL, fuel_type) AS fuel_type,
+        IF(gearbox::TEXT LIKE '%nan', NULL, gearbox) AS gearbox,
+        IF(kilometer::TEXT LIKE '%nan', NULL, kilometer) AS kilometer,
+        IF(v_0::TEXT LIKE '%nan', NULL, v_0) AS v_0, IF(v_1::TEXT LIKE '%nan', NULL, v_1) AS v_1,
+        IF(v_2::TEXT LIKE '%nan', NULL, v_2) AS v_2, IF(v_3::TEXT LIKE '%nan', NULL, v_3) AS v_3,
+        IF(v_4::TEXT LIKE '%nan', NULL, v_4) AS v_4, IF(v_5::TEXT LIKE '%nan', NULL, v_5) AS v_5,
+        IF(v_6::TEXT LIKE '%nan', NULL, v_6) AS v_6, IF(v_7::TEXT LIKE '%nan', NULL, v_7) AS v_7,
+        IF(v_8::TEXT LIKE '%nan', NULL, v_8) AS v_8, IF(v_9::TEXT LIKE '%nan', NULL, v_9) AS v_9,
+        IF(v_10::TEXT LIKE '%nan', NULL, v_10) AS v_10, IF(v_11::TEXT LIKE '%nan', NULL, v_11) AS v_11,
+        IF(v_12::TEXT LIKE '%nan', NULL, v_12) AS v_12, IF(v_13::TEXT LIKE '%nan', NULL, v_13) AS v_13,
+        IF(v_14::TEXT LIKE '%nan', NULL, v_14) AS v_14
     )
     FROM (
         SELECT 'train' AS dataset, * FROM train_listings
@@ -214,7 +218,7 @@ damage_fills AS (
 ),
 
 -- The logs of outside models and searches.
-predictions AS (SELECT DISTINCT sale_id, model_name, IF(isnan(prediction), NULL, prediction) AS prediction FROM logged_predictions),
+predictions AS (SELECT DISTINCT sale_id, model_name, IF(prediction::TEXT LIKE '%nan', NULL, prediction) AS prediction FROM logged_predictions),
 model_errors AS (
     SELECT model_name, row_group, count(*) AS n_pairs, sqrt(avg((prediction - price) ** 2)) AS rmse,
         avg(abs(prediction - price)) AS mae, 1 - avg((prediction - price) ** 2) / nullif(var_pop(price), 0) AS r2
@@ -224,4 +228,4 @@ model_errors AS (
     )
     GROUP BY ALL
 ),
-trials AS (SELECT * REPLACE (IF(isnan(rmse), NULL, rmse) AS rmse) FROM tuning_trials)
+trials AS (SELECT * REPLACE (IF(rmse::TEXT LIKE '%nan', NULL, rmse) AS rmse) FROM tuning_trials)
