@@ -133,17 +133,21 @@ def _with_block(df: DataFrame, layout: Broadcast, use_blanks: bool) -> DataFrame
 def _further_visits(searched: DataFrame, layout: Broadcast, thoroughness: float) -> DataFrame:
     """A copy of each request for every other block that may hold a donor within its radius."""
 
+    def itineraries(requests: pa.Table) -> Iterator[pa.RecordBatch]:
+        points, homes = to_matrix(requests["point"]), requests["block"].to_numpy()
+        reach = requests["radius"].to_numpy() * thoroughness
+        for space, rows in groups_of(requests["space"].to_numpy()):
+            tree, starts = layout.value.get(space, layout.value[None])
+            for region, near in within_reach(tree, points[rows], reach[rows]):
+                visitors, blocks = np.meshgrid(rows[near], np.arange(starts[region], starts[region + 1]))
+                is_away = homes[visitors] != blocks
+                yield pa.record_batch({"request": visitors[is_away], "block": blocks[is_away]})
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_blocks(batches, REQUESTS_PER_LANE):
-            points, homes = to_matrix(table["point"]), table["block"].to_numpy()
-            reach = table["radius"].to_numpy() * thoroughness
-            (requests,) = table.drop_columns("block").combine_chunks().to_batches()
-            for space, rows in groups_of(table["space"].to_numpy()):
-                tree, starts = layout.value.get(space, layout.value[None])
-                for region, near in within_reach(tree, points[rows], reach[rows]):
-                    for block in range(starts[region], starts[region + 1]):
-                        visitors = rows[near][homes[rows[near]] != block]
-                        yield requests.take(visitors).append_column("block", pa.repeat(block, len(visitors)))
+        for requests in in_blocks(batches, REQUESTS_PER_LANE):
+            for visits in in_blocks(itineraries(requests), REQUESTS_PER_LANE):
+                copies = requests.drop_columns("block").take(visits["request"].combine_chunks())
+                yield from copies.append_column("block", visits["block"].combine_chunks()).to_batches()
 
     return searched.mapInArrow(route, _VISIT_SCHEMA)
 

@@ -1,12 +1,15 @@
 """Repeatable samples and splits. The same ids and seed give the same rows, however they are stored."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import DEFAULT_SEED, random_fraction, random_key
+from forecourt.functions.points import POINT
+from forecourt.operators.lookup import Lookup
 from forecourt.operators.ranking import Order, number_rows
 
 HOLDOUT_SHARE = 0.2
@@ -33,6 +36,39 @@ def sample_rows(
     )
 
 
+def weighted_sample(
+    points: DataFrame, size: int, id_column: str, by: Sequence[str] = (), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """About ``size`` rows of each ``by`` group, each with the ``weight`` of the rows that it stands for.
+
+    Rare, far-off points weigh heavily on distances, and a uniform sample would miss them. So half of
+    the sample is drawn in proportion to the squared distance of a row's ``point`` from its group's mean
+    (Bachem, Lucic and Krause 2018). A group of at most ``size`` rows is taken whole.
+    """
+    keys = [*by, "_width"]
+    sized = points.withColumn("_width", F.size(POINT))
+    shapes = (
+        sized.select(*keys, F.posexplode(POINT))
+        .groupBy(*keys, "pos")
+        .agg(F.expr("count(*) AS n"), F.expr("avg(col) AS mean"), F.expr("var_pop(col) AS variance"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("max(n) AS _rows"),
+            F.expr("sort_array(collect_list(struct(pos, mean))).mean AS _centre"),
+            F.expr("sum(variance) AS _variance"),
+        )
+    )
+    squared_distance = f"aggregate(zip_with({POINT}, _centre, (x, y) -> (x - y) * (x - y)), 0D, (x, y) -> x + y)"
+    remoteness = f"coalesce(try_divide({squared_distance}, _variance), 1D)"
+    chance = F.expr(f"IF(_rows <= {size}, 1D, least(1D, {size} / _rows * (1 + {remoteness}) / 2))")
+    return (
+        Lookup.of(shapes, keys)
+        .attach(sized)
+        .where(random_fraction(id_column, "weighted sample", seed) < chance)
+        .select(*points.columns, (1 / chance).alias("weight"))
+    )
+
+
 def every_nth(df: DataFrame, step: int, order: Order) -> DataFrame:
     """The rows at positions 0, ``step``, ``2 * step`` and so on, with that position as ``row_no``."""
     numbered, _ = number_rows(df, order, "row_no", start=0)

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import double_literal, quoted
+from forecourt.functions.points import POINT, projection
 from forecourt.functions.statistics import population_std
 from forecourt.operators.correlation import correlation_matrix
 from forecourt.operators.profile import COLUMN, VALUE, to_cells
 
-POINT = "point"
-
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -74,8 +73,5 @@ class PrincipalComponents:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the projections ``pc1``, ``pc2`` and so on."""
-        projections = {
-            f"pc{number}": F.expr(" + ".join(f"{POINT}[{i}] * {double_literal(weight)}" for i, weight in enumerate(axis)))
-            for number, axis in enumerate(self.axes, start=1)
-        }
+        projections = {f"pc{number}": projection(axis) for number, axis in enumerate(self.axes, start=1)}
         return df.select("*", self.standardizer.point()).withColumns(projections).drop(POINT)

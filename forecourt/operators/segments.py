@@ -1,5 +1,6 @@
 """Describing, assigning and merging segments, whether they come from clustering or from elsewhere."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,22 +11,20 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.arithmetic import is_true
 from forecourt.functions.columns import named
+from forecourt.functions.points import POINT, mean_point
 from forecourt.functions.statistics import sample_std
 from forecourt.kernels.arrays import to_matrix
 from forecourt.kernels.centres import nearest_centres
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.scaling import POINT
-from forecourt.runtime import checkpoint, collect_bounded
+from forecourt.runtime import checkpoint, checkpoint_and_measure
 from forecourt.sources.store import Store
 
 MIN_SEGMENT_ROWS = 100
 BALANCED_SIZE_RATIO = 0.3
 EVEN_SIZE_VARIATION = 0.5
+CENTRES_PER_BROADCAST = 50_000
 
-# Centres are broadcast. More labels than this are ids rather than segments, and are refused.
-MAX_SEGMENTS = 100_000
-
-_NEAREST = "struct<label: bigint, squared_distance: double>"
+_NEAREST = "struct<squared_distance: double, label: bigint>"
 
 
 def nearest_centre(
@@ -34,13 +33,11 @@ def nearest_centre(
     labels: Sequence[int] | None = None,
     scales: Sequence[Sequence[float | None]] | None = None,
 ) -> Column:
-    """The ``label`` of the centre nearest to a row's ``point`` and its ``squared_distance``, as a struct.
+    """The ``squared_distance`` from a row's ``point`` to the nearest centre and its ``label``, as a struct.
 
     The first centre wins a tie, and labels default to positions. With ``scales``, each difference is
     divided by the centre's own scale for that coordinate. Terms with a null in them are skipped.
     """
-    if not centres:
-        return F.lit(None).cast(_NEAREST)
     matrix = np.array(centres, dtype=float)
     shared = spark.sparkContext.broadcast(
         (
@@ -54,33 +51,15 @@ def nearest_centre(
     def nearest(points: pa.Array) -> pa.Array:
         all_centres, all_scales, all_labels = shared.value
         positions, squared = nearest_centres(to_matrix(points), all_centres, all_scales)
-        return pa.StructArray.from_arrays([all_labels[positions], squared], ["label", "squared_distance"])
+        return pa.StructArray.from_arrays([squared, all_labels[positions]], ["squared_distance", "label"])
 
     return nearest(POINT)
 
 
-def mean_point(width: int) -> Column:
-    """An aggregate for the mean of the ``point`` arrays, named ``centre``."""
-    return F.expr(f"array({', '.join(f'avg({POINT}[{axis}])' for axis in range(width))}) AS centre")
-
-
-def inertia(width: int) -> Column:
-    """An aggregate for the summed squared distances of the ``point`` arrays to their mean."""
-    return F.expr(f"count(*) * ({' + '.join(f'var_pop({POINT}[{axis}])' for axis in range(width))}) AS inertia")
-
-
-def squared_distance_to_centre(width: int) -> Column:
-    """The squared distance between a row's ``point`` and its ``centre``."""
-    differences = (f"({POINT}[{axis}] - centre[{axis}])" for axis in range(width))
-    return F.expr(" + ".join(f"{difference} * {difference}" for difference in differences))
-
-
 def assign_to_nearest(points: DataFrame, labelled: DataFrame, segment: str, width: int) -> DataFrame:
     """Add the ``segment`` whose mean among the ``labelled`` points is nearest, and the ``distance`` to it."""
-    means = labelled.dropna(subset=segment).groupBy(segment).agg(mean_point(width))
-    rows = sorted(collect_bounded(means, MAX_SEGMENTS, "segments"))
-    nearest = nearest_centre(points.sparkSession, [row.centre for row in rows], [row[segment] for row in rows])
-    return points.withColumns({segment: nearest.label, "distance": F.sqrt(nearest.squared_distance)})
+    means = labelled.dropna(subset=segment).groupBy(F.col(segment).alias("label")).agg(mean_point(width))
+    return _with_nearest(points, means.withColumn("scales", F.array_repeat(F.lit(1.0), width)), segment)
 
 
 def segment_sizes(df: DataFrame, *keys: str) -> DataFrame:
@@ -120,16 +99,13 @@ class SegmentMerger:
         """Compare segments by their means, in standard deviations of the large segment."""
         figures = {
             "is_large": F.count("*") >= min_rows,
-            POINT: F.array(*(F.avg(name) for name in columns)),
+            "centre": F.array(*(F.avg(name) for name in columns)),
             "scales": F.array(*(F.nullif(sample_std(name), F.lit(0.0)) for name in columns)),
         }
         profiles = checkpoint(train.dropna(subset=segment).groupBy(segment).agg(*named(figures)))
-        large = collect_bounded(profiles.where("is_large").orderBy(segment), MAX_SEGMENTS, "large segments")
-        nearest = nearest_centre(train.sparkSession, *([row[name] for row in large] for name in (POINT, segment, "scales")))
-        moves = profiles.where("NOT is_large").select(
-            segment, nearest.label.alias("merged_segment"), F.sqrt(nearest.squared_distance).alias("distance")
-        )
-        return cls(Lookup.of(moves, [segment]))
+        tiny = profiles.where("NOT is_large").withColumnRenamed("centre", POINT)
+        moves = _with_nearest(tiny, profiles.where("is_large").withColumnRenamed(segment, "label"), "merged_segment")
+        return cls(Lookup.of(moves.select(segment, "merged_segment", "distance"), [segment]))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``merged_segment``, and for the rows that move the ``distance`` between the two segments."""
@@ -144,3 +120,20 @@ class SegmentMerger:
         """Restore a saved merger."""
         moves = store.read("moves")
         return cls(Lookup.of(moves, moves.drop("merged_segment", "distance").columns))
+
+
+def _with_nearest(points: DataFrame, centres: DataFrame, name: str) -> DataFrame:
+    """Add the label of the nearest of a table of centres as ``name``, the smallest on ties, and its ``distance``.
+
+    Centres are broadcast in portions of bounded size, and each further portion costs one more pass.
+    """
+    stored, measured = checkpoint_and_measure(centres.select("label", "centre", "scales"), n=F.count("*"))
+    n_portions = math.ceil(measured["n"] / CENTRES_PER_BROADCAST)
+    points = points.withColumn("_nearest", F.lit(None).cast(_NEAREST))
+    for number in range(n_portions):
+        if portion := sorted(stored.where(F.pmod(F.xxhash64("label"), n_portions) == number).collect()):
+            labels, means, scales = zip(*portion, strict=True)
+            nearest = F.least("_nearest", nearest_centre(points.sparkSession, means, labels, scales))
+            points = (checkpoint(points) if number else points).withColumn("_nearest", nearest)
+    found = {name: F.col("_nearest.label"), "distance": F.sqrt("_nearest.squared_distance")}
+    return points.withColumns(found).drop("_nearest")

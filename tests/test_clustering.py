@@ -3,8 +3,8 @@ import pandas as pd
 import pytest
 
 from forecourt.listings import ANCHORS, CODES_WITH_GAPS
-from forecourt.operators import silhouette
-from forecourt.operators.kmeans import KMeans, PointSet, clearest
+from forecourt.operators import segments, silhouette
+from forecourt.operators.kmeans import KMeans, clearest
 from forecourt.operators.segments import SegmentMerger, assign_to_nearest
 from forecourt.plans import clustering, stages
 from forecourt.plans.market import Segmenter
@@ -40,19 +40,24 @@ def test_planted_clusters_are_found_beyond_the_sample(spark):
     planted = np.array([[-20.0, 0], [0, 20], [5, -20], [20, 5]])
     labels = random.choice(4, 3_000, p=[0.6, 0.2, 0.1, 0.1])
     matrix = planted[labels] + random.normal(size=(3_000, 2))
-    points = PointSet.of(point_table(spark, matrix), "id", sample_size=200)
+    points, kmeans = point_table(spark, matrix), KMeans("id", starts=3, sample_rows=200)
 
-    assert clearest(KMeans(starts=3).compare(points, range(2, 7))).k == 4
-    found = KMeans(starts=3).fit(points, 4)
+    assert clearest(kmeans.compare(points.where("id < 200"), range(2, 7))).k == 4
+    found = kmeans.fit(points, 4)
     assert found.converged
     np.testing.assert_allclose(found.centres, cluster_means(matrix, labels))
     assert found.inertia == pytest.approx(squared_distances(matrix, np.array(found.centres)).min(axis=1).sum())
 
 
+def test_single_remote_point_gets_a_cluster_however_small_the_sample(spark):
+    matrix = np.vstack([np.random.default_rng(0).normal(size=(2_000, 2)), [[500, 500]]])
+    assert KMeans("id", starts=3, sample_rows=30).fit(point_table(spark, matrix), 2).centres[1] == [500, 500]
+
+
 def test_fewer_distinct_points_than_clusters(spark):
-    points = PointSet.of(point_table(spark, [[0.1, 0.3]] * 20), "id")
-    assert KMeans(starts=2).fit(points, 3).inertia == pytest.approx(0)
-    assert [(run.k, run.silhouette) for run in KMeans(starts=2).compare(points, [2, 3])] == [(2, None), (3, None)]
+    points, kmeans = point_table(spark, [[0.1, 0.3]] * 20), KMeans("id", starts=2)
+    assert kmeans.fit(points, 3).inertia == pytest.approx(0)
+    assert [(run.k, run.silhouette) for run in kmeans.compare(points, [2, 3])] == [(2, None), (3, None)]
 
 
 def test_best_of_ten_is_tight_and_repeatable(spark, medium_dir, store):
@@ -82,6 +87,17 @@ def test_cluster_counts_are_scored_on_their_own_centres(spark, small_dir):
         assert row.silhouette == pytest.approx(silhouettes(points, distances.argmin(axis=1)).mean())
 
 
+def test_compared_cluster_counts_describe_their_clusterings(spark, small_dir):
+    compared = clustering.compare_cluster_counts(spark, small_dir).toPandas().sort_values(["k", "cluster_label"])
+    assert compared["k"].tolist() == [5] * 5 + [6] * 6
+    train = read_pandas(small_dir, "train_listings").merge(clustering.kmeans_best_of_ten(spark, small_dir).toPandas())
+    prices = train.groupby("cluster_label")["price"].agg(["size", "mean", "median", "std"])
+    six = compared[compared["k"] == 6]
+    np.testing.assert_allclose(six[["n_rows", "price_mean", "price_median", "price_std"]], prices)
+    np.testing.assert_allclose(six["inertia"], train["squared_distance"].sum(), rtol=1e-4)
+    np.testing.assert_allclose(six["silhouette"], silhouettes(standardized(train, ANCHORS), train["cluster_label"]).mean())
+
+
 def test_silhouette_over_many_blocks_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "MIN_BLOCK_ROWS", 40)
     random = np.random.default_rng(0)
@@ -98,7 +114,7 @@ def test_silhouette_over_many_blocks_matches_brute_force(spark, monkeypatch):
 def test_single_segment_has_no_silhouette(spark):
     table = point_table(spark, [[0], [1], [2]], [4, 4, None])
     assert rows_of(silhouette.exact_silhouettes(table, "segment")) == [(4, 2, None, None)]
-    assert rows_of(silhouette.approx_silhouettes(table, "segment", "id", 1)) == [(4, 2, None, None)]
+    assert rows_of(silhouette.approx_silhouettes(table, "segment", "id")) == [(4, 2, None, None)]
 
 
 def test_estimated_silhouette_is_near_the_exact_one(spark, large_dir):
@@ -113,6 +129,13 @@ def test_nearest_segment_on_a_tie_and_without_segments(spark):
         assert rows_of(placed.select("segment", "distance")) == [expected]
 
 
+def test_many_segments_are_compared_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(segments, "CENTRES_PER_BROADCAST", 10)
+    points, centres = np.random.default_rng(0).integers(0, 6, (2, 30, 2))
+    placed = assign_to_nearest(point_table(spark, points), point_table(spark, centres, range(30)), "segment", 2)
+    assert rows_of(placed.select("id", "segment")) == list(enumerate(squared_distances(points, centres).argmin(axis=1)))
+
+
 @pytest.mark.parametrize(("sizes", "merged"), [((99, 100, 500), [1, 1, 2]), ((99, 5, 50), [0, 1, 2])])
 def test_only_tiny_segments_move_and_only_into_large_ones(spark, store, sizes, merged):
     rows = [(segment, 10.0 * segment + number % 2) for segment, size in enumerate(sizes) for number in range(size)]
