@@ -90,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forecourt", description="Profile, prepare, segment and price vehicle listings.")
+    parser = argparse.ArgumentParser(prog="forecourt", description="Profile, prepare and price vehicle listings.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and what it does")
     run = commands.add_parser("run", help="run one job")

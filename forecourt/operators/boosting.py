@@ -7,6 +7,7 @@ way that a low learning rate would need hundreds of trees for.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -97,13 +98,14 @@ class FeatureLayout:
 
     def vector(self, column: str) -> Column:
         """The feature vector, with the metadata from which MLlib reads which entries are categories."""
-        attributes = {"numeric": [], "nominal": []}
+        attributes = defaultdict(list)
         for position, name in enumerate(self.features):
+            attribute = {"idx": position, "name": name}
             if name in self.categories:
-                attributes["nominal"].append({"idx": position, "name": name, "num_vals": len(self.categories[name]) + 1})
+                attributes["nominal"].append(attribute | {"num_vals": len(self.categories[name]) + 1})
             else:
-                attributes["numeric"].append({"idx": position, "name": name})
-        described = {"attrs": {kind: some for kind, some in attributes.items() if some}, "num_attrs": len(self.features)}
+                attributes["numeric"].append(attribute)
+        described = {"attrs": attributes, "num_attrs": len(self.features)}
         values = F.expr(f"array({', '.join(map(self._value, self.features))})")
         return array_to_vector(values).alias(column, metadata={"ml_attr": described})
 
@@ -168,7 +170,8 @@ class BoostedModel:
         require_columns(df, self.layout.features, "the table to predict")
         trees = self.trees.copy().setFeaturesCol(_VECTOR).setPredictionCol(_OUTPUT)
         prediction = F.col(_OUTPUT) if floor is None else F.greatest(_OUTPUT, F.lit(float(floor)))
-        return trees.transform(df.select("*", self.layout.vector(_VECTOR))).withColumn(name, prediction).drop(_VECTOR, _OUTPUT)
+        predicted = trees.transform(df.select("*", self.layout.vector(_VECTOR)))
+        return predicted.withColumn(name, prediction).drop(_VECTOR, _OUTPUT)
 
     def save(self, store: Store, name: str = "model") -> None:
         """Store the trees and their description as one version."""
@@ -210,15 +213,17 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Prepare the rows that have a target. Those marked ``is_validation`` are held out.
 
-        MLlib samples by position, so the rows are laid out by id to make fits repeatable.
+        To make fits repeatable the rows are laid out by id, since MLlib samples by position, and the
+        means that stand in for gaps are cut to single precision, since their last digits vary.
         """
         labelled = df.dropna(subset=target)
-        summary = labelled.where(~F.col(VALIDATION)).agg(F.count("*"), F.var_pop(target), *for_each("float(avg({0}))", features))
-        n_rows, variance, *means = summary.first()
+        figures = [F.count("*"), F.var_pop(target), *for_each("float(avg({0}))", features)]
+        n_rows, variance, *means = labelled.where(~F.col(VALIDATION)).agg(*figures).first()
         if not n_rows:
             raise ValueError(f"there are no rows with a {target} to fit")
         stand_ins = {name: mean or 0.0 for name, mean in zip(features, means, strict=True)}
-        layout = FeatureLayout(list(features), stand_ins, dict(categories or {}))
+        splittable = {name: values for name, values in (categories or {}).items() if len(values) < n_rows}
+        layout = FeatureLayout(list(features), stand_ins, splittable)
         vectors, measured = checkpoint_and_measure(
             labelled.repartition(task_count(df.sparkSession, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK), id_column)
             .sortWithinPartitions(id_column)

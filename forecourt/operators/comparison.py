@@ -27,7 +27,9 @@ STATISTICS = {
 _VERSION = "version"
 
 
-def compare_statistics(before: DataFrame, after: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def compare_statistics(
+    before: DataFrame, after: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per ``by`` group, column and ``statistic``: the old and the new value, and the change."""
     versions = _versions(before, after, [*by, *columns])
     return _changes(describe(versions, columns, [_VERSION, *by]), [*by, COLUMN], STATISTICS)

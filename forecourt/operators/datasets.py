@@ -4,7 +4,7 @@ Statistics are learned from the training rows and applied to all rows, so most o
 stacked table whose ``dataset`` column says where each row came from.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,11 @@ def stack(tables: Mapping[str, DataFrame], label: str = DATASET) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
+def per_dataset(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same report on each table, stacked."""
+    return stack({dataset: report(table) for dataset, table in tables.items()})
+
+
 def unstack(stacked: DataFrame, target: str) -> dict[str, DataFrame]:
     """The training table, and the scoring table without the target."""
     return {TRAIN: train_rows(stacked), SCORE: stacked.where(F.col(DATASET) == SCORE).drop(DATASET, target)}

@@ -31,20 +31,11 @@ class Lookup:
         stored, measured = checkpoint_and_measure(table, n_bytes=total_bytes(table))
         return cls(stored, keys, measured["n_bytes"])
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return self.n_bytes == 0
-
     @property
     def is_small(self) -> bool:
         """Whether the table fits the broadcast limit of the session."""
         return self.n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
-    def select(self, *columns: Column | str) -> "Lookup":
-        """The lookup of only some columns besides the keys."""
-        return replace(self, table=self.table.select(*self.keys, *columns))
-
     def where(self, condition: Column) -> "Lookup":
         """The lookup of only some rows."""
         return replace(self, table=self.table.where(condition))

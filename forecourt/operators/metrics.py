@@ -42,7 +42,8 @@ def compare_with_baseline(metrics: DataFrame, model: str, baseline: str) -> Data
     direction = F.when(metric == "r2", 1.0).otherwise(-1.0)
 
     def lead_over(other: Column) -> Column:
-        return F.when(F.abs(value - other) <= _ROUNDING_NOISE * F.abs(other), 0.0).otherwise(direction * (value - other))
+        lead = direction * (value - other)
+        return F.when(F.abs(lead) <= _ROUNDING_NOISE * F.abs(other), 0.0).otherwise(lead)
 
     gain = F.col("gain")
     margin = F.map_from_arrays(F.lit(list(LEVEL_MARGINS)), F.lit(list(LEVEL_MARGINS.values())))[metric]
@@ -66,7 +67,7 @@ def compare_with_baseline(metrics: DataFrame, model: str, baseline: str) -> Data
     )
 
 
-def blend(predictions: DataFrame, id_column: str, model: str, prediction: str, weights: Mapping[str, float]) -> DataFrame:
+def blend(df: DataFrame, id_column: str, model: str, prediction: str, weights: Mapping[str, float]) -> DataFrame:
     """Per id: ``n_models`` with a prediction and their weighted mean ``blended``. Unlisted models weigh 1."""
     if any(weight <= 0 for weight in weights.values()):
         raise ValueError("blending weights must be positive")
@@ -76,4 +77,4 @@ def blend(predictions: DataFrame, id_column: str, model: str, prediction: str, w
     value = F.col(prediction)
     mean = F.sum(weight * value) / F.sum(F.when(value.isNotNull(), weight))
     within_range = F.least(F.greatest(mean, F.min(value)), F.max(value))
-    return predictions.groupBy(id_column).agg(F.count(value).alias("n_models"), within_range.alias("blended"))
+    return df.groupBy(id_column).agg(F.count(value).alias("n_models"), within_range.alias("blended"))

@@ -17,6 +17,7 @@ from forecourt.operators.lookup import join_on, with_totals
 from forecourt.operators.quantiles import MEDIAN, QUARTILES, approx_quantiles, exact_quantiles
 from forecourt.operators.ranking import running
 from forecourt.operators.schema import numeric_columns, text_columns
+from forecourt.runtime import small_table
 
 COLUMN = "column_name"
 VALUE = "value"
@@ -58,11 +59,10 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
 
 
 def percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``by`` group, column and ``pct`` with its exact ``quantile_value``, null without values."""
+    """One row per ``by`` group, column that has values and ``pct``, with its exact ``quantile_value``."""
     keys = [*by, COLUMN]
     wanted = {str(pct): pct / 100 for pct in percents}
-    all_columns = df.select(*by).distinct().withColumn(COLUMN, F.explode(F.lit(list(columns))))
-    wide = join_on(all_columns, exact_quantiles(to_cells(df, columns, by), VALUE, wanted, keys), keys)
+    wide = exact_quantiles(to_cells(df, columns, by), VALUE, wanted, keys)
     return wide.unpivot(keys, list(wanted), "pct", "quantile_value").withColumn("pct", F.col("pct").cast("long"))
 
 
@@ -155,8 +155,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number ``n_distinct`` of non-null values of each column."""
-    names = F.explode(F.lit(list(columns)).cast("array<string>"))
-    rows = df.sparkSession.range(0, 1, numPartitions=1).select(names.alias(COLUMN), F.lit(None).alias("n_rows"))
+    rows = small_table(df.sparkSession, [(name, None) for name in columns], f"{COLUMN} string, n_rows bigint")
     if columns:
         rows = rows.unionByName(value_frequencies(df, columns).select(COLUMN, "n_rows"))
     return rows.groupBy(COLUMN).agg(F.count("n_rows").alias("n_distinct"))

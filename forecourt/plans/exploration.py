@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.arithmetic import clipped, percent
@@ -13,7 +13,7 @@ from forecourt.functions.draws import DEFAULT_SEED, random_key
 from forecourt.functions.statistics import excess_kurtosis, sample_skewness, sample_std
 from forecourt.listings import DAMAGE, ID, LUXURY_PRICE, MAX_PLAUSIBLE_POWER, MEASUREMENTS, MIN_GENUINE_PRICE, PRICE
 from forecourt.operators import distributions, profile, sampling
-from forecourt.operators.datasets import DATASET, SCORE, TRAIN, is_train, stack
+from forecourt.operators.datasets import DATASET, SCORE, TRAIN, per_dataset, stack
 from forecourt.operators.profile import COLUMN, VALUE
 from forecourt.operators.quantiles import MEDIAN, exact_quantiles
 from forecourt.operators.ranking import with_place
@@ -42,16 +42,16 @@ def describe_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store.for_job(spark, "describe_listings", out_dir)
     tables = read_datasets(spark, data_dir)
     store.report("column_types", {dataset: dict(table.dtypes) for dataset, table in tables.items()})
-    described = profile.describe(stack(tables), numeric_columns(tables[TRAIN], exclude=[ID]), [DATASET])
-    return described.where(dataset_has_column()).select(
-        DATASET, COLUMN, "n_rows", "n_missing", "n_values", "mean", "std", "minimum", "q1", "median", "q3", "maximum"
-    )
+    columns, counts = numeric_columns(tables[TRAIN], exclude=[ID]), ["n_rows", "n_missing", "n_values"]
+    described = stages.for_every_column(profile.describe(stack(tables), columns, [DATASET]), columns).fillna(0, counts)
+    return described.select(DATASET, COLUMN, *counts, "mean", "std", "minimum", "q1", "median", "q3", "maximum")
 
 
 def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the measurements and the price, far enough out to show their tails."""
-    quantiles = profile.percentiles(read_listings(spark, data_dir), [*MEASUREMENTS, PRICE], PERCENTS, [DATASET])
-    return quantiles.where(dataset_has_column())
+    columns = [*MEASUREMENTS, PRICE]
+    quantiles = profile.percentiles(read_listings(spark, data_dir), columns, PERCENTS, [DATASET])
+    return stages.for_every_column(quantiles, columns, pct=PERCENTS)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns with gaps in either dataset, worst first, and whether a model needs them filled."""
-    counts = stack({dataset: profile.missing_counts(table) for dataset, table in read_datasets(spark, data_dir).items()})
+    counts = per_dataset(read_datasets(spark, data_dir), profile.missing_counts)
     side_by_side = {
         f"{dataset}_{figure}": F.max(F.when(F.col(DATASET) == dataset, F.col(source)))
         for dataset in (TRAIN, SCORE)
@@ -76,7 +76,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exact copies of rows, and vehicles that were posted again under another id."""
     tables = read_datasets(spark, data_dir) | {"updates": read_table(spark, data_dir, "listing_updates")}
-    return stack({dataset: _duplicates(table) for dataset, table in tables.items()})
+    return per_dataset(tables, _duplicates)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str, top_brands: int = 10) -> DataFrame:
@@ -89,9 +89,8 @@ def category_value_counts(spark: SparkSession, data_dir: str, top_brands: int =
 def price_summary_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of the training listings and the prices that it fetches."""
     brands = profile.with_shares(profile.group_summary(read_train(spark, data_dir), ["brand"], PRICE))
-    return brands.dropna(subset="brand").selectExpr(
-        "brand", "n_rows", "pct", "n_values AS n_priced", "price_mean", "price_median", "price_std", "price_min", "price_max"
-    )
+    prices = ("price_mean", "price_median", "price_std", "price_min", "price_max")
+    return brands.dropna(subset="brand").selectExpr("brand", "n_rows", "pct", "n_values AS n_priced", *prices)
 
 
 def price_by_car_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +118,9 @@ def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_boxes_by_year(spark: SparkSession, data_dir: str, n_years: int = 10) -> DataFrame:
     """Box-plot figures of the price, over all listings and for the most frequent recent registration years."""
     train = _read_train_by_year(spark, data_dir)
-    recent = distributions.keep_largest_groups(train.where(F.col("reg_year") >= FIRST_CHARTED_YEAR), "reg_year", n_years)
-    grouped = train.selectExpr("'all' AS row_group", PRICE).union(recent.selectExpr("string(reg_year)", PRICE))
+    recent = train.where(F.col("reg_year") >= FIRST_CHARTED_YEAR)
+    charted = distributions.keep_largest_groups(recent, "reg_year", n_years)
+    grouped = train.selectExpr("'all' AS row_group", PRICE).union(charted.selectExpr("string(reg_year)", PRICE))
     boxes = distributions.box_statistics(grouped, PRICE, ["row_group"]).withColumnRenamed("n_values", "n_priced")
     return boxes.select(
         "row_group", "n_rows", "n_priced", "q1", "median", "q3", "whisker_low", "whisker_high", "n_below", "n_above"
@@ -181,11 +181,6 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return headlines
 
 
-def dataset_has_column() -> Column:
-    """In a report per dataset and column, leaves out the price of the scoring listings, which have none."""
-    return is_train() | (F.col(COLUMN) != PRICE)
-
-
 def _headlines(train: DataFrame) -> DataFrame:
     aged = stages.with_car_age(train)
     medians = dict(exact_quantiles(profile.to_cells(aged, [PRICE, "car_age"]), VALUE, MEDIAN, [COLUMN]).collect())

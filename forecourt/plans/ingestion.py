@@ -7,12 +7,29 @@ from pyspark.sql import functions as F
 
 from forecourt.listings import ID, LISTING_SCHEMA
 from forecourt.operators.datasets import union_all
+from forecourt.operators.schema import require_schema
 from forecourt.operators.upsert import CurrentTable
 from forecourt.runtime import checkpoint, in_parallel
-from forecourt.sources.delimited import read_csv, write_csv
+from forecourt.sources.delimited import read_csv, read_delimited, write_csv
 from forecourt.sources.exports import OK, parse_exports
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_table, read_train
+from forecourt.sources.tables import SCHEMAS, read_listings, read_table, read_train, table_path
+
+
+def import_listing_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, train: str = "train.csv", score: str = "score.csv"
+) -> DataFrame:
+    """Turn two space- or comma-separated listing files into an input folder for the other jobs.
+
+    ``train`` and ``score`` name a file or a folder of files in ``data_dir``. Their headers may be in
+    camel case. A missing column or a malformed line stops the job, as does a table that exists already.
+    """
+    folder = Store.for_job(spark, "import_listing_files", out_dir).root
+    for name, file in (("train_listings", train), ("score_listings", score)):
+        listings = read_delimited(spark, f"{data_dir}/{file}", SCHEMAS[name])
+        require_schema(listings, SCHEMAS[name], file)
+        listings.write.parquet(table_path(folder, name))
+    return read_listings(spark, folder)
 
 
 def ingest_listing_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +61,9 @@ def stage_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_csv(spark, store.path("train_csv"), LISTING_SCHEMA)
 
 
-def upsert_listing_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def upsert_listing_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the feed of new and corrected listings into the stored training table, and return that table.
 
     The feed is cut by arrival time into ``batches`` spans of equal length. After each, the job notes

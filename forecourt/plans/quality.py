@@ -15,12 +15,11 @@ from forecourt.listings import (
     RATIOS,
 )
 from forecourt.operators import comparison, outliers, rules
-from forecourt.operators.datasets import DATASET, is_train, stack, unstack
+from forecourt.operators.datasets import DATASET, is_train, per_dataset, stack, unstack
 from forecourt.operators.features import with_smoothed_ratios
 from forecourt.operators.profile import COLUMN, VALUE, duplicate_counts, table_profile
 from forecourt.operators.ranking import top_rows
 from forecourt.plans import stages
-from forecourt.plans.exploration import dataset_has_column
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_datasets, read_listings, read_train, with_segment
@@ -37,21 +36,18 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     counts, *_ = in_parallel(
         spark,
         lambda: checkpoint(outliers.outlier_counts(listings, [*KEY_COLUMNS, *ANONYMOUS], [DATASET])),
-        lambda: store.report("shapes", stack({name: table_profile(table) for name, table in tables.items()})),
-        lambda: store.report("repeated_rows", stack({name: duplicate_counts(table) for name, table in tables.items()})),
+        lambda: store.report("shapes", per_dataset(tables, table_profile)),
+        lambda: store.report("repeated_rows", per_dataset(tables, duplicate_counts)),
     )
     notable = counts.where(F.col(COLUMN).isin(*ANONYMOUS) & (F.col("pct") > outliers.NOTABLE_PCT))
     store.report("anonymous_columns_with_many_outliers", notable.select(DATASET, COLUMN, "n_outliers", "pct"))
 
-    violations = range_rule_violations(spark, data_dir).selectExpr(DATASET, f"rule_name AS {COLUMN}", "n_violations AS n_rule")
+    statistics = ("n_values", "mean", "median", "std", "minimum", "maximum", "lower_fence", "upper_fence")
     return (
-        counts.where(F.col(COLUMN).isin(*KEY_COLUMNS) & dataset_has_column())
-        .selectExpr(
-            DATASET, COLUMN, "n_values", "mean", "median", "std", "minimum", "maximum",
-            "lower_fence", "upper_fence", "n_outliers AS n_iqr", "n_zscore",
-        )
-        .join(violations, [DATASET, COLUMN], "left")
-        .fillna(0, "n_rule")
+        stages.for_every_column(counts, KEY_COLUMNS)
+        .join(range_rule_violations(spark, data_dir).withColumnRenamed("rule_name", COLUMN), [DATASET, COLUMN], "left")
+        .selectExpr(DATASET, COLUMN, *statistics, "n_outliers AS n_iqr", "n_zscore", "n_violations AS n_rule")
+        .fillna(0, ["n_values", "n_iqr", "n_zscore", "n_rule"])
         .withColumn("is_severe", F.col("n_rule") > SEVERE_VIOLATIONS)
     )
 
@@ -59,15 +55,14 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def range_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings of each dataset whose power, mileage, price or age is implausible."""
     tables = read_datasets(spark, data_dir)
-    return stack({name: rules.range_violations(stages.with_car_age(table), PLAUSIBLE_RANGES) for name, table in tables.items()})
+    return per_dataset(tables, lambda table: rules.range_violations(stages.with_car_age(table), PLAUSIBLE_RANGES))
 
 
 def validate_ratio_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check power and the ratios as first derived, with a few failing ids per check to look into."""
     checks = stages.model_ready_checks() | {"km_per_year": F.col("km_per_year").between(0, MAX_KM_PER_YEAR)}
     tables = read_datasets(spark, data_dir)
-    findings = stack({name: rules.validate(_with_first_ratios(table), checks, ID) for name, table in tables.items()})
-    return findings.drop("n_rows")
+    return per_dataset(tables, lambda table: rules.validate(_with_first_ratios(table), checks, ID)).drop("n_rows")
 
 
 def outlier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +92,14 @@ def outliers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_price_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show whether outliers of the long-tailed feature sell differently, in which case they are signal and not noise."""
+    """Show whether outliers of the long-tailed feature sell differently, which would make them worth keeping."""
     store = Store.for_job(spark, "outlier_price_impact", out_dir)
     train = read_train(spark, data_dir).withColumnRenamed(LONG_TAILED_FEATURE, "v14")
     fences = outliers.Fences.fit(train, "v14")
     impact, _ = in_parallel(
-        spark, lambda: outliers.outlier_impact(train, fences, PRICE), lambda: store.report("fences", fences.counts(train))
+        spark,
+        lambda: outliers.outlier_impact(train, fences, PRICE),
+        lambda: store.report("fences", fences.counts(train)),
     )
     return impact.selectExpr(
         "row_group", "n_rows", "v14_mean", "v14_median", "v14_min", "v14_max", "target_mean AS price_mean",
@@ -119,15 +116,17 @@ def most_extreme_power_listings(spark: SparkSession, data_dir: str, n: int = 10)
 def power_clipping_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of power in each dataset before and after clipping."""
     listings = read_listings(spark, data_dir)
-    return comparison.compare_statistics(listings, stages.with_power_clipped(listings), ["power"], [DATASET]).drop(COLUMN)
+    changes = comparison.compare_statistics(listings, stages.with_power_clipped(listings), ["power"], [DATASET])
+    return stages.for_every_column(changes, ["power"], statistic=list(comparison.STATISTICS)).drop(COLUMN)
 
 
 def ratio_recompute_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each ratio and its link to the price, as first derived and as in the final tables."""
     old = _with_first_ratios(read_listings(spark, data_dir))
-    new = stages.to_final(old)
-    spread = comparison.compare_statistics(old, new, list(RATIOS), [DATASET]).where("statistic != 'count'")
-    links = comparison.compare_correlations(old.where(is_train()), new.where(is_train()), list(RATIOS), PRICE, [DATASET])
+    new, ratios = stages.to_final(old), list(RATIOS)
+    changes = comparison.compare_statistics(old, new, ratios, [DATASET])
+    spread = stages.for_every_column(changes, ratios, statistic=sorted(comparison.STATISTICS.keys() - {"count"}))
+    links = comparison.compare_correlations(old, new, ratios, PRICE, [DATASET]).where(is_train())
     return spread.unionByName(links).withColumnRenamed(COLUMN, "ratio")
 
 
@@ -141,8 +140,8 @@ def compare_table_versions(spark: SparkSession, data_dir: str, out_dir: str | No
     """Which columns the preparation adds, drops and retypes in each dataset, and what gaps they have."""
     store = Store.for_job(spark, "compare_table_versions", out_dir)
     old, new = read_datasets(spark, data_dir), unstack(stages.read_final(spark, data_dir), PRICE)
-    shapes = {name: stack({"old": table_profile(old[name]), "new": table_profile(new[name])}, "version") for name in old}
-    store.report("shapes", stack(shapes).select(DATASET, "version", "n_rows", "n_columns"))
+    shapes = stack({"old": per_dataset(old, table_profile), "new": per_dataset(new, table_profile)}, "version")
+    store.report("shapes", shapes.select(DATASET, "version", "n_rows", "n_columns"))
     return stack({name: comparison.compare_columns(old[name], new[name]) for name in old})
 
 

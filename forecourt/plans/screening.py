@@ -63,7 +63,8 @@ def segment_top_correlates(spark: SparkSession, data_dir: str, n: int = 10) -> D
     """For each code that tends to be missing, the ``n`` features that predict it best within each segment."""
     labelled = with_segment(read_train(spark, data_dir), data_dir).dropna(subset="segment")
     correlates = correlation.top_correlates(labelled, VEHICLE_FEATURES, n, "segment")
-    return correlates.where(F.col(COLUMN).isin(*CODES_WITH_GAPS)).select("segment", COLUMN, "place", "feature", "n_pairs", "r")
+    of_codes = correlates.where(F.col(COLUMN).isin(*CODES_WITH_GAPS))
+    return of_codes.select("segment", COLUMN, "place", "feature", "n_pairs", "r")
 
 
 def feature_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,7 +77,8 @@ def feature_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None
         lambda: checkpoint(findings.withColumnRenamed("r_target", "r_price")),
         lambda: store.report("redundant_pairs", screening.redundant_pairs(train, numeric_columns(train, [ID, PRICE]))),
     )
-    store.report("strongest_features", top_rows(audit.select("feature", "r_price"), [F.abs("r_price").desc(), "feature"], 20))
+    strongest = top_rows(audit.select("feature", "r_price"), [F.abs("r_price").desc(), "feature"], 20)
+    store.report("strongest_features", strongest)
     return audit
 
 

@@ -75,7 +75,9 @@ column_shapes AS (
     )
     GROUP BY ALL
 ),
-train_stats AS (SELECT * EXCLUDE (dataset) FROM column_stats JOIN column_shapes USING (column_name) WHERE dataset = 'train'),
+train_stats AS (
+    SELECT * EXCLUDE (dataset) FROM column_stats JOIN column_shapes USING (column_name) WHERE dataset = 'train'
+),
 plausible_ranges (column_name, low, high) AS (
     VALUES ('power', 0, 300), ('kilometer', 0, 30), ('price', 100, 100000), ('car_age', 0, 30)
 ),
@@ -117,7 +119,8 @@ featured AS (
         creat_date // 10000 AS creat_year, creat_date // 100 % 100 AS creat_month, creat_date % 100 AS creat_day,
         creat_year - reg_year AS car_age, 12 * car_age + creat_month - reg_month AS car_age_month,
         (creat_month <= 3)::BIGINT AS is_year_start, (creat_month >= 10)::BIGINT AS is_year_end,
-        floor((reg_month - 1) / 3)::BIGINT + 1 AS reg_quarter, floor((creat_month - 1) / 3)::BIGINT + 1 AS creat_quarter,
+        floor((reg_month - 1) / 3)::BIGINT + 1 AS reg_quarter,
+        floor((creat_month - 1) / 3)::BIGINT + 1 AS creat_quarter,
         power / nullif(kilometer + 1, 0) AS power_per_km, kilometer / nullif(car_age + 1, 0) AS km_per_year,
         power / nullif(car_age + 1, 0) AS power_age_ratio,
         brand_features.* EXCLUDE (brand_key)
@@ -128,7 +131,9 @@ preprocessed AS (
         REPLACE (dense_rank() OVER (ORDER BY coalesce(not_repaired_damage, 'Unknown')) - 1 AS not_repaired_damage)
     FROM featured
 ),
-clipped AS (SELECT * REPLACE (CASE WHEN power < 0 THEN 0 WHEN power > 600 THEN 600 ELSE power END AS power) FROM preprocessed),
+clipped AS (
+    SELECT * REPLACE (CASE WHEN power < 0 THEN 0 WHEN power > 600 THEN 600 ELSE power END AS power) FROM preprocessed
+),
 final AS (
     SELECT * REPLACE (
         coalesce(power / nullif(kilometer, 0), 0) AS power_per_km,
@@ -168,17 +173,23 @@ anchor_cells AS (
     SELECT * REPLACE (coalesce(z, 0) AS z) FROM scaled_cells
     WHERE column_name IN ('power', 'kilometer', 'v_0', 'v_1', 'v_2', 'v_3')
 ),
-anchor_points AS (SELECT dataset, sale_id, segment, list(z ORDER BY column_name) AS point FROM anchor_cells GROUP BY ALL),
+anchor_points AS (
+    SELECT dataset, sale_id, segment, list(z ORDER BY column_name) AS point FROM anchor_cells GROUP BY ALL
+),
 
 -- The seven nearest donors of every gap, found by comparing all pairs.
 gaps AS (SELECT dataset, sale_id, segment, column_name FROM vehicle_cells WHERE x IS NULL),
-donor_cells AS (SELECT sale_id AS donor_id, segment, column_name, x FROM vehicle_cells WHERE dataset = 'train' AND x IS NOT NULL),
+donor_cells AS (
+    SELECT sale_id AS donor_id, segment, column_name, x FROM vehicle_cells WHERE dataset = 'train' AND x IS NOT NULL
+),
 vehicle_points AS (SELECT dataset, sale_id, list(x ORDER BY column_name) AS point FROM vehicle_cells GROUP BY ALL),
 nearest_donors AS (
-    SELECT dataset, sale_id, column_name, unnest(min({'distance': distance, 'donor_id': donor_id, 'x': x}, 7), recursive := true)
+    SELECT dataset, sale_id, column_name,
+        unnest(min({'distance': distance, 'donor_id': donor_id, 'x': x}, 7), recursive := true)
     FROM (
         SELECT gaps.dataset, gaps.sale_id, column_name, donor_id, x,
-            sqrt(list_avg([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(own.point, donor.point)])) AS distance
+            sqrt(list_avg([(pair[1] - pair[2]) * (pair[1] - pair[2])
+                FOR pair IN list_zip(own.point, donor.point)])) AS distance
         FROM gaps JOIN vehicle_points own USING (dataset, sale_id) JOIN donor_cells USING (column_name)
         JOIN vehicle_points donor ON donor.dataset = 'train' AND donor.sale_id = donor_id
     )
@@ -192,7 +203,8 @@ segment_columns AS (
     FROM vehicle_cells WHERE dataset = 'train' GROUP BY ALL
 ),
 segment_distances AS (
-    SELECT gaps.dataset, gaps.sale_id, gaps.column_name, donor.donor_id, avg((own.x - donor.x) * (own.x - donor.x)) AS distance
+    SELECT gaps.dataset, gaps.sale_id, gaps.column_name, donor.donor_id,
+        avg((own.x - donor.x) * (own.x - donor.x)) AS distance
     FROM gaps JOIN segment_correlates USING (segment, column_name)
     JOIN vehicle_cells own ON own.dataset = gaps.dataset AND own.sale_id = gaps.sale_id AND own.column_name = feature
     JOIN donor_cells donor ON donor.segment = gaps.segment AND donor.column_name = feature
@@ -203,7 +215,8 @@ segment_fills AS (
         IF(n_donors >= 5, median, NULL) AS by_median,
         IF(n_donors >= 5, coalesce(neighbour_mean, IF(has_correlates, mean, median)), NULL) AS by_neighbours
     FROM gaps LEFT JOIN segment_columns USING (segment, column_name)
-    LEFT JOIN (SELECT DISTINCT segment, column_name, true AS has_correlates FROM segment_correlates) USING (segment, column_name)
+    LEFT JOIN (SELECT DISTINCT segment, column_name, true AS has_correlates FROM segment_correlates)
+        USING (segment, column_name)
     LEFT JOIN (
         SELECT dataset, sale_id, column_name, list_avg(min_by(x, (distance, donor_id), 5)) AS neighbour_mean
         FROM segment_distances JOIN donor_cells USING (donor_id, column_name) GROUP BY dataset, sale_id, column_name
@@ -214,11 +227,15 @@ damage_fills AS (
     SELECT segment, sum(IF(damage IS NULL, n, 0)) / sum(n) AS missing_rate,
         CASE WHEN missing_rate = 1 THEN NULL WHEN missing_rate > 0.5 THEN 'Unknown'
             ELSE first(damage ORDER BY n DESC, damage) FILTER (damage IS NOT NULL) END AS filled_text
-    FROM (SELECT segment, damage, count(*) AS n FROM stated_damage WHERE dataset = 'train' GROUP BY ALL) GROUP BY segment
+    FROM (SELECT segment, damage, count(*) AS n FROM stated_damage WHERE dataset = 'train' GROUP BY ALL)
+    GROUP BY segment
 ),
 
 -- The logs of outside models and searches.
-predictions AS (SELECT DISTINCT sale_id, model_name, IF(prediction::TEXT LIKE '%nan', NULL, prediction) AS prediction FROM logged_predictions),
+predictions AS (
+    SELECT DISTINCT sale_id, model_name, IF(prediction::TEXT LIKE '%nan', NULL, prediction) AS prediction
+    FROM logged_predictions
+),
 model_errors AS (
     SELECT model_name, row_group, count(*) AS n_pairs, sqrt(avg((prediction - price) ** 2)) AS rmse,
         avg(abs(prediction - price)) AS mae, 1 - avg((prediction - price) ** 2) / nullif(var_pop(price), 0) AS r2

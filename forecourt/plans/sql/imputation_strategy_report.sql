@@ -4,7 +4,8 @@ SELECT segment, column_name, count(*) FILTER (dataset = 'train') AS n_train,
     train_missing / nullif(n_train, 0) AS missing_rate,
     IF(column_name = 'not_repaired_damage',
         CASE WHEN n_train = train_missing THEN 'leave' WHEN missing_rate > 0.5 THEN 'unknown' ELSE 'mode' END,
-        CASE WHEN n_train - train_missing < 5 THEN 'leave' WHEN missing_rate < 0.1 THEN 'median' ELSE 'knn' END) AS strategy,
+        CASE WHEN n_train - train_missing < 5 THEN 'leave' WHEN missing_rate < 0.1 THEN 'median'
+            ELSE 'knn' END) AS strategy,
     IF(strategy = 'leave', 0, train_missing + score_missing) AS n_filled,
     train_missing + score_missing - n_filled AS n_left
 FROM (

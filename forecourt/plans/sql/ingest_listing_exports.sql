@@ -13,13 +13,15 @@ checked AS (
     SELECT file_id, line_no, map(list(name), list(nullif(field, ''))) AS by_name,
         bool_and(CASE
             WHEN field = '' THEN true
-            WHEN name IN ('sale_id', 'name', 'reg_date', 'brand', 'power', 'region_code', 'seller', 'offer_type', 'creat_date', 'price')
+            WHEN name IN ('sale_id', 'name', 'reg_date', 'brand', 'power', 'region_code', 'seller', 'offer_type',
+                'creat_date', 'price')
                 THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS BIGINT) IS NOT NULL
             WHEN regexp_full_match(name, 'model|body_type|fuel_type|gearbox|kilometer|v_(\d|1[0-4])')
                 THEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                     AND coalesce(isfinite(try_cast(field AS DOUBLE)), false)
             ELSE true END) AS all_fit
-    FROM (SELECT file_id, line_no, unnest(names) AS name, unnest(fields) AS field FROM records WHERE len(names) = len(fields))
+    FROM (SELECT file_id, line_no, unnest(names) AS name, unnest(fields) AS field
+        FROM records WHERE len(names) = len(fields))
     GROUP BY file_id, line_no
 ),
 judged AS (

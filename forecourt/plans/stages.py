@@ -1,8 +1,9 @@
 """The steps that take listings from raw to featured, preprocessed, final and enriched, shared by all jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,13 @@ from forecourt.listings import (
     USELESS_COLUMNS,
 )
 from forecourt.operators import features
-from forecourt.operators.datasets import SCORE, TRAIN, stack, train_rows, unstack
+from forecourt.operators.datasets import DATASET, SCORE, TRAIN, per_dataset, stack, train_rows, unstack
 from forecourt.operators.encoding import GroupStatistics, Vocabulary
 from forecourt.operators.outliers import Fences
+from forecourt.operators.profile import COLUMN, missing_counts
 from forecourt.operators.scaling import Standardizer
 from forecourt.operators.schema import require_columns, require_same_columns, shared_features
-from forecourt.runtime import in_parallel
+from forecourt.runtime import in_parallel, small_table
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_listings, read_train
 
@@ -104,6 +106,23 @@ def model_ready_checks() -> dict[str, Column]:
     return {"power": F.col("power").between(*POSSIBLE_POWER)} | {ratio: F.col(ratio) >= 0 for ratio in RATIOS}
 
 
+def columns_with_gaps(stacked: DataFrame) -> DataFrame:
+    """Per dataset, the columns that have gaps and how many."""
+    return per_dataset(unstack(stacked, PRICE), missing_counts).where("n_missing > 0")
+
+
+def for_every_column(report: DataFrame, columns: Sequence[str], **more_keys: Sequence) -> DataFrame:
+    """Give a report a row for each dataset, column and further key, even where a dataset is empty.
+
+    The price of the scoring listings is left out, because they have none.
+    """
+    pairs = [(TRAIN, name) for name in columns] + [(SCORE, name) for name in columns if name != PRICE]
+    names = [DATASET, COLUMN, *more_keys]
+    keys = [(*pair, *rest) for pair, *rest in product(pairs, *more_keys.values())]
+    schema = ", ".join(f"{name} {kind}" for name, kind in report.select(names).dtypes)
+    return small_table(report.sparkSession, keys, schema).join(report, names, "left")
+
+
 def model_features(stacked: DataFrame) -> list[str]:
     """The numeric columns of both datasets, other than the id."""
     tables = unstack(stacked, PRICE)

@@ -72,7 +72,8 @@ def write_submission(store: Store, priced: DataFrame) -> None:
 def report_errors(store: Store, priced: DataFrame, predictions: Sequence[str] = (PREDICTION,)) -> None:
     """Report RMSE, MAE and R2 of each prediction column, on the holdout and on all priced listings."""
     parts = priced.withColumn("part", F.expr(f"explode(IF({VALIDATION}, array('validation', 'all'), array('all')))"))
-    store.report("errors", stack({name: regression_metrics(parts, PRICE, name, ["part"]) for name in predictions}, "column"))
+    errors = {name: regression_metrics(parts, PRICE, name, ["part"]) for name in predictions}
+    store.report("errors", stack(errors, "column"))
 
 
 def report_importances(store: Store, model: BoostedModel, watched: Sequence[str] = ()) -> None:
@@ -81,8 +82,12 @@ def report_importances(store: Store, model: BoostedModel, watched: Sequence[str]
         {"feature": feature, "importance": importance, "place": place}
         for place, (feature, importance) in enumerate(model.importances.items(), start=1)
     ]
-    findings = {"most_important": ranking[:REPORTED_FEATURES], "watched": [row for row in ranking if row["feature"] in watched]}
-    store.report("importances", {"best_round": model.curve.best_round, **findings})
+    findings = {
+        "best_round": model.curve.best_round,
+        "most_important": ranking[:REPORTED_FEATURES],
+        "watched": [entry for entry in ranking if entry["feature"] in watched],
+    }
+    store.report("importances", findings)
 
 
 def most_important(model: BoostedModel, n: int) -> dict[str, float]:

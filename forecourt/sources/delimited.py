@@ -1,8 +1,10 @@
 """Delimited text files with a header line."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from forecourt.operators.schema import nan_to_null, text_columns
 
@@ -35,16 +37,21 @@ def read_delimited(
 ) -> DataFrame:
     """Read well-formed files that share one header. ``sources.exports`` takes dirty and mixed ones.
 
-    Unless given, the separator is a space if the header holds one, else a comma. Columns are matched
-    to ``schema`` by name, and those it does not know are left out. Without a schema the types are
-    inferred, at the cost of one more pass.
+    Unless given, the separator is a space if the header holds one, else a comma. Column names are put
+    in snake case and matched to ``schema``, and those it does not know are left out. Without a schema
+    the types are inferred, at the cost of one more pass.
     """
     if separator is None:
         header = spark.read.text(path).first()
         separator = " " if header and " " in header.value else ","
     reader = spark.read.options(header=True, sep=separator, escape='"', enforceSchema=False, mode="FAILFAST")
-    if schema is None:
-        return nan_to_null(reader.csv(path, inferSchema=True))
-    as_text = reader.csv(path).schema
-    typed = StructType([schema[field.name] if field.name in schema.names else field for field in as_text])
-    return nan_to_null(reader.csv(path, typed).select(*(name for name in schema.names if name in typed.names)))
+    found = reader.csv(path, inferSchema=schema is None).schema
+    names = [_snake_case(name) for name in found.names]
+    declared = {field.name: field.dataType for field in schema or ()}
+    typed = [StructField(f.name, declared.get(name, f.dataType)) for f, name in zip(found, names, strict=True)]
+    table = nan_to_null(reader.csv(path, StructType(typed)).toDF(*names))
+    return table.select(*(name for name in declared or names if name in names))
+
+
+def _snake_case(name: str) -> str:
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()

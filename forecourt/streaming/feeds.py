@@ -13,12 +13,16 @@ from forecourt.sources.tables import SCHEMAS, table_path
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, with its declared schema."""
     # A file stream wants a folder or a pattern. As a pattern, the path may also be a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return nan_to_null(spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return nan_to_null(reader.option("maxFileAge", MAX_FILE_AGE).parquet(pattern))
 
 
 def append_to_table(stream: DataFrame, store: Store, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from forecourt.listings import ANCHORS, CODES_WITH_GAPS
 from forecourt.operators import segments, silhouette
-from forecourt.operators.kmeans import KMeans, clearest
+from forecourt.operators.kmeans import KMeans, Sample, clearest
 from forecourt.operators.segments import SegmentMerger, assign_to_nearest
 from forecourt.plans import clustering, stages
 from forecourt.plans.market import Segmenter
@@ -22,7 +22,11 @@ from tests.support import (
     started_together,
 )
 
-MARKET_JOBS = {"segment_listings_auto_k": "clustered", "segment_listings_unscaled": "clustered", "segment_and_refine_k6": "refined"}
+MARKET_JOBS = {
+    "segment_listings_auto_k": "clustered",
+    "segment_listings_unscaled": "clustered",
+    "segment_and_refine_k6": "refined",
+}
 
 
 def point_table(spark, points, labels=None):
@@ -40,10 +44,10 @@ def test_planted_clusters_are_found_beyond_the_sample(spark):
     planted = np.array([[-20.0, 0], [0, 20], [5, -20], [20, 5]])
     labels = random.choice(4, 3_000, p=[0.6, 0.2, 0.1, 0.1])
     matrix = planted[labels] + random.normal(size=(3_000, 2))
-    points, kmeans = point_table(spark, matrix), KMeans("id", starts=3, sample_rows=200)
+    points, kmeans = point_table(spark, matrix), KMeans(starts=3, sample_size=200)
 
-    assert clearest(kmeans.compare(points.where("id < 200"), range(2, 7))).k == 4
-    found = kmeans.fit(points, 4)
+    assert clearest(kmeans.compare(Sample.uniform(points, "id", 200), range(2, 7))).k == 4
+    found = kmeans.fit(points, "id", 4)
     assert found.converged
     np.testing.assert_allclose(found.centres, cluster_means(matrix, labels))
     assert found.inertia == pytest.approx(squared_distances(matrix, np.array(found.centres)).min(axis=1).sum())
@@ -51,13 +55,13 @@ def test_planted_clusters_are_found_beyond_the_sample(spark):
 
 def test_single_remote_point_gets_a_cluster_however_small_the_sample(spark):
     matrix = np.vstack([np.random.default_rng(0).normal(size=(2_000, 2)), [[500, 500]]])
-    assert KMeans("id", starts=3, sample_rows=30).fit(point_table(spark, matrix), 2).centres[1] == [500, 500]
+    assert KMeans(starts=3, sample_size=30).fit(point_table(spark, matrix), "id", 2).centres[1] == [500, 500]
 
 
 def test_fewer_distinct_points_than_clusters(spark):
-    points, kmeans = point_table(spark, [[0.1, 0.3]] * 20), KMeans("id", starts=2)
-    assert kmeans.fit(points, 3).inertia == pytest.approx(0)
-    assert [(run.k, run.silhouette) for run in kmeans.compare(points, [2, 3])] == [(2, None), (3, None)]
+    points, kmeans = point_table(spark, [[0.1, 0.3]] * 20), KMeans(starts=2)
+    assert kmeans.fit(points, "id", 3).inertia == pytest.approx(0)
+    assert [run.silhouette for run in kmeans.compare(Sample.uniform(points, "id"), [2, 3])] == [None, None]
 
 
 def test_best_of_ten_is_tight_and_repeatable(spark, medium_dir, store):
@@ -95,7 +99,8 @@ def test_compared_cluster_counts_describe_their_clusterings(spark, small_dir):
     six = compared[compared["k"] == 6]
     np.testing.assert_allclose(six[["n_rows", "price_mean", "price_median", "price_std"]], prices)
     np.testing.assert_allclose(six["inertia"], train["squared_distance"].sum(), rtol=1e-4)
-    np.testing.assert_allclose(six["silhouette"], silhouettes(standardized(train, ANCHORS), train["cluster_label"]).mean())
+    scores = silhouettes(standardized(train, ANCHORS), train["cluster_label"])
+    np.testing.assert_allclose(six["silhouette"], scores.mean())
 
 
 def test_silhouette_over_many_blocks_matches_brute_force(spark, monkeypatch):
@@ -105,10 +110,10 @@ def test_silhouette_over_many_blocks_matches_brute_force(spark, monkeypatch):
     points = random.normal(size=(len(labels), 3)) + labels[:, None]
     points[:400:3], points[-5:] = points[0], [30.1, 30.2, 30.3]
     scores = pd.Series(silhouettes(points, labels))
+    expected = scores.groupby(labels).agg(["size", "mean"]).reset_index().assign(overall=scores.mean())
 
-    result = silhouette.exact_silhouettes(point_table(spark, points, labels), "segment").toPandas().sort_values("segment")
-    np.testing.assert_allclose(result[["n_rows", "silhouette"]], scores.groupby(labels).agg(["size", "mean"]), atol=1e-10)
-    np.testing.assert_allclose(result["overall_silhouette"], scores.mean())
+    result = silhouette.exact_silhouettes(point_table(spark, points, labels), "segment")
+    np.testing.assert_allclose(rows_of(result), expected, atol=1e-10)
 
 
 def test_single_segment_has_no_silhouette(spark):
@@ -118,8 +123,8 @@ def test_single_segment_has_no_silhouette(spark):
 
 
 def test_estimated_silhouette_is_near_the_exact_one(spark, large_dir):
-    exact, estimate = rows_of(segment_silhouette(spark, large_dir).drop("grade")), rows_of(approx_segment_silhouette(spark, large_dir))
-    np.testing.assert_allclose(estimate, exact, atol=0.015)
+    exact = segment_silhouette(spark, large_dir).drop("grade")
+    np.testing.assert_allclose(rows_of(approx_segment_silhouette(spark, large_dir)), rows_of(exact), atol=0.015)
 
 
 def test_nearest_segment_on_a_tie_and_without_segments(spark):
@@ -133,7 +138,8 @@ def test_many_segments_are_compared_in_portions(spark, monkeypatch):
     monkeypatch.setattr(segments, "CENTRES_PER_BROADCAST", 10)
     points, centres = np.random.default_rng(0).integers(0, 6, (2, 30, 2))
     placed = assign_to_nearest(point_table(spark, points), point_table(spark, centres, range(30)), "segment", 2)
-    assert rows_of(placed.select("id", "segment")) == list(enumerate(squared_distances(points, centres).argmin(axis=1)))
+    nearest = squared_distances(points, centres).argmin(axis=1)
+    assert rows_of(placed.select("id", "segment")) == list(enumerate(nearest))
 
 
 @pytest.mark.parametrize(("sizes", "merged"), [((99, 100, 500), [1, 1, 2]), ((99, 5, 50), [0, 1, 2])])

@@ -20,10 +20,8 @@ def test_dates_are_sliced_and_not_validated(spark):
 
 
 def test_age_ignores_days(spark):
-    ages = evaluate(
-        spark, [(20_070_009, 20_160_315)], "a bigint, b bigint", dates.calendar_years("a", "b"), dates.calendar_months("a", "b")
-    )
-    assert ages == [(9, 111)]
+    ages = dates.calendar_years("a", "b"), dates.calendar_months("a", "b")
+    assert evaluate(spark, [(20_070_009, 20_160_315)], "a bigint, b bigint", *ages) == [(9, 111)]
 
 
 def test_unknown_month_is_in_quarter_zero(spark):
@@ -39,8 +37,8 @@ def test_clipping_keeps_null_and_values_on_a_bound_are_inside(spark):
 
 def test_ratios_survive_zero_and_null(spark):
     rows = [(100, 0.0), (100, -1.0), (None, 4.0)]
-    ratios = evaluate(spark, rows, "a bigint, b double", arithmetic.smoothed_ratio("a", "b"), arithmetic.safe_ratio("a", "b"))
-    assert ratios == [(100.0, 0.0), (None, -100.0), (None, 0.0)]
+    ratios = arithmetic.smoothed_ratio("a", "b"), arithmetic.safe_ratio("a", "b")
+    assert evaluate(spark, rows, "a bigint, b double", *ratios) == [(100.0, 0.0), (None, -100.0), (None, 0.0)]
 
 
 @pytest.mark.parametrize("bits", [8, 24, 40])
@@ -48,14 +46,16 @@ def test_rounding_to_bits_keeps_order_and_magnitude(spark, bits):
     random = np.random.default_rng(bits)
     spread = random.normal(size=500) * 10.0 ** random.integers(-300, 300, 500)
     values = np.sort([*spread, *(1 + random.random(500) / 100), 0.0, 5e-324, 1e280, math.nextafter(1e280, 0), 1.7e308])
-    rounded = np.ravel(evaluate(spark, [(x,) for x in values.tolist()], "x double", arithmetic.rounded_to_bits("x", bits)))
+    rounded = np.ravel(evaluate(spark, values[:, None].tolist(), "x double", arithmetic.rounded_to_bits("x", bits)))
     assert (rounded[1:] >= rounded[:-1]).all()
     np.testing.assert_allclose(rounded, values, rtol=2.0**-bits)
     assert all((math.frexp(x)[0] * 2**bits).is_integer() for x in rounded)
 
 
 def test_sample_statistics(spark):
-    aggregates = (statistics.sample_std, statistics.population_std, statistics.sample_skewness, statistics.excess_kurtosis)
+    aggregates = (
+        statistics.sample_std, statistics.population_std, statistics.sample_skewness, statistics.excess_kurtosis
+    )
     (figures,) = evaluate(spark, [(x,) for x in (1, 2, 2, 3, 9, 30, None)], "x bigint", *(f("x") for f in aggregates))
     assert figures == pytest.approx((11.232394, 10.253726, 2.130562, 4.589009))
 
@@ -68,8 +68,8 @@ def test_constant_column_has_exactly_no_spread(spark, n, expected):
 
 def test_pearson_uses_rows_with_both_values(spark):
     rows = [(1, 2, 7), (2, None, 9), (3, 7, 7), (None, 1, 7), (5, 4, 7)]
-    (figures,) = evaluate(spark, rows, "a int, b int, c int", statistics.pearson("a", "b"), statistics.pearson("b", "c"))
-    assert figures == (pytest.approx(0.397360, abs=1e-6), None)
+    correlations = statistics.pearson("a", "b"), statistics.pearson("b", "c")
+    assert evaluate(spark, rows, "a int, b int, c int", *correlations) == [(pytest.approx(0.397360, abs=1e-6), None)]
 
 
 def test_normal_quantile_in_centre_and_tails(spark):

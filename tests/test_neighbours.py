@@ -88,7 +88,8 @@ def test_approximate_donors_are_nearly_always_the_nearest(spark, large_dir):
 
     train, is_among_nearest = tables["train"], []
     for dataset, sale_id, column, donor_ids, value in fills[::25]:
-        distances = gappy_distances(tables[dataset].loc[sale_id].to_numpy(), train.to_numpy(), VEHICLE_FEATURES.index(column))
+        point = tables[dataset].loc[sale_id].to_numpy()
+        distances = gappy_distances(point, train.to_numpy(), VEHICLE_FEATURES.index(column))
         found, seventh = distances[train.index.get_indexer(donor_ids)], np.partition(distances, 6)[6]
         assert len(set(donor_ids)) == 7 and donor_ids == sorted(donor_ids)
         assert value == pytest.approx(train.loc[donor_ids, column].mean())

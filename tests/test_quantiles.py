@@ -12,11 +12,11 @@ PROBABILITIES = {"least": 0.0, "p1": 0.01, "q1": 0.25, "median": 0.5, "p90": 0.9
 def assert_quantiles_match_numpy(spark, groups, **options):
     rows = [(key, float(value)) for key, values in groups.items() for value in values] + [("empty", None)]
     table = spark.createDataFrame(pd.DataFrame(rows, dtype=object), "key string, x double").repartition(5)
-    found = {key: quantiles for key, *quantiles in exact_quantiles(table, "x", PROBABILITIES, ["key"], **options).collect()}
+    found = {row.key: row[1:] for row in exact_quantiles(table, "x", PROBABILITIES, ["key"], **options).collect()}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
-        margin = 1e-15 * np.abs(values).max()
-        np.testing.assert_allclose(found[key], np.quantile(values, list(PROBABILITIES.values())), rtol=1e-14, atol=margin)
+        expected = np.quantile(values, list(PROBABILITIES.values()))
+        np.testing.assert_allclose(found[key], expected, rtol=1e-14, atol=1e-15 * np.abs(values).max())
 
 
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])

@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from forecourt import cli
@@ -10,7 +11,7 @@ from forecourt.operators.upsert import CurrentTable
 from forecourt.plans import exploration, ingestion, preparation, submission
 from forecourt.plans.outcomes import CheckFailed
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_table, read_train, table_path
+from forecourt.sources.tables import read_listings, read_table, read_train, table_path
 from tests.made_up import listing, write_tables
 from tests.support import rows_of, started_together
 
@@ -19,6 +20,16 @@ class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
+def test_raw_files_become_an_input_folder(spark, tmp_path, store):
+    train, score = [listing(1), listing(2, model=None)], [listing(3)]
+    headers = {"sale_id": "SaleID", "reg_date": "regDate", "not_repaired_damage": "notRepairedDamage"}
+    pd.DataFrame(train).rename(columns=headers).to_csv(tmp_path / "train.csv", sep=" ", index=False)
+    pd.DataFrame(score).drop(columns="price").to_csv(tmp_path / "score.csv", index=False)
+    ingestion.import_listing_files(spark, str(tmp_path), store.root)
+    expected = read_listings(spark, write_tables(tmp_path, train_listings=train, score_listings=score))
+    assert rows_of(read_listings(spark, store.root)) == rows_of(expected)
+
+
 def test_bad_export_lines_are_quarantined_with_their_text(spark, awkward_dir, store):
     verdicts = ingestion.ingest_listing_exports(spark, awkward_dir, store.root)
     quarantined = {row.line: row.status for row in store.read("quarantine").collect()}
@@ -68,7 +79,8 @@ def test_corrupt_dataset_does_not_stop_the_others(spark, tmp_path, store):
     # Made up for the test: a file that is not Parquet.
     Path(table_path(data_dir, "train_listings")).write_text("not a table")
     outcomes = preparation.clip_power_datasets(spark, data_dir, store.root)
-    assert rows_of(outcomes.select("dataset", "status")) == [("absent", "failed"), ("score", "success"), ("train", "failed")]
+    statuses = dict(outcomes.select("dataset", "status").collect())
+    assert statuses == {"train": "failed", "absent": "failed", "score": "success"}
     assert "does not exist" in store.read_record("reports/datasets")["absent"]["error"]
     assert store.folder("clipped").read("score").first().power == 600
 
@@ -87,7 +99,8 @@ def test_final_scoring_table_is_stored_even_if_the_training_table_fails(spark, s
 def test_unreadable_stage_is_reported(spark, store):
     store.write("good", spark.range(3))
     readers = {(stage, "train"): partial(store.read, stage) for stage in ("good", "lost")}
-    assert rows_of(preparation.inspect_stages(store, readers).select("stage", "n_rows")) == [("good", 3), ("lost", None)]
+    figures = preparation.inspect_stages(store, readers)
+    assert rows_of(figures.select("stage", "n_rows")) == [("good", 3), ("lost", None)]
     assert list(store.read_record("reports/unreadable_stages")) == ["lost/train"]
 
 
