@@ -19,11 +19,12 @@ def nearest_in_block(
     """
     best = np.full((len(points), k), np.inf)
     chosen = np.zeros((len(points), k), dtype=np.int64)
-    if not len(points):
+    if not len(points) or not len(donors):
         return best, chosen
 
     # Fine regions only repay their cost when many points search them.
-    tree, regions = split_space(donors, _REGION_ROWS * max(1.0, np.sqrt(len(donors) / len(points)) / 3))
+    region_rows = _REGION_ROWS * max(1.0, np.sqrt(len(donors) / len(points)) / 3)
+    tree, regions = split_space(donors, region_rows, useful=~np.isnan(points).all(axis=0))
     radius = radius.copy()
     reach = radius * thoroughness
 

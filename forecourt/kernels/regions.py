@@ -17,9 +17,12 @@ _ROUNDING_MARGIN = 1 + 1e-9
 _ROWS_PER_CUT = 256
 
 
-def split_space(points: np.ndarray, region_rows: float) -> tuple[Node, list[np.ndarray]]:
-    """Halve the points along their widest axis until each region is small. Also gives the regions' rows."""
-    regions = []
+def split_space(points: np.ndarray, region_rows: float, useful: np.ndarray) -> tuple[Node, list[np.ndarray]]:
+    """Halve the points along their widest axis until each region is small. Also gives the regions' rows.
+
+    Only ``useful`` axes are cut: a search that lacks an axis has to visit both sides of it.
+    """
+    regions, points = [], np.where(useful, points, 0.0)
 
     def split(rows: np.ndarray) -> Node:
         cut = None

@@ -58,6 +58,13 @@ class BoostingParams:
         """The same settings with at most ``budget`` boosting rounds, or unchanged for None."""
         return self if budget is None else replace(self, rounds=min(self.rounds, budget))
 
+    def attempts(self) -> list[int]:
+        """Lengths that rise fourfold up to the budget, so that all but the last add only a third to its cost."""
+        lengths = [self.rounds]
+        while lengths[0] // 4 > self.patience:
+            lengths.insert(0, lengths[0] // 4)
+        return lengths
+
     def forest(self) -> RandomForestRegressor:
         """The estimator of the starting prediction."""
         return RandomForestRegressor(
@@ -238,24 +245,41 @@ class TrainingSet:
         return TrainingSet(self.layout, self.vectors.withColumn(VALIDATION, F.lit(False)), variance, 0)
 
     def fit(self, params: BoostingParams) -> BoostedModel:
-        """Grow the whole budget of trees, then keep those up to the best validation error.
+        """Boost until the budget or the patience runs out, and keep the trees up to the best validation error.
 
-        MLlib's own validation has no patience: it would stop at the first tree that does not help.
+        MLlib can neither resume a fit nor wait out a bad stretch. So a long budget is approached in ever
+        longer attempts, the first of which to run out of patience ends the fit.
         """
-        spark, n_start = self.vectors.sparkSession, params.start_trees
-        fitted, held_out = self.vectors.where(~F.col(VALIDATION)), self.vectors.where(VALIDATION)
-        trees = _grow(fitted, params)
-        whole = _ensemble(spark, trees)
-
-        def errors(rows: DataFrame) -> list[float]:
-            return [math.sqrt(error) for error in whole.evaluateEachIteration(rows, "squared")]
-
-        fit_rmse, validation_rmse = in_parallel(
-            spark, lambda: errors(fitted), lambda: errors(held_out) if self.n_validation else []
+        start, residuals = [], self.vectors.where(~F.col(VALIDATION))
+        if params.start_trees:
+            forest = params.forest().fit(residuals)
+            start = [(tree, 1 / params.start_trees) for tree in forest.trees]
+            residuals = forest.transform(residuals).selectExpr("features", "label - prediction AS label")
+
+        for length in params.attempts() if self.n_validation else [params.rounds]:
+            boosted = params.within(length).booster().fit(residuals)
+            trees = [*start, *zip(boosted.trees, boosted.treeWeights, strict=True)]
+            fit_rmse, validation_rmse = self._errors(trees)
+            curve = LearningCurve.until_stopped(fit_rmse[len(start) :], validation_rmse[len(start) :], params.patience)
+            if len(curve.fit_rmse) - curve.best_round >= params.patience:
+                break
+
+        kept = trees[: len(start) + curve.best_round]
+        importances = self._importances(kept, fit_rmse, len(start))
+        return BoostedModel(self.layout, _ensemble(self.vectors.sparkSession, kept), curve, importances)
+
+    def _errors(self, trees: list[WeightedTree]) -> list[list[float]]:
+        """The RMSE after each tree, on the fitted rows and on the held-out ones."""
+        ensemble = _ensemble(self.vectors.sparkSession, trees)
+
+        def errors_where(condition: Column) -> list[float]:
+            return list(map(math.sqrt, ensemble.evaluateEachIteration(self.vectors.where(condition), "squared")))
+
+        return in_parallel(
+            self.vectors.sparkSession,
+            lambda: errors_where(~F.col(VALIDATION)),
+            lambda: errors_where(F.col(VALIDATION)) if self.n_validation else [],
         )
-        curve = LearningCurve.until_stopped(fit_rmse[n_start:], validation_rmse[n_start:], params.patience)
-        kept = trees[: n_start + curve.best_round]
-        return BoostedModel(self.layout, _ensemble(spark, kept), curve, self._importances(kept, fit_rmse, n_start))
 
     def _importances(self, trees: list[WeightedTree], fit_rmse: list[float], n_start: int) -> dict[str, float]:
         """Divide each tree's actual gain among its features. MLlib's own figure ignores the tree weights."""
@@ -267,17 +291,6 @@ class TrainingSet:
         return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
 
 
-def _grow(rows: DataFrame, params: BoostingParams) -> list[WeightedTree]:
-    """The trees of the starting forest, then the boosted trees that correct it."""
-    start = []
-    if params.start_trees:
-        forest = params.forest().fit(rows)
-        start = [(tree, 1 / params.start_trees) for tree in forest.trees]
-        rows = forest.transform(rows).selectExpr("features", "label - prediction AS label")
-    boosted = params.booster().fit(rows)
-    return [*start, *zip(boosted.trees, boosted.treeWeights, strict=True)]
-
-
 def _ensemble(spark: SparkSession, trees: list[WeightedTree]) -> GBTRegressionModel:
     """The weighted sum of some trees as one model, through a public constructor that PySpark does not wrap."""
     gateway = spark.sparkContext._gateway

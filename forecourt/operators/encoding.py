@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.profile import COLUMN, VALUE, to_cells
-from forecourt.operators.ranking import number_rows, with_place
+from forecourt.operators.ranking import number_rows
 from forecourt.runtime import in_parallel
 from forecourt.sources.store import Store
 
@@ -72,10 +72,11 @@ class Vocabulary:
         """Learn the texts of ``df``. Pass all datasets that are to share their codes."""
         texts = Lookup.of(df.select(column).fillna(UNKNOWN).distinct(), [column])
         if texts.is_small:
-            numbered = with_place(texts.table.coalesce(1), [column])
+            in_order = texts.table.coalesce(1).sortWithinPartitions(column)
+            codes = in_order.withColumn("_code", F.monotonically_increasing_id())
         else:
-            numbered, _ = number_rows(texts.table, [column])
-        return cls(replace(texts, table=numbered.select(column, F.expr("place - 1 AS _code"))))
+            codes, _ = number_rows(texts.table, [column], "_code", start=0)
+        return cls(replace(texts, table=codes))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the texts with their codes, and a text that was never seen with null."""

@@ -63,15 +63,15 @@ def with_neighbours(
     spark, requests = requests.sparkSession, _fingerprinted(requests)
     contenders = top_rows(_fingerprinted(donors), ["donor_id"], k, _FINGERPRINT).drop("place", "hash_b")
     answerable = requests.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
-    distinct = answerable.select(*_REQUEST, "space", "point").dropDuplicates(_REQUEST)
+    distinct = answerable.select(*_REQUEST, "space", "point", F.lit(math.inf).alias("radius")).dropDuplicates(_REQUEST)
     (contenders, pool), (distinct, demand) = in_parallel(
         spark,
         lambda: checkpoint_and_measure(contenders, n=F.count("*")),
-        lambda: checkpoint_and_measure(distinct.withColumn("radius", F.lit(math.inf)), n=F.count("*")),
+        lambda: checkpoint_and_measure(distinct, n=F.count("*"), slots=F.collect_set("slot")),
     )
 
     block_rows = block_rows or min(max(pool["n"] // PREFERRED_BLOCKS, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    layout = spark.sparkContext.broadcast(_plan_blocks(contenders, pool["n"], block_rows))
+    layout = spark.sparkContext.broadcast(_plan_blocks(contenders, pool["n"], block_rows, demand["slots"]))
     search = _BlockSearch(
         donors=_with_block(contenders, layout, use_blanks=True).drop("hash_a"),
         k=k,
@@ -98,18 +98,20 @@ def _fingerprinted(df: DataFrame) -> DataFrame:
     )
 
 
-def _plan_blocks(donors: DataFrame, n_donors: int, block_rows: int) -> dict:
+def _plan_blocks(donors: DataFrame, n_donors: int, block_rows: int, asked_slots: list[int]) -> dict:
     """Per space: its tree of regions, and where each region's run of block numbers starts.
 
     A region gets several blocks if the sample is too thin to cut it further. The entry under None
-    serves spaces that are too small to show in the sample, each with a single block.
+    serves spaces that are too small to show in the sample, each with a single block. An axis that all
+    requests ask for is one that they lack, so it is not cut.
     """
     share = min(1.0, _SAMPLE_ROWS_PER_BLOCK / block_rows, MAX_SAMPLE_ROWS / max(n_donors, 1))
     sample = donors.where(random_fraction("hash_a", "regions") < share).toArrow().sort_by("donor_id")
     points = to_matrix(sample["point"])
+    useful = np.array([asked_slots != [axis] for axis in range(points.shape[1])])
     layout = {None: (0, np.array([0, 1]))}
     for space, rows in groups_of(sample["space"].to_numpy()):
-        tree, regions = split_space(points[rows], max(block_rows * share, _MIN_SAMPLE_ROWS_PER_REGION))
+        tree, regions = split_space(points[rows], max(block_rows * share, _MIN_SAMPLE_ROWS_PER_REGION), useful)
         n_blocks = [max(1, round(len(region) / share / block_rows)) for region in regions]
         layout[space] = (tree, np.cumsum([0, *n_blocks]))
     return layout

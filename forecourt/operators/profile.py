@@ -17,7 +17,7 @@ from forecourt.operators.lookup import join_on, with_totals
 from forecourt.operators.quantiles import MEDIAN, QUARTILES, approx_quantiles, exact_quantiles
 from forecourt.operators.ranking import running
 from forecourt.operators.schema import numeric_columns, text_columns
-from forecourt.runtime import small_table
+from forecourt.runtime import checkpoint_and_measure, small_table
 
 COLUMN = "column_name"
 VALUE = "value"
@@ -122,8 +122,15 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return per_column.select(COLUMN, "n_missing", percent("n_missing", "_rows").alias("pct"))
 
 
-def duplicate_counts(df: DataFrame) -> DataFrame:
-    """One row that tells how many rows repeat another, and how often the most repeated row occurs."""
+def duplicate_counts(df: DataFrame, id_column: str | None = None) -> DataFrame:
+    """One row that tells how many rows repeat another, and how often the most repeated row occurs.
+
+    If no value of ``id_column`` repeats then no row does, and the other columns need not be shuffled.
+    """
+    if id_column:
+        by_id, found = checkpoint_and_measure(duplicate_counts(df.select(id_column)), repeats=F.sum("n_duplicates"))
+        if not found["repeats"]:
+            return by_id
     copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     return copies.selectExpr(
         "coalesce(sum(_copies), 0) AS n_rows",

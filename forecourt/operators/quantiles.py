@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values are counted
 in coarse ordered buckets, which tells the bucket that holds each wanted position. Only those buckets
-are counted again, more finely, until they hold a single value. That usually takes two scans, shuffles
-nothing but counts, and is indifferent to skew in both the keys and the values.
+are counted again, more finely, until they hold a single value. That takes at most two scans of the
+table, shuffles nothing but counts, and is indifferent to skew in both the keys and the values.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.arithmetic import DOUBLE_BITS, rounded_to_bits
 from forecourt.functions.columns import double_literal, named
 from forecourt.operators.lookup import Lookup, total_bytes
-from forecourt.runtime import checkpoint_and_measure
+from forecourt.runtime import checkpoint, checkpoint_and_measure
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 FIRST_BITS = 8
-BITS_PER_SCAN = 16
+BITS_PER_STEP = 16
 SORTABLE_ROWS = 500_000
 SKETCH_ACCURACY = 5_000
 
@@ -36,9 +36,10 @@ def exact_quantiles(
 
     A bucket is resolved to single values once it holds at most ``sortable_rows`` rows.
     """
-    values = df.select(*by, F.col(column).cast("double").alias("_value")).where("_value IS NOT NULL")
+    values = df.dropna(subset=column).select(*by, F.col(column).cast("double").alias("_value"), F.expr("1L AS _copies"))
     is_wanted = _holds_wanted_position(probabilities.values())
     is_mixed = F.expr("_low < _high")
+    parent = [*by, "_total", "_start"]
 
     bits = FIRST_BITS
     buckets = _count_buckets(values, by, bits).withColumn("_total", F.sum("_rows").over(Window.partitionBy(*by)))
@@ -53,10 +54,14 @@ def exact_quantiles(
         inside = mixed.attach(values.withColumn("_bucket", rounded_to_bits("_value", bits)), "inner")
         inside = inside.where("_value >= _low AND _value <= _high").withColumnRenamed("_before", "_start")
 
-        bits = DOUBLE_BITS if measured["largest"] <= sortable_rows else bits + BITS_PER_SCAN
-        finer = _count_buckets(inside, [*by, "_total", "_start"], bits)
-        finer = finer.withColumn("_before", F.expr("_start + _before")).drop("_start").where(is_wanted)
-        buckets = buckets.where(~is_mixed).unionByName(finer)
+        if measured["largest"] <= sortable_rows:
+            bits = DOUBLE_BITS
+        else:
+            bits += BITS_PER_STEP
+            inside = checkpoint(inside.groupBy(*parent, "_value").agg(F.expr("sum(_copies) AS _copies")))
+            values = inside.select(values.columns)
+        finer = _count_buckets(inside, parent, bits).withColumn("_before", F.expr("_start + _before"))
+        buckets = buckets.where(~is_mixed).unionByName(finer.drop("_start").where(is_wanted))
 
     return buckets.groupBy(*by).agg(*named({name: _interpolated(p) for name, p in probabilities.items()}))
 
@@ -70,7 +75,7 @@ def approx_quantiles(column: str, probabilities: Mapping[str, float]) -> list[Co
 def _count_buckets(values: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
     """Per group and bucket: its rows, its range, and the rows of the group ``_before`` it."""
     counts = values.groupBy(*by, rounded_to_bits("_value", bits).alias("_bucket")).agg(
-        F.expr("count(*) AS _rows"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
+        F.expr("sum(_copies) AS _rows"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
     so_far = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.withColumn("_before", F.sum("_rows").over(so_far) - F.col("_rows"))

@@ -18,8 +18,8 @@ from forecourt.operators.profile import COLUMN, VALUE
 from forecourt.operators.quantiles import MEDIAN, exact_quantiles
 from forecourt.operators.ranking import with_place
 from forecourt.operators.schema import numeric_columns
-from forecourt.plans import stages
 from forecourt.plans.screening import price_correlation_ranking
+from forecourt.plans.steps import stages
 from forecourt.runtime import in_parallel
 from forecourt.sources.store import Store
 from forecourt.sources.tables import VERSION_COLUMNS, read_datasets, read_listings, read_table, read_train
@@ -206,8 +206,11 @@ def _headlines(train: DataFrame) -> DataFrame:
 
 
 def _duplicates(table: DataFrame) -> DataFrame:
-    compared = {"all_columns": table, "without_ids": table.drop(ID, *VERSION_COLUMNS)}
-    return stack({name: profile.duplicate_counts(part) for name, part in compared.items()}, "compared")
+    counts = {
+        "all_columns": profile.duplicate_counts(table, ID),
+        "without_ids": profile.duplicate_counts(table.drop(ID, *VERSION_COLUMNS)),
+    }
+    return stack(counts, "compared")
 
 
 def _read_train_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from forecourt.operators.datasets import DATASET, is_train, per_dataset, stack,
 from forecourt.operators.features import with_smoothed_ratios
 from forecourt.operators.profile import COLUMN, VALUE, duplicate_counts, table_profile
 from forecourt.operators.ranking import top_rows
-from forecourt.plans import stages
+from forecourt.plans.steps import stages
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_datasets, read_listings, read_train, with_segment
@@ -37,7 +37,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
         spark,
         lambda: checkpoint(outliers.outlier_counts(listings, [*KEY_COLUMNS, *ANONYMOUS], [DATASET])),
         lambda: store.report("shapes", per_dataset(tables, table_profile)),
-        lambda: store.report("repeated_rows", per_dataset(tables, duplicate_counts)),
+        lambda: store.report("repeated_rows", per_dataset(tables, lambda table: duplicate_counts(table, ID))),
     )
     notable = counts.where(F.col(COLUMN).isin(*ANONYMOUS) & (F.col("pct") > outliers.NOTABLE_PCT))
     store.report("anonymous_columns_with_many_outliers", notable.select(DATASET, COLUMN, "n_outliers", "pct"))

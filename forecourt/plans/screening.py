@@ -19,7 +19,7 @@ from forecourt.operators.encoding import CATEGORY_LIMIT
 from forecourt.operators.profile import COLUMN, cardinality_grade, distinct_counts
 from forecourt.operators.ranking import top_rows
 from forecourt.operators.schema import numeric_columns, text_columns
-from forecourt.plans import stages
+from forecourt.plans.steps import stages
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_train, with_segment

@@ -13,8 +13,8 @@ from forecourt.operators.datasets import DATASET, is_train, stack
 from forecourt.operators.metrics import regression_metrics
 from forecourt.operators.rules import failure_counts
 from forecourt.operators.sampling import in_holdout
-from forecourt.plans import stages
-from forecourt.plans.outcomes import CheckFailed
+from forecourt.plans.steps import stages
+from forecourt.plans.steps.outcomes import CheckFailed
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.delimited import write_csv
 from forecourt.sources.store import Store

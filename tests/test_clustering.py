@@ -6,9 +6,10 @@ from forecourt.listings import ANCHORS, CODES_WITH_GAPS
 from forecourt.operators import segments, silhouette
 from forecourt.operators.kmeans import KMeans, Sample, clearest
 from forecourt.operators.segments import SegmentMerger, assign_to_nearest
-from forecourt.plans import clustering, stages
-from forecourt.plans.market import Segmenter
+from forecourt.plans import clustering
 from forecourt.plans.segments import approx_segment_silhouette, segment_silhouette
+from forecourt.plans.steps import stages
+from forecourt.plans.steps.market import Segmenter
 from forecourt.sources.store import Store
 from tests.support import (
     best_inertia,

@@ -41,7 +41,7 @@ def test_block_search_matches_brute_force(seed):
 
 def test_regions_out_of_reach_are_not_visited():
     points = np.random.default_rng(0).random((10_000, 2))
-    tree, regions = split_space(points, 100)
+    tree, regions = split_space(points, 100, useful=np.array([True, True]))
     n_visits = sum(len(rows) for _, rows in within_reach(tree, points, np.full(len(points), 1e-4)))
     assert n_visits < 0.05 * len(points) * len(regions)
 

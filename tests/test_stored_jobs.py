@@ -9,7 +9,7 @@ import pytest
 from forecourt import cli
 from forecourt.operators.upsert import CurrentTable
 from forecourt.plans import exploration, ingestion, preparation, submission
-from forecourt.plans.outcomes import CheckFailed
+from forecourt.plans.steps.outcomes import CheckFailed
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_listings, read_table, read_train, table_path
 from tests.made_up import listing, write_tables
