@@ -7,19 +7,18 @@ way that a low learning rate would need hundreds of trees for.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import double_literal, for_each, quoted
+from forecourt.functions.columns import for_each
 from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.operators.schema import require_columns
+from forecourt.operators.vectors import FeatureLayout
 from forecourt.runtime import checkpoint_and_measure, in_parallel, task_count
 from forecourt.sources.store import Store
 
@@ -72,7 +71,11 @@ class BoostingParams:
         )
 
     def booster(self) -> GBTRegressor:
-        """The boosting estimator. Its trees fit twice the residual, so its step is half the learning rate."""
+        """The boosting estimator.
+
+        MLlib gives the first tree full weight. The later ones fit twice the residual, so the step is
+        half the learning rate.
+        """
         return GBTRegressor(
             lossType="squared",
             maxIter=self.rounds,
@@ -92,41 +95,12 @@ class BoostingParams:
 
 
 @dataclass(frozen=True)
-class FeatureLayout:
-    """How rows become vectors. MLlib's trees take no gaps, so a missing number gets its ``stand_ins`` value.
+class LearningCurve:
+    """The RMSE after each boosted tree, up to where the patience ran out.
 
-    A feature listed in ``categories`` is cut to an integer and split as an unordered category. Missing
-    and unseen values share one further category.
+    ``validation_rmse`` is empty if no rows were held out.
     """
 
-    features: list[str]
-    stand_ins: dict[str, float]
-    categories: dict[str, list[int]] = field(default_factory=dict)
-
-    def vector(self, column: str) -> Column:
-        """The feature vector, with the metadata from which MLlib reads which entries are categories."""
-        attributes = defaultdict(list)
-        for position, name in enumerate(self.features):
-            attribute = {"idx": position, "name": name}
-            if name in self.categories:
-                attributes["nominal"].append(attribute | {"num_vals": len(self.categories[name]) + 1})
-            else:
-                attributes["numeric"].append(attribute)
-        described = {"attrs": attributes, "num_attrs": len(self.features)}
-        values = F.expr(f"array({', '.join(map(self._value, self.features))})")
-        return array_to_vector(values).alias(column, metadata={"ml_attr": described})
-
-    def _value(self, name: str) -> str:
-        if name in self.categories:
-            known = ", ".join(f"{value}L" for value in self.categories[name])
-            return f"double(coalesce(array_position(array({known}), try_cast({quoted(name)} AS BIGINT)), 0))"
-        return f"coalesce(double({quoted(name)}), {double_literal(self.stand_ins[name])})"
-
-
-@dataclass(frozen=True)
-class LearningCurve:
-    """The RMSE after each boosting round, up to where the patience ran out. No validation rows, no second list."""
-
     fit_rmse: list[float]
     validation_rmse: list[float]
 

@@ -19,9 +19,12 @@ from forecourt.runtime import checkpoint, checkpoint_and_measure
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# A bucket is a value rounded to some bits. These settings keep every window near half a million rows at
+# most: there are only 2**19 doubles of 8 bits, and a step splits a bucket into about 2**16 finer ones.
 FIRST_BITS = 8
 BITS_PER_STEP = 16
 SORTABLE_ROWS = 500_000
+
 SKETCH_ACCURACY = 5_000
 
 

@@ -45,6 +45,7 @@ def weighted_sample(
     the sample is drawn in proportion to the squared distance of a row's ``point`` from its group's mean
     (Bachem, Lucic and Krause 2018). A group of at most ``size`` rows is taken whole.
     """
+    # All points have the same width, which gives the lookup a key even when there are no groups.
     keys = [*by, "_width"]
     sized = points.withColumn("_width", F.size(POINT))
     shapes = (

@@ -11,10 +11,11 @@ from forecourt.operators.schema import nan_to_null, text_columns
 # Files whose fields may hold line breaks cannot be split among readers, so they are kept short.
 ROWS_PER_FILE = 500_000
 
-# RFC 4180 quoting, with white space and carriage returns inside a field left as they are.
+# RFC 4180 quoting, with white space, carriage returns and NUL characters inside a field left as they are.
 _LOSSLESS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

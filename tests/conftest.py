@@ -11,9 +11,10 @@ from tests.made_up import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
         session_builder("forecourt tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))

@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.schema import SchemaError, require_same_columns
 from forecourt.runtime import CHECKPOINT_SETTING, collect_bounded, shared_dir
-from forecourt.sources.delimited import read_delimited
+from forecourt.sources.delimited import read_csv, read_delimited, write_csv
 from forecourt.sources.store import Store
 from forecourt.sources.tables import check_listing_tables, read_datasets, table_path
 from tests.support import rows_of
@@ -52,6 +53,14 @@ def test_bounded_collect_fails_rather_than_truncates(spark):
         collect_bounded(spark.range(3), 2, "things")
 
 
+def test_csv_keeps_every_short_mix_of_special_characters(spark, tmp_path):
+    special = ['"', ",", "\n", "\r", " ", "\\", "\0", "#", "\ufeff", "\u2028", "é"]
+    texts = ["".join(mix) for length in (1, 2, 3) for mix in product(special, repeat=length)]
+    table = spark.createDataFrame([(n, text, n / 7e9, text) for n, text in enumerate(texts)], ["id", "a", "x", "b"])
+    write_csv(table, str(tmp_path / "csv"))
+    assert rows_of(read_csv(spark, str(tmp_path / "csv"), table.schema)) == rows_of(table)
+
+
 @pytest.mark.parametrize("separator", [" ", ","])
 def test_separator_is_read_from_the_header(spark, tmp_path, separator):
     path = tmp_path / "table.csv"

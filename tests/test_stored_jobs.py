@@ -6,18 +6,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from forecourt import cli
+from forecourt.operators.schema import SchemaError
 from forecourt.operators.upsert import CurrentTable
-from forecourt.plans import exploration, ingestion, preparation, submission
+from forecourt.plans import exploration, ingestion, preparation
+from forecourt.plans.steps import stages
 from forecourt.plans.steps.outcomes import CheckFailed
-from forecourt.sources.store import Store
 from forecourt.sources.tables import read_listings, read_table, read_train, table_path
 from tests.made_up import listing, write_tables
-from tests.support import rows_of, started_together
-
-
-class Stopped(Exception):
-    """Stands in for a job that is killed."""
+from tests.support import Stopped, rows_of
 
 
 def test_raw_files_become_an_input_folder(spark, tmp_path, store):
@@ -96,6 +92,12 @@ def test_final_scoring_table_is_stored_even_if_the_training_table_fails(spark, s
     assert outcomes["score"]["n_rows"] == store.folder("final").read("score").count()
 
 
+def test_featured_tables_without_brand_statistics_are_refused(spark, small_dir, store):
+    stages.write_stage(store.folder("featured"), read_listings(spark, small_dir))
+    with pytest.raises(SchemaError, match="brand_power_mean"):
+        preparation.preprocess_stored_tables(store)
+
+
 def test_unreadable_stage_is_reported(spark, store):
     store.write("good", spark.range(3))
     readers = {(stage, "train"): partial(store.read, stage) for stage in ("good", "lost")}
@@ -109,41 +111,3 @@ def test_exploration_stores_every_section(spark, small_dir, store):
     sections = [path.name for path in (Path(store.root) / "reports").iterdir()]
     assert len(sections) == 8
     assert all(store.read_report(section).count() for section in sections)
-
-
-def test_stopped_submission_run_resumes_to_the_same_prices(spark, small_dir, medium_dir, store, monkeypatch):
-    run = partial(submission.raw_to_submission_run, spark, small_dir, budget=2)
-
-    def stop_before_final_is_marked(folder, name, record, write=Store.write_record):
-        if folder.root == store.folder("final").root:
-            raise Stopped
-        write(folder, name, record)
-
-    with started_together(lambda out_dir: rows_of(run(out_dir)), [None]) as unbroken:
-        run(store.root, until="featured")
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(Store, "write_record", stop_before_final_is_marked)
-            run(store.root)
-        resumed = run(store.root)
-        assert rows_of(resumed) == unbroken[None].result()
-
-    assert store.folder("refined").path("train").endswith("v00001")
-    assert store.folder("final").path("train").endswith("v00002")
-    assert store.folder("priced").read_report("errors").where("part = 'validation'").first().r2 > 0.7
-    assert all(size >= 100 for _, size in resumed.where("dataset = 'train'").groupBy("cluster_label").count().collect())
-    with pytest.raises(CheckFailed, match="other listings"):
-        submission.raw_to_submission_run(spark, medium_dir, store.root, budget=2)
-
-
-def test_command_line_runs_a_job_with_options(spark, small_dir, store, capsys):
-    cli.main(["run", "preview_listings", "--input", small_dir, "--output", store.root, "--set", "n=2"])
-    assert "sale_id" in capsys.readouterr().out
-    assert store.read("results/preview_listings").count() == 2
-
-
-def test_command_line_lists_jobs_and_refuses_unknown_options(capsys):
-    cli.main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.available_jobs())
-    with pytest.raises(SystemExit):
-        cli.main(["run", "preview_listings", "--input", "anywhere", "--set", "colour=red"])
-    assert "colour" in capsys.readouterr().err
