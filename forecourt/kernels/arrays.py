@@ -13,6 +13,11 @@ def to_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(points), len(values) // max(len(points), 1))
 
 
+def with_column(table: pa.Table, name: str, values: pa.Array) -> pa.Table:
+    """The table with one column's values replaced."""
+    return table.set_column(table.column_names.index(name), name, values)
+
+
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label with the positions at which it occurs, in rising order."""
     order = np.argsort(labels, kind="stable")
@@ -20,6 +25,13 @@ def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]), strict=False)
 
 
+def groups_of_pairs(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """As ``groups_of``, for pairs of labels."""
+    for outer, rows in groups_of(first):
+        for inner, among_rows in groups_of(second[rows]):
+            yield (outer, inner), rows[among_rows]
+
+
 def slices(n: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` that cover ``n`` rows."""
     return (slice(start, start + size) for start in range(0, n, size))

@@ -80,6 +80,15 @@ def within_reach(tree: Node, points: np.ndarray, reach: np.ndarray) -> Iterator[
             pending.append((child, box | {axis: span}, rows, bound + (_squared_gap(values, *span) - counted)))
 
 
+def regions_per_search(tree: Node, lacking: int) -> float:
+    """How many regions a typical point falls in at once if it lacks one axis."""
+    if not isinstance(tree, tuple):
+        return 1.0
+    axis, _, low, high, _ = tree
+    both_sides = regions_per_search(low, lacking) + regions_per_search(high, lacking)
+    return both_sides if axis == lacking else both_sides / 2
+
+
 def _squared_gap(values: np.ndarray, start: float, end: float) -> np.ndarray:
     return np.fmax(np.maximum(start - values, values - end), 0.0) ** 2
 

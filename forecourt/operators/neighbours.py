@@ -1,29 +1,24 @@
 """A k-nearest-neighbour join for points with gaps, without comparing all pairs.
 
 1. Equal requests are asked once, and of equal donors only the ``k`` that can win a tie are kept.
-2. A small sample of the donors cuts the space into regions, and the donors are shuffled into blocks
-   by region.
+2. The donors are shuffled into blocks by region.
 3. Each request searches the block it falls in. Its k-th distance there bounds the true one.
 4. It then visits only the blocks that come nearer than that bound, and the finds are merged.
 
-The sample decides how the work is divided, never the result. The distance between two points is the
-root mean squared difference over the coordinates that both have.
+The distance between two points is the root mean squared difference over the coordinates that both have.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.draws import random_fraction
-from forecourt.kernels.arrays import groups_of, in_blocks, to_matrix
+from forecourt.kernels.arrays import to_matrix, with_column
 from forecourt.kernels.nearest import nearest_in_block
-from forecourt.kernels.regions import locate, split_space, within_reach
+from forecourt.operators.blocks import BlockLayout
 from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
 from forecourt.operators.ranking import top_rows
 from forecourt.runtime import checkpoint, checkpoint_and_measure, in_parallel, task_count
@@ -31,25 +26,18 @@ from forecourt.runtime import checkpoint, checkpoint_and_measure, in_parallel, t
 MIN_BLOCK_ROWS = 1_000
 MAX_BLOCK_ROWS = 250_000
 PREFERRED_BLOCKS = 64
-REQUESTS_PER_LANE = 100_000
-MAX_SAMPLE_ROWS = 1_000_000
 
-_SAMPLE_ROWS_PER_BLOCK = 64
-_MIN_SAMPLE_ROWS_PER_REGION = 8
+# One task can take this many requests, so with fewer it is not worth looking for crowded blocks.
+FEW_REQUESTS = 100_000
 
-_FINGERPRINT = ["hash_a", "hash_b"]
+# Two hashes that together identify a point within its space. The first also serves to spread rows.
+_FINGERPRINT = ["salt", "second_hash"]
 _REQUEST = [*_FINGERPRINT, "slot"]
-_VISIT_SCHEMA = "hash_a bigint, hash_b bigint, slot int, space bigint, point array<double>, radius double, block bigint"
-_FINDS_SCHEMA = f"{_VISIT_SCHEMA}, finds array<struct<distance double, donor_id bigint, value double>>"
+_FINDS = "finds array<struct<distance double, donor_id bigint, value double>>"
 
 
 def with_neighbours(
-    requests: DataFrame,
-    donors: DataFrame,
-    k: int,
-    slack: float = 0.0,
-    block_rows: int | None = None,
-    requests_per_lane: int = REQUESTS_PER_LANE,
+    requests: DataFrame, donors: DataFrame, k: int, slack: float = 0.0, block_rows: int | None = None
 ) -> DataFrame:
     """Replace ``point`` with ``neighbours``: up to ``k`` structs (distance, donor_id, value), or null if none.
 
@@ -61,26 +49,22 @@ def with_neighbours(
     ``1 + slack`` times as far away as the true one in its place (Arya et al. 1998).
     """
     spark, requests = requests.sparkSession, _fingerprinted(requests)
-    contenders = top_rows(_fingerprinted(donors), ["donor_id"], k, _FINGERPRINT).drop("place", "hash_b")
-    answerable = requests.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
-    distinct = answerable.select(*_REQUEST, "space", "point", F.lit(math.inf).alias("radius")).dropDuplicates(_REQUEST)
-    (contenders, pool), (distinct, demand) = in_parallel(
-        spark,
-        lambda: checkpoint_and_measure(contenders, n=F.count("*")),
-        lambda: checkpoint_and_measure(distinct, n=F.count("*"), slots=F.collect_set("slot")),
+    (contenders, n_donors), (distinct, demand) = in_parallel(
+        spark, lambda: _contenders(_fingerprinted(donors), k), lambda: _distinct_requests(requests)
     )
+    n_requests = sum(demand.values())
 
-    block_rows = block_rows or min(max(pool["n"] // PREFERRED_BLOCKS, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    layout = spark.sparkContext.broadcast(_plan_blocks(contenders, pool["n"], block_rows, demand["slots"]))
+    block_rows = block_rows or min(max(n_donors // PREFERRED_BLOCKS, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    layout = BlockLayout.plan(contenders, n_donors, demand, block_rows)
     search = _BlockSearch(
-        donors=_with_block(contenders, layout, use_blanks=True).drop("hash_a"),
+        donors=layout.place_donors(contenders).drop("salt"),
         k=k,
         thoroughness=(1 + slack) ** -2,
-        requests_per_lane=requests_per_lane if demand["n"] > requests_per_lane else None,
-        n_tasks=task_count(spark, pool["n"] + demand["n"], MIN_BLOCK_ROWS, 2 * MAX_BLOCK_ROWS),
+        requests_per_lane=block_rows if n_requests > FEW_REQUESTS else None,
+        n_tasks=task_count(spark, n_donors * len(layout.views) + n_requests, MIN_BLOCK_ROWS, 2 * MAX_BLOCK_ROWS),
     )
-    at_home = checkpoint(search.run(_with_block(distinct, layout, use_blanks=False)))
-    nearby = search.run(_further_visits(at_home.drop("finds"), layout, search.thoroughness))
+    at_home = checkpoint(search.run(layout.place_requests(distinct.withColumn("radius", F.lit(math.inf)))))
+    nearby = search.run(layout.further_visits(at_home.drop("finds"), search.thoroughness))
 
     finds = at_home.unionByName(nearby).select(*_REQUEST, F.inline("finds"))
     nearest = (
@@ -92,74 +76,31 @@ def with_neighbours(
 
 
 def _fingerprinted(df: DataFrame) -> DataFrame:
-    """Add 128 bits that identify a point within its space. Gaps become NaN, because a hash skips nulls."""
+    """Add the fingerprint. Gaps become NaN first, because a hash skips nulls."""
     return df.withColumn("point", F.expr("transform(point, value -> coalesce(value, double('NaN')))")).withColumns(
         {half: F.xxhash64(F.lit(half), "space", "point") for half in _FINGERPRINT}
     )
 
 
-def _plan_blocks(donors: DataFrame, n_donors: int, block_rows: int, asked_slots: list[int]) -> dict:
-    """Per space: its tree of regions, and where each region's run of block numbers starts.
+def _contenders(donors: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The donors without those that ``k`` equal ones with smaller ids would always beat, and their number."""
+    kept = top_rows(donors, ["donor_id"], k, _FINGERPRINT).select("space", "donor_id", "point", "salt")
+    stored, measured = checkpoint_and_measure(kept, n=F.count("*"))
+    return stored, measured["n"]
 
-    A region gets several blocks if the sample is too thin to cut it further. The entry under None
-    serves spaces that are too small to show in the sample, each with a single block. An axis that all
-    requests ask for is one that they lack, so it is not cut.
-    """
-    share = min(1.0, _SAMPLE_ROWS_PER_BLOCK / block_rows, MAX_SAMPLE_ROWS / max(n_donors, 1))
-    sample = donors.where(random_fraction("hash_a", "regions") < share).toArrow().sort_by("donor_id")
-    points = to_matrix(sample["point"])
-    useful = np.array([asked_slots != [axis] for axis in range(points.shape[1])])
-    layout = {None: (0, np.array([0, 1]))}
-    for space, rows in groups_of(sample["space"].to_numpy()):
-        tree, regions = split_space(points[rows], max(block_rows * share, _MIN_SAMPLE_ROWS_PER_REGION), useful)
-        n_blocks = [max(1, round(len(region) / share / block_rows)) for region in regions]
-        layout[space] = (tree, np.cumsum([0, *n_blocks]))
-    return layout
-
-
-def _with_block(df: DataFrame, layout: Broadcast, use_blanks: bool) -> DataFrame:
-    """Add the ``block`` that each point falls in."""
-
-    @F.arrow_udf("bigint")
-    def block_of(spaces: pa.Array, points: pa.Array, salts: pa.Array) -> pa.Array:
-        matrix, blocks = to_matrix(points), np.empty(len(points), dtype=np.int64)
-        for space, rows in groups_of(spaces.to_numpy()):
-            tree, starts = layout.value.get(space, layout.value[None])
-            regions = locate(tree, matrix[rows], use_blanks)
-            blocks[rows] = starts[regions] + salts.to_numpy()[rows] % (starts[regions + 1] - starts[regions])
-        return pa.array(blocks)
-
-    return df.withColumn("block", block_of("space", "point", "hash_a"))
-
-
-def _further_visits(searched: DataFrame, layout: Broadcast, thoroughness: float) -> DataFrame:
-    """A copy of each request for every other block that may hold a donor within its radius."""
-
-    def itineraries(requests: pa.Table) -> Iterator[pa.RecordBatch]:
-        points, homes = to_matrix(requests["point"]), requests["block"].to_numpy()
-        reach = requests["radius"].to_numpy() * thoroughness
-        for space, rows in groups_of(requests["space"].to_numpy()):
-            tree, starts = layout.value.get(space, layout.value[None])
-            for region, near in within_reach(tree, points[rows], reach[rows]):
-                visitors, blocks = np.meshgrid(rows[near], np.arange(starts[region], starts[region + 1]))
-                is_away = homes[visitors] != blocks
-                yield pa.record_batch({"request": visitors[is_away], "block": blocks[is_away]})
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for requests in in_blocks(batches, REQUESTS_PER_LANE):
-            for visits in in_blocks(itineraries(requests), REQUESTS_PER_LANE):
-                copies = requests.drop_columns("block").take(visits["request"].combine_chunks())
-                yield from copies.append_column("block", visits["block"].combine_chunks()).to_batches()
-
-    return searched.mapInArrow(route, _VISIT_SCHEMA)
+
+def _distinct_requests(requests: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The distinct requests that have some coordinate to go by, and their number per slot."""
+    answerable = requests.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
+    stored = checkpoint(answerable.select(*_REQUEST, "space", "point").dropDuplicates(_REQUEST))
+    return stored, dict(sorted(stored.groupBy("slot").count().collect()))
 
 
 @dataclass(frozen=True)
 class _BlockSearch:
     """Brings visits and donors together by block, and searches each block.
 
-    A block with more than ``requests_per_lane`` visits is searched by several tasks. That is None if
-    there are too few requests for it to happen.
+    A block with more than ``requests_per_lane`` visits, if that is given, is searched by several tasks.
     """
 
     donors: DataFrame
@@ -169,7 +110,7 @@ class _BlockSearch:
     n_tasks: int
 
     def run(self, visits: DataFrame) -> DataFrame:
-        """The visits with their ``finds``, and with their ``radius`` narrowed to the k-th of them."""
+        """The visits with their ``finds``, and with their squared ``radius`` narrowed to the k-th of them."""
         k, thoroughness = self.k, self.thoroughness
 
         def search_block(visitors: pa.Table, donors: pa.Table) -> pa.Table:
@@ -184,14 +125,14 @@ class _BlockSearch:
                 [np.sqrt(best[is_found]), ids[winners], points[winners, slots.repeat(n_found)]],
                 ["distance", "donor_id", "value"],
             )
-            narrowed = visitors.set_column(visitors.column_names.index("radius"), "radius", pa.array(best[:, -1]))
-            per_visit = pa.ListArray.from_arrays(np.r_[0, n_found.cumsum()], finds)
-            return narrowed.drop_columns(LANE).append_column("finds", per_visit)
+            narrowed = with_column(visitors.drop_columns(LANE), "radius", pa.array(best[:, -1]))
+            return narrowed.append_column("finds", pa.ListArray.from_arrays(np.r_[0, n_found.cumsum()], finds))
 
-        keys = ["space", "block"]
+        keys = ["space", "view", "block"]
         if self.requests_per_lane:
-            sides = spread_hot_keys(checkpoint(visits), self.donors, keys, self.requests_per_lane, F.col("hash_b"))
+            sides = spread_hot_keys(checkpoint(visits), self.donors, keys, self.requests_per_lane, F.col("second_hash"))
         else:
             sides = (side.withColumn(LANE, F.lit(0)) for side in (visits, self.donors))
-        visits, donors = (side.repartition(self.n_tasks, *keys, LANE).groupBy(*keys, LANE) for side in sides)
-        return visits.cogroup(donors).applyInArrow(search_block, _FINDS_SCHEMA)
+        visitors, donors = (side.repartition(self.n_tasks, *keys, LANE).groupBy(*keys, LANE) for side in sides)
+        schema = ", ".join([*map(" ".join, visits.dtypes), _FINDS])
+        return visitors.cogroup(donors).applyInArrow(search_block, schema)

@@ -4,7 +4,7 @@ import pytest
 from forecourt.kernels.nearest import nearest_in_block
 from forecourt.kernels.regions import split_space, within_reach
 from forecourt.listings import VEHICLE_FEATURES
-from forecourt.operators import neighbours
+from forecourt.operators import blocks, neighbours
 from forecourt.plans.imputation import approx_knn_fill
 from tests.support import gappy_distances, read_pandas, rows_of
 
@@ -46,19 +46,28 @@ def test_regions_out_of_reach_are_not_visited():
     assert n_visits < 0.05 * len(points) * len(regions)
 
 
+@pytest.mark.parametrize(("demand", "has_own_view"), [({0: 5, 1: 5_000}, False), ({0: 5_000, 1: 5_000}, True)])
+def test_donors_are_copied_only_for_a_wide_axis_that_many_requests_lack(spark, demand, has_own_view):
+    donors = spark.range(4_000).selectExpr(
+        "0L AS space", "id AS donor_id", "array(double(id), double(id % 2)) AS point", "xxhash64(id) AS salt"
+    )
+    placed = blocks.BlockLayout.plan(donors, 4_000, demand, block_rows=200).place_donors(donors)
+    assert placed.count() == (8_000 if has_own_view else 4_000)
+    assert max(row["count"] for row in placed.groupBy("view", "block").count().collect()) < 400
+
+
 @pytest.mark.parametrize(
-    ("session", "sample_rows", "options"),
-    [
-        ("spark", 10_000, {"block_rows": 40}),
-        ("shuffling_spark", 30, {"block_rows": 40, "requests_per_lane": 10}),
-    ],
+    ("session", "sample_rows", "few_requests"),
+    [("spark", 10_000, 10_000), ("shuffling_spark", 30, 0)],
     ids=["many blocks", "thin sample and crowded blocks"],
 )
-def test_join_matches_brute_force(request, monkeypatch, session, sample_rows, options):
+def test_join_matches_brute_force(request, monkeypatch, session, sample_rows, few_requests):
     spark = request.getfixturevalue(session)
-    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(blocks, "MAX_SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(neighbours, "FEW_REQUESTS", few_requests)
     donors = {0: gappy_points(1_200, 1), 1: gappy_points(3, 2), 2: np.empty((0, 4))}
-    points = gappy_points(150, 3)
+    points = gappy_points(300, 3)
+    points[150:, 0] = np.nan
     asked = [(space, int(row), int(slot)) for space in donors for row, slot in np.argwhere(np.isnan(points))]
 
     answered = neighbours.with_neighbours(
@@ -71,7 +80,7 @@ def test_join_matches_brute_force(request, monkeypatch, session, sample_rows, op
             "space bigint, donor_id bigint, point array<double>",
         ),
         K,
-        **options,
+        block_rows=20,
     )
     expected = [(space, row, slot, brute_force(points[row], slot, donors[space]) or None) for space, row, slot in asked]
     assert rows_of(answered.select("space", "row", "slot", "neighbours.donor_id")) == expected
