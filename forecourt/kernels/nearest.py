@@ -5,8 +5,11 @@ import numpy as np
 from forecourt.kernels.arrays import groups_of, slices
 from forecourt.kernels.regions import locate, split_space, within_reach
 
-_REGION_ROWS = 128
-_DIFFERENCES_AT_ONCE = 100_000
+_REGION_ROWS = 384
+_PAIRS_AT_ONCE = 65_536
+
+# Far more than the rounding error of a matrix product, as a share of the squares that went into it.
+_PRODUCT_ERROR = 1e-12
 
 
 def nearest_in_block(
@@ -28,36 +31,57 @@ def nearest_in_block(
     radius = radius.copy()
     reach = radius * thoroughness
 
-    def visit(region: int, visitors: np.ndarray) -> None:
-        members = regions[region]
-        if not len(members):
-            return
-        candidates = donors[members]
-        for part in slices(len(visitors), max(1, _DIFFERENCES_AT_ONCE // candidates.size)):
+    def visit(members: np.ndarray, visitors: np.ndarray) -> None:
+        for part in slices(len(visitors), max(1, _PAIRS_AT_ONCE // len(members))):
             rows = visitors[part]
-            distances = _mean_squared_differences(points[rows], candidates)
-            qualifies = (distances <= radius[rows, None]) & ~np.isnan(candidates.T[slots[rows]])
-            improved = qualifies.any(axis=1)
-            rows, distances = rows[improved], np.where(qualifies, distances, np.inf)[improved]
-            positions = np.hstack([chosen[rows], np.broadcast_to(members, distances.shape)])
-            distances = np.hstack([best[rows], distances])
-            order = np.lexsort((positions, distances))[:, :k]
-            best[rows], chosen[rows] = np.take_along_axis(distances, order, 1), np.take_along_axis(positions, order, 1)
-            radius[rows] = np.minimum(radius[rows], best[rows, -1])
-            reach[rows] = radius[rows] * thoroughness
+            askers, givers = _shortlist(points[rows], slots[rows], radius[rows], donors[members], k)
+            askers, givers = rows[askers], members[givers]
+            distances = np.nanmean(np.square(points[askers] - donors[givers]), axis=1)
+            within = distances <= radius[askers]
+            improved = _merge(best, chosen, askers[within], givers[within], distances[within])
+            radius[improved] = np.minimum(radius[improved], best[improved, -1])
+            reach[improved] = radius[improved] * thoroughness
 
     homes = locate(tree, points, use_blanks=False)
     for region, visitors in groups_of(homes):
-        visit(region, visitors)
+        visit(regions[region], visitors)
     for region, visitors in within_reach(tree, points, reach):
-        visit(region, visitors[homes[visitors] != region])
+        if len(regions[region]):
+            visit(regions[region], visitors[homes[visitors] != region])
     return best, chosen
 
 
-def _mean_squared_differences(points: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """Differences are taken directly, so that equal points are at exactly 0 and equal donors tie exactly."""
-    squares = points[:, None, :] - donors
-    np.square(squares, out=squares)
-    totals = np.fmax(squares, 0.0, out=squares).sum(axis=2)
-    shared = (~np.isnan(points)).astype(float) @ (~np.isnan(donors)).astype(float).T
-    return np.divide(totals, shared, out=np.full_like(totals, np.inf), where=shared > 0)
+def _shortlist(
+    points: np.ndarray, slots: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of point and donor that may lie within the radius and among the point's ``k`` nearest.
+
+    Matrix products give the distances quickly but only to within rounding. The caller measures the
+    shortlisted pairs directly, so that equal points are at exactly 0 and equal donors tie exactly.
+    """
+    has_point, has_donor = (~np.isnan(points)).astype(float), (~np.isnan(donors)).astype(float)
+    origin = np.where(has_donor[0], donors[0], 0.0)
+    left, right = np.where(has_point, points - origin, 0.0), np.where(has_donor, donors - origin, 0.0)
+    left_squares, right_squares = np.square(left), np.square(right)
+
+    totals = np.hstack([left_squares, -2 * left, has_point]) @ np.hstack([has_donor, right, right_squares]).T
+    shared = (has_point @ has_donor.T) * has_donor.T[slots]
+    rough = np.divide(totals, shared, out=np.full_like(totals, np.nan), where=shared > 0)
+    if len(donors) > k and np.isinf(radius).any():
+        radius = np.fmin(radius, np.partition(rough, k - 1, axis=1)[:, k - 1])
+    margin = _PRODUCT_ERROR * (left_squares.sum(axis=1) + right_squares.sum(axis=1).max())
+    return np.nonzero(rough <= (radius + margin)[:, None])
+
+
+def _merge(
+    best: np.ndarray, chosen: np.ndarray, askers: np.ndarray, givers: np.ndarray, distances: np.ndarray
+) -> np.ndarray:
+    """Merge measured pairs into the points' lists of nearest donors, in place, and return those points."""
+    rows, k = np.unique(askers), best.shape[1]
+    askers = np.concatenate([rows.repeat(k), askers])
+    givers = np.concatenate([chosen[rows].ravel(), givers])
+    distances = np.concatenate([best[rows].ravel(), distances])
+    order = np.lexsort((givers, distances, askers))
+    first_k = order[np.searchsorted(askers[order], rows)[:, None] + np.arange(k)]
+    best[rows], chosen[rows] = distances[first_k], givers[first_k]
+    return rows
