@@ -77,14 +77,14 @@ def upsert_listing_updates(
         pending = feed.where(F.col("arrived_at") >= _timestamp(store.read_record("progress")["merged_through"]))
 
     _, span_ends = in_parallel(
-        spark, lambda: table.start_from(read_train(spark, data_dir)), lambda: _span_ends(pending, batches)
+        spark, lambda: table.create(read_train(spark, data_dir), feed.schema), lambda: _span_ends(pending, batches)
     )
     for end in map(datetime.isoformat, span_ends):
         is_due = F.col("arrived_at") <= _timestamp(end)
         table.merge(pending.where(is_due))
         store.write_record("progress", {"merged_through": end})
         pending = pending.where(~is_due)
-    return union_all([table.read(), feed.limit(0)]).select(*LISTING_SCHEMA.names, "update_id", "outcome")
+    return table.read().select(*LISTING_SCHEMA.names, "update_id", "outcome")
 
 
 def _span_ends(feed: DataFrame, n_spans: int) -> list[datetime]:

@@ -29,11 +29,11 @@ updates AS (SELECT * EXCLUDE (dataset) FROM all_listings WHERE dataset = 'update
 aged AS (SELECT *, creat_date // 10000 - reg_date // 10000 AS car_age FROM listings),
 aged_train AS (SELECT * FROM aged WHERE dataset = 'train'),
 aged_updates AS (SELECT DISTINCT *, creat_date // 10000 - reg_date // 10000 AS car_age FROM updates),
-labels AS (
+segment_labels AS (
     SELECT 'train' AS dataset, sale_id, segment_a AS segment FROM train_segments
     UNION ALL SELECT 'score', sale_id, segment_a FROM score_segments
 ),
-segmented AS (SELECT * FROM aged LEFT JOIN labels USING (dataset, sale_id)),
+segmented AS (SELECT * FROM aged LEFT JOIN segment_labels USING (dataset, sale_id)),
 scheme_labels AS (
     SELECT sale_id, 'a' AS scheme, segment_a AS segment FROM train_segments WHERE segment_a IS NOT NULL
     UNION ALL SELECT sale_id, 'b', segment_b FROM train_segments WHERE segment_b IS NOT NULL

@@ -1,4 +1,4 @@
-WITH with_segment AS (SELECT * FROM preprocessed LEFT JOIN labels USING (dataset, sale_id)),
+WITH with_segment AS (SELECT * FROM preprocessed LEFT JOIN segment_labels USING (dataset, sale_id)),
 stored AS (
     SELECT 'raw' AS stage, dataset, COLUMNS(* EXCLUDE (dataset)) IS NULL FROM listings
     UNION ALL BY NAME SELECT 'featured' AS stage, dataset, COLUMNS(* EXCLUDE (dataset)) IS NULL FROM featured

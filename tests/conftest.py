@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

@@ -47,7 +47,7 @@ def _same_value(a, b) -> bool:
 @contextmanager
 def started_together(work: Callable, keys: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
     """Run ``work`` for each key in the background. Small Spark jobs mostly wait, so this saves minutes."""
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     try:
         yield {key: pool.submit(work, key) for key in keys}
     finally:

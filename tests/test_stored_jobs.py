@@ -46,7 +46,7 @@ def test_merging_in_any_order_and_twice_gives_the_same_table(spark, awkward_dir,
     expected = ingestion.upsert_listing_updates(spark, awkward_dir, batches=1)
     feed = read_table(spark, awkward_dir, "listing_updates")
     table = CurrentTable(store, "sale_id", ["changed_at", "update_id"])
-    table.start_from(read_train(spark, awkward_dir))
+    table.create(read_train(spark, awkward_dir), feed.schema)
     for batch in ("update_id % 2 = 1", "update_id % 2 = 0", "update_id % 2 = 1"):
         table.merge(feed.where(batch))
     assert rows_of(table.read().select(expected.columns)) == rows_of(expected)
