@@ -48,9 +48,9 @@ def with_neighbours(
     With ``slack`` above 0 the search is approximate and visits fewer blocks: no neighbour is more than
     ``1 + slack`` times as far away as the true one in its place (Arya et al. 1998).
     """
-    spark, requests = requests.sparkSession, _fingerprinted(requests)
-    (contenders, n_donors), (distinct, demand) = in_parallel(
-        spark, lambda: _contenders(_fingerprinted(donors), k), lambda: _distinct_requests(requests)
+    spark = requests.sparkSession
+    (contenders, n_donors), (requests, distinct, demand) = in_parallel(
+        spark, lambda: _contenders(_fingerprinted(donors), k), lambda: _gather(_fingerprinted(requests))
     )
     n_requests = sum(demand.values())
 
@@ -89,11 +89,12 @@ def _contenders(donors: DataFrame, k: int) -> tuple[DataFrame, int]:
     return stored, measured["n"]
 
 
-def _distinct_requests(requests: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The distinct requests that have some coordinate to go by, and their number per slot."""
-    answerable = requests.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
-    stored = checkpoint(answerable.select(*_REQUEST, "space", "point").dropDuplicates(_REQUEST))
-    return stored, dict(sorted(stored.groupBy("slot").count().collect()))
+def _gather(requests: DataFrame) -> tuple[DataFrame, DataFrame, dict[int, int]]:
+    """All requests, the distinct ones that have some coordinate to go by, and the number of those per slot."""
+    stored = checkpoint(requests)
+    answerable = stored.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
+    distinct = checkpoint(answerable.select(*_REQUEST, "space", "point").dropDuplicates(_REQUEST))
+    return stored, distinct, dict(sorted(distinct.groupBy("slot").count().collect()))
 
 
 @dataclass(frozen=True)

@@ -137,6 +137,7 @@ def _awkward_updates() -> list[dict]:
 
 
 def _awkward_export_lines() -> list[dict]:
+    """Deliberately corrupted exports, made up for the tests."""
     numbers = ["1e3", "-.5", "5.", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0", "\t2", "٣", "-", "1.5\n"]
     whole = ["-7", "007", "+7", "7.0", "9223372036854775807", "9223372036854775808", "7\n", "٣", "-"]
     files = {
