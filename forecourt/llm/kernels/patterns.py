@@ -27,30 +27,28 @@ def pattern_spans(text: str) -> list[Span]:
     """For each kind the leftmost matches that do not overlap, without those that fail the kind's check."""
     spans, start = [], 0
     for line in text.split("\n"):
-        spans += (Span(kind, start + match.start(), start + match.end()) for kind, match in _valid_matches(line))
+        valid = ((kind, match) for kind, match in _matches(line) if passes_check(kind, match[0]))
+        spans += (Span(kind, start + match.start(), start + match.end()) for kind, match in valid)
         start += len(line) + 1
     return spans
 
 
-def luhn_remainder(digits: str) -> int:
-    """0 for a card number whose last digit checks out."""
-    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
-    return sum(sum(divmod(value, 10)) for value in weighted) % 10
+def passes_check(kind: str, value: str) -> bool:
+    """Whether the digits fit the kind, however they are spelled: four bytes, a Luhn number, a phone's length."""
+    numbers = re.findall("[0-9]+", value)
+    digits = "".join(numbers)
+    if kind == IP:
+        return len(numbers) == 4 and all(len(number.lstrip("0")) <= 3 and int(number[-3:]) <= 255 for number in numbers)
+    if kind == CARD:
+        weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
+        return 13 <= len(digits) <= 19 and sum(sum(divmod(product, 10)) for product in weighted) % 10 == 0
+    return kind != PHONE or 9 <= len(digits) <= 15
 
 
-def _valid_matches(line: str) -> Iterator[tuple[str, re.Match]]:
+def _matches(line: str) -> Iterator[tuple[str, re.Match]]:
     if "@" in line:
         yield from ((EMAIL, match) for match in _EMAIL.finditer(line) if match[1])
-    if not any(map(line.__contains__, _DIGITS)):
-        return
-    for match in _IP.finditer(line):
-        if match[1] and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match[0].split(".")):
-            yield IP, match
-    for match in _CARD.finditer(line):
-        if 13 <= len(digits := _digits_of(match)) <= 19 and not luhn_remainder(digits):
-            yield CARD, match
-    yield from ((PHONE, match) for match in _PHONE.finditer(line) if 9 <= len(_digits_of(match)) <= 15)
-
-
-def _digits_of(match: re.Match) -> str:
-    return "".join(filter(str.isdigit, match[0]))
+    if any(map(line.__contains__, _DIGITS)):
+        yield from ((IP, match) for match in _IP.finditer(line) if match[1])
+        yield from ((CARD, match) for match in _CARD.finditer(line))
+        yield from ((PHONE, match) for match in _PHONE.finditer(line))

@@ -9,12 +9,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from forecourt.llm.kernels.buffers import offsets_of, spread
-from forecourt.llm.kernels.patterns import Span
+from forecourt.llm.kernels.patterns import Span, passes_check
 from forecourt.llm.kernels.tagger import N_SYMBOLS, Network
 
 WINDOW, OVERLAP = 512, 96
 
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
 _PADDING = ord(" ")
 
 # The tagger sees ASCII, with all digits as 0, capitals as small letters, controls as spaces and the rest as x.
@@ -44,23 +44,26 @@ def training_windows(
 def tag_texts(network: Network, kinds: Sequence[str], texts: Sequence[str], min_margin: float) -> list[list[Span]]:
     """Decode overlapping windows over the whole of every text, and reconcile what they found text by text.
 
-    A span counts only if its characters' emissions beat those of no span by ``min_margin`` in sum.
+    A span counts only if its log-odds against no span are at least ``min_margin`` and it passes its kind's check.
     """
     lengths = np.array([len(text) for text in texts])
-    symbols, text_starts = to_symbols("".join(texts) + " "), offsets_of(lengths)
+    all_windows = np.lib.stride_tricks.sliding_window_view(to_symbols("".join(texts) + " " * WINDOW), WINDOW)
     owner, number = spread(np.maximum(lengths - OVERLAP - 1, 0) // (WINDOW - OVERLAP) + 1)
-    window_starts = number * (WINDOW - OVERLAP)
+    text_starts, window_starts = offsets_of(lengths), number * (WINDOW - OVERLAP)
 
     proposals: list[list[tuple[Span, float]]] = [[] for _ in texts]
-    for first in range(0, len(owner), _WINDOWS_AT_ONCE):
-        text, start = owner[first : first + _WINDOWS_AT_ONCE], window_starts[first : first + _WINDOWS_AT_ONCE]
-        places = start + np.arange(WINDOW)[:, None]
-        tags, margins = network.decode(symbols[np.where(places < lengths[text], text_starts[text] + places, -1)])
-        for window in np.flatnonzero(tags.any(axis=0)):
-            n_real = lengths[text[window]] - start[window]
-            found = _spans_of(tags[:n_real, window], margins[:n_real, window], kinds, int(start[window]))
+    for batch in np.array_split(np.arange(len(owner)), len(owner) // _WINDOWS_AT_ONCE + 1):
+        text, start = owner[batch], window_starts[batch]
+        n_real = lengths[text] - start
+        windows = np.where(np.arange(WINDOW) < n_real[:, None], all_windows[text_starts[text] + start], _PADDING)
+        tagged, tags, margins = network.decode(windows.T.copy())
+        for window, own_tags, own_margins in zip(tagged, tags.T, margins.T, strict=True):
+            found = _spans_of(own_tags[: n_real[window]], own_margins, kinds, int(start[window]))
             proposals[text[window]] += (proposal for proposal in found if proposal[1] >= min_margin)
-    return [reconcile(found) for found in proposals]
+    return [
+        [span for span in reconcile(found) if passes_check(span.kind, text[span.start : span.end])]
+        for text, found in zip(texts, proposals, strict=True)
+    ]
 
 
 def reconcile(proposals: Sequence[tuple[Span, float]]) -> list[Span]:

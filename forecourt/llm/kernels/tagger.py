@@ -4,6 +4,7 @@ Arrays run over (position, ..., window), so that each step works on whole rows o
 advance in the same step, stacked on an axis of length two.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,12 +13,13 @@ N_SYMBOLS = 128
 
 
 class _Step(NamedTuple):
-    """What one LSTM step must remember for back-propagation."""
+    """One LSTM step: its new hidden ``state``, and what back-propagation needs to know of it."""
 
     inputs: np.ndarray
     gates: np.ndarray
     last_cell: np.ndarray
     squashed_cell: np.ndarray
+    state: np.ndarray
 
 
 class Network(NamedTuple):
@@ -34,43 +36,52 @@ class Network(NamedTuple):
         """Untrained weights. The forget gates start open, so that gradients reach far from the first step."""
         gates = rng.normal(0, 0.25, (2, 4 * n_hidden, n_embedded + n_hidden + 1))
         gates[:, n_hidden : 2 * n_hidden, -1] = 1
-        embedding, emission = rng.normal(0, 0.5, (N_SYMBOLS, n_embedded)), rng.normal(0, 0.2, (n_tags, 2 * n_hidden))
+        embedding, emission = rng.normal(0, 0.5, (N_SYMBOLS, n_embedded)), rng.normal(0, 0.2, (2, n_tags, n_hidden))
         weights = embedding, gates, emission, np.zeros((n_tags, 1)), np.zeros((n_tags, n_tags))
         return cls(*(array.astype(np.float32) for array in weights))
 
-    def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best tags of each window by Viterbi, and by how much each tag's emission beats that of tag 0."""
-        emissions = self.emission @ self._hidden_states(symbols) + self.emission_bias
-        best = emissions.copy()
+    def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Viterbi decoding. Gives the windows whose best tags are not all 0, their tags, and their margins.
+
+        Scores are taken relative to tag 0, so the margins of a span sum to its log-odds against no span.
+        """
+        emission, gains = self.emission - self.emission[:, :1], self.transitions - self.transitions[0, 0]
+        emissions = np.empty((len(symbols), len(gains), symbols.shape[1]), gains.dtype)
+        emissions[:] = self.emission_bias - self.emission_bias[0]
+        for at, step in enumerate(self._steps(symbols)):
+            from_left, from_right = emission @ step.state
+            emissions[at] += from_left
+            emissions[-1 - at] += from_right
+
+        best, moves = emissions, np.repeat(gains[:, :, None], symbols.shape[1], axis=2)
         for at in range(1, len(best)):
-            best[at] += (best[at - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
-        tags = np.empty(symbols.shape, np.intp)
+            best[at] += (best[at - 1][:, None] + moves).max(axis=0)
+        windows = np.flatnonzero(best[-1].max(axis=0) > 0)
+        best, tags = best[:, :, windows], np.empty((len(best), len(windows)), np.intp)
         tags[-1] = best[-1].argmax(axis=0)
         for at in range(len(best) - 1, 0, -1):
-            tags[at - 1] = (best[at - 1].T + self.transitions.T.take(tags[at], axis=0)).argmax(axis=1)
-        margins, (position, window) = np.zeros(tags.shape, np.float32), np.nonzero(tags)
-        margins[position, window] = emissions[position, tags[position, window], window] - emissions[position, 0, window]
-        return tags, margins
+            tags[at - 1] = (best[at - 1] + gains[:, tags[at]]).argmax(axis=0)
+
+        margins = np.diff(np.take_along_axis(best, tags[:, None], axis=1)[:, 0], axis=0, prepend=0)
+        margins[:-1] += margins[1:] * (tags[1:] == 0)
+        return windows, tags, margins
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Network"]:
         """The negative log-likelihood of the tags, summed over the windows, and its gradient for every weight."""
-        steps: list[_Step] = []
-        hidden = self._hidden_states(symbols, steps)
-        loss, d_emissions, d_transitions = self._crf_loss(self.emission @ hidden + self.emission_bias, tags)
-        d_embedding, d_gates = self._back_propagate(symbols, steps, self.emission.T @ d_emissions)
-        d_emission = (d_emissions @ hidden.transpose(0, 2, 1)).sum(axis=0)
+        steps = _Step(*map(np.stack, zip(*self._steps(symbols), strict=True)))
+        emissions = (self.emission @ steps.state).sum(axis=1) + self.emission_bias
+        loss, d_emissions, d_transitions = self._crf_loss(emissions, tags)
+        d_embedding, d_gates = self._back_propagate(symbols, steps, self.emission.mT @ d_emissions[:, None])
+        d_emission = (d_emissions[:, None] @ steps.state.mT).sum(axis=0)
         return loss, Network(d_embedding, d_gates, d_emission, d_emissions.sum(axis=(0, 2))[:, None], d_transitions)
 
-    def _hidden_states(self, symbols: np.ndarray, steps: list[_Step] | None = None) -> np.ndarray:
-        """Both directions' states at every position. A gate is (1 + tanh x) / 2, the logistic function of 2x."""
-        (length, n_windows), n_embedded, n = symbols.shape, self.embedding.shape[1], self.gates.shape[1] // 4
-        embedded = self.embedding.take(symbols, axis=0).transpose(0, 2, 1).copy()
-        inputs = np.zeros((2, n_embedded + n + 1, n_windows), self.gates.dtype)
-        inputs[:, -1] = 1
-        state, cell = inputs[:, n_embedded:-1], np.zeros((2, n, n_windows), inputs.dtype)
-        hidden = np.empty((length, 2, n, n_windows), inputs.dtype)
-        for at in range(length):
-            inputs[0, :n_embedded], inputs[1, :n_embedded] = embedded[at], embedded[-1 - at]
+    def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
+        """Read the windows from both ends at once. A gate is (1 + tanh x) / 2, the logistic function of 2x."""
+        n = self.gates.shape[1] // 4
+        state = cell = np.zeros((2, n, symbols.shape[1]), self.gates.dtype)
+        ones = np.ones_like(state[:, :1])
+        for both_ends in np.stack([symbols, symbols[::-1]], axis=1):
+            inputs = np.concatenate([self.embedding.take(both_ends, axis=0).mT, state, ones], axis=1)
             gates = self.gates @ inputs
             np.tanh(gates, out=gates)
             gates[:, : 3 * n] += 1
@@ -78,32 +89,29 @@ class Network(NamedTuple):
             last_cell, cell = cell, gates[:, n : 2 * n] * cell
             cell += gates[:, :n] * gates[:, 3 * n :]
             squashed = np.tanh(cell)
-            if steps is not None:
-                steps.append(_Step(inputs.copy(), gates, last_cell, squashed))
-            hidden[at, 0], hidden[-1 - at, 1] = np.multiply(gates[:, 2 * n : 3 * n], squashed, out=state)
-        return hidden.reshape(length, 2 * n, n_windows)
-
-    def _back_propagate(self, symbols: np.ndarray, steps: list[_Step], d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-        n_embedded, n = self.embedding.shape[1], self.gates.shape[1] // 4
-        inputs, gates, last_cell, squashed = map(np.stack, zip(*steps, strict=True))
+            state = gates[:, 2 * n : 3 * n] * squashed
+            yield _Step(inputs, gates, last_cell, squashed, state)
+
+    def _back_propagate(self, symbols: np.ndarray, steps: _Step, d_states: np.ndarray) -> tuple[np.ndarray, ...]:
+        n_embedded = self.embedding.shape[1]
+        inputs, gates, last_cell, squashed, _ = steps
         admit, keep, show, candidate = np.split(gates, 4, axis=2)
         by_state = show * (1 - squashed**2)
         slopes = candidate * admit * (1 - admit), last_cell * keep * (1 - keep), squashed * show * (1 - show)
         d_gates = np.stack([*(2 * slope for slope in slopes), admit * (1 - candidate**2)], axis=2)
-        d_states = np.stack([d_hidden[:, :n], d_hidden[::-1, n:]], axis=1)
 
-        recurrent, d_state, d_cell = self.gates[:, :, n_embedded:-1].transpose(0, 2, 1).copy(), 0, 0
-        for at in range(len(steps) - 1, -1, -1):
+        recurrent, d_state, d_cell = self.gates[:, :, n_embedded:-1].mT.copy(), 0, 0
+        for at in range(len(symbols) - 1, -1, -1):
             d_state = d_state + d_states[at]
             d_cell = d_cell + d_state * by_state[at]
             d_gates[at] *= np.stack([d_cell, d_cell, d_state, d_cell], axis=1)
             d_state, d_cell = recurrent @ d_gates[at].reshape(gates.shape[1:]), d_cell * keep[at]
 
         d_gates = d_gates.reshape(gates.shape)
-        d_inputs = self.gates[:, :, :n_embedded].transpose(0, 2, 1) @ d_gates
+        d_inputs = self.gates[:, :, :n_embedded].mT @ d_gates
         d_embedded = (d_inputs[:, 0] + d_inputs[::-1, 1]).transpose(1, 0, 2)
         d_embedding = np.column_stack([np.bincount(symbols.ravel(), row.ravel(), N_SYMBOLS) for row in d_embedded])
-        return d_embedding, (d_gates @ inputs.transpose(0, 1, 3, 2)).sum(axis=0)
+        return d_embedding, (d_gates @ inputs.mT).sum(axis=0)
 
     def _crf_loss(self, emissions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The loss and its gradients for emissions and transitions, by the scaled forward-backward algorithm."""
@@ -119,8 +127,8 @@ class Network(NamedTuple):
             backward[at - 1] = moves @ (likelihoods[at] * backward[at])
 
         truth = (tags[:, None] == np.arange(len(moves))[:, None]).astype(emissions.dtype)
-        true_moves = (truth[:-1] @ truth[1:].transpose(0, 2, 1)).sum(axis=0)
-        expected_moves = moves * (forward[:-1] @ (likelihoods * backward)[1:].transpose(0, 2, 1)).sum(axis=0)
+        true_moves = (truth[:-1] @ truth[1:].mT).sum(axis=0)
+        expected_moves = moves * (forward[:-1] @ (likelihoods * backward)[1:].mT).sum(axis=0)
         loss = np.log(scales).sum() - (emissions * truth).sum() - (self.transitions * true_moves).sum()
         return float(loss), (forward * backward - truth).astype(emissions.dtype), expected_moves - true_moves
 

@@ -22,6 +22,9 @@ from forecourt.llm.kernels.spellings import augment
 from forecourt.llm.kernels.tagger import Network, train_network
 from forecourt.sources.store import Store
 
+# The log-odds that the tagger must give a span.
+MIN_MARGIN = 3.0
+
 _BLOCK_BYTES = 2**20
 _TRAINING_WINDOW = 72
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
@@ -99,12 +102,12 @@ def weak_labels(docs: DataFrame, n_documents: int = 3_000, seed: int = DEFAULT_S
     return sample.mapInArrow(label, "text string, spans array<struct<kind: string, start: bigint, end: bigint>>")
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, min_margin: float = 20.0) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, min_margin: float = MIN_MARGIN) -> DataFrame:
     """A row per document: ``doc_id``, its ``spans``, and the text ``masked`` with a marker such as ``[EMAIL]``.
 
     A span has a ``kind``, a ``start`` and ``end`` in code points (end excluded), and says if it was found
     ``by_pattern``. Spans are in the order of the text. All that the patterns find stay; the tagger adds those
-    that overlap none of them and of which it is sure by ``min_margin``, in nats.
+    that overlap none of them and whose log-odds reach ``min_margin``.
 
     A null text is empty, and long texts are read whole. Repeated rows each get a row and null ids are passed on.
     Other columns are ignored, and an empty table gives an empty result.

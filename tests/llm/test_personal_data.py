@@ -1,7 +1,7 @@
 """Every address and number in these tests is made up."""
 
-import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -13,7 +13,7 @@ from forecourt.llm.jobs import read_documents
 from forecourt.llm.kernels.patterns import Span, pattern_spans
 from forecourt.llm.kernels.spans import WINDOW, reconcile, tag_texts
 from forecourt.llm.kernels.tagger import Network
-from forecourt.llm.personal_data import Tagger, find_personal_data, weak_labels
+from forecourt.llm.personal_data import MIN_MARGIN, Tagger, find_personal_data, weak_labels
 from forecourt.runtime import small_table
 from tests.llm.corpus import bag, documents, odd_rows
 
@@ -61,7 +61,7 @@ def test_patterns_take_linear_time_on_long_runs():
 
 
 def test_the_tagger_alone_finds_the_spans_of_held_out_documents(tagger, held_out):
-    tagged = tag_texts(tagger.network, tagger.kinds, held_out, min_margin=20)
+    tagged = tag_texts(tagger.network, tagger.kinds, held_out, MIN_MARGIN)
     found = {(row, span) for row, spans in enumerate(tagged) for span in spans}
     wanted = {(row, span) for row, text in enumerate(held_out) for span in pattern_spans(text)}
     assert len(wanted) > 10
@@ -70,12 +70,14 @@ def test_the_tagger_alone_finds_the_spans_of_held_out_documents(tagger, held_out
 
 def test_the_tagger_adds_loose_spellings_wherever_windows_are_cut(spark, tagger, held_out):
     text = next(text for text in held_out if len(text) > 3 * WINDOW and re.fullmatch(r"[^\d@|#]+", text))
-    values = {"(212) 555-0187": "[PHONE]", "jo.doe(at)example.org": "[EMAIL]", "4111 1111 1111 1112": "[CARD]"}
+    values = {"(212) 555-0187": "[PHONE]", "jo.doe(at)example.org": "[EMAIL]", "4111.1111.1111.1111": "[CARD]"}
+    values |= {harmless: harmless for harmless in ("4111 1111 1111 1112", "2024-05-17")}
     cases = list(product([gap.end() for gap in re.finditer(" ", text[: 2 * WINDOW])], values))
     rows = [(number, f"{text[:at]}{value} {text[at:]}") for number, (at, value) in enumerate(cases)]
     masked = {row.doc_id: row.masked for row in find_personal_data(documents(spark, rows), tagger).collect()}
-    n_right = sum(masked[number] == f"{text[:at]}{values[value]} {text[at:]}" for number, (at, value) in enumerate(cases))
-    assert n_right >= 0.9 * len(cases)
+    wanted = [(value, f"{text[:at]}{values[value]} {text[at:]}") for at, value in cases]
+    n_wrong = Counter(value for number, (value, result) in enumerate(wanted) if masked[number] != result)
+    assert max(n_wrong.values(), default=0) <= 0.1 * len(cases) / len(values)
 
 
 def test_odd_rows_with_a_reloaded_tagger(spark, tagger, store):
@@ -125,4 +127,4 @@ def test_viterbi_finds_the_likeliest_tags(tiny_network):
     paths = [np.array(path)[:, None] for path in product(range(3), repeat=5)]
     losses = np.array([tiny_network.loss_and_gradients(symbols, path)[0] for path in paths])
     assert np.exp(-losses).sum() == pytest.approx(1)
-    assert np.array_equal(tiny_network.decode(symbols)[0], paths[losses.argmin()])
+    assert np.array_equal(tiny_network.decode(symbols)[1], paths[losses.argmin()])
