@@ -3,6 +3,8 @@
 The jobs report counts and digests in place of texts, so that runs are cheap to store and to compare.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ URL_RULES = (
 )
 
 
+def equivalent_sql() -> dict[str, str]:
+    """DuckDB SQL over the input tables, by job name, for the jobs whose result SQL can state."""
+    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("sql/*.sql"))}
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of an input folder."""
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -37,11 +44,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a trigram model of four fifths of them, beside a unigram ``base_score``."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % 5
-    scores = score_documents(read_documents(spark, data_dir), is_training=~fold.eqNullSafe(1))
-    return scores.selectExpr(
-        "doc_id", "NOT is_training AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
-    )
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    scores = score_documents(read_documents(spark, data_dir), is_training=~is_held_out)
+    renamed = scores.withColumnsRenamed({"is_training": "held_out", "unigram_score": "base_score"})
+    return renamed.withColumn("held_out", is_held_out)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +66,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say if it is ``kept``. ``base_failed`` marks the too short and too repetitive."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_documents(spark, data_dir), report=measures)
-    return judged.selectExpr(
-        "doc_id", *measures, "n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed", "rejected_by IS NULL AS kept"
-    )
+    base_failed = "n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed"
+    return judged.selectExpr("doc_id", *measures, base_failed, "rejected_by IS NULL AS kept")
 
 
 def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,19 +85,18 @@ def balanced_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in every document. The counts and the digest cover the spans that patterns found."""
 
-    def listed(spans: Column) -> Column:
-        ranked = F.transform(spans, lambda span: F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span.alias("it")))
-        in_order = F.sort_array(ranked)["it"]
-        return F.array_join(F.transform(in_order, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
 
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
+        return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     docs = read_documents(spark, data_dir)
     matched = F.filter("spans", lambda span: span["by_pattern"])
     return find_personal_data(docs, Tagger.fit(weak_labels(docs))).select(
         "doc_id",
-        *map(count_of, KINDS),
+        *(F.size(of_kind(matched, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(matched), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
@@ -106,11 +110,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece went."""
-    return with_ids_checksum(pack_documents(read_documents(spark, data_dir)))
-
-
-def with_ids_checksum(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their token ids in place of the ids."""
+    pieces = pack_documents(read_documents(spark, data_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

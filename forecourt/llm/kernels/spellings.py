@@ -10,7 +10,7 @@ from forecourt.llm.kernels.patterns import CARD, EMAIL, IP, PHONE, Span
 SPELLINGS = {
     EMAIL: ["W@W.T", "W.W@W.T", "W.DD@WD.W.T", "W_W@W-W.T", "W+W@W.W.T", "W [at] W [dot] T", "W.W(at)W.T", "W[at]W.T"],
     IP: ["B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B"],
-    CARD: ["DDDDDDDDDDDDDDDD", "DDDD DDDD DDDD DDDD", "DDDD-DDDD-DDDD-DDDD", "DDDD DDDDDD DDDDD", "DDDD.DDDD.DDDD.DDDD"],
+    CARD: [*(separator.join(["DDDD"] * 4) for separator in ("", " ", "-", ".")), "DDDD DDDDDD DDDDD"],
     PHONE: [
         "+D (DDD) DDD-DDDD",
         "+D-DDD-DDD-DDDD",

@@ -46,7 +46,8 @@ def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, if the file is plain byte-level BPE whose ids follow the order of merging."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = (definition["normalizer"], splitter.get("add_prefix_space"), model.get("dropout"))
-    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex") or any(extras):
+    kind = model.get("type"), splitter.get("type"), splitter.get("use_regex")
+    if kind != ("BPE", "ByteLevel", True) or any(extras):
         return None
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids = [model["vocab"].get(token, -1) for token in merged]

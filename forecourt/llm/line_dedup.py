@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.kernels.buffers import spread, text_blocks
@@ -79,7 +79,8 @@ class LineIndex:
             lines = scratch.table(_digest_lines(docs))
             frequent = self._frequent_among(lines).attach(lines, "left_semi")
             drops = Lookup.of(frequent.groupBy(*_IDENTITY).agg(F.collect_set("line").alias("dropped")), _IDENTITY)
-        judged = drops.attach(nest(docs, **_identity())).withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
+        judged = drops.attach(nest(docs, **_identity()))
+        judged = judged.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("lines").cast("long") - 1), "dropped")
         kept = F.array_join(F.transform(numbers, lambda number: F.get("lines", number.cast("int"))), "\n")
         return unnest(
@@ -104,7 +105,8 @@ class LineIndex:
         return cls(parts.read("counts"), parts.read("filters"), **parts.read_record("settings"))
 
     def _update(self, docs: DataFrame, sign: int) -> "LineIndex":
-        changes = _digest_lines(docs).where("is_first_in_text").selectExpr(*_DIGEST, "0L AS before", f"{sign}L AS change")
+        lines = _digest_lines(docs).where("is_first_in_text")
+        changes = lines.selectExpr(*_DIGEST, "0L AS before", f"{sign}L AS change")
         known = self.counts.selectExpr(*_DIGEST, "n_docs AS before", "0L AS change")
         sums = F.sum("before").alias("before"), F.sum(F.col("before") + F.col("change")).alias("n_docs")
         merged = stored(known.unionByName(changes).groupBy(*_DIGEST).agg(*sums))
@@ -117,9 +119,10 @@ class LineIndex:
     def _frequent_among(self, lines: DataFrame) -> Lookup:
         """Probe the filters, and confirm what they let through in the exact counts."""
         probable = self._by_shard(lines.select(*_DIGEST).distinct()).applyInArrow(_probe, "high bigint, low bigint")
-        return Lookup.of(probable.join(self.counts.where(F.col("n_docs") >= self.min_docs), _DIGEST, "left_semi"), _DIGEST)
+        confirmed = probable.join(self.counts.where(F.col("n_docs") >= self.min_docs), _DIGEST, "left_semi")
+        return Lookup.of(confirmed, _DIGEST)
 
-    def _by_shard(self, digests: DataFrame):
+    def _by_shard(self, digests: DataFrame) -> PandasCogroupedOps:
         sharded = digests.withColumn("shard", F.pmod("high", F.lit(self.n_shards)))
         return sharded.groupBy("shard").cogroup(self.filters.groupBy("shard"))
 

@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = DEFAULT_SEED) ->
         batches = batches.repartition(n_tasks, "identity", "first")
     numbers = F.sequence("first", F.least(F.col("first") + (COPIES_PER_TASK_ROW - 1), last))
     copies = batches.withColumn("copy", F.explode(numbers))
-    return unnest(copies, copy=F.col("copy"), shuffle_key=F.xxhash64(F.lit(seed), "identity", "copy")).orderBy("shuffle_key")
+    shuffle_key = F.xxhash64(F.lit(seed), "identity", "copy")
+    return unnest(copies, copy=F.col("copy"), shuffle_key=shuffle_key).orderBy("shuffle_key")
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:

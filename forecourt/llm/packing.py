@@ -51,9 +51,9 @@ def pack_documents(
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     pieces = _cut_pieces(docs, path.read_text("utf-8"), capacity, end_id)
 
-    earlier = Window.partitionBy("length").orderBy("task")
-    per_task = pieces.groupBy("length", "task").count()
-    ranks = Lookup.of(per_task.withColumn("n_before", F.sum("count").over(earlier) - F.col("count")), ["length", "task"])
+    n_before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    per_task = pieces.groupBy("length", "task").count().withColumn("n_before", n_before)
+    ranks = Lookup.of(per_task, ["length", "task"])
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in collect_bounded(ranks.table.groupBy("length").sum("count"), capacity, "piece lengths"):
         counts[length] = count
@@ -61,8 +61,8 @@ def pack_documents(
     plan = small_table(docs.sparkSession, placements, ", ".join(f"{name} bigint" for name in Placement._fields))
 
     place = F.col("n_before") + F.col("rank_in_task") - F.col("first_rank")
-    placed = ranks.attach(pieces, "inner").join(F.broadcast(plan), "length").where(place.between(0, F.col("n_items") - 1))
-    return placed.select(
+    offered = ranks.attach(pieces, "inner").join(F.broadcast(plan), "length")
+    return offered.where(place.between(0, F.col("n_items") - 1)).select(
         *("doc_id", "piece", "start", "length", "ids"),
         (F.col("first_bin") + F.call_function("div", place, F.col("per_bin"))).alias("sequence_id"),
         (F.col("offset") + place % F.col("per_bin") * F.col("length")).alias("offset"),

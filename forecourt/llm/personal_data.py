@@ -27,6 +27,7 @@ MIN_MARGIN = 3.0
 
 _BLOCK_BYTES = 2**20
 _TRAINING_WINDOW = 72
+_SPAN = "kind: string, start: bigint, end: bigint"
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 
 
@@ -70,7 +71,8 @@ class Tagger:
         windows = examples.mapInArrow(cut, "window binary")
         sample = windows.orderBy(F.xxhash64(F.lit(seed), "window")).limit(max_windows).toArrow()
         blank = np.concatenate(next(training_windows("", [], kinds, _TRAINING_WINDOW, np.random.default_rng(seed))))
-        symbols, tags = np.append(bytes_of(sample["window"])[0], blank).reshape(-1, 2, _TRAINING_WINDOW).transpose(1, 2, 0)
+        stacked = np.append(bytes_of(sample["window"])[0], blank).reshape(-1, 2, _TRAINING_WINDOW)
+        symbols, tags = stacked.transpose(1, 2, 0)
         return cls(train_network(symbols, tags, 2 * len(kinds) + 1, n_hidden, n_steps, seed), tuple(kinds))
 
     def save(self, store: Store) -> None:
@@ -94,12 +96,13 @@ def weak_labels(docs: DataFrame, n_documents: int = 3_000, seed: int = DEFAULT_S
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches, _BLOCK_BYTES):
             drawn = zip(rows["text"].to_pylist(), rows["key"].to_pylist(), strict=True)
-            texts, spans = zip(*(augment(text, pattern_spans(text), random.Random(key)) for text, key in drawn), strict=True)
-            yield pa.record_batch({"text": pa.array(texts), "spans": pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))})
+            labelled = (augment(text, pattern_spans(text), random.Random(key)) for text, key in drawn)
+            texts, spans = zip(*labelled, strict=True)
+            yield pa.record_batch({"text": texts, "spans": pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))})
 
     keyed = docs.select(_valid_text(), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
     sample = keyed.where(random_fraction("key", "weak labels", seed) < n_documents / max(docs.count(), 1))
-    return sample.mapInArrow(label, "text string, spans array<struct<kind: string, start: bigint, end: bigint>>")
+    return sample.mapInArrow(label, f"text string, spans array<struct<{_SPAN}>>")
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -120,9 +123,10 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, min_margin: float = MIN_
             texts = rows["text"].to_pylist()
             spans = list(map(_add_to_patterns, texts, tag_texts(network, kinds, texts, min_margin)))
             masked = pa.array(map(_mask, texts, spans), pa.string())
-            yield pa.record_batch([rows["doc_id"].combine_chunks(), pa.array(spans, span_type), masked], ["doc_id", "spans", "masked"])
+            ids = rows["doc_id"].combine_chunks()
+            yield pa.record_batch({"doc_id": ids, "spans": pa.array(spans, span_type), "masked": masked})
 
-    schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>, masked string"
+    schema = f"doc_id bigint, spans array<struct<{_SPAN}, by_pattern: boolean>>, masked string"
     return docs.select(F.col("doc_id").cast("long"), _valid_text()).mapInArrow(find, schema)
 
 

@@ -53,7 +53,7 @@ def _n_repeat_words(text: Column) -> Column:
     def n_covered(windows: Column) -> Column:
         def repeats(index: Column) -> Column:
             this, last = F.get(windows, index), F.get(windows, index - 1)
-            return (this["third"] == last["third"]) & (this["second"] == last["second"]) & (this["first"] == last["first"])
+            return (this.third == last.third) & (this.second == last.second) & (this.first == last.first)
 
         def places(index: Column) -> Column:
             return F.array(*(F.get(windows, index - back)["place"] + word for back in (0, 1) for word in (0, 1, 2)))
@@ -122,7 +122,8 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample
     profiles = []
     for rule in rules:
         n_rejected, seconds = run(rule.rejects(*map(_measure, rule.measures)))
-        profiles.append(RuleProfile(rule, n_rejected / max(measured["n_rows"], 1), max(seconds - overhead, _LEAST_SECONDS)))
+        share = n_rejected / max(measured["n_rows"], 1)
+        profiles.append(RuleProfile(rule, share, max(seconds - overhead, _LEAST_SECONDS)))
     return sorted(profiles, key=lambda profile: (-profile.rejected_share / profile.seconds, profile.seconds))
 
 

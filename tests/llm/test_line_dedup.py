@@ -29,7 +29,8 @@ def lined_rows(seed, n_rows):
     rng = random.Random(seed)
 
     def line():
-        return rng.choice(["{}", " {}\r", "{}\t", "É{}", "é{}", "\u00a0{}", "A{}", "a{}", " "]).format(prose(rng, 1, 300))
+        template = rng.choice(["{}", " {}\r", "{}\t", "É{}", "é{}", "\u00a0{}", "A{}", "a{}", " "])
+        return template.format(prose(rng, 1, 300))
 
     return [(1_000 * seed + number, "\n".join(line() for _ in range(rng.randrange(25)))) for number in range(n_rows)]
 

@@ -40,7 +40,7 @@ def planned_bins(lengths, capacity, n_groups, small_up_to):
     items = [(placement, place) for placement in plan for place in range(placement.n_items)]
     ranks = [(length, rank) for length, count in Counter(lengths).items() for rank in range(count)]
     assert sorted((p.length, p.first_rank + place) for p, place in items) == sorted(ranks)
-    slots = [(p.first_bin + place // p.per_bin, p.offset + place % p.per_bin * p.length, p.length) for p, place in items]
+    slots = [(p.first_bin + at // p.per_bin, p.offset + at % p.per_bin * p.length, p.length) for p, at in items]
     return count_bins(slots, capacity)
 
 

@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from forecourt.llm.jobs import URL_RULES
 from forecourt.llm.url_rules import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from forecourt.runtime import small_table
