@@ -1,11 +1,15 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage takes all that the one before kept. All but the last return the columns of ``documents``.
+Null, empty and other short texts end at the first stage, and repeated rows at the third. Long texts are
+treated whole, null ids and sources pass, and an empty corpus gives no sequences. Extra columns travel along
+up to the packing; one that is named like a result of an operator takes that result's values.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import quoted
 from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.jobs import read_documents
 from forecourt.llm.line_dedup import drop_frequent_lines
@@ -22,7 +26,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents have, and bring ``n_chars`` up to date."""
-    return drop_frequent_lines(docs, min_docs=10).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = drop_frequent_lines(docs, min_docs=10)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*map(quoted, docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that evens out the sources. Copies of a document keep its id."""
-    return mix_sources(docs, repetition_rates(docs, size=F.col("n_chars"))).select(docs.columns)
+    return mix_sources(docs, repetition_rates(docs, size=F.col("n_chars"))).select(*map(quoted, docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
