@@ -13,7 +13,7 @@ from forecourt.runtime import checkpoint, checkpoint_and_measure
 BROADCAST_SETTING = "spark.forecourt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 JOIN_ROWS_PER_LANE = 2_000_000
-MAX_HOT_KEYS = 10_000
+STREAM_LANES = 16
 LANE = "_lane"
 
 
@@ -45,8 +45,11 @@ class Lookup:
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
-            return join_on(rows, self.table, self.keys, how)
-        salted, copies = spread_hot_keys(rows, self.table, self.keys, JOIN_ROWS_PER_LANE, F.spark_partition_id())
+            # Which keys of a stream are hot cannot be counted beforehand, so all of them get lanes.
+            salted = rows.withColumn(LANE, F.pmod(F.hash(*rows.columns), F.lit(STREAM_LANES)))
+            copies = self.table.withColumn(LANE, F.explode(F.lit(list(range(STREAM_LANES)))))
+        else:
+            salted, copies = spread_hot_keys(rows, self.table, self.keys, JOIN_ROWS_PER_LANE, F.spark_partition_id())
         return join_on(salted, copies, [*self.keys, LANE], how).drop(LANE)
 
 
@@ -72,14 +75,14 @@ def spread_hot_keys(
     The rows of a hot key are dealt out over its lanes by ``salt``, and its partners are copied to
     each lane. All other keys keep a single lane, so their partners are not copied.
     """
-    hottest = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane).orderBy(F.desc("count"))
-    lanes = hottest.limit(MAX_HOT_KEYS).select(*keys, F.ceil(F.col("count") / rows_per_lane).alias("_lanes"))
-    hot, measured = checkpoint_and_measure(lanes, n_keys=F.count("*"))
-    if not measured["n_keys"]:
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane)
+    hot = Lookup.of(crowded.select(*keys, F.ceil(F.col("count") / rows_per_lane).alias("_lanes")), keys)
+    if not hot.n_bytes:
         return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
 
     def with_lane(table: DataFrame, lane: Column) -> DataFrame:
-        return join_on(table, F.broadcast(hot), keys).withColumn(LANE, lane).drop("_lanes")
+        lanes = F.broadcast(hot.table) if hot.is_small else hot.table
+        return join_on(table, lanes, keys).withColumn(LANE, lane).drop("_lanes")
 
     n_lanes = F.coalesce("_lanes", F.lit(1))
     return with_lane(rows, F.pmod(salt, n_lanes)), with_lane(partners, F.explode(F.sequence(F.lit(0), n_lanes - 1)))

@@ -11,7 +11,6 @@ from forecourt.functions.columns import double_literal, quoted
 from forecourt.functions.points import POINT, projection
 from forecourt.functions.statistics import population_std
 from forecourt.operators.correlation import correlation_matrix
-from forecourt.operators.profile import COLUMN, VALUE, to_cells
 
 
 @dataclass(frozen=True)
@@ -23,9 +22,8 @@ class Standardizer:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Standardizer":
         """Learn the scales in one scan."""
-        rows = to_cells(train, columns).groupBy(COLUMN).agg(F.avg(VALUE), population_std(VALUE)).collect()
-        learned = {name: (mean, std) for name, mean, std in rows}
-        return cls({name: learned.get(name, (None, None)) for name in columns})
+        figures = train.agg(*(F.array(F.avg(name), population_std(name)) for name in columns)).first()
+        return cls(dict(zip(columns, map(tuple, figures), strict=True)))
 
     @classmethod
     def identity(cls, columns: Sequence[str]) -> "Standardizer":

@@ -3,8 +3,10 @@
 import math
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -53,6 +55,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_parquet(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a wide table: it is compressed, and later scans read only the columns they need."""
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and evaluate whole-table ``aggregates`` in the same pass."""
     observation = Observation()
@@ -86,3 +95,14 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """An action that runs only when its result is first needed, even if parallel steps ask for it together."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result

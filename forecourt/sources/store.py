@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,14 @@ class Store:
         return Store(self.spark, f"{self.root}/{name}")
 
     @contextmanager
-    def new_version(self, name: str) -> Iterator[str]:
-        """Yield an unused path, and make it the current version if the block succeeds."""
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+    def new_version(self, name: str, number: int | None = None) -> Iterator[str]:
+        """Yield an unused path, and make it the current version if the block succeeds.
+
+        A writer that counts its own versions passes the ``number``, which saves listing all earlier ones.
+        """
+        number = max(self._versions(name), default=0) + 1 if number is None else number
+        paths = (self._version_path(name, version) for version in count(number))
+        path = next(path for path in paths if not self._files.exists(self._hadoop_path(path)))
         yield path
         self._write_text(f"{path}/{_COMPLETE}", "")
         log.info("wrote %s", path)
@@ -61,10 +67,16 @@ class Store:
             raise FileNotFoundError(f"no complete version of {name!r} in {self.root}")
         return path
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def publish(self, name: str) -> None:
+        """List the current version's files in ``<name>/MANIFEST``, for tools that know nothing of versions."""
+        files = (entry.getPath() for entry in self._files.listStatus(self._hadoop_path(self.path(name))))
+        lines = sorted(f"{file.toString()}\n" for file in files if not file.getName().startswith(("_", ".")))
+        self._write_text(f"{self.root}/{name}/MANIFEST", "".join(lines), overwrite=True)
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table as Parquet and return it as read from the new files."""
         with self.new_version(name) as path:
-            df.write.parquet(path)
+            df.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
@@ -116,8 +128,8 @@ class Store:
         paths = (self._version_path(name, version) for version in sorted(self._versions(name), reverse=True))
         return next((path for path in paths if self._files.exists(self._hadoop_path(f"{path}/{_COMPLETE}"))), None)
 
-    def _write_text(self, path: str, text: str) -> None:
-        stream = self._files.create(self._hadoop_path(path), False)
+    def _write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        stream = self._files.create(self._hadoop_path(path), overwrite)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:

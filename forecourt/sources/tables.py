@@ -12,6 +12,7 @@ from forecourt.operators.datasets import DATASET, SCORE, TRAIN, stack
 from forecourt.operators.schema import nan_to_null, require_schema
 
 VERSION_COLUMNS = ("update_id", "changed_at", "arrived_at")
+UPDATE_RECENCY = ("changed_at", "update_id")
 PARAMETER_PREFIX = "params_"
 
 # The parameters that a trial log records, with their types.
@@ -46,6 +47,9 @@ SCHEMAS = {
     "export_lines": StructType(
         [StructField("file_id", LongType()), StructField("line_no", LongType()), StructField("line", StringType())]
     ),
+    "listing_files": StructType(
+        [StructField("file_id", LongType()), StructField(DATASET, StringType()), StructField("content", StringType())]
+    ),
     "logged_predictions": StructType(
         [StructField(ID, LongType()), StructField("model_name", StringType()), StructField("prediction", DoubleType())]
     ),
@@ -91,13 +95,15 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(read_datasets(spark, data_dir))
 
 
-def with_segment(listings: DataFrame, data_dir: str, scheme: str = "a", name: str = "segment") -> DataFrame:
+def with_segment(
+    listings: DataFrame, data_dir: str, scheme: str = "a", name: str = "segment", dataset: str = TRAIN
+) -> DataFrame:
     """Add each listing's label in a segment scheme, or null if it has none.
 
-    Listings without a ``dataset`` column are taken for training listings.
+    Listings without a ``dataset`` column belong to the given ``dataset``, whose labels alone are read.
     """
     spark, label = listings.sparkSession, F.col(SEGMENT_SCHEMES[scheme]).alias(name)
     if DATASET not in listings.columns:
-        return listings.join(read_table(spark, data_dir, "train_segments").select(ID, label), ID, "left")
-    labels = stack({dataset: read_table(spark, data_dir, f"{dataset}_segments") for dataset in (TRAIN, SCORE)})
+        return listings.join(read_table(spark, data_dir, f"{dataset}_segments").select(ID, label), ID, "left")
+    labels = stack({each: read_table(spark, data_dir, f"{each}_segments") for each in (TRAIN, SCORE)})
     return listings.join(labels.select(DATASET, ID, label), [DATASET, ID], "left")

@@ -16,6 +16,10 @@ BYTES_PER_BATCH = 64 * 2**30
 # By default Spark skips a file that is a week older than the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
+# State that no watermark ever trims would outgrow the heap, so it goes to disk unless the session says otherwise.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, with its declared schema."""
@@ -38,14 +42,17 @@ def keep_summary(aggregation: DataFrame, store: Store, name: str) -> DataFrame:
     The whole summary is written from the stream's state, so a batch that is run twice does no harm.
     """
 
-    def publish(summary: DataFrame, _batch_id: int) -> None:
-        store.write(name, summary.hint("rebalance"))
+    def publish(summary: DataFrame, batch_id: int) -> None:
+        with store.new_version(name, batch_id + 1) as path:
+            summary.hint("rebalance").write.parquet(path)
 
     _catch_up(aggregation.writeStream.outputMode("complete").foreachBatch(publish), store, name)
     return store.read(name) if store.has(name) else store.spark.createDataFrame([], aggregation.schema)
 
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
+    if store.spark.conf.get(STATE_STORE_SETTING, None) is None:
+        store.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     query = writer.option("checkpointLocation", f"{store.root}/progress/{name}").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

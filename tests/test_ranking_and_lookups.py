@@ -61,6 +61,17 @@ def test_hot_keys_are_spread_without_changing_the_join(spark):
     assert rows_of(join_on(salted, copies, ["key", LANE]).drop(LANE)) == rows_of(join_on(rows, partners, ["key"]))
 
 
+def test_every_hot_key_is_spread_however_many_there_are(spark):
+    rows, partners = spark.range(24_000).selectExpr("id % 12000 AS key"), spark.range(12_000).toDF("key")
+    assert spread_hot_keys(rows, partners, ["key"], 1, F.lit(0))[1].count() == 24_000
+
+
+def test_a_stream_is_salted_against_a_large_lookup(shuffling_spark):
+    stream = shuffling_spark.readStream.format("rate").load()
+    joined = Lookup.of(shuffling_spark.range(2).toDF("value"), ["value"]).attach(stream)
+    assert LANE in joined._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize(("session", "is_broadcast"), [("spark", True), ("shuffling_spark", False)])
 def test_lookup_is_broadcast_only_within_the_limit(request, capsys, session, is_broadcast):
     spark = request.getfixturevalue(session)
