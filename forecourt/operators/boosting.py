@@ -1,17 +1,11 @@
-"""Gradient-boosted regression trees on MLlib, with gaps, categories, early stopping and importances.
-
-MLlib scans the data once per level of every boosted tree, so thousands of small steps are out of
-reach on a large table. Boosting therefore starts from the prediction of a small random forest and
-not from a constant: all trees of a forest grow in the same few scans, and they cover most of the
-way that a low learning rate would need hundreds of trees for.
-"""
+"""Gradient-boosted regression trees on MLlib, with gaps, categories, early stopping and importances."""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +22,6 @@ PREDICTION = "prediction"
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-FOREST_FEATURE_SHARE = 0.4
-
 _VECTOR, _OUTPUT = "_vector", "_output"
 
 WeightedTree = tuple[DecisionTreeRegressionModel, float]
@@ -37,10 +29,7 @@ WeightedTree = tuple[DecisionTreeRegressionModel, float]
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Settings of a fit on squared error. Those that MLlib's learner lacks, such as a leaf penalty, are not accepted.
-
-    ``start_trees`` is the size of the forest that boosting starts from; with 0 there is none.
-    """
+    """Settings of a fit on squared error. Those that MLlib lacks, such as a leaf penalty, are not accepted."""
 
     rounds: int
     learning_rate: float
@@ -50,7 +39,6 @@ class BoostingParams:
     feature_share: float = 1.0
     patience: int = 100
     bins: int = 64
-    start_trees: int = 16
     seed: int = DEFAULT_SEED
 
     def within(self, budget: int | None) -> "BoostingParams":
@@ -64,12 +52,6 @@ class BoostingParams:
             lengths.insert(0, lengths[0] // 4)
         return lengths
 
-    def forest(self) -> RandomForestRegressor:
-        """The estimator of the starting prediction."""
-        return RandomForestRegressor(
-            numTrees=self.start_trees, featureSubsetStrategy=str(FOREST_FEATURE_SHARE), **self._tree_settings()
-        )
-
     def booster(self) -> GBTRegressor:
         """The boosting estimator.
 
@@ -81,18 +63,13 @@ class BoostingParams:
             maxIter=self.rounds,
             stepSize=self.learning_rate / 2,
             featureSubsetStrategy=str(float(self.feature_share)),
-            **self._tree_settings(),
+            maxDepth=self.tree_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            subsamplingRate=self.row_share,
+            maxBins=self.bins,
+            seed=self.seed,
         )
 
-    def _tree_settings(self) -> dict[str, float]:
-        return {
-            "maxDepth": self.tree_depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "subsamplingRate": self.row_share,
-            "maxBins": self.bins,
-            "seed": self.seed,
-        }
-
 
 @dataclass(frozen=True)
 class LearningCurve:
@@ -129,6 +106,7 @@ class BoostedModel:
     """
 
     layout: FeatureLayout
+    params: BoostingParams
     trees: GBTRegressionModel
     curve: LearningCurve
     importances: dict[str, float]
@@ -156,10 +134,10 @@ class BoostedModel:
 
     def save(self, store: Store, name: str = "model") -> None:
         """Store the trees and their description as one version."""
-        description = {"layout": asdict(self.layout), "curve": asdict(self.curve), "importances": self.importances}
+        description = {"layout": asdict(self.layout), "params": asdict(self.params), "curve": asdict(self.curve)}
         with store.new_version(name) as path:
             self.trees.write().session(store.spark).save(f"{path}/trees")
-            Store(store.spark, path).write_record("description", description)
+            Store(store.spark, path).write_record("description", description | {"importances": self.importances})
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> "BoostedModel":
@@ -168,6 +146,7 @@ class BoostedModel:
         description = Store(store.spark, path).read_record("description")
         return cls(
             FeatureLayout(**description["layout"]),
+            BoostingParams(**description["params"]),
             GBTRegressionModel.read().session(store.spark).load(f"{path}/trees"),
             LearningCurve(**description["curve"]),
             description["importances"],
@@ -224,23 +203,16 @@ class TrainingSet:
         MLlib can neither resume a fit nor wait out a bad stretch. So a long budget is approached in ever
         longer attempts, the first of which to run out of patience ends the fit.
         """
-        start, residuals = [], self.vectors.where(~F.col(VALIDATION))
-        if params.start_trees:
-            forest = params.forest().fit(residuals)
-            start = [(tree, 1 / params.start_trees) for tree in forest.trees]
-            residuals = forest.transform(residuals).selectExpr("features", "label - prediction AS label")
-
         for length in params.attempts() if self.n_validation else [params.rounds]:
-            boosted = params.within(length).booster().fit(residuals)
-            trees = [*start, *zip(boosted.trees, boosted.treeWeights, strict=True)]
-            fit_rmse, validation_rmse = self._errors(trees)
-            curve = LearningCurve.until_stopped(fit_rmse[len(start) :], validation_rmse[len(start) :], params.patience)
+            boosted = params.within(length).booster().fit(self.vectors.where(~F.col(VALIDATION)))
+            trees = list(zip(boosted.trees, boosted.treeWeights, strict=True))
+            curve = LearningCurve.until_stopped(*self._errors(trees), params.patience)
             if len(curve.fit_rmse) - curve.best_round >= params.patience:
                 break
 
-        kept = trees[: len(start) + curve.best_round]
-        importances = self._importances(kept, fit_rmse, len(start))
-        return BoostedModel(self.layout, _ensemble(self.vectors.sparkSession, kept), curve, importances)
+        kept = trees[: curve.best_round]
+        ensemble = _ensemble(self.vectors.sparkSession, kept)
+        return BoostedModel(self.layout, params, ensemble, curve, self._importances(kept, curve.fit_rmse))
 
     def _errors(self, trees: list[WeightedTree]) -> list[list[float]]:
         """The RMSE after each tree, on the fitted rows and on the held-out ones."""
@@ -255,11 +227,9 @@ class TrainingSet:
             lambda: errors_where(F.col(VALIDATION)) if self.n_validation else [],
         )
 
-    def _importances(self, trees: list[WeightedTree], fit_rmse: list[float], n_start: int) -> dict[str, float]:
+    def _importances(self, trees: list[WeightedTree], fit_rmse: list[float]) -> dict[str, float]:
         """Divide each tree's actual gain among its features. MLlib's own figure ignores the tree weights."""
         gains = np.maximum(-np.diff([self.label_variance, *np.square(fit_rmse[: len(trees)])]), 0.0)
-        if n_start:
-            gains[:n_start] = gains[:n_start].mean()
         totals = gains @ np.array([tree.featureImportances.toArray() for tree, _ in trees])
         shares = zip(self.layout.features, (totals / (totals.sum() or 1.0)).tolist(), strict=True)
         return dict(sorted(shares, key=lambda share: (-share[1], share[0])))

@@ -1,27 +1,31 @@
 """The steps that all price-model jobs share: hold out, fit, price, report and hand in."""
 
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.listings import ID, PRICE
 from forecourt.operators.boosting import PREDICTION, VALIDATION, BoostedModel, BoostingParams
 from forecourt.operators.datasets import DATASET, is_train, stack
 from forecourt.operators.metrics import regression_metrics
+from forecourt.operators.profile import describe
 from forecourt.operators.rules import failure_counts
 from forecourt.operators.sampling import in_holdout
+from forecourt.operators.schema import nan_to_null
 from forecourt.plans.steps import stages
-from forecourt.plans.steps.outcomes import CheckFailed
+from forecourt.plans.steps.outcomes import CheckFailed, Figures
 from forecourt.runtime import checkpoint, in_parallel
-from forecourt.sources.delimited import write_csv
+from forecourt.sources.delimited import read_csv, write_csv
 from forecourt.sources.store import Store
 
-# MLlib scans the data once per tree level, so jobs stop after this many boosted trees unless the caller
-# passes a larger budget, or None for the full length of the settings below.
-DEFAULT_BUDGET = 10
+# Jobs boost for the full length of their settings, or until the patience runs out. MLlib scans the data
+# once per tree level, so a trial run may want a ``budget`` of fewer trees. This variable sets one for all jobs.
+BUDGET_VARIABLE = "FORECOURT_BUDGET"
 
 BRISK = BoostingParams(rounds=1_000, learning_rate=0.05, min_leaf_rows=5, row_share=0.8, feature_share=0.8, patience=50)
 PATIENT = BoostingParams(rounds=5_000, learning_rate=0.02, min_leaf_rows=10, patience=100)
@@ -31,9 +35,19 @@ PRICED_COLUMNS = (DATASET, ID, PRICE, VALIDATION)
 REPORTED_FEATURES = 20
 
 
+def tree_budget(budget: int | None) -> int | None:
+    """The most trees that a job may grow: as its caller says, else as the environment says, else any number."""
+    return budget or int(os.environ.get(BUDGET_VARIABLE, 0)) or None
+
+
+def within_budget(params: BoostingParams, budget: int | None) -> BoostingParams:
+    """A job's settings, cut to its ``tree_budget``."""
+    return params.within(tree_budget(budget))
+
+
 def with_holdout(listings: DataFrame, target: str = PRICE) -> DataFrame:
-    """Mark a fifth of the training listings that have a target, and keep the table for the scans to come."""
-    return checkpoint(listings.withColumn(VALIDATION, is_train() & F.isnotnull(target) & in_holdout(ID)))
+    """Mark a fifth of the training listings that have a target. The mark is a hash, so it needs no copy."""
+    return listings.withColumn(VALIDATION, is_train() & F.isnotnull(target) & in_holdout(ID))
 
 
 def fit_price_model(
@@ -64,9 +78,31 @@ def price_and_publish(
 
 
 def write_submission(store: Store, priced: DataFrame) -> None:
-    """Store the prices of the scoring listings as CSV with the columns ``sale_id`` and ``price``."""
-    with store.new_version("submission") as path:
-        write_csv(priced.where(~is_train()).select(ID, F.col(PREDICTION).alias(PRICE)), path)
+    """Store the prices of the scoring listings, and report how they are distributed."""
+    submitted = priced.where(~is_train())
+    in_parallel(
+        store.spark,
+        lambda: write_prices(store, "submission", submitted),
+        lambda: store.report("submitted_prices", price_distribution(submitted, PREDICTION)),
+    )
+
+
+def write_prices(store: Store, name: str, priced: DataFrame) -> None:
+    """Store predictions as CSV with the columns ``sale_id`` and ``price``."""
+    with store.new_version(name) as path:
+        write_csv(priced.select(ID, F.col(PREDICTION).alias(PRICE)), path)
+
+
+def read_prices(store: Store, name: str) -> DataFrame:
+    """What ``write_prices`` stored."""
+    return nan_to_null(read_csv(store.spark, store.path(name), StructType.fromDDL(f"{ID} bigint, {PRICE} double")))
+
+
+def price_distribution(prices: DataFrame, column: str) -> Figures:
+    """The number of rows, and the mean, exact median, population deviation and range of their prices."""
+    figures = {"n_rows": 0} | dict.fromkeys(["mean", "median", "std", "minimum", "maximum"])
+    found = describe(prices, [column]).withColumn("std", F.col("population_std")).select(*figures).first()
+    return found.asDict() if found else figures
 
 
 def report_errors(store: Store, priced: DataFrame, predictions: Sequence[str] = (PREDICTION,)) -> None:
@@ -77,12 +113,14 @@ def report_errors(store: Store, priced: DataFrame, predictions: Sequence[str] =
 
 
 def report_importances(store: Store, model: BoostedModel, watched: Sequence[str] = ()) -> None:
-    """Report the most important features, and the importance and place of the ``watched`` ones."""
+    """Report how long the fit ran, its most important features, and where the ``watched`` ones stand."""
     ranking = [
         {"feature": feature, "importance": importance, "place": place}
         for place, (feature, importance) in enumerate(model.importances.items(), start=1)
     ]
     findings = {
+        "round_budget": model.params.rounds,
+        "n_rounds": len(model.curve.fit_rmse),
         "best_round": model.curve.best_round,
         "most_important": ranking[:REPORTED_FEATURES],
         "watched": [entry for entry in ranking if entry["feature"] in watched],
