@@ -4,17 +4,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arithmetic import is_true
-from forecourt.functions.columns import named
+from forecourt.functions.columns import double_literal, named
 from forecourt.functions.points import POINT, mean_point
 from forecourt.functions.statistics import sample_std
-from forecourt.kernels.arrays import to_matrix
-from forecourt.kernels.centres import nearest_centres
 from forecourt.operators.lookup import Lookup
 from forecourt.runtime import checkpoint, checkpoint_and_measure
 from forecourt.sources.store import Store
@@ -27,39 +23,21 @@ CENTRES_PER_BROADCAST = 50_000
 _NEAREST = "struct<squared_distance: double, label: bigint>"
 
 
-def nearest_centre(
-    spark: SparkSession,
-    centres: Sequence[Sequence[float | None]],
-    labels: Sequence[int] | None = None,
-    scales: Sequence[Sequence[float | None]] | None = None,
-) -> Column:
-    """The ``squared_distance`` from a row's ``point`` to the nearest centre and its ``label``, as a struct.
+def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
+    """The ``squared_distance`` from a row's ``point`` to the nearest centre and its position ``label``, as a struct.
 
-    The first centre wins a tie, and labels default to positions. With ``scales``, each difference is
-    divided by the centre's own scale for that coordinate. Terms with a null in them are skipped.
+    The first centre wins a tie.
     """
-    matrix = np.array(centres, dtype=float)
-    shared = spark.sparkContext.broadcast(
-        (
-            matrix,
-            np.ones_like(matrix) if scales is None else np.array(scales, dtype=float),
-            np.arange(len(matrix)) if labels is None else np.array(labels),
-        )
-    )
-
-    @F.arrow_udf(_NEAREST)
-    def nearest(points: pa.Array) -> pa.Array:
-        all_centres, all_scales, all_labels = shared.value
-        positions, squared = nearest_centres(to_matrix(points), all_centres, all_scales)
-        return pa.StructArray.from_arrays([squared, all_labels[positions]], ["squared_distance", "label"])
-
-    return nearest(POINT)
+    listed = ", ".join(f"array({', '.join(map(double_literal, centre))})" for centre in centres)
+    squared = " + ".join(f"pow({POINT}[{axis}] - centre[{axis}], 2)" for axis in range(len(centres[0])))
+    offer = f"named_struct('squared_distance', {squared}, 'label', bigint(position))"
+    return F.expr(f"array_min(transform(array({listed}), (centre, position) -> {offer}))")
 
 
 def assign_to_nearest(points: DataFrame, labelled: DataFrame, segment: str, width: int) -> DataFrame:
     """Add the ``segment`` whose mean among the ``labelled`` points is nearest, and the ``distance`` to it."""
     means = labelled.dropna(subset=segment).groupBy(F.col(segment).alias("label")).agg(mean_point(width))
-    return _with_nearest(points, means.withColumn("scales", F.array_repeat(F.lit(1.0), width)), segment)
+    return _with_nearest(points, means.withColumn("scales", F.array_repeat(F.lit(1.0), width)), segment, width)
 
 
 def segment_sizes(df: DataFrame, *keys: str) -> DataFrame:
@@ -104,7 +82,8 @@ class SegmentMerger:
         }
         profiles = checkpoint(train.dropna(subset=segment).groupBy(segment).agg(*named(figures)))
         tiny = profiles.where("NOT is_large").withColumnRenamed("centre", POINT)
-        moves = _with_nearest(tiny, profiles.where("is_large").withColumnRenamed(segment, "label"), "merged_segment")
+        large = profiles.where("is_large").withColumnRenamed(segment, "label")
+        moves = _with_nearest(tiny, large, "merged_segment", len(columns))
         return cls(Lookup.of(moves.select(segment, "merged_segment", "distance"), [segment]))
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -122,18 +101,21 @@ class SegmentMerger:
         return cls(Lookup.of(moves, moves.drop("merged_segment", "distance").columns))
 
 
-def _with_nearest(points: DataFrame, centres: DataFrame, name: str) -> DataFrame:
+def _with_nearest(points: DataFrame, centres: DataFrame, name: str, width: int) -> DataFrame:
     """Add the label of the nearest of a table of centres as ``name``, the smallest on ties, and its ``distance``.
 
-    Centres are broadcast in portions of bounded size, and each further portion costs one more pass.
+    Each difference is divided by the centre's own ``scales``, and terms with a null in them are skipped.
+    Centres reach the tasks in portions of bounded size, and each further portion costs one more pass.
     """
     stored, measured = checkpoint_and_measure(centres.select("label", "centre", "scales"), n=F.count("*"))
     n_portions = math.ceil(measured["n"] / CENTRES_PER_BROADCAST)
+    terms = (f"coalesce(pow(({POINT}[{at}] - it.centre[{at}]) / it.scales[{at}], 2), 0D)" for at in range(width))
+    offer = f"named_struct('squared_distance', {' + '.join(terms)}, 'label', bigint(it.label))"
+    nearest = F.expr(f"least(_nearest, array_min(transform(_portion, it -> {offer})))")
     points = points.withColumn("_nearest", F.lit(None).cast(_NEAREST))
     for number in range(n_portions):
-        if portion := sorted(stored.where(F.pmod(F.xxhash64("label"), n_portions) == number).collect()):
-            labels, means, scales = zip(*portion, strict=True)
-            nearest = F.least("_nearest", nearest_centre(points.sparkSession, means, labels, scales))
-            points = (checkpoint(points) if number else points).withColumn("_nearest", nearest)
+        portion = stored.where(F.pmod(F.xxhash64("label"), n_portions) == number).agg(F.collect_list(F.struct("*")))
+        offered = (checkpoint(points) if number else points).withColumn("_portion", portion.scalar())
+        points = offered.withColumn("_nearest", nearest).drop("_portion")
     found = {name: F.col("_nearest.label"), "distance": F.sqrt("_nearest.squared_distance")}
     return points.withColumns(found).drop("_nearest")

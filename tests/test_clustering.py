@@ -4,12 +4,12 @@ import pytest
 
 from forecourt.listings import ANCHORS, CODES_WITH_GAPS
 from forecourt.operators import segments, silhouette
-from forecourt.operators.kmeans import KMeans, Sample, clearest
+from forecourt.operators.kmeans import KMeans, clearest
 from forecourt.operators.segments import SegmentMerger, assign_to_nearest
 from forecourt.plans import clustering
 from forecourt.plans.segments import approx_segment_silhouette, segment_silhouette
 from forecourt.plans.steps import stages
-from forecourt.plans.steps.market import Segmenter
+from forecourt.plans.steps.market import CoarseFill, Segmenter
 from forecourt.sources.store import Store
 from tests.support import (
     best_inertia,
@@ -40,29 +40,38 @@ def share_nearest_to_own_mean(points, labels, means):
     return (squared_distances(points, means).argmin(axis=1) == labels).mean()
 
 
-def test_planted_clusters_are_found_beyond_the_sample(spark):
+def test_planted_clusters_are_found(spark):
     random = np.random.default_rng(0)
     planted = np.array([[-20.0, 0], [0, 20], [5, -20], [20, 5]])
     labels = random.choice(4, 3_000, p=[0.6, 0.2, 0.1, 0.1])
     matrix = planted[labels] + random.normal(size=(3_000, 2))
-    points, kmeans = point_table(spark, matrix), KMeans(starts=3, sample_size=200)
+    points, kmeans = point_table(spark, matrix), KMeans(starts=3)
 
-    assert clearest(kmeans.compare(Sample.uniform(points, "id", 200), range(2, 7))).k == 4
+    assert clearest(kmeans.compare(points.where("id < 200"), "id", range(2, 7))).k == 4
     found = kmeans.fit(points, "id", 4)
     assert found.converged
     np.testing.assert_allclose(found.centres, cluster_means(matrix, labels))
     assert found.inertia == pytest.approx(squared_distances(matrix, np.array(found.centres)).min(axis=1).sum())
 
 
-def test_single_remote_point_gets_a_cluster_however_small_the_sample(spark):
+def test_results_of_many_tasks_are_merged_in_a_tree(spark, monkeypatch):
+    points, settings = point_table(spark, np.random.default_rng(0).normal(size=(60, 2))), KMeans(2, max_iterations=2)
+    in_one_task = settings.fit(points, "id", 3)
+    monkeypatch.setattr("forecourt.operators.kmeans.MAX_ROWS_PER_TASK", 12)
+    monkeypatch.setattr("forecourt.operators.kmeans.MERGED_AT_ONCE", 3)
+    np.testing.assert_allclose(settings.fit(points, "id", 3).centres, in_one_task.centres)
+    assert in_one_task.iterations == [2, 2]
+
+
+def test_single_remote_point_gets_a_cluster(spark):
     matrix = np.vstack([np.random.default_rng(0).normal(size=(2_000, 2)), [[500, 500]]])
-    assert KMeans(starts=3, sample_size=30).fit(point_table(spark, matrix), "id", 2).centres[1] == [500, 500]
+    assert KMeans(starts=3).fit(point_table(spark, matrix), "id", 2).centres[1] == [500, 500]
 
 
 def test_fewer_distinct_points_than_clusters(spark):
     points, kmeans = point_table(spark, [[0.1, 0.3]] * 20), KMeans(starts=2)
     assert kmeans.fit(points, "id", 3).inertia == pytest.approx(0)
-    assert [run.silhouette for run in kmeans.compare(Sample.uniform(points, "id"), [2, 3])] == [None, None]
+    assert [run.silhouette for run in kmeans.compare(points, "id", [2, 3])] == [None, None]
 
 
 def test_best_of_ten_is_tight_and_repeatable(spark, medium_dir, store):
@@ -75,7 +84,8 @@ def test_best_of_ten_is_tight_and_repeatable(spark, medium_dir, store):
     np.testing.assert_allclose(distances, ((points - means[labels]) ** 2).sum(axis=1), atol=1e-9)
     assert share_nearest_to_own_mean(points, labels, means) >= 0.99
     assert distances.sum() <= 1.05 * best_inertia(points, 6)
-    assert Segmenter.load(store).clustering.converged
+    found = Segmenter.load(store).clustering
+    assert found.converged and len(found.iterations) == 10 and max(found.iterations) < 300
     assert rows_of(clustering.kmeans_best_of_ten(spark, medium_dir)) == rows
 
 
@@ -128,6 +138,22 @@ def test_estimated_silhouette_is_near_the_exact_one(spark, large_dir):
     np.testing.assert_allclose(rows_of(approx_segment_silhouette(spark, large_dir)), rows_of(exact), atol=0.015)
 
 
+def test_estimate_among_hundreds_of_segments_visits_few_of_them(spark, monkeypatch):
+    random, n_visits = np.random.default_rng(0), []
+    labels = np.r_[random.integers(300, size=3_000), 300]
+    points = 40 * random.random((301, 3))[labels] + random.standard_t(3, (len(labels), 3))
+
+    def counting(visits, *others, spread=silhouette.spread_hot_keys):
+        n_visits.append(visits.count())
+        return spread(visits, *others)
+
+    monkeypatch.setattr(silhouette, "spread_hot_keys", counting)
+    estimated = silhouette.approx_silhouettes(point_table(spark, points, labels), "segment", "id")
+    expected = pd.Series(silhouettes(points, labels)).groupby(labels).mean().reset_index()
+    np.testing.assert_allclose(rows_of(estimated.select("segment", "silhouette")), expected, atol=1e-7)
+    assert len(n_visits) > 1 and sum(n_visits) < 15 * len(points)
+
+
 def test_nearest_segment_on_a_tie_and_without_segments(spark):
     points = point_table(spark, [[0, 0]]).drop("segment")
     for labels, expected in (([8, 3], (3, 5.0)), ([None, None], (None, None))):
@@ -182,6 +208,7 @@ def test_market_segments_are_whole_and_compact(market_runs, unfilled, job):
     assert labels.equals(stored["cluster_label"])
     assert set(labels["train"]) == set(range(segmenter.clustering.k))
     assert store.read_report("clusters").count() == segmenter.clustering.k
+    assert -1 < segmenter.clustering.silhouette < 1
     assert stored[unfilled.columns].notna().all().all()
     assert stored[unfilled.columns].where(unfilled.notna()).equals(unfilled)
 
@@ -191,6 +218,22 @@ def test_market_segments_are_whole_and_compact(market_runs, unfilled, job):
     assert share_nearest_to_own_mean(points.to_numpy(), labels, train_means) >= 0.99
 
 
+def test_fixed_k_quality_matches_the_clustered_points(spark, small_dir, store):
+    quality = clustering.fixed_k_cluster_quality(spark, small_dir, store.root).toPandas().sort_values("cluster_label")
+    train = by_listing(CoarseFill.of_raw_tables(small_dir, store, weighted=False).listings).loc["train"]
+    features = list(quality["features"].iloc[0])
+    distances = squared_distances(points := standardized(train, features), np.stack(quality["centre"]))
+    labels = distances.argmin(axis=1)
+    scores = pd.DataFrame({"n_rows": 1, "inertia": distances.min(axis=1), "silhouette": silhouettes(points, labels)})
+
+    assert features == sorted(features) and quality["cluster_label"].tolist() == list(range(6))
+    expected = scores.groupby(labels).agg({"n_rows": "sum", "inertia": "sum", "silhouette": "mean"})
+    np.testing.assert_allclose(quality[expected.columns], expected, atol=1e-7)
+    stored = store.read_record("reports/clustering")
+    assert stored["silhouette"] == quality["overall_silhouette"].iloc[0] == pytest.approx(scores["silhouette"].mean())
+    assert (stored["inertia"], stored["silhouette_is"]) == (pytest.approx(scores["inertia"].sum()), "exact")
+
+
 def test_clustered_features_are_those_around_the_anchors(market_runs, unfilled):
     _, stored, store = market_runs["segment_listings_auto_k"].result()
     links = stored.loc["train", unfilled.columns].corr()[list(ANCHORS)].abs().max(axis=1)

@@ -63,6 +63,10 @@ def test_learned_state_is_applied_without_a_shuffle_or_python(plan_of, job):
     assert not re.search(r"\bExchange|CartesianProduct|NestedLoop|Python|Window", plan_of(job))
 
 
+def test_nearest_segments_are_found_in_the_jvm(plan_of):
+    assert not re.search("Python|Arrow|NestedLoop", plan_of("assign_nearest_segment"))
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_tasks_that_die_halfway_change_nothing(spark, operator):
     def die_once(batches):
