@@ -1,34 +1,48 @@
 """Getting listings in and keeping them current."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.listings import ID, LISTING_SCHEMA
-from forecourt.operators.datasets import union_all
-from forecourt.operators.schema import require_schema
+from forecourt.operators.datasets import DATASET, SCORE, TRAIN, union_all
+from forecourt.operators.ranking import top_rows
 from forecourt.operators.upsert import CurrentTable
-from forecourt.runtime import checkpoint, in_parallel
-from forecourt.sources.delimited import read_csv, read_delimited, write_csv
+from forecourt.runtime import as_parquet, checkpoint, in_parallel
+from forecourt.sources.delimited import read_csv, write_csv
 from forecourt.sources.exports import OK, parse_exports
 from forecourt.sources.store import Store
-from forecourt.sources.tables import SCHEMAS, read_listings, read_table, read_train, table_path
+from forecourt.sources.tables import SCHEMAS, UPDATE_RECENCY, read_listings, read_table, read_train, table_path
+from forecourt.sources.whole_files import parse_files, read_whole_files
 
 
 def import_listing_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train: str = "train.csv", score: str = "score.csv"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Turn two space- or comma-separated listing files into an input folder for the other jobs.
+    """Turn whole space- or comma-separated listing files into an input folder for the other jobs.
 
-    ``train`` and ``score`` name a file or a folder of files in ``data_dir``. Their headers may be in
-    camel case. A missing column or a malformed line stops the job, as does a table that exists already.
+    The files are the rows of ``listing_files``, or else those in the folders ``train`` and ``score`` of
+    ``files_dir``. Of several good records of a listing, the last one of the latest file counts. Bad records go
+    to ``quarantine`` with their file, text and reason. The new input folder is the current version of ``tables``.
     """
-    folder = Store.for_job(spark, "import_listing_files", out_dir).root
-    for name, file in (("train_listings", train), ("score_listings", score)):
-        listings = read_delimited(spark, f"{data_dir}/{file}", SCHEMAS[name])
-        require_schema(listings, SCHEMAS[name], file)
-        listings.write.parquet(table_path(folder, name))
+    store = Store.for_job(spark, "import_listing_files", out_dir)
+    files = read_whole_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "listing_files")
+    schemas = {dataset: SCHEMAS[f"{dataset}_listings"] for dataset in (TRAIN, SCORE)}
+    records, is_ok = as_parquet(parse_files(files, schemas, ID)), F.col("status") == OK
+    rejected = records.where(~is_ok).drop(*LISTING_SCHEMA.names).withColumnRenamed("status", "reason")
+    latest = top_rows(records.where(is_ok), [F.desc("file_id"), F.desc("line_no")], 1, [DATASET, ID])
+
+    def write_table(folder: str, dataset: str) -> dict:
+        path, columns = table_path(folder, f"{dataset}_listings"), schemas[dataset].names
+        latest.where(F.col(DATASET) == dataset).select(columns).write.parquet(path)
+        return {"path": path, "n_rows": spark.read.parquet(path).count(), "n_columns": len(columns), "columns": columns}
+
+    with store.new_version("tables") as folder:
+        writes = (partial(write_table, folder, dataset) for dataset in schemas)
+        *shapes, _ = in_parallel(spark, *writes, lambda: store.write("quarantine", rejected))
+    store.report("tables", dict(zip(schemas, shapes, strict=True)))
     return read_listings(spark, folder)
 
 
@@ -53,11 +67,12 @@ def ingest_listing_exports(spark: SparkSession, data_dir: str, out_dir: str | No
 def stage_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the training listings as CSV for tools outside Spark, and return them as read back.
 
-    A later run into the same folder replaces the export.
+    A later run into the same folder replaces the export: ``train_csv/MANIFEST`` names the current files.
     """
     store = Store.for_job(spark, "stage_file_round_trip", out_dir)
     with store.new_version("train_csv") as path:
         write_csv(read_train(spark, data_dir), path)
+    store.publish("train_csv")
     return read_csv(spark, store.path("train_csv"), LISTING_SCHEMA)
 
 
@@ -66,23 +81,18 @@ def upsert_listing_updates(
 ) -> DataFrame:
     """Merge the feed of new and corrected listings into the stored training table, and return that table.
 
-    The feed is cut by arrival time into ``batches`` spans of equal length. After each, the job notes
-    how far it has come, so a later run into the same folder starts from there.
+    Every version that beats the stored one is merged, however late it comes, in ``batches`` spans of arrival
+    time. A later run into the same folder thus takes up what a stopped run left, and whatever is new.
     """
-    store = Store.for_job(spark, "upsert_listing_updates", out_dir)
-    table = CurrentTable(store, ID, recency=["changed_at", "update_id"])
+    table = CurrentTable(Store.for_job(spark, "upsert_listing_updates", out_dir), ID, UPDATE_RECENCY)
     feed = read_table(spark, data_dir, "listing_updates")
-    pending = feed
-    if store.has("progress"):
-        pending = feed.where(F.col("arrived_at") >= _timestamp(store.read_record("progress")["merged_through"]))
-
+    pending = as_parquet(table.news(feed).drop("outcome")) if table.exists() else feed
     _, span_ends = in_parallel(
         spark, lambda: table.create(read_train(spark, data_dir), feed.schema), lambda: _span_ends(pending, batches)
     )
-    for end in map(datetime.isoformat, span_ends):
-        is_due = F.col("arrived_at") <= _timestamp(end)
+    for end in span_ends:
+        is_due = F.col("arrived_at") <= F.lit(end.isoformat()).cast("timestamp_ntz")
         table.merge(pending.where(is_due))
-        store.write_record("progress", {"merged_through": end})
         pending = pending.where(~is_due)
     return table.read().select(*LISTING_SCHEMA.names, "update_id", "outcome")
 
@@ -92,7 +102,3 @@ def _span_ends(feed: DataFrame, n_spans: int) -> list[datetime]:
     if first is None:
         return []
     return sorted({last - (last - first) * remaining / n_spans for remaining in range(n_spans)})
-
-
-def _timestamp(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")

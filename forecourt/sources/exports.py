@@ -4,6 +4,8 @@ Exports arrive as a table with one row per line (``file_id``, ``line_no``, ``lin
 joined to the layout of its file and parsed on its own, so a huge file never lands in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -29,11 +31,14 @@ def parse_exports(lines: DataFrame, schema: StructType, id_column: str) -> DataF
     filled = filled.where(F.col("text") != "")
     layouts = Lookup.of(_layouts(filled.where("line_no = 1"), schema), ["file_id"])
     records = layouts.attach(filled.where("line_no > 1").select("file_id", "line_no", "text").distinct())
+    return type_records(records.withColumn("fields", _split("text")), schema, id_column, ["file_id", "line_no"])
+
 
+def type_records(records: DataFrame, schema: StructType, id_column: str, keep: Sequence[str]) -> DataFrame:
+    """Judge and type records, given their ``text`` and ``fields`` and their header's ``width`` and ``positions``."""
     raw = {field.name: f"raw_{position}" for position, field in enumerate(schema)}
-    split = records.withColumn("fields", _split("text")).selectExpr(
-        "file_id",
-        "line_no",
+    split = records.selectExpr(
+        *keep,
         "text",
         "size(fields) <=> width AS has_width",
         *(f"nullif(get(fields, positions[{slot}]), '') AS {name}" for slot, name in enumerate(raw.values())),
@@ -42,8 +47,7 @@ def parse_exports(lines: DataFrame, schema: StructType, id_column: str) -> DataF
     misfit = F.expr(" OR ".join(f"({text} IS NOT NULL AND {quoted(name)} IS NULL)" for name, text in raw.items()))
     status = F.when(~F.col("has_width"), BAD_WIDTH).when(F.isnull(id_column) | misfit, BAD_VALUE).otherwise(OK)
     return typed.withColumn("status", status).select(
-        "file_id",
-        "line_no",
+        *keep,
         "status",
         *for_each(f"IF(status = '{OK}', {{0}}, NULL)", schema.names),
         F.when(F.col("status") != OK, F.col("text")).alias("line"),

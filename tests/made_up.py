@@ -81,6 +81,7 @@ def write_awkward_tables(folder: Path) -> None:
         score_segments=[row | {"segment_a": 9} if row["segment_a"] == 1 else row for row in _awkward_segments(score)],
         listing_updates=_awkward_updates(),
         export_lines=_awkward_export_lines(),
+        listing_files=_awkward_files(),
         logged_predictions=_awkward_predictions(train),
         tuning_trials=_awkward_trials(),
     )
@@ -158,6 +159,22 @@ def _awkward_export_lines() -> list[dict]:
     return rows + rows[::4] + [{"file_id": 8, "line_no": 2, "line": "a file without a first line"}]
 
 
+def _awkward_files() -> list[dict]:
+    header = "SaleID power price POWER"
+    files = [
+        (1, "train", f"\ufeff\r\n{header}\r\n1 90 800 x\r\n\r\n1 92 900 x\n2 3 4 \n4 5\n 4 5 \n5 1.5 6 \n{header}"),
+        (2, "train", f'"not_Repaired_Damage",saleid,power\n"a ""big"", old dent",2,""\n padded ,"3",55\n,{2**40},-5\n'),
+        (3, "score", "price,SaleID,power,dealerNote\nunknown,1,70,fine\n"),
+        (4, "score", header),
+        (5, "train", "6,7\n8,9\n"),
+        (6, "train", ""),
+        (7, "train", None),
+        (8, None, "SaleID\n11"),
+        (9, "Train", "SaleID\n12"),
+    ]
+    return [dict(zip(SCHEMAS["listing_files"].names, file, strict=True)) for file in files]
+
+
 def _awkward_predictions(train: list[dict]) -> list[dict]:
     random = np.random.default_rng(3)
     rows = [{"sale_id": -1, "model_name": "stray", "prediction": 5.0}]
