@@ -11,19 +11,44 @@ from forecourt.operators.upsert import CurrentTable
 from forecourt.plans import exploration, ingestion, preparation
 from forecourt.plans.steps import stages
 from forecourt.plans.steps.outcomes import CheckFailed
-from forecourt.sources.tables import read_listings, read_table, read_train, table_path
-from tests.made_up import listing, write_tables
+from forecourt.sources.store import Store
+from forecourt.sources.tables import check_listing_tables, read_listings, read_table, read_train, table_path
+from tests.made_up import listing, update, write_tables
 from tests.support import Stopped, rows_of
 
 
 def test_raw_files_become_an_input_folder(spark, tmp_path, store):
     train, score = [listing(1), listing(2, model=None)], [listing(3)]
     headers = {"sale_id": "SaleID", "reg_date": "regDate", "not_repaired_damage": "notRepairedDamage"}
-    pd.DataFrame(train).rename(columns=headers).to_csv(tmp_path / "train.csv", sep=" ", index=False)
-    pd.DataFrame(score).drop(columns="price").to_csv(tmp_path / "score.csv", index=False)
-    ingestion.import_listing_files(spark, str(tmp_path), store.root)
+    for dataset in ("train", "score"):
+        (tmp_path / "raw" / dataset).mkdir(parents=True)
+    pd.DataFrame([listing(1, power=1)]).to_csv(tmp_path / "raw/train/1.csv", index=False)
+    pd.DataFrame(train).rename(columns=headers).to_csv(tmp_path / "raw/train/2.csv", sep=" ", index=False)
+    pd.DataFrame(score).drop(columns="price").to_csv(tmp_path / "raw/score/1.csv", index=False)
+    ingestion.import_listing_files(spark, "unused", store.root, files_dir=str(tmp_path / "raw"))
     expected = read_listings(spark, write_tables(tmp_path, train_listings=train, score_listings=score))
-    assert rows_of(read_listings(spark, store.root)) == rows_of(expected)
+    check_listing_tables(spark, store.path("tables"))
+    assert rows_of(read_listings(spark, store.path("tables"))) == rows_of(expected)
+
+
+def test_each_imported_file_is_read_by_its_own_header(spark, awkward_dir, store):
+    imported = ingestion.import_listing_files(spark, awkward_dir, store.root)
+    assert rows_of(imported.select("dataset", "sale_id", "power", "not_repaired_damage", "price")) == [
+        ("score", 1, 70, None, None),
+        ("train", 1, 92, None, 900),
+        ("train", 2, None, 'a "big", old dent', None),
+        ("train", 3, 55, " padded ", None),
+        ("train", 2**40, -5, None, None),
+    ]
+    assert rows_of(store.read("quarantine").select("file_id", "line", "reason")) == [
+        (1, " 4 5 ", "bad_value"),
+        (1, "4 5", "bad_width"),
+        (1, "5 1.5 6 ", "bad_value"),
+        (1, "SaleID power price POWER", "bad_value"),
+        (5, "8,9", "bad_value"),
+    ]
+    shapes = store.read_record("reports/tables")
+    assert [(shape["n_rows"], shape["n_columns"]) for shape in shapes.values()] == [(4, 31), (1, 30)]
 
 
 def test_bad_export_lines_are_quarantined_with_their_text(spark, awkward_dir, store):
@@ -40,6 +65,7 @@ def test_second_export_replaces_the_first(spark, small_dir, tmp_path, store):
     assert [row.sale_id for row in second.collect()] == [7]
     (file,) = Path(store.path("train_csv")).glob("*.csv")
     assert file.read_text().startswith("sale_id,name,reg_date,")
+    assert Path(store.root, "train_csv/MANIFEST").read_text() == f"file:{file}\n"
 
 
 def test_merging_in_any_order_and_twice_gives_the_same_table(spark, awkward_dir, store):
@@ -53,18 +79,45 @@ def test_merging_in_any_order_and_twice_gives_the_same_table(spark, awkward_dir,
 
 
 def test_upsert_resumes_after_a_stop(spark, awkward_dir, store, monkeypatch):
-    def stop_after_second_merge(table, batch, merge=CurrentTable.merge):
-        merge(table, batch)
-        if store.has("progress"):
+    def stop_before_second_batch_takes_effect(folder, name, record, write=Store.write_record):
+        if folder.has(name) and folder.path(name).endswith("2"):
             raise Stopped
+        write(folder, name, record)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(CurrentTable, "merge", stop_after_second_merge)
+        patch.setattr(Store, "write_record", stop_before_second_batch_takes_effect)
         ingestion.upsert_listing_updates(spark, awkward_dir, store.root)
     resumed = ingestion.upsert_listing_updates(spark, awkward_dir, store.root)
     assert rows_of(resumed) == rows_of(ingestion.upsert_listing_updates(spark, awkward_dir, batches=1))
 
 
+def test_versions_that_turn_up_late_between_two_runs_are_merged(spark, tmp_path, store):
+    train, first = list(map(listing, range(4))), [update(1, 1, 90, 100), update(2, 2, 90, 100)]
+    late = [update(3, 1, 40, 50), update(4, 3, None, 50), update(5, 9, 40, 50)]
+    for feed in (first, first + late):
+        data_dir = write_tables(tmp_path / str(len(feed)), train_listings=train, listing_updates=feed)
+        merged = ingestion.upsert_listing_updates(spark, data_dir, store.root)
+    outcomes = [(0, None, "kept"), (1, 1, "updated"), (2, 2, "updated"), (3, 4, "updated"), (9, 5, "inserted")]
+    assert rows_of(merged.select("sale_id", "update_id", "outcome")) == outcomes
+
+
+def test_a_batch_touches_only_its_buckets_and_grown_layers_are_compacted(spark, store):
+    def n_parts():
+        return sorted(map(len, store.read_record("manifest")["buckets"]))
+
+    def versions(n_rows, version):
+        return spark.range(n_rows).selectExpr("id", f"{version} AS version")
+
+    table = CurrentTable(store, "id", ["version"])
+    table.create(spark.range(200), versions(0, 0).schema)
+    table.merge(versions(1, 2))
+    assert n_parts() == [1, 1, 1, 2]
+    table.merge(versions(300, 1))
+    assert n_parts() == [1, 1, 1, 1]
+    counts = [("inserted", 1, 100), ("updated", 1, 199), ("updated", 2, 1)]
+    assert rows_of(table.read().groupBy("outcome", "version").count()) == counts
+
+
 def test_upsert_of_an_empty_feed_keeps_everything(spark, tmp_path):
     merged = ingestion.upsert_listing_updates(spark, write_tables(tmp_path, train_listings=[listing(1)]))
     assert rows_of(merged.select("sale_id", "update_id", "outcome")) == [(1, None, "kept")]
@@ -106,6 +159,21 @@ def test_unreadable_stage_is_reported(spark, store):
     assert list(store.read_record("reports/unreadable_stages")) == ["lost/train"]
 
 
+def test_status_report_describes_stored_stages_without_replacing_them(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path, train_listings=list(map(listing, range(9))), score_listings=[listing(20)])
+    store.folder("final").write("train", spark.range(7))
+    store.folder("featured").write("score", spark.range(1).coalesce(1))
+    # Made up for the test: files that are not Parquet.
+    next(Path(store.folder("featured").path("score")).glob("*.parquet")).write_text("not a table")
+    Path(table_path(data_dir, "score_segments")).write_text("not a table")
+
+    report = preparation.stage_status_report(spark, data_dir, store.root)
+    n_rows = {f"{row.stage}/{row.dataset}": row.n_rows for row in report.collect()}
+    unusual = {name: n for name, n in n_rows.items() if n != (9 if name.endswith("train") else 1)}
+    assert (len(n_rows), unusual) == (10, {"final/train": 7, "featured/score": None, "segmented/score": None})
+    assert set(store.read_record("reports/unreadable_stages")) == {"featured/score", "segmented/score"}
+
+
 def test_exploration_stores_every_section(spark, small_dir, store):
     exploration.exploration_report(spark, small_dir, store.root)
     sections = [path.name for path in (Path(store.root) / "reports").iterdir()]
