@@ -19,6 +19,7 @@ from forecourt.plans import (
     preparation,
     pricing,
     quality,
+    refined,
     screening,
     segments,
     submission,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     screening,
     preparation,
     imputation,
+    refined,
     segments,
     clustering,
     pricing,

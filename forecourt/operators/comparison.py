@@ -62,6 +62,27 @@ def compare_means(before: DataFrame, after: DataFrame, columns: Sequence[str], i
     return per_column.withColumn("pct_change", percent(F.expr("new_mean - old_mean"), "old_mean"))
 
 
+def compare_cells(
+    a: DataFrame, b: DataFrame, columns: Sequence[str], id_column: str, tolerance: float = 1e-9
+) -> DataFrame:
+    """Per column, over the ``n_rows`` ids that both tables have: the missing cells, and those that differ.
+
+    Cells differ if only one is missing or they are more than ``tolerance`` apart.
+    """
+    left, right = (table.select(id_column, double_array(columns).alias(side)) for side, table in (("a", a), ("b", b)))
+    cells = left.join(right, id_column).select(F.inline(F.arrays_zip(F.lit(list(columns)).alias(COLUMN), "a", "b")))
+    gap = F.abs(F.col("a") - F.col("b"))
+    figures = {
+        "n_rows": F.count("*"),
+        "a_missing": F.count_if(F.isnull("a")),
+        "b_missing": F.count_if(F.isnull("b")),
+        "n_different": F.count_if((F.isnull("a") != F.isnull("b")) | (gap > tolerance)),
+        "max_difference": F.max(F.when(gap > tolerance, gap).otherwise(0.0)),
+    }
+    listed = small_table(a.sparkSession, zip(columns), f"{COLUMN} string")
+    return listed.join(cells.groupBy(COLUMN).agg(*named(figures)), COLUMN, "left").fillna(0)
+
+
 def compare_columns(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per column of either table: where it occurs, and its type and missing cells in each."""
     old_types, new_types = dict(old.dtypes), dict(new.dtypes)

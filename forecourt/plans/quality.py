@@ -19,37 +19,23 @@ from forecourt.operators.datasets import DATASET, is_train, per_dataset, stack,
 from forecourt.operators.features import with_smoothed_ratios
 from forecourt.operators.profile import COLUMN, VALUE, duplicate_counts, table_profile
 from forecourt.operators.ranking import top_rows
-from forecourt.plans.steps import stages
-from forecourt.runtime import checkpoint, in_parallel
+from forecourt.plans.steps import audit, stages
+from forecourt.runtime import in_parallel
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_datasets, read_listings, read_train, with_segment
 
-KEY_COLUMNS = ("power", "kilometer", "car_age", "region_code", PRICE)
-SEVERE_VIOLATIONS = 1_000
-
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge the key columns of each dataset by fences, z-scores and business ranges, side by side."""
     store = Store.for_job(spark, "data_quality_report", out_dir)
     tables = read_datasets(spark, data_dir)
-    listings = stages.with_car_age(stack(tables))
-    counts, *_ = in_parallel(
+    findings, *_ = in_parallel(
         spark,
-        lambda: checkpoint(outliers.outlier_counts(listings, [*KEY_COLUMNS, *ANONYMOUS], [DATASET])),
+        lambda: audit.examine_key_columns(store, stages.with_car_age(stack(tables)), [DATASET]),
         lambda: store.report("shapes", per_dataset(tables, table_profile)),
         lambda: store.report("repeated_rows", per_dataset(tables, lambda table: duplicate_counts(table, ID))),
     )
-    notable = counts.where(F.col(COLUMN).isin(*ANONYMOUS) & (F.col("pct") > outliers.NOTABLE_PCT))
-    store.report("anonymous_columns_with_many_outliers", notable.select(DATASET, COLUMN, "n_outliers", "pct"))
-
-    statistics = ("n_values", "mean", "median", "std", "minimum", "maximum", "lower_fence", "upper_fence")
-    return (
-        stages.for_every_column(counts, KEY_COLUMNS)
-        .join(range_rule_violations(spark, data_dir).withColumnRenamed("rule_name", COLUMN), [DATASET, COLUMN], "left")
-        .selectExpr(DATASET, COLUMN, *statistics, "n_outliers AS n_iqr", "n_zscore", "n_violations AS n_rule")
-        .fillna(0, ["n_values", "n_iqr", "n_zscore", "n_rule"])
-        .withColumn("is_severe", F.col("n_rule") > SEVERE_VIOLATIONS)
-    )
+    return audit.with_severity(stages.for_every_column(findings, audit.KEY_COLUMNS)).drop("n_rows", "n_missing")
 
 
 def range_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
