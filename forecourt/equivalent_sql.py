@@ -12,5 +12,5 @@ _PACKAGE = Path(__file__).parent
 def equivalent_sql() -> dict[str, str]:
     """One self-contained statement for each job that has one."""
     views = (_PACKAGE / "plans/sql/_views.sql").read_text()
-    paths = sorted(_PACKAGE.glob("*/sql/[a-z]*.sql"))
+    paths = sorted(path for folder in ("plans", "streaming") for path in _PACKAGE.glob(f"{folder}/sql/[a-z]*.sql"))
     return {path.stem: f"{views}SELECT * FROM (\n{path.read_text()})" for path in paths}
