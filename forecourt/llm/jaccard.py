@@ -140,7 +140,7 @@ def _join_components(scratch: Scratch, sets: DataFrame, ratio: Fraction, n_bucke
     tried = scratch.table(_verify(hub_pairs, sets, n_buckets))
     roots = connected_components(tried.where("is_link").select("left", "right"))
 
-    open_pairs = _filter_pairs(_pair_across_components(scratch, postings, roots), ratio)
+    open_pairs = _filter_pairs(_pair_across_components(scratch, postings, roots, ratio), ratio)
     untried = open_pairs.join(tried, ["left", "right"], "left_anti")
     bridges = scratch.table(_verify(untried, sets, n_buckets).where("is_link").select("left", "right"))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
@@ -154,35 +154,51 @@ def _pair_with_hubs(postings: DataFrame) -> DataFrame:
     return Lookup.of(hubs, ["shingle"]).attach(postings, "inner").where("node != other_node")
 
 
-def _pair_across_components(scratch: Scratch, postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair the sets that share a prefix shingle but no component. Sets of the smaller part seek the larger."""
+def _pair_across_components(scratch: Scratch, postings: DataFrame, roots: DataFrame, ratio: Fraction) -> DataFrame:
+    """Pair the sets that share a prefix shingle but no component, and pass the filters there.
+
+    The filters see only a set's size and position, so they are applied to whole classes of postings before any
+    two sets meet. The smaller set of a pair must have the shingle within a still shorter prefix.
+    """
     labelled = scratch.table(postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    parts = labelled.groupBy("shingle", "root").agg(F.count("*").alias("n"))
-    contested = parts.groupBy("shingle").count().where("count > 1").select("shingle")
-    parts = Lookup.of(parts.join(contested, "shingle"), ["shingle", "root"])
-    members = Lookup.of(parts.attach(labelled, "inner"), ["shingle", "root"])
+    is_contested = (F.min("root") != F.max("root")).alias("is_contested")
+    contested = labelled.groupBy("shingle").agg(is_contested).where("is_contested").select("shingle")
+    members = scratch.table(Lookup.of(contested, ["shingle"]).attach(labelled, "left_semi"))
 
-    other_parts = Lookup(parts.table.toDF("shingle", "other_root", "other_n"), ["shingle"], parts.n_bytes)
-    seekers = other_parts.attach(members.table, "inner").where("n < other_n OR n = other_n AND root < other_root")
-    renamed = members.table.selectExpr("shingle", *(f"{c} AS other_{c}" for c in ("root", "node", "size", "rest")))
-    return Lookup(renamed, ["shingle", "other_root"], members.n_bytes).attach(seekers, "inner")
+    as_other = {name: f"other_{name}" for name in ("node", "root", "size", "rest")}
+    classes = members.drop("node").distinct()
+    hosts = classes.where(F.col("rest") >= _needed(2 * F.col("size"), ratio)).withColumnsRenamed(as_other)
+    is_larger = F.expr("size > other_size AND root != other_root OR size = other_size AND root > other_root")
+    fitting = Lookup.of(hosts, ["shingle"]).attach(classes, "inner").where(is_larger & _passes_filters(ratio))
+    seekers = Lookup.of(fitting, classes.columns).attach(members, "inner")
+    return Lookup.of(seekers, hosts.columns).attach(members.withColumnsRenamed(as_other), "inner")
 
 
 def _filter_pairs(matches: DataFrame, ratio: Fraction) -> DataFrame:
-    """The distinct pairs that pass the length and position filters, with the overlap that they need.
-
-    ``rest`` counts a set's shingles from the matching one on. At a pair's first match it bounds the overlap.
-    """
-    sizes, top, bottom = (F.col("size"), F.col("other_size")), ratio.numerator, ratio.denominator
-    needed = _ceiling((sizes[0] + sizes[1]) * top, top + bottom)
+    """The distinct pairs that pass the filters, with their first match and the overlap that they need."""
+    needed = _needed(F.col("size") + F.col("other_size"), ratio)
     return (
-        matches.where(F.least(*sizes) * bottom >= F.greatest(*sizes) * top)
-        .where(F.least("rest", "other_rest") >= needed)
+        matches.where(_passes_filters(ratio))
         .groupBy(F.least("node", "other_node").alias("left"), F.greatest("node", "other_node").alias("right"))
         .agg(F.min("shingle").alias("first_match"), F.min(needed).alias("needed"))
     )
 
 
+def _passes_filters(ratio: Fraction) -> Column:
+    """The length and position filters.
+
+    ``rest`` counts a set's shingles from the matching one on. At a pair's first match it bounds the overlap.
+    """
+    size, other_size = F.col("size"), F.col("other_size")
+    lengths_fit = F.least(size, other_size) * ratio.denominator >= F.greatest(size, other_size) * ratio.numerator
+    return lengths_fit & (F.least("rest", "other_rest") >= _needed(size + other_size, ratio))
+
+
+def _needed(summed_sizes: Column, ratio: Fraction) -> Column:
+    """The least overlap with which two sets reach the threshold."""
+    return _ceiling(summed_sizes * ratio.numerator, ratio.numerator + ratio.denominator)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, n_buckets: int) -> DataFrame:
     """Test each pair. A left set is sent once to each bucket of right sets, however many partners it has there."""
     partners = pairs.groupBy(F.col("left").alias("node"), F.pmod(F.xxhash64("right"), F.lit(n_buckets)).alias("bucket"))
