@@ -28,7 +28,9 @@ from forecourt.llm.kernels.overlap import share_at_least
 from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.rows import nest, unnest
 from forecourt.llm.scratch import Scratch, stored
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
+
+VISITORS_PER_LANE = 5_000
 
 _SETS = "doc_id bigint, checksum bigint, size bigint, fingerprint binary, prefix array<bigint>, shared binary"
 _IDENTITY = ["doc_id", "checksum"]
@@ -137,12 +139,12 @@ def _join_components(scratch: Scratch, sets: DataFrame, ratio: Fraction, n_bucke
     postings = scratch.table(placed.selectExpr("col AS shingle", "node", "size", "n - pos AS rest"))
 
     hub_pairs = _filter_pairs(_pair_with_hubs(postings), ratio)
-    tried = scratch.table(_verify(hub_pairs, sets, n_buckets))
+    tried = _verify(hub_pairs, scratch, sets, n_buckets)
     roots = connected_components(tried.where("is_link").select("left", "right"))
 
     open_pairs = _filter_pairs(_pair_across_components(scratch, postings, roots, ratio), ratio)
     untried = open_pairs.join(tried, ["left", "right"], "left_anti")
-    bridges = scratch.table(_verify(untried, sets, n_buckets).where("is_link").select("left", "right"))
+    bridges = _verify(untried, scratch, sets, n_buckets).where("is_link").select("left", "right")
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
 
 
@@ -199,18 +201,22 @@ def _needed(summed_sizes: Column, ratio: Fraction) -> Column:
     return _ceiling(summed_sizes * ratio.numerator, ratio.numerator + ratio.denominator)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, n_buckets: int) -> DataFrame:
-    """Test each pair. A left set is sent once to each bucket of right sets, however many partners it has there."""
-    partners = pairs.groupBy(F.col("left").alias("node"), F.pmod(F.xxhash64("right"), F.lit(n_buckets)).alias("bucket"))
-    visitors = partners.agg(F.collect_list(F.struct("right", "first_match", "needed")).alias("partners"))
-    visitors = visitors.hint("shuffle_hash").join(sets.select("node", "shared"), "node")
-    residents = sets.select(
-        F.pmod(F.xxhash64("node"), F.lit(n_buckets)).alias("home"),
-        F.col("node").alias("resident"),
-        F.col("shared").alias("resident_shared"),
-    )
-    meetings = visitors.groupBy("bucket").cogroup(residents.groupBy("home"))
-    return meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean")
+def _verify(pairs: DataFrame, scratch: Scratch, sets: DataFrame, n_buckets: int) -> DataFrame:
+    """Test each pair. A left set is sent once to each bucket of right sets, however many partners it has there.
+
+    A bucket with too many visitors, as that of a large group's hub is, is copied to several lanes.
+    """
+
+    def bucket_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(n_buckets)).alias("bucket")
+
+    partners = F.collect_list(F.struct("right", "first_match", "needed")).alias("partners")
+    visits = scratch.table(pairs.groupBy(F.col("left").alias("node"), bucket_of("right")).agg(partners))
+    homes = sets.select(bucket_of("node"), F.col("node").alias("resident"), F.col("shared").alias("resident_shared"))
+    visits, homes = spread_hot_keys(visits, homes, ["bucket"], VISITORS_PER_LANE, F.xxhash64("node", "bucket"))
+    visitors = visits.hint("shuffle_hash").join(sets.select("node", "shared"), "node")
+    meetings = visitors.groupBy("bucket", LANE).cogroup(homes.groupBy("bucket", LANE))
+    return scratch.table(meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean"))
 
 
 def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -219,7 +225,8 @@ def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return tokens[tokens.searchsorted(first_match) :]
 
     row_of = {node: row for row, node in enumerate(residents["resident"].to_numpy().tolist())}
-    partners, left_sets, right_sets = visitors["partners"].combine_chunks(), visitors["shared"], residents["resident_shared"]
+    partners = visitors["partners"].combine_chunks()
+    left_sets, right_sets = visitors["shared"], residents["resident_shared"]
     owners, pairs = pc.list_parent_indices(partners), partners.flatten()
     is_link = [
         share_at_least(suffix(left_sets[owner], first), suffix(right_sets[row_of[right]], first), needed)
@@ -233,9 +240,9 @@ def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
 def _label_documents(sets: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
-    groups = Lookup.of(groups.selectExpr("root", "first.doc_id AS first_id", "first.node AS first_node", "n_rows"), ["root"])
-    labels = Lookup.of(groups.attach(rooted.select("fingerprint", "root")).drop("root"), ["fingerprint"])
-    return labels.attach(sets.drop("prefix", "shared")).select(
+    groups = groups.selectExpr("root", "first.doc_id AS first_id", "first.node AS first_node", "n_rows")
+    labels = Lookup.of(groups, ["root"]).attach(rooted.select("fingerprint", "root")).drop("root")
+    return Lookup.of(labels, ["fingerprint"]).attach(sets.drop("prefix", "shared")).select(
         *_IDENTITY,
         F.col("size").alias("n_shingles"),
         F.coalesce("first_id", "doc_id").alias("component_id"),
