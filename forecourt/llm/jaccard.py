@@ -10,6 +10,7 @@ join then tries every remaining pair that lies in two different components, so n
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -29,7 +30,9 @@ from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.rows import nest, unnest
 from forecourt.llm.scratch import Scratch, stored
 from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
+from forecourt.runtime import small_table
 
+BLOCKS_PER_BUCKET = 4
 VISITORS_PER_LANE = 5_000
 
 _SETS = "doc_id bigint, checksum bigint, size bigint, fingerprint binary, prefix array<bigint>, shared binary"
@@ -49,27 +52,34 @@ def near_duplicate_groups(
     shingles and is linked with nothing. Repeated rows are copies like any others, equal ids alone link
     nothing, and a null id counts as the greatest. Other columns are ignored; no rows give no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    tags = {"doc_id": F.col("doc_id").cast("long"), "checksum": F.xxhash64("text")}
     with Scratch(docs.sparkSession) as scratch:
-        with Scratch(docs.sparkSession) as counting:
-            blocks = Blocks.cut(counting, docs, encode_words, block_bytes, **tags)
-            frequencies = blocks.exchange(partial(_count_shingles, n=shingle_words), tally)
-            ordered = blocks.visit(partial(_order_sets, n=shingle_words, ratio=ratio), _SETS, [frequencies])
-            sets = scratch.table(ordered.withColumn("node", F.monotonically_increasing_id()))
+        sets = _Sets.of(scratch, docs, shingle_words, threshold, block_bytes)
+        tried = _verify(_filter_pairs(_pair_with_hubs(sets.postings), sets.ratio), sets)
+        roots = connected_components(tried.where("is_link").select("left", "right"))
 
-        rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "node")
-        classes = scratch.table(
-            sets.where(F.col("fingerprint").isNotNull())
-            .groupBy("fingerprint")
-            .agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
-            .withColumn("node", F.col("first.node"))
-        )
-        representatives = sets.join(classes.select("node"), "node", "left_semi")
-        roots = _join_components(scratch, representatives, ratio, math.ceil(blocks.n_full_blocks / 4) + 1)
-        return stored(_label_documents(sets, classes, roots))
+        open_pairs = _filter_pairs(_pair_across_components(sets, roots), sets.ratio)
+        untried = open_pairs.join(tried, ["left", "right"], "left_anti")
+        bridges = _verify(untried, sets).where("is_link").select("left", "right")
+        if not bridges.isEmpty():
+            roots = connected_components(roots.union(bridges))
+        return stored(_label_documents(sets, roots))
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of the join, where ``near_duplicate_groups`` finds only enough to connect the groups.
+
+    Returns the links (``left``, ``right``) between distinct shingle sets, and each document's ``doc_id`` and
+    ``set_id``. Odd rows fare as there. Near copies can have quadratically many links, and so cost as much.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        sets = _Sets.of(scratch, docs, shingle_words, threshold, block_bytes)
+        no_roots = small_table(docs.sparkSession, [], "node bigint, root bigint")
+        tried = _verify(_filter_pairs(_pair_across_components(sets, no_roots), sets.ratio), sets)
+        firsts = Lookup.of(sets.classes.selectExpr("fingerprint", "node AS first_node"), ["fingerprint"])
+        members = firsts.attach(sets.rows).select("doc_id", F.coalesce("first_node", "node").alias("set_id"))
+        return stored(tried.where("is_link").select("left", "right")), stored(members)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -84,6 +94,52 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return unnest(kept)
 
 
+@dataclass(frozen=True)
+class _Sets:
+    """The ordered shingle sets of a corpus.
+
+    ``rows`` has every document as a ``node``, ``classes`` the first node of each distinct set that may have a
+    partner, ``distinct`` those nodes' rows, and ``postings`` a row for each shingle of their prefixes.
+    """
+
+    scratch: Scratch
+    ratio: Fraction
+    n_buckets: int
+    rows: DataFrame
+    classes: DataFrame
+    distinct: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def of(cls, scratch: Scratch, docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> "_Sets":
+        """Count the shingles of all documents, and order each document's by those counts."""
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+        ratio = Fraction(threshold).limit_denominator(10**6)
+        tags = {"doc_id": F.col("doc_id").cast("long"), "checksum": F.xxhash64("text")}
+        with Scratch(docs.sparkSession) as counting:
+            blocks = Blocks.cut(counting, docs, encode_words, block_bytes, **tags)
+            frequencies = blocks.exchange(partial(_count_shingles, n=shingle_words), tally)
+            ordered = blocks.visit(partial(_order_sets, n=shingle_words, ratio=ratio), _SETS, [frequencies])
+            rows = scratch.table(ordered.withColumn("node", F.monotonically_increasing_id()))
+
+        rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "node")
+        classes = scratch.table(
+            rows.where(F.col("fingerprint").isNotNull())
+            .groupBy("fingerprint")
+            .agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
+            .withColumn("node", F.col("first.node"))
+        )
+        firsts = rows.join(classes.select("node").hint("shuffle_hash"), "node", "left_semi")
+        representatives = scratch.table(firsts.select("node", "size", "prefix", "shared"))
+
+        n_shared = F.size("prefix") + _ceiling(F.col("size") * ratio.numerator, ratio.denominator) - 1
+        placed = representatives.select("node", "size", n_shared.alias("n_shared"), F.posexplode("prefix"))
+        postings = placed.selectExpr("col AS shingle", "node", "size", "n_shared - pos AS rest")
+        n_buckets = math.ceil(blocks.n_full_blocks / BLOCKS_PER_BUCKET) + 1
+        return cls(scratch, ratio, n_buckets, rows.drop("prefix", "shared"), classes, representatives, postings)
+
+
 def _shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct shingles, and each membership of one in a document, as the two indices."""
     stream = WordStream(*block.arrays)
@@ -132,22 +188,6 @@ def _order_sets(block: Block, n: int, ratio: Fraction) -> pa.Table:
     )
 
 
-def _join_components(scratch: Scratch, sets: DataFrame, ratio: Fraction, n_buckets: int) -> DataFrame:
-    """The components of the similarity graph on distinct sets, as ``connected_components`` gives them."""
-    n_after_prefix = _ceiling(F.col("size") * ratio.numerator, ratio.denominator) - 1
-    placed = sets.select("node", "size", (F.size("prefix") + n_after_prefix).alias("n"), F.posexplode("prefix"))
-    postings = scratch.table(placed.selectExpr("col AS shingle", "node", "size", "n - pos AS rest"))
-
-    hub_pairs = _filter_pairs(_pair_with_hubs(postings), ratio)
-    tried = _verify(hub_pairs, scratch, sets, n_buckets)
-    roots = connected_components(tried.where("is_link").select("left", "right"))
-
-    open_pairs = _filter_pairs(_pair_across_components(scratch, postings, roots, ratio), ratio)
-    untried = open_pairs.join(tried, ["left", "right"], "left_anti")
-    bridges = _verify(untried, scratch, sets, n_buckets).where("is_link").select("left", "right")
-    return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
-
-
 def _pair_with_hubs(postings: DataFrame) -> DataFrame:
     """Pair the sets of each prefix shingle with the one in which the fewest rarer shingles precede it."""
     posting = F.struct((F.col("size") - F.col("rest")).alias("position"), "node", "size", "rest")
@@ -156,13 +196,14 @@ def _pair_with_hubs(postings: DataFrame) -> DataFrame:
     return Lookup.of(hubs, ["shingle"]).attach(postings, "inner").where("node != other_node")
 
 
-def _pair_across_components(scratch: Scratch, postings: DataFrame, roots: DataFrame, ratio: Fraction) -> DataFrame:
+def _pair_across_components(sets: _Sets, roots: DataFrame) -> DataFrame:
     """Pair the sets that share a prefix shingle but no component, and pass the filters there.
 
     The filters see only a set's size and position, so they are applied to whole classes of postings before any
     two sets meet. The smaller set of a pair must have the shingle within a still shorter prefix.
     """
-    labelled = scratch.table(postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    scratch, ratio = sets.scratch, sets.ratio
+    labelled = scratch.table(sets.postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     is_contested = (F.min("root") != F.max("root")).alias("is_contested")
     contested = labelled.groupBy("shingle").agg(is_contested).where("is_contested").select("shingle")
     members = scratch.table(Lookup.of(contested, ["shingle"]).attach(labelled, "left_semi"))
@@ -201,22 +242,22 @@ def _needed(summed_sizes: Column, ratio: Fraction) -> Column:
     return _ceiling(summed_sizes * ratio.numerator, ratio.numerator + ratio.denominator)
 
 
-def _verify(pairs: DataFrame, scratch: Scratch, sets: DataFrame, n_buckets: int) -> DataFrame:
+def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
     """Test each pair. A left set is sent once to each bucket of right sets, however many partners it has there.
 
     A bucket with too many visitors, as that of a large group's hub is, is copied to several lanes.
     """
 
     def bucket_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(n_buckets)).alias("bucket")
+        return F.pmod(F.xxhash64(node), F.lit(sets.n_buckets)).alias("bucket")
 
     partners = F.collect_list(F.struct("right", "first_match", "needed")).alias("partners")
-    visits = scratch.table(pairs.groupBy(F.col("left").alias("node"), bucket_of("right")).agg(partners))
-    homes = sets.select(bucket_of("node"), F.col("node").alias("resident"), F.col("shared").alias("resident_shared"))
+    visits = sets.scratch.table(pairs.groupBy(F.col("left").alias("node"), bucket_of("right")).agg(partners))
+    homes = sets.distinct.select(bucket_of("node"), "node", "shared").toDF("bucket", "resident", "resident_shared")
     visits, homes = spread_hot_keys(visits, homes, ["bucket"], VISITORS_PER_LANE, F.xxhash64("node", "bucket"))
-    visitors = visits.hint("shuffle_hash").join(sets.select("node", "shared"), "node")
+    visitors = visits.hint("shuffle_hash").join(sets.distinct.select("node", "shared"), "node")
     meetings = visitors.groupBy("bucket", LANE).cogroup(homes.groupBy("bucket", LANE))
-    return scratch.table(meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean"))
+    return sets.scratch.table(meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean"))
 
 
 def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -237,12 +278,12 @@ def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     )
 
 
-def _label_documents(sets: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _label_documents(sets: _Sets, roots: DataFrame) -> DataFrame:
+    rooted = sets.classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
     groups = groups.selectExpr("root", "first.doc_id AS first_id", "first.node AS first_node", "n_rows")
     labels = Lookup.of(groups, ["root"]).attach(rooted.select("fingerprint", "root")).drop("root")
-    return Lookup.of(labels, ["fingerprint"]).attach(sets.drop("prefix", "shared")).select(
+    return Lookup.of(labels, ["fingerprint"]).attach(sets.rows).select(
         *_IDENTITY,
         F.col("size").alias("n_shingles"),
         F.coalesce("first_id", "doc_id").alias("component_id"),

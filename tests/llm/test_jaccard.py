@@ -9,21 +9,26 @@ from hypothesis import strategies as st
 
 from forecourt.llm import jaccard
 from forecourt.llm.components import connected_components
-from forecourt.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from forecourt.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from forecourt.llm.kernels.overlap import least_difference, share_at_least
 from forecourt.runtime import small_table
 from tests.llm.corpus import bag, documents, lower, odd_rows, prose, words_of
 
 
-def all_pairs_groups(rows, n, threshold):
-    """(doc_id, n_shingles, component_id, component_size) of every row, from comparing every pair."""
+def all_pairs_links(rows, n, threshold):
+    """The shingle set of every row, and the linked pairs of row numbers."""
     texts = [words_of(lower(text or "")) for _, text in rows]
     sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))} for words in texts]
-    label = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and shared >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - shared):
-            label = [label[a] if own == label[b] else own for own in label]
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(rows)), 2))
+    ratio = Fraction(str(threshold))
+    return sets, [(a, b) for a, b, both in overlaps if both and both >= ratio * (len(sets[a]) + len(sets[b]) - both)]
+
+
+def all_pairs_groups(rows, n, threshold):
+    """(doc_id, n_shingles, component_id, component_size) of every row, from comparing every pair."""
+    (sets, links), label = all_pairs_links(rows, n, threshold), list(range(len(rows)))
+    for a, b in links:
+        label = [label[a] if own == label[b] else own for own in label]
     ids = [[number for (number, _), other in zip(rows, label, strict=True) if other == own] for own in label]
     least = [min((number for number in group if number is not None), default=None) for group in ids]
     return [(rows[at][0], len(sets[at]), least[at], len(ids[at])) for at in range(len(rows))]
@@ -53,6 +58,15 @@ def test_groups_match_all_pairs(request, session, n, threshold):
     assert bag(found) == bag(all_pairs_groups(rows, n, threshold))
 
 
+def test_the_full_join_has_every_link_once(spark):
+    rows = drifting_copies(random.Random(9), 40)
+    links, members = similar_pairs(documents(spark, rows), 3, 0.7)
+    found, set_of = links.collect(), dict(members.collect())
+    sets, wanted = all_pairs_links(rows, 3, 0.7)
+    assert all((set_of[a] == set_of[b]) == (sets[a] == sets[b]) for a, b in wanted)
+    assert bag(found) == bag({tuple(sorted([set_of[a], set_of[b]])) for a, b in wanted if sets[a] != sets[b]})
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def text(letter, n_words):
         return " ".join(f"{letter}{number}" for number in range(n_words))
