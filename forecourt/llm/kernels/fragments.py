@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from forecourt.llm.kernels.buffers import GOLDEN, offsets_of, run_heads, scramble, spread
+from forecourt.llm.kernels.buffers import GOLDEN, bytes_of, offsets_of, run_heads, scramble, spread
 from forecourt.llm.kernels.suffixes import eight_bytes_at
 
 MAX_WINDOWS = 32
@@ -24,39 +24,58 @@ class Fragments(NamedTuple):
     document: np.ndarray
     signature: np.ndarray
 
+    @classmethod
+    def in_a_row(cls, lengths: np.ndarray, window: int, signature: np.ndarray) -> "Fragments":
+        """Fragments of these byte lengths that lie end to end, each as a document of its own."""
+        return cls(offsets_of(lengths)[:-1], lengths - window + 1, np.arange(len(lengths)), signature)
+
     def take(self, which: np.ndarray) -> "Fragments":
         """Some of the fragments."""
         return Fragments(*(column[which] for column in self))
 
-    def split(self, most_windows: np.ndarray) -> "Fragments":
-        """Cut each fragment into parts that have at most its entry of ``most_windows``."""
+    def split(self, most_windows: int) -> "Fragments":
+        """Cut each fragment into parts of at most ``most_windows``."""
         whole, part = spread(-(-self.n_windows // most_windows))
-        parts, skipped = self.take(whole), part * most_windows[whole]
-        n_windows = np.minimum(parts.n_windows - skipped, most_windows[whole])
+        parts, skipped = self.take(whole), part * most_windows
+        n_windows = np.minimum(parts.n_windows - skipped, most_windows)
         return parts._replace(start=parts.start + skipped, n_windows=n_windows)
 
 
 class Copies(NamedTuple):
-    """Fragments merged by their bytes: the distinct ones, the least id that has each, and where each went."""
+    """Fragments merged by their bytes.
 
-    texts: pa.Array
-    first_id: np.ndarray
+    Each of the ``originals``, with its id, has an ``index`` among the ``distinct`` fragments. Those make up
+    ``text``, and each has the least id of its copies.
+    """
+
+    originals: Fragments
+    ids: np.ndarray
     index: np.ndarray
+    distinct: Fragments
+    text: np.ndarray
+    first_id: np.ndarray
 
     @classmethod
-    def merge(cls, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> "Copies":
-        """Merge equal slices of ``text``, each over 12 bytes long, keeping the order of first occurrence."""
-        views = np.zeros((len(starts), 4), np.uint32)
-        views[:, 0], views[:, 1], views[:, 3] = lengths, eight_bytes_at(text, "<u8")[starts], starts
-        slices = pa.Array.from_buffers(pa.binary_view(), len(starts), [None, pa.py_buffer(views), pa.py_buffer(text)])
+    def merge(cls, text: np.ndarray, fragments: Fragments, ids: np.ndarray, window: int) -> "Copies":
+        """Merge equal fragments of ``text``, keeping the order of first occurrence.
+
+        They are handed to Arrow as views: a length, the first four bytes, a buffer number and an offset.
+        """
+        views = np.zeros((len(ids), 4), np.uint32)
+        views[:, 0], views[:, 3] = fragments.n_windows + window - 1, fragments.start
+        views[:, 1] = eight_bytes_at(text, "<u8")[fragments.start]
+        slices = pa.Array.from_buffers(pa.binary_view(), len(ids), [None, pa.py_buffer(views), pa.py_buffer(text)])
         coded = slices.dictionary_encode()
-        first_id = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(first_id, coded.indices.to_numpy(), ids)
-        return cls(coded.dictionary, first_id, coded.indices.to_numpy())
+        index, (merged_text, lengths) = coded.indices.to_numpy(), bytes_of(coded.dictionary)
+
+        first_id, signature = np.full(len(lengths), np.iinfo(np.int64).max), np.empty(len(lengths), np.uint64)
+        np.minimum.at(first_id, index, ids)
+        signature[index] = fragments.signature
+        return cls(fragments, ids, index, Fragments.in_a_row(lengths, window, signature), merged_text, first_id)
 
-    def hand_down(self, masks: np.ndarray, ids: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-        """Each fragment's repeated windows as bits: those of its merged text, or all if a lesser id has that text."""
-        return np.where(ids > self.first_id[self.index], (1 << n_windows) - 1, masks[self.index])
+    def hand_down(self, masks: np.ndarray) -> np.ndarray:
+        """Each original's repeated windows as bits: those of its merged text, or all if a lesser id has that text."""
+        return np.where(self.ids > self.first_id[self.index], (1 << self.originals.n_windows) - 1, masks[self.index])
 
 
 def cut_fragments(text: np.ndarray, lengths: np.ndarray, window: int) -> Fragments:
@@ -73,7 +92,7 @@ def cut_fragments(text: np.ndarray, lengths: np.ndarray, window: int) -> Fragmen
     document = np.searchsorted(bounds, cuts[:-1], side="right") - 1
     runs = Fragments(cuts[:-1], np.diff(cuts), document, scramble(signatures[cuts[:-1]]))
     runs = runs.take(runs.start < window_ends[document])
-    return runs.split(np.full(len(runs.start), MAX_WINDOWS))
+    return runs.split(MAX_WINDOWS)
 
 
 def window_hashes(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:

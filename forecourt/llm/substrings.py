@@ -74,20 +74,20 @@ class _Search:
 
     def send_fragments(self, block: Block) -> Request:
         """The block's distinct fragments that may hold a repeat, each with its length and least id."""
-        fragments, _, copies = self._shared_fragments(block)
-        text, lengths = bytes_of(copies.texts)
-        routes = np.empty(len(lengths), np.uint64)
-        routes[copies.index] = fragments.signature
-        return Request(routes, text, offsets_of(lengths), np.column_stack([lengths, copies.first_id]))
+        _, sent = self._shared_fragments(block)
+        lengths = sent.distinct.n_windows + self.window - 1
+        numbers = np.column_stack([lengths, sent.first_id])
+        return Request(sent.distinct.signature, sent.text, offsets_of(lengths), numbers)
 
     def find_repeats(self, received: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """For each fragment of a shard, the windows that a lesser id has too, as bits."""
         lengths, ids = numbers.T
-        copies = Copies.merge(received, offsets_of(lengths)[:-1], lengths, ids)
-        text, merged_lengths = bytes_of(copies.texts)
-        owner, place = spread(merged_lengths - self.window + 1)
-        positions = offsets_of(merged_lengths)[owner] + place
-        owner_at = np.repeat(np.arange(len(merged_lengths), dtype=np.int32), merged_lengths)
+        arrived = Fragments.in_a_row(lengths, self.window, np.zeros(len(ids), np.uint64))
+        copies = Copies.merge(received, arrived, ids, self.window)
+        text, merged = copies.text, copies.distinct
+        owner, place = spread(merged.n_windows)
+        positions = merged.start[owner] + place
+        owner_at = np.repeat(merged.document.astype(np.int32), merged.n_windows + self.window - 1)
 
         sorter, is_repeat = SuffixSorter(text), np.zeros(len(text), bool)
         for suffixes in sorter.sorted_buckets(positions):
@@ -95,7 +95,7 @@ class _Search:
             least_ids = np.minimum.reduceat(suffix_ids, np.flatnonzero(heads))
             is_repeat[suffixes] = suffix_ids > least_ids[np.cumsum(heads) - 1]
         masks = np.bincount(owner, is_repeat[positions] << place).astype(np.int64)
-        return copies.hand_down(masks, ids, lengths - self.window + 1)[:, None]
+        return copies.hand_down(masks)[:, None]
 
     def cut_out(self, block: Block) -> pa.Table:
         """The block's documents without their repeated windows."""
@@ -120,22 +120,26 @@ class _Search:
         )
 
     def _repeated_windows(self, block: Block) -> np.ndarray:
-        fragments, ids, copies = self._shared_fragments(block)
-        masks = copies.hand_down(block.answers[1], ids, fragments.n_windows)
+        whole, sent = self._shared_fragments(block)
+        parts, fragments = sent.originals, whole.originals
+        part_masks = sent.hand_down(block.answers[1]) << parts.start - whole.distinct.start[parts.document]
+        masks = whole.hand_down(np.bincount(parts.document, part_masks).astype(np.int64))
         owner, place = spread(fragments.n_windows)
-        return np.sort((fragments.start[owner] + place)[masks[owner] >> place & 1 == 1])
+        return (fragments.start[owner] + place)[masks[owner] >> place & 1 == 1]
 
-    def _shared_fragments(self, block: Block) -> tuple[Fragments, np.ndarray, Copies]:
-        """The fragments whose signature several documents have, in the order of their shards, with their ids."""
+    def _shared_fragments(self, block: Block) -> tuple[Copies, Copies]:
+        """The fragments whose signature several documents have, and what is sent of them, in the order of shards."""
         text, lengths = block.arrays
         fragments = cut_fragments(text, lengths, self.window)
-        n_fragments, n_documents, _ = block.answers[0].reshape(-1, 3)[distinct(fragments.signature)[2]].T
-        is_hot = n_fragments[n_documents > 1] > self.hot_signature
-        fragments = fragments.take(n_documents > 1)
-
-        hot = fragments.take(is_hot).split(np.ones(is_hot.sum(), int))
-        hot = hot._replace(signature=window_hashes(text, hot.start, self.window))
-        fragments = Fragments(*map(np.concatenate, zip(fragments.take(~is_hot), hot, strict=True)))
-        fragments = fragments.take(np.argsort(fragments.signature, kind="stable"))
-        ids = block.tags.field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()[fragments.document]
-        return fragments, ids, Copies.merge(text, fragments.start, fragments.n_windows + self.window - 1, ids)
+        signatures, _, index = distinct(fragments.signature)
+        n_fragments, n_documents, _ = block.answers[0].reshape(-1, 3).T
+        shared = fragments.take(n_documents[index] > 1)
+        ids = block.tags.field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
+        whole = Copies.merge(text, shared, ids[shared.document], self.window)
+
+        is_hot = np.isin(whole.distinct.signature, signatures[n_fragments > self.hot_signature])
+        hot = whole.distinct.take(is_hot).split(1)
+        hot = hot._replace(signature=window_hashes(whole.text, hot.start, self.window))
+        parts = Fragments(*map(np.concatenate, zip(whole.distinct.take(~is_hot), hot, strict=True)))
+        parts = parts.take(np.argsort(parts.signature, kind="stable"))
+        return whole, Copies.merge(whole.text, parts, whole.first_id[parts.document], self.window)
