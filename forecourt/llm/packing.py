@@ -32,8 +32,8 @@ def pack_documents(
     capacity: int = 2048,
     tokenizer_path: str | None = None,
     end_id: int = 0,
-    n_groups: int = 128,
-    small_share: float = 0.25,
+    n_groups: int = 384,
+    small_share: float = 1 / 3,
 ) -> DataFrame:
     """Tokenize every text, end it with ``end_id``, and pack all into few sequences of at most ``capacity`` ids.
 
