@@ -5,7 +5,7 @@ first few, so only those prefixes are joined. Length and position filters thin o
 suffix filter follows, and what is left is verified, once per pair.
 
 Large groups never turn into all their pairs. Documents with equal sets are one node. Each prefix shingle
-first pairs its documents with just one of them, which connects most of a group of near copies. A second
+first pairs its documents with just a few hubs, which connects most of a group of near copies. A second
 join then tries every remaining pair that lies in two different components, so no connection is missed.
 """
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.blocks import BLOCK_BYTES, Block, Blocks
@@ -29,6 +29,7 @@ from forecourt.llm.kernels.overlap import share_at_least
 from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.rows import nest, unnest
 from forecourt.llm.scratch import Scratch, stored
+from forecourt.operators.datasets import union_all
 from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
 from forecourt.runtime import small_table
 
@@ -189,11 +190,23 @@ def _order_sets(block: Block, n: int, ratio: Fraction) -> pa.Table:
 
 
 def _pair_with_hubs(postings: DataFrame) -> DataFrame:
-    """Pair the sets of each prefix shingle with the one in which the fewest rarer shingles precede it."""
+    """Pair the sets of each prefix shingle with its hub, the one in which the fewest rarer shingles precede it.
+
+    That may be a mere excerpt of the others. So a crowd of equally large sets also gets a hub of its own,
+    which is paired with that of the next smaller crowd.
+    """
     posting = F.struct((F.col("size") - F.col("rest")).alias("position"), "node", "size", "rest")
-    hubs = postings.groupBy("shingle").agg(F.min(posting).alias("other"), F.count("*").alias("n"))
-    hubs = hubs.where("n > 1").selectExpr("shingle", *(f"other.{c} AS other_{c}" for c in ("node", "size", "rest")))
-    return Lookup.of(hubs, ["shingle"]).attach(postings, "inner").where("node != other_node")
+
+    def hubs_by(*keys: str, least: int) -> Lookup:
+        hubs = postings.groupBy(*keys).agg(F.min(posting).alias("hub"), F.count("*").alias("n"))
+        return Lookup.of(hubs.where(F.col("n") >= least).drop("n"), keys)
+
+    overall, of_crowds = hubs_by("shingle", least=2), hubs_by("shingle", "size", least=3)
+    smaller = F.lag("hub").over(Window.partitionBy("shingle").orderBy("size"))
+    chained = of_crowds.table.select("shingle", "hub.node", "size", "hub.rest", smaller.alias("hub"))
+    paired = union_all([overall.attach(postings, "inner"), of_crowds.attach(postings, "inner"), chained])
+    others = {f"other_{name}": F.col("hub")[name] for name in ("node", "size", "rest")}
+    return paired.withColumns(others).where("node != other_node")
 
 
 def _pair_across_components(sets: _Sets, roots: DataFrame) -> DataFrame:

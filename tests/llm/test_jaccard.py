@@ -80,6 +80,7 @@ def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
     rng, n_verified, verify = random.Random(3), [], jaccard._verify
     words = prose(rng, 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]])) for n in range(1_500)]
+    rows += [(1_500 + n, f"{' '.join(words)} own{n}") for n in range(500)] + [(-1, " ".join(words[:150]))]
 
     def counting_verify(pairs, *others):
         n_verified.append(pairs.count())
@@ -87,7 +88,8 @@ def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_verify", counting_verify)
     monkeypatch.setattr(jaccard, "VISITORS_PER_LANE", 50)
-    assert bag(near_duplicate_groups(documents(spark, rows)).select("component_id").collect()) == {(0,): 1_500}
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert bag(groups.select("component_id").collect()) == {(0,): 2_000, (-1,): 1}
     assert sum(n_verified) < 20 * len(rows)
 
 
