@@ -3,7 +3,8 @@
 Several operators need a figure for every n-gram of every document. A row per n-gram would shuffle many
 times the corpus and pile frequent n-grams into one task. Here a block merges its own repeats first and
 sends each shard one packed row, so a shard meets even the hottest key only once per block. Answers
-return in the order asked and need no keys. Blocks and shards have fixed sizes; only their number grows.
+return in the order asked and need no keys. The blocks are bucketed, so the texts are never shuffled.
+Blocks and shards have fixed sizes; only their number grows.
 """
 
 import math
@@ -76,7 +77,7 @@ class Blocks:
 
         schema = f"tags array<{tagged.schema['tag'].dataType.simpleString()}>, arrays array<binary>, n_bytes bigint"
         blocks = tagged.mapInArrow(encode_blocks, schema).withColumn("block", F.monotonically_increasing_id())
-        table = scratch.table(blocks)
+        table = scratch.bucketed_table(blocks, "block")
         return cls(scratch, table, totals(table, n_bytes=F.sum("n_bytes"))["n_bytes"] / block_bytes)
 
     def visit(self, work: Callable[[Block], pa.Table], schema: str, replies: Sequence[DataFrame] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from forecourt.functions.columns import named
 from forecourt.runtime import shared_dir
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
 # A row can hold megabytes, so row groups are small and their size is checked from the first row on.
 _WRITER_OPTIONS = {
@@ -30,6 +31,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+        self._registered: list[str] = []
 
     def table(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back. The shuffle files that led to it are released at once."""
@@ -42,10 +44,20 @@ class Scratch:
             self.spark.conf.set(_SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def bucketed_table(self, df: DataFrame, key: str) -> DataFrame:
+        """Write ``df`` such that grouping it by ``key`` needs no shuffle. Spark keeps that knowledge in its catalog."""
+        name = f"forecourt_scratch_{uuid.uuid4().hex}"
+        n_buckets = min(int(self.spark.conf.get(setting)) for setting in _BUCKET_LIMITS)
+        self._registered.append(name)
+        df.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{self._folder}/{name}", **_WRITER_OPTIONS)
+        return self.spark.table(name)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
+        for name in self._registered:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
