@@ -9,7 +9,7 @@ from forecourt.llm.kernels.buffers import offsets_of
 from forecourt.llm.kernels.words import WordStream
 
 _ROOT = 0
-_LANE_LENGTH = 128
+_LANE_LENGTH = 32
 
 
 class Level(NamedTuple):
@@ -74,6 +74,8 @@ class BackoffAutomaton:
         states[is_start] = self._start_state
         lanes = np.flatnonzero(~is_start)
         while len(lanes):
+            # Arcs that are sought in their own order are found with far fewer cache misses.
+            lanes = lanes[np.argsort(self._arc_key(states[lanes], symbols[lanes]))]
             here = states[lanes]
             wanted = self._arc_key(here, symbols[lanes])
             arc = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
