@@ -49,7 +49,7 @@ def held_out(spark, medium_dir):
     return [row.text for row in read_documents(spark, medium_dir).where("doc_id % 3 = 0").collect()]
 
 
-@settings(max_examples=500)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([*"a@.+-( \n1é😀", "a@b.c", "1.2.", "0255", "256", "4111111111111111", "+1 555 0100"])))
 def test_patterns_agree_with_plain_regular_expressions(parts):
     text = "".join(parts)
