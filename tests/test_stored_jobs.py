@@ -1,20 +1,24 @@
 """What the batch jobs leave in their output folder, and how they behave when something goes wrong."""
 
+import csv
+import re
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from forecourt.listings import LISTING_SCHEMA
 from forecourt.operators.schema import SchemaError
 from forecourt.operators.upsert import CurrentTable
 from forecourt.plans import exploration, ingestion, preparation
 from forecourt.plans.steps import stages
 from forecourt.plans.steps.outcomes import CheckFailed
 from forecourt.sources.store import Store
-from forecourt.sources.tables import check_listing_tables, read_listings, read_table, read_train, table_path
+from forecourt.sources.tables import SCHEMAS, check_listing_tables, read_listings, read_table, read_train, table_path
 from tests.made_up import listing, update, write_tables
-from tests.support import Stopped, rows_of
+from tests.support import Stopped, in_order, read_pandas, rows_of
 
 
 def test_raw_files_become_an_input_folder(spark, tmp_path, store):
@@ -51,6 +55,38 @@ def test_each_imported_file_is_read_by_its_own_header(spark, awkward_dir, store)
     assert [(shape["n_rows"], shape["n_columns"]) for shape in shapes.values()] == [(4, 31), (1, 30)]
 
 
+def records_of(content, schema):
+    """The acceptable records of one listing file, by Python's own CSV reader."""
+    lines = [line for line in re.split("\r?\n", content.removeprefix("\ufeff")) if line] or [""]
+    header, *records = (next(csv.reader([line], delimiter=" " if " " in lines[0] else ",")) for line in lines)
+    names = [name.lower().replace("_", "") for name in header]
+
+    def typed(text, kind):
+        if not text or kind == "string":
+            return text or None
+        pattern = r"-?\d+" if kind == "long" else r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+        value, limit = (int(text), 2**63) if kind == "long" else (float(text), float("inf"))
+        if not re.fullmatch(pattern, text) or abs(value) >= limit:
+            raise ValueError(text)
+        return value
+
+    for fields in records:
+        with suppress(ValueError):
+            texts = dict(zip(names[::-1], fields[::-1], strict=True))
+            yield {f.name: typed(texts.get(f.name.replace("_", "")), f.dataType.typeName()) for f in schema}
+
+
+def test_import_matches_a_plain_reading_of_the_files(spark, large_dir):
+    files = read_pandas(large_dir, "listing_files").dropna().sort_values("file_id")
+    latest = {
+        (file.dataset, record["sale_id"]): (file.dataset, *map(record.get, LISTING_SCHEMA.names))
+        for file in files.itertuples()
+        for record in records_of(file.content, SCHEMAS[f"{file.dataset}_listings"])
+        if record["sale_id"] is not None
+    }
+    assert rows_of(ingestion.import_listing_files(spark, large_dir)) == in_order(latest.values())
+
+
 def test_bad_export_lines_are_quarantined_with_their_text(spark, awkward_dir, store):
     verdicts = ingestion.ingest_listing_exports(spark, awkward_dir, store.root)
     quarantined = {row.line: row.status for row in store.read("quarantine").collect()}
