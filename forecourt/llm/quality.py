@@ -138,12 +138,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, report
     """
     texts = nest(docs, text=F.coalesce("text", F.lit("")))
     measured = texts.withColumns({name: _measure(name) for name in report}) if report else texts
-    stops = [
-        F.when(rule.rejects(*(F.col(name) if name in report else _measure(name) for name in rule.measures)), rule.name)
-        for rule, _, _ in profile_rules(docs, rules)
-    ]
-    first_stop = F.coalesce(*stops, F.lit(None).cast("string"))
-    return unnest(measured, **{name: F.col(name) for name in report}, rejected_by=first_stop)
+    reported = {name: F.col(name) for name in report}
+    first_stop = _cascade([profile.rule for profile in profile_rules(docs, rules)], reported)
+    return unnest(measured, **reported, rejected_by=first_stop)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -152,5 +149,15 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     return unnest(judged.where(F.col("rejected_by").isNull()))
 
 
+def _cascade(rules: Sequence[Rule], known: dict[str, Column]) -> Column:
+    """The name of the first rule that rejects. A measure is computed when a rule first needs it, and then kept."""
+    if not rules:
+        return F.lit(None).cast("string")
+    rule, *later = rules
+    if new := next((name for name in rule.measures if name not in known), None):
+        return _let(_measure(new), lambda value: _cascade(rules, known | {new: value}))
+    return F.when(rule.rejects(*(known[name] for name in rule.measures)), rule.name).otherwise(_cascade(later, known))
+
+
 def _measure(name: str) -> Column:
     return MEASURES[name](F.col("text")).cast("long")
