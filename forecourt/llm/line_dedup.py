@@ -3,12 +3,15 @@
 The index has two tables. ``counts`` says exactly how many documents have each line. ``filters`` holds one
 cuckoo filter per shard, of the lines that are frequent. A cuckoo filter, unlike a Bloom filter, can forget a
 key: when documents are deleted and a line falls below the threshold, it is kept again everywhere.
+
+The counts are kept as layers of signed changes, so an update writes only the lines that it touches. Layers of
+similar size are merged, which leaves logarithmically many.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from forecourt.llm.kernels.buffers import spread, text_blocks
 from forecourt.llm.kernels.cuckoo import CuckooFilter
 from forecourt.llm.rows import nest, unnest
 from forecourt.llm.scratch import Scratch, stored
+from forecourt.operators.datasets import union_all
 from forecourt.operators.lookup import Lookup
 from forecourt.runtime import small_table
 from forecourt.sources.store import Store
@@ -35,6 +39,20 @@ _FILTERS = "shard bigint, slots binary"
 _LINES = "doc_id bigint, checksum bigint, line bigint, high bigint, low bigint, is_first_in_text boolean"
 
 
+class Layer(NamedTuple):
+    """A row for each line whose count some updates changed, and the folder that it was loaded from, if any."""
+
+    changes: DataFrame
+    n_rows: int
+    folder: str = ""
+
+    @classmethod
+    def of(cls, changes: DataFrame) -> "Layer":
+        """Sum up and store changes."""
+        table = stored(_summed(changes))
+        return cls(table, table.count())
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """Which lines at least ``min_docs`` documents have. Updates return a new index and leave this one intact.
@@ -44,7 +62,7 @@ class LineIndex:
     or dropped. A document counts once for a line however often it has it, and repeated rows each count.
     """
 
-    counts: DataFrame
+    layers: tuple[Layer, ...]
     filters: DataFrame
     min_docs: int
     n_shards: int
@@ -54,13 +72,18 @@ class LineIndex:
         """An index of no documents. Allow a shard for every ``DOCUMENTS_PER_SHARD`` that it is to hold."""
         if min_docs < 1 or n_shards < 1:
             raise ValueError("min_docs and n_shards must be positive")
-        return cls(small_table(spark, [], _COUNTS), small_table(spark, [], _FILTERS), min_docs, n_shards)
+        return cls((Layer(small_table(spark, [], _COUNTS), 0),), small_table(spark, [], _FILTERS), min_docs, n_shards)
 
     @classmethod
     def of(cls, docs: DataFrame, min_docs: int = 10) -> "LineIndex":
         """The index of a corpus, sharded to suit its size."""
         return cls.empty(docs.sparkSession, min_docs, 4 + math.ceil(docs.count() / DOCUMENTS_PER_SHARD)).insert(docs)
 
+    @property
+    def counts(self) -> DataFrame:
+        """The digest of every line, as ``high`` and ``low``, with the number ``n_docs`` of documents that have it."""
+        return _summed(_changes_in(self.layers))
+
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents. Only their texts are read, not those added before."""
         return self._update(docs, 1)
@@ -91,40 +114,60 @@ class LineIndex:
         )
 
     def save(self, store: Store) -> None:
-        """Store the index as one new version, so that a later application can go on with it."""
+        """Store the index as a new version. Layers that were loaded from ``store`` stay in their older versions."""
+        root = f"{store.root}/"
         with store.new_version("line_index") as path:
-            parts = Store(store.spark, path)
-            parts.write("counts", self.counts)
+            parts, layers = Store(store.spark, path), {}
+            for number, (changes, n_rows, folder) in enumerate(self.layers):
+                if not folder.startswith(root):
+                    parts.write(f"layer{number}", changes)
+                    folder = parts.path(f"layer{number}")
+                layers[folder.removeprefix(root)] = n_rows
             parts.write("filters", self.filters)
-            parts.write_record("settings", {"min_docs": self.min_docs, "n_shards": self.n_shards})
+            parts.write_record("manifest", {"layers": layers, "min_docs": self.min_docs, "n_shards": self.n_shards})
 
     @classmethod
     def load(cls, store: Store) -> "LineIndex":
         """The index that was saved last."""
         parts = Store(store.spark, store.path("line_index"))
-        return cls(parts.read("counts"), parts.read("filters"), **parts.read_record("settings"))
+        manifest, reader = parts.read_record("manifest"), store.spark.read.schema(_COUNTS)
+        sizes = {f"{store.root}/{folder}": n_rows for folder, n_rows in manifest["layers"].items()}
+        layers = tuple(Layer(reader.parquet(folder), n_rows, folder) for folder, n_rows in sizes.items())
+        return cls(layers, parts.read("filters"), manifest["min_docs"], manifest["n_shards"])
 
     def _update(self, docs: DataFrame, sign: int) -> "LineIndex":
-        lines = _digest_lines(docs).where("is_first_in_text")
-        changes = lines.selectExpr(*_DIGEST, "0L AS before", f"{sign}L AS change")
-        known = self.counts.selectExpr(*_DIGEST, "n_docs AS before", "0L AS change")
-        sums = F.sum("before").alias("before"), F.sum(F.col("before") + F.col("change")).alias("n_docs")
-        merged = stored(known.unionByName(changes).groupBy(*_DIGEST).agg(*sums))
-        if sign < 0 and not merged.where("n_docs < 0").isEmpty():
+        new = Layer.of(_digest_lines(docs).where("is_first_in_text").withColumn("n_docs", F.lit(sign)))
+        known = _summed(_changes_in(self.layers).join(new.changes, _DIGEST, "left_semi")).toDF(*_DIGEST, "before")
+        touched = new.changes.join(known, _DIGEST, "left")
+        before = F.coalesce("before", F.lit(0))
+        after = before + F.col("n_docs")
+        if sign < 0 and not touched.where(after < 0).isEmpty():
             raise ValueError("cannot delete documents that the index does not hold")
-        frequent = self._by_shard(merged.where(F.greatest("before", "n_docs") >= self.min_docs))
-        filters = frequent.applyInArrow(partial(_update_filter, self.min_docs), _FILTERS)
-        return replace(self, counts=merged.where("n_docs > 0").drop("before"), filters=stored(filters))
+        crossing = touched.where((before >= self.min_docs) != (after >= self.min_docs))
+        filters = stored(self._by_shard(crossing).applyInArrow(_add_keys if sign > 0 else _remove_keys, _FILTERS))
+        return replace(self, layers=_stacked(self.layers, new), filters=filters)._with_filters_regrown()
+
+    def _with_filters_regrown(self) -> "LineIndex":
+        """Build the filters that overflowed anew and larger, from the exact counts of their shards."""
+        overflowed = self.filters.where("slots IS NULL").select("shard")
+        if overflowed.isEmpty():
+            return self
+        changes = Lookup.of(overflowed, ["shard"]).attach(self._sharded(_changes_in(self.layers)), "left_semi")
+        frequent = _summed(changes).where(F.col("n_docs") >= self.min_docs)
+        intact = replace(self, filters=self.filters.where("slots IS NOT NULL"))
+        return replace(self, filters=stored(intact._by_shard(frequent).applyInArrow(_add_keys, _FILTERS)))
 
     def _frequent_among(self, lines: DataFrame) -> Lookup:
         """Probe the filters, and confirm what they let through in the exact counts."""
         probable = self._by_shard(lines.select(*_DIGEST).distinct()).applyInArrow(_probe, "high bigint, low bigint")
-        confirmed = probable.join(self.counts.where(F.col("n_docs") >= self.min_docs), _DIGEST, "left_semi")
-        return Lookup.of(confirmed, _DIGEST)
+        counts = _summed(Lookup.of(probable, _DIGEST).attach(_changes_in(self.layers), "left_semi"))
+        return Lookup.of(counts.where(F.col("n_docs") >= self.min_docs).select(*_DIGEST), _DIGEST)
+
+    def _sharded(self, digests: DataFrame) -> DataFrame:
+        return digests.withColumn("shard", F.pmod("high", F.lit(self.n_shards)))
 
     def _by_shard(self, digests: DataFrame) -> PandasCogroupedOps:
-        sharded = digests.withColumn("shard", F.pmod("high", F.lit(self.n_shards)))
-        return sharded.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        return self._sharded(digests).groupBy("shard").cogroup(self.filters.groupBy("shard"))
 
 
 def drop_frequent_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -132,6 +175,22 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     return LineIndex.of(docs, min_docs).clean(docs)
 
 
+def _changes_in(layers: Sequence[Layer]) -> DataFrame:
+    return union_all([layer.changes for layer in layers])
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_DIGEST).agg(F.sum("n_docs").alias("n_docs")).where("n_docs != 0")
+
+
+def _stacked(layers: Sequence[Layer], new: Layer) -> tuple[Layer, ...]:
+    """Put ``new`` on top, merged with those beneath it until the next is more than twice as large."""
+    lower, merging = [layer for layer in layers if layer.n_rows], [new]
+    while lower and lower[-1].n_rows <= 2 * sum(layer.n_rows for layer in merging):
+        merging.append(lower.pop())
+    return *lower, Layer.of(_changes_in(merging)) if len(merging) > 1 else new
+
+
 def _identity() -> dict[str, Column]:
     """What tells rows apart even where ids are null or repeated."""
     return {"doc_id": F.col("doc_id").cast("long"), "checksum": F.xxhash64("text")}
@@ -153,16 +212,20 @@ def _digest_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").withColumns(_identity()).mapInArrow(digest, _LINES)
 
 
-def _update_filter(min_docs: int, lines: pa.Table, old: pa.Table) -> pa.Table:
-    """Apply the lines that crossed the threshold. A new or overflowing filter is built from the exact counts."""
+def _add_keys(lines: pa.Table, old: pa.Table) -> pa.Table:
+    """The shard's filter with these lines added, or null if they do not fit."""
     keys = lines["low"].to_numpy()
-    was_frequent, is_frequent = (lines[count].to_numpy() >= min_docs for count in ("before", "n_docs"))
-    cuckoo = CuckooFilter(old["slots"][0].as_py()) if old.num_rows else None
-    if cuckoo:
-        cuckoo.remove(keys[was_frequent & ~is_frequent])
-    if not cuckoo or not cuckoo.insert(keys[is_frequent & ~was_frequent]):
-        cuckoo = CuckooFilter.holding(keys[is_frequent])
-    return pa.table({"shard": (old if old.num_rows else lines)["shard"][:1], "slots": [cuckoo.to_bytes()]})
+    if not old.num_rows:
+        return pa.table({"shard": lines["shard"][:1], "slots": [CuckooFilter.holding(keys).to_bytes()]})
+    cuckoo = CuckooFilter(old["slots"][0].as_py())
+    slots = cuckoo.to_bytes() if cuckoo.insert(keys) else None
+    return pa.table({"shard": old["shard"], "slots": pa.array([slots], pa.binary())})
+
+
+def _remove_keys(lines: pa.Table, old: pa.Table) -> pa.Table:
+    cuckoo = CuckooFilter(old["slots"][0].as_py())
+    cuckoo.remove(lines["low"].to_numpy())
+    return pa.table({"shard": old["shard"], "slots": [cuckoo.to_bytes()]})
 
 
 def _probe(lines: pa.Table, filters: pa.Table) -> pa.Table:

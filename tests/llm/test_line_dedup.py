@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -59,10 +60,24 @@ def test_deleting_documents_undoes_their_insertion_after_a_restart(spark, store)
         shrunk.delete(documents(spark, many))
 
 
+def test_small_updates_leave_the_saved_counts_where_they_are(spark, store):
+    rows, late = [*lined_rows(4, 100), (1, "footer")], [(2, "Footer\nnews"), (3, "footer")]
+    LineIndex.of(documents(spark, rows), min_docs=3).save(store)
+    first = LineIndex.load(store)
+    first.insert(documents(spark, late[:1])).insert(documents(spark, late[1:])).save(store)
+
+    second = LineIndex.load(store)
+    base, top = second.layers
+    assert (base.folder, top.n_rows) == (first.layers[0].folder, 2)
+    assert results(second.clean(documents(spark, late))) == bag([(2, "news", 2, 1), (3, "", 1, 1)])
+    third = second.delete(documents(spark, rows[-1:]))
+    assert results(third.clean(documents(spark, rows + late))) == bag(by_counting(rows + late, rows[:-1] + late, 3))
+
+
 def test_exact_counts_overrule_a_filter_that_is_wrong(spark):
     docs = documents(spark, [(1, "same"), (2, "same")])
     index = LineIndex.of(docs, min_docs=2)
-    stricter = LineIndex(index.counts, index.filters, 3, index.n_shards)
+    stricter = replace(index, min_docs=3)
     assert [row.text for row in stricter.clean(docs).collect()] == ["same", "same"]
 
 
