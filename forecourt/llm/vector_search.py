@@ -5,6 +5,7 @@ Queries go in blocks to every shard, and the shards' best results are merged.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,9 @@ _SHARDS = (
 )
 _RESCORED_AT_ONCE = 2**21
 
+# Given query vectors and a shard, yields arrays of query rows, nodes and scores. A query's finds come together.
+_Finder = Callable[[np.ndarray, pa.Table], Iterator[tuple[np.ndarray, ...]]]
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -56,6 +60,20 @@ class VectorIndex:
         Scores are exact, in double precision, and ties go to the lesser id. A wider ``beam`` misses fewer.
         A query gets all candidates if there are fewer than ``k``; an empty index or no queries give no rows.
         """
+        return self._merge_finds(queries, k, partial(_walk_graph, k, max(beam, k + 1)), block_values)
+
+    def exact_search(self, queries: DataFrame, k: int, block_values: int = 2**19) -> DataFrame:
+        """What ``search`` would give if it missed nothing. Every query is compared with every row."""
+        return self._merge_finds(queries, k, partial(_compare_all, k), block_values)
+
+    def recall(self, queries: DataFrame, k: int, beam: int = 200) -> float:
+        """The share of the true neighbours that ``search`` finds, or 1 if there are none. For choosing a ``beam``."""
+        found = self.search(queries, k, beam).selectExpr("query_id", "vec_id", "true AS is_found")
+        truth = self.exact_search(queries, k).join(found, ["query_id", "vec_id"], "left")
+        counts = totals(truth, wanted=F.count("*"), found=F.count("is_found"))
+        return counts["found"] / counts["wanted"] if counts["wanted"] else 1.0
+
+    def _merge_finds(self, queries: DataFrame, k: int, finder: _Finder, block_values: int) -> DataFrame:
         usable = _usable(queries)
         n_blocks, n_shards = _n_parts(usable, block_values), totals(self.shards, last=F.max("shard"))["last"] + 1
         asked = usable.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks))).distinct()
@@ -63,7 +81,7 @@ class VectorIndex:
         offered = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1))))
         keys = "shard", "width", "block"
         asked, offered = (_spread_groups(side, n_shards * n_blocks, *keys) for side in (asked, offered))
-        search = partial(_search_shard, k, max(beam, k + 1))
+        search = partial(_search_shard, k, finder)
         finds = asked.cogroup(offered).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         merged = finds.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = top_rows(merged, [F.desc("score"), "vec_id"], k, by=["query_id"])
@@ -112,23 +130,37 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     return pa.table(keys | {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
 
 
-def _search_shard(k: int, beam: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    finds = [pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
-    if not queries.num_rows or not shard.num_rows:
-        return finds[0]
-    names = "vectors", "layer_sizes", "neighbours", "n_copies", "ids"
-    vectors, layer_sizes, neighbours, n_copies, ids = (shard[name][0].values.to_numpy() for name in names)
-    vectors, first_copy = vectors.reshape(len(n_copies), -1), offsets_of(n_copies)
-    graph = Graph(_for_walking(vectors), layer_sizes, neighbours, shard["degree"][0].as_py())
+def _array(shard: pa.Table, name: str) -> np.ndarray:
+    return shard[name][0].values.to_numpy()
 
+
+def _walk_graph(k: int, beam: int, wanted: np.ndarray, shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    vectors, degree = _array(shard, "vectors").reshape(-1, wanted.shape[1]), shard["degree"][0].as_py()
+    graph = Graph(_for_walking(vectors), _array(shard, "layer_sizes"), _array(shard, "neighbours"), degree)
     step = max(1, _RESCORED_AT_ONCE // (beam * max(vectors.shape[1], k)))
-    for start in range(0, queries.num_rows, step):
-        batch = queries.slice(start, step)
-        wanted, own_ids = _matrix(batch), batch["vec_id"].to_numpy()
-        found = graph.search(_for_walking(wanted, axis=1), beam)
-        query, node = np.nonzero(found >= 0)[0], found[found >= 0]
-        scores = (vectors[node] * wanted[query]).sum(axis=1)
+    for start in range(0, len(wanted), step):
+        found = graph.search(_for_walking(wanted[start : start + step], axis=1), beam)
+        query, node = start + np.nonzero(found >= 0)[0], found[found >= 0]
+        yield query, node, (vectors[node] * wanted[query]).sum(axis=1)
+
+
+def _compare_all(k: int, wanted: np.ndarray, shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """The best ``k + 1`` nodes, since one may be the query's own, and all that tie with the last."""
+    vectors = _array(shard, "vectors").reshape(-1, wanted.shape[1])
+    step, last = max(1, _RESCORED_AT_ONCE // len(_array(shard, "ids"))), max(0, len(vectors) - k - 1)
+    for start in range(0, len(wanted), step):
+        scores = wanted[start : start + step] @ vectors.T
+        query, node = np.nonzero(scores >= np.partition(scores, last)[:, [last]])
+        yield start + query, node, scores[query, node]
+
 
+def _search_shard(k: int, finder: _Finder, queries: pa.Table, shard: pa.Table) -> pa.Table:
+    finds = [pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
+    if not queries.num_rows or not shard.num_rows:
+        return finds[0]
+    n_copies, ids, own_ids = _array(shard, "n_copies"), _array(shard, "ids"), queries["vec_id"].to_numpy()
+    first_copy = offsets_of(n_copies)
+    for query, node, scores in finder(_matrix(queries), shard):
         find, copy = spread(np.minimum(n_copies[node], k + 1))
         query, vec_id, scores = query[find], ids[first_copy[node[find]] + copy], scores[find]
         order = np.lexsort([vec_id, -scores, query])

@@ -34,6 +34,17 @@ def test_recall_against_brute_force(spark, shape):
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def test_the_index_measures_its_own_recall(spark):
+    vectors = np.random.default_rng(3).integers(-2, 3, size=(1_200, 24)).astype(float)
+    table = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index, queries = VectorIndex.build(table, degree=2, beam=2), table.where("vec_id % 20 = 0")
+    wanted = [(query, other) for query in range(0, 1_200, 20) for other in exact_neighbours(vectors, query, 5)]
+    assert [(row.query_id, row.vec_id) for row in sorted(index.exact_search(queries, 5).collect())] == wanted
+
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, 5, beam=6).collect()}
+    assert index.recall(queries, 5, beam=6) == len(found & set(wanted)) / len(wanted) < 0.9
+
+
 def test_odd_vectors_ties_and_few_candidates(spark, store):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (5, [-1.0, 0.0])]
@@ -49,6 +60,7 @@ def test_empty_tables(spark):
     assert VectorIndex.build(empty).search(one, 5).count() == 0
     index = VectorIndex.build(one)
     assert index.search(empty, 5).count() == index.search(one, 5).count() == 0
+    assert index.recall(one, 5) == 1
 
 
 def test_layers_thin_out_and_link_only_their_own_nodes():
