@@ -5,12 +5,17 @@ times the corpus and pile frequent n-grams into one task. Here a block merges it
 sends each shard one packed row, so a shard meets even the hottest key only once per block. Answers
 return in the order asked and need no keys. The blocks are bucketed, so the texts are never shuffled.
 Blocks and shards have fixed sizes; only their number grows.
+
+With millions of each, rows would hold single keys, and a hot key's shard would hear from every block. So beyond
+a limit, requests pass through tiers of relays. A relay merges what some senders ask of one range of shards and
+deals it out more finely. No task then talks to many more than that limit of others, whatever the corpus.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +33,15 @@ from forecourt.llm.kernels.messages import (
     Service,
     answer_requests,
     pack_request,
+    relay_replies,
+    relay_requests,
     unpack_numbers,
 )
 from forecourt.llm.scratch import Scratch, totals
 
 BLOCK_BYTES = 4 * 2**20
+FAN_OUT_SETTING = "spark.forecourt.exchangeFanOut"
+DEFAULT_FAN_OUT = 8_192
 
 
 class Block(NamedTuple):
@@ -106,10 +115,35 @@ class Blocks:
 
         ``load`` is the number of shards for each full block, and keeps a shard about as large as a block.
         """
-        n_shards = max(1, math.ceil(self.n_full_blocks * load))
-        requests = self.visit(lambda block: pack_request(block.number, ask(block), n_shards), REQUEST_SCHEMA, replies)
+        limit = int(self.scratch.spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        ranges = hash_ranges(max(1, math.ceil(self.n_full_blocks * load)), limit)
+        requests = self.visit(lambda block: pack_request(block.number, ask(block), ranges[0]), REQUEST_SCHEMA, replies)
+        return _replies_to(requests, service, ranges, self.scratch)
+
+
+def hash_ranges(n_shards: int, fan_out: int) -> list[int]:
+    """How finely each hop divides the hashes: in few, even steps of at most ``fan_out``, to ``n_shards`` or more."""
+    if fan_out < 2:
+        raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+    n_hops = next(hops for hops in count(1) if fan_out**hops >= n_shards)
+    step = next(step for step in count(1) if step**n_hops >= n_shards)
+    return [step**hop for hop in range(1, n_hops + 1)]
+
+
+def _replies_to(requests: DataFrame, service: Service, ranges: Sequence[int], scratch: Scratch) -> DataFrame:
+    """The stored replies to requests that are divided into the first of the ``hash_ranges``."""
+    n_ranges, *finer = ranges
+    if not finer:
         answered = requests.groupBy("shard").applyInArrow(lambda rows: answer_requests(rows, service), REPLY_SCHEMA)
-        return self.scratch.table(answered)
+        return scratch.table(answered)
+
+    relays_per_range = finer[-1] // n_ranges
+    relay = F.col("shard") * relays_per_range + F.pmod(F.xxhash64("block"), F.lit(relays_per_range))
+    with Scratch(scratch.spark) as tier:
+        held = tier.bucketed_table(requests.withColumn("relay", relay).repartition("relay"), "relay").groupBy("relay")
+        forwarded = held.applyInArrow(lambda rows: relay_requests(rows, service, finer[0]), REQUEST_SCHEMA)
+        met = held.cogroup(_replies_to(forwarded, service, finer, tier).groupBy("block"))
+        return scratch.table(met.applyInArrow(lambda rows, back: relay_replies(rows, back, service), REPLY_SCHEMA))
 
 
 def _open_block(row: pa.Table | pa.RecordBatch, answers: list[np.ndarray]) -> Block:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.blocks import BLOCK_BYTES, Block, Blocks
 from forecourt.llm.components import connected_components
 from forecourt.llm.kernels.buffers import distinct, offsets_of, run_heads, spread
-from forecourt.llm.kernels.messages import Request, tally, tally_request
+from forecourt.llm.kernels.messages import TALLY, Request, tally_request
 from forecourt.llm.kernels.overlap import share_at_least
 from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.rows import nest, unnest
@@ -120,7 +120,7 @@ class _Sets:
         tags = {"doc_id": F.col("doc_id").cast("long"), "checksum": F.xxhash64("text")}
         with Scratch(docs.sparkSession) as counting:
             blocks = Blocks.cut(counting, docs, encode_words, block_bytes, **tags)
-            frequencies = blocks.exchange(partial(_count_shingles, n=shingle_words), tally)
+            frequencies = blocks.exchange(partial(_count_shingles, n=shingle_words), TALLY)
             ordered = blocks.visit(partial(_order_sets, n=shingle_words, ratio=ratio), _SETS, [frequencies])
             rows = scratch.table(ordered.withColumn("node", F.monotonically_increasing_id()))
 

@@ -16,8 +16,6 @@ REQUEST_SCHEMA = "block bigint, shard bigint, small binary, large binary, n_item
 REPLY_SCHEMA = "block bigint, shard bigint, small binary, large binary"
 _ESCAPE = 255
 
-Service = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 class Request(NamedTuple):
     """Items in rising order of ``routes``, the hashes that choose their shards."""
@@ -28,13 +26,26 @@ class Request(NamedTuple):
     numbers: np.ndarray
 
 
+class Merged(NamedTuple):
+    """One request in place of several, and how to turn its answers into a row for each item of theirs."""
+
+    request: Request
+    hand_down: Callable[[np.ndarray], np.ndarray]
+
+
+class Service(NamedTuple):
+    """What a shard and what a relay make of the key bytes and the numbers of the items that they receive."""
+
+    answer: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    merge: Callable[[np.ndarray, np.ndarray], Merged]
+
+
 def tally_request(hashes: np.ndarray, *counters: np.ndarray) -> Request:
     """Ask for the corpus-wide sums of ``counters``, which belong to sorted distinct ``hashes``."""
     return Request(hashes, hashes, np.arange(len(hashes) + 1), np.column_stack(counters))
 
 
-def tally(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """The service that sums counters by hash. A last column is 1 for exactly one asker of each hash."""
+def _tally(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
     _, chosen, index = distinct(keys.view(np.uint64))
     answers = np.zeros((len(index), counters.shape[1] + 1), np.int64)
     for column, counter in enumerate(counters.T):
@@ -43,6 +54,21 @@ def tally(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
     return answers
 
 
+def _merge_tallies(keys: np.ndarray, counters: np.ndarray) -> Merged:
+    hashes, chosen, index = distinct(keys.view(np.uint64))
+
+    def hand_down(numbers: np.ndarray) -> np.ndarray:
+        answers = numbers.reshape(len(hashes), -1)[index]
+        answers[chosen[index] != np.arange(len(index)), -1] = 0
+        return answers
+
+    return Merged(tally_request(hashes, *(np.bincount(index, counter) for counter in counters.T)), hand_down)
+
+
+# Sums counters by hash. A last column of the answers is 1 for exactly one asker of each hash.
+TALLY = Service(_tally, _merge_tallies)
+
+
 def pack_request(block: int, request: Request, n_shards: int) -> pa.Table:
     """One row for each shard that has items to answer."""
     shards = (((request.routes >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)).astype(np.int64)
@@ -60,10 +86,21 @@ def pack_request(block: int, request: Request, n_shards: int) -> pa.Table:
 
 
 def answer_requests(requests: pa.Table, service: Service) -> pa.Table:
-    """Give ``service`` the key bytes and numbers of a shard's items, and pack its row of numbers for each."""
-    bounds = offsets_of(requests["n_items"].to_numpy())
-    answers = service(bytes_of(requests["keys"])[0], unpack_numbers(requests).reshape(bounds[-1], -1))
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **_pack_numbers(answers, bounds)})
+    """A shard's reply to each row that it received."""
+    return _pack_replies(requests, service.answer(*_unpack_items(requests)))
+
+
+def relay_requests(requests: pa.Table, service: Service, n_shards: int) -> pa.Table:
+    """Merge the rows that a relay received, and ask in its own name, as if it were a block."""
+    merged = service.merge(*_unpack_items(requests.sort_by("block")))
+    return pack_request(requests["relay"][0].as_py(), merged.request, n_shards)
+
+
+def relay_replies(requests: pa.Table, replies: pa.Table, service: Service) -> pa.Table:
+    """A relay's reply to each row that it received. It merges them again, in the same order, and so keeps no state."""
+    requests = requests.sort_by("block")
+    merged = service.merge(*_unpack_items(requests))
+    return _pack_replies(requests, merged.hand_down(unpack_numbers(replies.sort_by("shard"))))
 
 
 def unpack_numbers(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -74,6 +111,15 @@ def unpack_numbers(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return numbers
 
 
+def _unpack_items(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return bytes_of(requests["keys"])[0], unpack_numbers(requests).reshape(requests["n_items"].to_numpy().sum(), -1)
+
+
+def _pack_replies(requests: pa.Table, answers: np.ndarray) -> pa.Table:
+    bounds = offsets_of(requests["n_items"].to_numpy())
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **_pack_numbers(answers, bounds)})
+
+
 def _pack_numbers(numbers: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     flat = numbers.astype(np.int64, copy=False).ravel().view(np.uint64)
     small = np.minimum(flat, _ESCAPE).astype(np.uint8)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.blocks import BLOCK_BYTES, Block, Blocks
 from forecourt.llm.kernels.automaton import BackoffAutomaton, Level
 from forecourt.llm.kernels.buffers import distinct
-from forecourt.llm.kernels.messages import Request, tally, tally_request, unpack_numbers
+from forecourt.llm.kernels.messages import TALLY, Request, tally_request, unpack_numbers
 from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.scratch import Scratch, stored, totals
 
@@ -55,9 +55,9 @@ def score_documents(
     tags = {"doc_id": F.col("doc_id").cast("long"), "is_training": F.coalesce(is_training, F.lit(False))}
     with Scratch(docs.sparkSession) as scratch:
         blocks = Blocks.cut(scratch, docs, encode_words, block_bytes, **tags)
-        counts = [blocks.exchange(partial(_count_longest, n=order), tally)]
+        counts = [blocks.exchange(partial(_count_longest, n=order), TALLY)]
         for n in range(order - 1, 0, -1):
-            counts.insert(0, blocks.exchange(partial(_count_shorter, n=n), tally, counts[:1]))
+            counts.insert(0, blocks.exchange(partial(_count_shorter, n=n), TALLY, counts[:1]))
         score = partial(_score, vocabulary=_vocabulary(counts[0]), discount=discount)
         return stored(blocks.visit(score, _SCORES, counts))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.blocks import BLOCK_BYTES, Block, Blocks
 from forecourt.llm.kernels.buffers import binary_column, bytes_of, distinct, offsets_of, run_heads, spread
 from forecourt.llm.kernels.fragments import Copies, Fragments, cut_fragments, window_hashes
-from forecourt.llm.kernels.messages import Request, tally, tally_request
+from forecourt.llm.kernels.messages import TALLY, Merged, Request, Service, tally_request
 from forecourt.llm.kernels.suffixes import SuffixSorter
 from forecourt.llm.scratch import Scratch, stored
 
@@ -48,8 +48,9 @@ def remove_repeated_passages(
     search = _Search(min_length, hot_signature)
     with Scratch(docs.sparkSession) as scratch:
         blocks = Blocks.cut(scratch, docs, _encode_bytes, block_bytes, doc_id=F.col("doc_id").cast("long"))
-        counts = blocks.exchange(search.count_signatures, tally, load=0.5)
-        repeats = blocks.exchange(search.send_fragments, search.find_repeats, [counts], load=2)
+        counts = blocks.exchange(search.count_signatures, TALLY, load=0.5)
+        finder = Service(search.find_repeats, search.merge_fragments)
+        repeats = blocks.exchange(search.send_fragments, finder, [counts], load=2)
         return stored(blocks.visit(search.cut_out, _RESULT, [counts, repeats]))
 
 
@@ -73,15 +74,21 @@ class _Search:
         return tally_request(signatures, np.bincount(index), 1 + (in_others > 0))
 
     def send_fragments(self, block: Block) -> Request:
-        """The block's distinct fragments that may hold a repeat, each with its length and least id."""
-        _, sent = self._shared_fragments(block)
-        lengths = sent.distinct.n_windows + self.window - 1
-        numbers = np.column_stack([lengths, sent.first_id])
-        return Request(sent.distinct.signature, sent.text, offsets_of(lengths), numbers)
+        """The block's distinct fragments that may hold a repeat."""
+        return self._request(self._shared_fragments(block)[1])
+
+    def merge_fragments(self, received: np.ndarray, numbers: np.ndarray) -> Merged:
+        """Merge the copies among a relay's fragments. Their bytes tell again where they are to go."""
+        lengths, ids, is_dealt_by_window = numbers.T
+        arrived = cut_fragments(received, lengths, self.window)
+        routes = np.where(is_dealt_by_window, window_hashes(received, arrived.start, self.window), arrived.signature)
+        order = np.argsort(routes, kind="stable")
+        copies = Copies.merge(received, arrived._replace(signature=routes).take(order), ids[order], self.window)
+        return Merged(self._request(copies), lambda masks: copies.hand_down(masks)[np.argsort(order), None])
 
     def find_repeats(self, received: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """For each fragment of a shard, the windows that a lesser id has too, as bits."""
-        lengths, ids = numbers.T
+        lengths, ids, _ = numbers.T
         arrived = Fragments.in_a_row(lengths, self.window, np.zeros(len(ids), np.uint64))
         copies = Copies.merge(received, arrived, ids, self.window)
         text, merged = copies.text, copies.distinct
@@ -119,6 +126,14 @@ class _Search:
             }
         )
 
+    def _request(self, copies: Copies) -> Request:
+        """Each distinct fragment with its length, its least id, and whether its first window chooses its shard."""
+        fragments = copies.distinct
+        lengths = fragments.n_windows + self.window - 1
+        is_dealt_by_window = fragments.signature == window_hashes(copies.text, fragments.start, self.window)
+        numbers = np.column_stack([lengths, copies.first_id, is_dealt_by_window])
+        return Request(fragments.signature, copies.text, offsets_of(lengths), numbers)
+
     def _repeated_windows(self, block: Block) -> np.ndarray:
         whole, sent = self._shared_fragments(block)
         parts, fragments = sent.originals, whole.originals

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from forecourt.llm.blocks import Blocks
-from forecourt.llm.kernels.messages import answer_requests, pack_request, tally, tally_request, unpack_numbers
+from forecourt.llm.blocks import Blocks, hash_ranges
+from forecourt.llm.kernels.messages import TALLY, Service, answer_requests, pack_request, tally_request, unpack_numbers
 from forecourt.llm.kernels.words import encode_words
 from forecourt.llm.scratch import Scratch
 from forecourt.runtime import shared_dir
@@ -21,7 +21,10 @@ from tests.llm.corpus import bag, documents, prose
 from tests.support import Stopped
 
 
-def test_an_exchange_survives_dying_tasks_and_never_shuffles_the_blocks(spark):
+@pytest.mark.parametrize("session", ["spark", "relaying_spark"])
+def test_an_exchange_survives_dying_tasks_and_never_shuffles_the_blocks(request, session):
+    spark = request.getfixturevalue(session)
+
     def dying_once(step):
         def unreliable(*arguments):
             if TaskContext.get().attemptNumber() == 0:
@@ -42,11 +45,38 @@ def test_an_exchange_survives_dying_tasks_and_never_shuffles_the_blocks(spark):
     rows = [(number, prose(rng, 100)) for number in range(60)]
     with Scratch(spark) as scratch:
         blocks = Blocks.cut(scratch, documents(spark, rows), dying_once(encode_words), 3_000, doc_id=F.col("doc_id"))
-        counts = blocks.visit(dying_once(report), "count bigint", [blocks.exchange(dying_once(ask), dying_once(tally))])
+        replies = blocks.exchange(dying_once(ask), Service(*map(dying_once, TALLY)))
+        counts = blocks.visit(dying_once(report), "count bigint", [replies])
         assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
         assert bag(counts.collect()) == bag(zip(bag(zip(" ".join(text for _, text in rows).split())).values()))
 
 
+def test_relays_keep_a_key_of_all_blocks_from_piling_up_in_one_task(relaying_spark):
+    def guarded(step):
+        def unless_crowded(keys, numbers):
+            if len(numbers) > 20:
+                raise MemoryError(f"{len(numbers)} items met in one task")
+            return step(keys, numbers)
+
+        return unless_crowded
+
+    def ask(block):
+        return tally_request(np.array([7], np.uint64), np.array([len(block.tags)]))
+
+    docs = documents(relaying_spark, [(number, "x" * 90) for number in range(60)])
+    with Scratch(relaying_spark) as scratch:
+        blocks = Blocks.cut(scratch, docs, encode_words, 100, doc_id=F.col("doc_id"))
+        answers = unpack_numbers(blocks.exchange(ask, Service(*map(guarded, TALLY))).toArrow())
+    assert bag(answers.reshape(-1, 2).tolist()) == {(60, 0): 59, (60, 1): 1}
+
+
+def test_hops_are_few_and_even():
+    assert [hash_ranges(n_shards, 100) for n_shards in (1, 100, 101)] == [[1], [100], [11, 121]]
+    assert hash_ranges(25_000_000, 8_192) == [5_000, 25_000_000]
+    with pytest.raises(ValueError, match="at least 2"):
+        hash_ranges(5, 1)
+
+
 def test_scratch_tables_go_even_if_the_operator_fails(spark):
     folder = Path(urlparse(shared_dir(spark)).path)
     before = set(folder.glob("scratch-*"))
@@ -62,4 +92,5 @@ def test_scratch_tables_go_even_if_the_operator_fails(spark):
 def test_any_number_survives_the_way_to_a_shard_and_back(numbers):
     hashes, values = zip(*sorted(numbers.items()), strict=True)
     rows = pack_request(0, tally_request(np.array(hashes, np.uint64), np.array(values)), n_shards=5)
-    assert unpack_numbers(answer_requests(rows, lambda _, given: given)).tolist() == list(values)
+    echo = TALLY._replace(answer=lambda _, given: given)
+    assert unpack_numbers(answer_requests(rows, echo)).tolist() == list(values)

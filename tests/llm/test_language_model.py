@@ -40,9 +40,9 @@ class KneserNey:
         return (max(self.counts[gram] - self.discount, 0) + freed * shorter) / self.totals[history]
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_match_the_textbook_model(spark, order):
-    rng = random.Random(order)
+@pytest.mark.parametrize(("session", "order"), [("spark", 2), ("spark", 3), ("spark", 4), ("relaying_spark", 3)])
+def test_scores_match_the_textbook_model(request, session, order):
+    spark, rng = request.getfixturevalue(session), random.Random(order)
     rows = [(number, prose(rng, rng.randrange(300), 200)) for number in range(80)] + odd_rows()
     training = [text for number, text in rows if number is not None and number % 3]
     model = KneserNey(training, order)

@@ -32,9 +32,12 @@ def results(table):
     return bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in table.collect())
 
 
-@pytest.mark.parametrize(("window", "hot_signature"), [(50, 20_000), (50, 3), (16, 40), (130, 20_000)])
-def test_removal_matches_a_dictionary_of_all_windows(spark, window, hot_signature):
-    rng = random.Random(window)
+@pytest.mark.parametrize(
+    ("session", "window", "hot_signature"),
+    [("spark", 50, 20_000), ("spark", 50, 3), ("spark", 16, 40), ("spark", 130, 20_000), ("relaying_spark", 50, 10)],
+)
+def test_removal_matches_a_dictionary_of_all_windows(request, session, window, hot_signature):
+    spark, rng = request.getfixturevalue(session), random.Random(window)
     source = prose(rng, 400) + " é€😀" * 30 + "ab" * 100
 
     def patchwork():
