@@ -231,12 +231,12 @@ def _pair_across_components(sets: _Sets, roots: DataFrame) -> DataFrame:
 
 
 def _filter_pairs(matches: DataFrame, ratio: Fraction) -> DataFrame:
-    """The distinct pairs that pass the filters, with their first match and the overlap that they need."""
+    """The distinct pairs that pass the filters, with the overlap that they need."""
     needed = _needed(F.col("size") + F.col("other_size"), ratio)
     return (
         matches.where(_passes_filters(ratio))
         .groupBy(F.least("node", "other_node").alias("left"), F.greatest("node", "other_node").alias("right"))
-        .agg(F.min("shingle").alias("first_match"), F.min(needed).alias("needed"))
+        .agg(F.min(needed).alias("needed"))
     )
 
 
@@ -264,7 +264,7 @@ def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
     def bucket_of(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(sets.n_buckets)).alias("bucket")
 
-    partners = F.collect_list(F.struct("right", "first_match", "needed")).alias("partners")
+    partners = F.collect_list(F.struct("right", "needed")).alias("partners")
     visits = sets.scratch.table(pairs.groupBy(F.col("left").alias("node"), bucket_of("right")).agg(partners))
     homes = sets.distinct.select(bucket_of("node"), "node", "shared").toDF("bucket", "resident", "resident_shared")
     visits, homes = spread_hot_keys(visits, homes, ["bucket"], VISITORS_PER_LANE, F.xxhash64("node", "bucket"))
@@ -274,17 +274,18 @@ def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
 
 
 def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    def suffix(shared: pa.Scalar, first_match: int) -> np.ndarray:
-        tokens = np.frombuffer(shared.as_buffer(), np.int64)
-        return tokens[tokens.searchsorted(first_match) :]
+    """Compare whole sets: a pair that met at a hub may also share rarer shingles, whose hub was a third set."""
+
+    def tokens(shared: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(shared.as_buffer(), np.int64)
 
     row_of = {node: row for row, node in enumerate(residents["resident"].to_numpy().tolist())}
     partners = visitors["partners"].combine_chunks()
     left_sets, right_sets = visitors["shared"], residents["resident_shared"]
     owners, pairs = pc.list_parent_indices(partners), partners.flatten()
     is_link = [
-        share_at_least(suffix(left_sets[owner], first), suffix(right_sets[row_of[right]], first), needed)
-        for owner, right, first, needed in zip(*(c.to_numpy() for c in (owners, *pairs.flatten())), strict=True)
+        share_at_least(tokens(left_sets[owner]), tokens(right_sets[row_of[right]]), needed)
+        for owner, right, needed in zip(*(c.to_numpy() for c in (owners, *pairs.flatten())), strict=True)
     ]
     return pa.table(
         {"left": visitors["node"].take(owners), "right": pairs.field("right"), "is_link": np.array(is_link, bool)}

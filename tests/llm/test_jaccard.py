@@ -76,6 +76,23 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert dict(groups.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
+def test_a_pair_is_linked_when_a_third_text_is_the_hub_of_its_rarest_shingle(spark):
+    def words(stem, n_words):
+        return [f"{stem}{number}" for number in range(n_words)]
+
+    # Made-up texts. The pair shares 92 of 100 shingles, with none to spare. The excerpt is the hub of the first one,
+    # and the long texts make all others, and the footers, more common than that.
+    body, footers = words("body", 95), [words("left", 8), words("right", 8)]
+    pair, excerpt = [body + footer for footer in footers], body[:4]
+    long_texts = [words(f"own{at}x", 60) + part for at, part in enumerate([body[1:]] * 2 + footers * 8)]
+    rows = list(enumerate(map(" ".join, [*pair, excerpt, *long_texts])))
+    assert all_pairs_links(rows, 4, 0.85)[1] == [(0, 1)]
+
+    groups = near_duplicate_groups(documents(spark, rows), 4, 0.85)
+    found = groups.select("doc_id", "n_shingles", "component_id", "component_size").collect()
+    assert bag(found) == bag(all_pairs_groups(rows, 4, 0.85))
+
+
 def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
     rng, n_verified, verify = random.Random(3), [], jaccard._verify
     words = prose(rng, 200).split()
