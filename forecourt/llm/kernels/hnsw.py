@@ -48,15 +48,13 @@ class Graph:
         return self.neighbours[start:end].reshape(self.layer_sizes[level], -1)
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query the best ``beam`` nodes found, padded with -1. A graph that small is searched whole."""
+        """For each query the best ``beam`` nodes that a walk along the links finds, padded with -1."""
         found = []
         for start in range(0, len(queries), _BATCH):
             batch = queries[start : start + _BATCH]
             entries = np.zeros((len(batch), 1), np.int32)
             for level in range(len(self.layer_sizes) - 1, 0, -1):
                 entries, _ = self._search_layer(batch, entries, level, self.degree)
-            if len(self.vectors) <= beam:
-                entries = np.tile(np.arange(len(self.vectors), dtype=np.int32), (len(batch), 1))
             found.append(self._search_layer(batch, entries, 0, beam)[0])
         return np.concatenate(found)
 

@@ -58,7 +58,8 @@ class VectorIndex:
         """Each query's ``k`` best finds other than its own id: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Scores are exact, in double precision, and ties go to the lesser id. A wider ``beam`` misses fewer.
-        A query gets all candidates if there are fewer than ``k``; an empty index or no queries give no rows.
+        A shard of up to twice ``degree`` vectors has shed no link, so a query with so few candidates misses none.
+        An empty index or no queries give no rows.
         """
         return self._merge_finds(queries, k, partial(_walk_graph, k, max(beam, k + 1)), block_values)
 

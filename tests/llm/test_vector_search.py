@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm.kernels.hnsw import Graph
 from forecourt.llm.vector_search import VectorIndex
@@ -55,6 +56,14 @@ def test_odd_vectors_ties_and_few_candidates(spark, store):
     assert found == [(1, 1, 7, 1e200), (1, 2, 2, 2.0), (1, 3, 3, 2.0), (1, 4, 4, 2.0), (1, 5, 5, -1.0)]
 
 
+def test_even_a_small_shard_is_searched_along_its_links(spark):
+    table = documents(spark, list(enumerate(np.random.default_rng(5).normal(size=(60, 8)).tolist())), SCHEMA)
+    index, query = VectorIndex.build(table), table.where("vec_id = 0")
+    unlinked = VectorIndex(index.shards.withColumn("neighbours", F.transform("neighbours", lambda _: F.lit(-1))))
+    assert index.search(query, 100).count() == 59
+    assert unlinked.search(query, 100).count() <= index.shards.count()
+
+
 def test_empty_tables(spark):
     empty, one = documents(spark, [], SCHEMA), documents(spark, [(1, [1.0])], SCHEMA)
     assert VectorIndex.build(empty).search(one, 5).count() == 0
