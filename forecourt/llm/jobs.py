@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.jaccard import near_duplicate_groups
 from forecourt.llm.kernels.patterns import KINDS
 from forecourt.llm.language_model import score_documents
+from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.line_dedup import drop_frequent_lines
 from forecourt.llm.mixing import mix_sources, repetition_rates
 from forecourt.llm.packing import pack_documents
@@ -31,6 +32,9 @@ URL_RULES = (
     (BLOCK, "net", "/fr/"),
 )
 
+# The signatures that are just the names of the three commonest licenses.
+PLAIN_LICENSE_NAMES = ("<mit> license", "<apache> license", "general public <license>")
+
 
 def equivalent_sql() -> dict[str, str]:
     """DuckDB SQL over the input tables, by job name, for the jobs whose result SQL can state."""
@@ -123,3 +127,27 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with its licenses. The base figures cover the plain names, even where suppressed."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base = F.filter("detections", lambda detection: detection["signature"]["pattern"].isin(*PLAIN_LICENSE_NAMES))
+    return (
+        scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.start").cast("long").alias("first_word"),
+            F.array_max("base.start").cast("long").alias("last_word"),
+            listed(F.col("base.signature.label")).alias("base_labels"),
+            listed(F.concat("base.signature.label", "licenses")).alias("labels"),
+            F.col("license_score").alias("score"),
+            F.array_join("license_terms", ",").alias("terms"),
+        )
+    )

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 
 import duckdb
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -12,10 +13,13 @@ from forecourt.llm.scratch import Scratch
 from forecourt.sources.tables import table_path
 from tests.llm.corpus import bag, documents, odd_rows
 from tests.llm.test_jaccard import all_pairs_groups
+from tests.llm.test_licenses import NOTICES, license_words
 from tests.llm.test_line_dedup import by_counting
 from tests.llm.test_packing import count_bins
 from tests.llm.test_personal_data import plain_matches
 from tests.llm.test_substrings import by_dictionary
+from tests.llm.test_vector_search import exact_neighbours
+from tests.support import read_pandas
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -23,7 +27,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 @pytest.fixture(scope="module")
 def rows(spark, small_dir):
     given = jobs.read_documents(spark, small_dir).collect()
-    return [*map(tuple, given), *((*row, None, None, 9) for row in odd_rows())]
+    notices = enumerate([*NOTICES, " ".join(NOTICES), "mit license mit_LICENSE"], 8_000)
+    return [*map(tuple, given), *((*row, None, None, 9) for row in (*odd_rows(), *notices))]
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +69,34 @@ def test_personal_data_is_reported_by_kind_and_start(spark, data_dir, rows):
     assert 0 < sum(bool(row.spans) for row in found) < len(rows) / 5
 
 
+def test_plain_license_names_are_counted_wherever_they_stand(spark, data_dir, rows):
+    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+
+    def summary(words):
+        named = [(at, label) for label, phrase in phrases.items() for at in places_of(phrase, words)]
+        starts, labels = [at for at, _ in named], ",".join(sorted({label for _, label in named}))
+        return len(words), len(named), min(starts, default=None), max(starts, default=None), labels
+
+    def places_of(phrase, words):
+        return [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+
+    found = jobs.license_findings(spark, data_dir).collect()
+    assert bag(row[:6] for row in found) == bag((row[0], *summary(license_words(row[1]))) for row in rows)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in found)
+    assert "gpl,lgpl-2.1" in {row.labels for row in found}
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_nearest_embeddings_are_nearly_all_the_true_ones(request, spark, tables):
+    given = read_pandas(request.getfixturevalue(tables), "embeddings").sort_values("vec_id")
+    ids, vectors = given["vec_id"].to_numpy(), np.stack(given["embedding"]).astype(float)
+    queries = np.flatnonzero(ids % 20 == 0)
+    wanted = {(ids[query], ids[other]) for query in queries for other in exact_neighbours(vectors, query, 20)}
+    found = jobs.nearest_embeddings(spark, request.getfixturevalue(tables)).collect()
+    assert len(found) == len(wanted)
+    assert len(wanted & {(row.query_id, row.vec_id) for row in found}) >= 0.99 * len(wanted)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     tables = [jobs.read_documents(spark, data_dir)]
     with Scratch(spark) as scratch:
