@@ -10,16 +10,27 @@ from forecourt.runtime import CHECKPOINT_SETTING, session_builder
 from forecourt.sources.store import Store
 from tests.made_up import write_awkward_tables
 
+# The whole suite shares one session. By default Spark keeps every Python worker that it ever started, and the
+# plans and figures of a thousand past queries.
+BOUNDED_MEMORY = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.factory.idleWorkerMaxPoolSize": "8",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+    "spark.cleaner.periodicGC.interval": "1min",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that, like a cluster, tries a failed task again."""
     session = (
         session_builder("forecourt tests")
-        .master("local[*,2]")
+        .master(f"local[{min(os.cpu_count(), 8)},2]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "8g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config(map=BOUNDED_MEMORY)
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
