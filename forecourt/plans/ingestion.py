@@ -15,7 +15,7 @@ from forecourt.sources.delimited import read_csv, write_csv
 from forecourt.sources.exports import OK, parse_exports
 from forecourt.sources.store import Store
 from forecourt.sources.tables import SCHEMAS, UPDATE_RECENCY, read_listings, read_table, read_train, table_path
-from forecourt.sources.whole_files import parse_files, read_whole_files
+from forecourt.sources.whole_files import parse_files, parse_folder
 
 
 def import_listing_files(
@@ -28,9 +28,12 @@ def import_listing_files(
     to ``quarantine`` with their file, text and reason. The new input folder is the current version of ``tables``.
     """
     store = Store.for_job(spark, "import_listing_files", out_dir)
-    files = read_whole_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "listing_files")
     schemas = {dataset: SCHEMAS[f"{dataset}_listings"] for dataset in (TRAIN, SCORE)}
-    records, is_ok = as_parquet(parse_files(files, schemas, ID)), F.col("status") == OK
+    if files_dir:
+        parsed = parse_folder(spark, files_dir, schemas, ID)
+    else:
+        parsed = parse_files(read_table(spark, data_dir, "listing_files"), schemas, ID)
+    records, is_ok = as_parquet(parsed), F.col("status") == OK
     rejected = records.where(~is_ok).drop(*LISTING_SCHEMA.names).withColumnRenamed("status", "reason")
     latest = top_rows(records.where(is_ok), [F.desc("file_id"), F.desc("line_no")], 1, [DATASET, ID])
 

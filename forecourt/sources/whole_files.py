@@ -1,16 +1,22 @@
-"""Checking and typing whole delimited files, each with its own header and separator.
+"""Checking and typing delimited files, each with its own header and separator.
 
-A file is cut into lines where it is read. The lines are then dealt out, so that all tasks share the parsing
-of a large one.
+Files come as the rows of a table, or lie in a folder. Those in a folder are read in splits, so a file may be of any
+size. Either way a file's layout is worked out once, and all tasks share the parsing of its lines.
+
+Empty lines and a byte-order mark are skipped, and the first line is the header. It is separated by spaces if it
+holds one, else by commas. Its names are matched without regard to case and underscores; unknown names and repeats
+are ignored, and columns that it lacks are null. Files of a dataset that has no schema are left out.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.datasets import DATASET
+from forecourt.operators.lookup import Lookup
+from forecourt.runtime import as_parquet
 from forecourt.sources.exports import type_records
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -18,39 +24,77 @@ _BYTE_ORDER_MARK = "\ufeff"
 # A field and the separator after it. A quoted field holds anything, with its own quotes doubled.
 _FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^{0}]*+){0}'
 
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<dataset>/*``, one per row. Their path is their ``file_id``, so a later name is later."""
-    return spark.read.text(f"{folder}/*/*", wholetext=True).selectExpr(
-        "_metadata.file_path AS file_id", f"split_part(_metadata.file_path, '/', -2) AS {DATASET}", "value AS content"
-    )
+_LAYOUT = ("header_no", "is_spaced", "width", "positions")
+_SPLIT = ["file_id", "split_start"]
 
 
 def parse_files(files: DataFrame, schemas: Mapping[str, StructType], id_column: str) -> DataFrame:
-    """One row per record of the files whose ``dataset`` has a schema, judged as in ``exports.type_records``.
-
-    Empty lines and a byte-order mark are skipped, and the first line is the header. It is separated by spaces if
-    it holds one, else by commas. Its names are matched without regard to case and underscores; unknown names
-    and repeats are ignored, and columns that it lacks are null.
-    """
-    fields = StructType(list({field.name: field for schema in schemas.values() for field in schema}.values()))
+    """One row per record in a table of ``file_id``, ``dataset`` and ``content``, judged as in ``type_records``."""
     text = F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", "")
     split = files.where(F.col(DATASET).isin(*schemas)).select("file_id", DATASET, F.split(text, "\r?\n").alias("lines"))
     header_no = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
     headed = split.withColumn("header_no", header_no).withColumn("header", F.get("lines", F.col("header_no") - 1))
+    per_file = _with_layout(headed, schemas).select("file_id", DATASET, *_LAYOUT, "lines")
+    lines = per_file.select("*", F.posexplode("lines").alias("at", "text")).drop("lines")
+    return _records(lines.withColumn("line_no", F.col("at") + 1).repartition("file_id", "line_no"), schemas, id_column)
+
+
+def parse_folder(spark: SparkSession, folder: str, schemas: Mapping[str, StructType], id_column: str) -> DataFrame:
+    """As ``parse_files``, for ``<folder>/<dataset>/*``. A file's path is its ``file_id``, so a later name is later.
+
+    A task numbers the lines of its own split. A summary of each split then tells how many lines come before it and
+    which is the header, and is joined back. A carriage return at the very end of a file counts as a line's end.
+    """
+    read = spark.read.text(f"{folder}/*/*", lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split_start",
+        f"split_part(_metadata.file_path, '/', -2) AS {DATASET}",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
+    )
+    # Another read could cut the files elsewhere, so the lines are stored with their places.
+    lines = as_parquet(read.where(F.col(DATASET).isin(*schemas)).withColumn("at", F.monotonically_increasing_id()))
+    splits = _with_layout(_summarize_splits(lines), schemas).select(*_SPLIT, "shift", *_LAYOUT)
+    numbered = Lookup.of(splits, _SPLIT).attach(lines).withColumn("line_no", F.col("at") + F.col("shift"))
+    return _records(numbered, schemas, id_column)
+
+
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """Per split: the ``shift`` that makes its lines' places line numbers, and its file's header with its number."""
+    same_file = Window.partitionBy("file_id")
+    lines_before = F.sum("n_lines").over(same_file.orderBy("split_start")) - F.col("n_lines")
+    opening = F.expr("IF(opening IS NULL, NULL, struct(opening.at + shift AS header_no, opening.text AS header))")
+    return (
+        lines.groupBy(*_SPLIT, DATASET)
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("min(at) AS first_at"),
+            F.expr("min(struct(at, text)) FILTER (WHERE text != '') AS opening"),
+        )
+        .withColumn("shift", lines_before + 1 - F.col("first_at"))
+        .withColumn("opening", F.min(opening).over(same_file))
+        .select(*_SPLIT, DATASET, "shift", "opening.*")
+    )
+
+
+def _with_layout(headed: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Add what a ``header`` says: its separator, its ``width``, and the ``positions`` of the known columns."""
 
     def position_of(name: str) -> Column:
         is_known = F.col(DATASET).isin([dataset for dataset, schema in schemas.items() if name in schema.names])
         return F.when(is_known, F.array_position("names", name.replace("_", "").lower()) - 1).cast("int")
 
     names = F.transform(_split_fields("header"), lambda name: F.lower(F.replace(name, F.lit("_"))))
-    layout = {"width": F.size("names"), "positions": F.array(*map(position_of, fields.names))}
-    laid_out = headed.withColumn("is_spaced", F.col("header").contains(" ")).withColumn("names", names)
-    per_file = laid_out.withColumns(layout).select("file_id", DATASET, "header_no", "is_spaced", *layout, "lines")
-    lines = per_file.select("*", F.posexplode("lines").alias("at", "text")).drop("lines")
-    records = lines.withColumn("line_no", F.col("at") + 1).where("line_no > header_no AND text != ''")
-    dealt = records.repartition("file_id", "line_no").withColumn("fields", _split_fields("text"))
-    return type_records(dealt, fields, id_column, ["file_id", DATASET, "line_no"])
+    layout = {"width": F.size("names"), "positions": F.array(*map(position_of, _all_fields(schemas).names))}
+    return headed.withColumn("is_spaced", F.col("header").contains(" ")).withColumn("names", names).withColumns(layout)
+
+
+def _records(lines: DataFrame, schemas: Mapping[str, StructType], id_column: str) -> DataFrame:
+    records = lines.where("line_no > header_no AND text != ''").withColumn("fields", _split_fields("text"))
+    return type_records(records, _all_fields(schemas), id_column, ["file_id", DATASET, "line_no"])
+
+
+def _all_fields(schemas: Mapping[str, StructType]) -> StructType:
+    return StructType(list({field.name: field for schema in schemas.values() for field in schema}.values()))
 
 
 def _split_fields(line: str) -> Column:

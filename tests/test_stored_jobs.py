@@ -17,6 +17,7 @@ from forecourt.plans.steps import stages
 from forecourt.plans.steps.outcomes import CheckFailed
 from forecourt.sources.store import Store
 from forecourt.sources.tables import SCHEMAS, check_listing_tables, read_listings, read_table, read_train, table_path
+from forecourt.sources.whole_files import parse_files, parse_folder
 from tests.made_up import listing, update, write_tables
 from tests.support import Stopped, in_order, read_pandas, rows_of
 
@@ -55,6 +56,25 @@ def test_each_imported_file_is_read_by_its_own_header(spark, awkward_dir, store)
     assert [(shape["n_rows"], shape["n_columns"]) for shape in shapes.values()] == [(4, 31), (1, 30)]
 
 
+def test_files_read_in_many_splits_give_the_records_of_whole_files(spark, medium_dir, awkward_dir, tmp_path):
+    given = pd.concat(read_pandas(folder, "listing_files") for folder in (medium_dir, awkward_dir)).dropna()
+    # Made up for the test: a header far into its file, a line longer than a split, and a stray carriage return.
+    stretched = "\ufeff" + "\r\n" * 9_000 + f"SaleID notRepairedDamage\n1 {'é' * 20_000}\n\n2 a\rb\r\n3"
+    files = []
+    for number, (dataset, content) in enumerate([*given[["dataset", "content"]].values, ("train", stretched)]):
+        path = tmp_path / dataset / f"{number:03d}.txt"
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content.encode())
+        files.append((f"file:{path}", dataset, content))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    schemas = {dataset: SCHEMAS[f"{dataset}_listings"] for dataset in ("train", "score")}
+    whole = parse_files(session.createDataFrame(files, ["file_id", "dataset", "content"]), schemas, "sale_id")
+    assert rows_of(parse_folder(session, str(tmp_path), schemas, "sale_id")) == rows_of(whole)
+
+
 def records_of(content, schema):
     """The acceptable records of one listing file, by Python's own CSV reader."""
     lines = [line for line in re.split("\r?\n", content.removeprefix("\ufeff")) if line] or [""]
@@ -146,6 +166,7 @@ def test_a_batch_touches_only_its_buckets_and_grown_layers_are_compacted(spark,
 
     table = CurrentTable(store, "id", ["version"])
     table.create(spark.range(200), versions(0, 0).schema)
+    assert len({Path(file).parent for file in table.news(versions(1, 2)).inputFiles()}) == 1
     table.merge(versions(1, 2))
     assert n_parts() == [1, 1, 1, 2]
     table.merge(versions(300, 1))
