@@ -24,6 +24,11 @@ def year_of(date: str) -> Column:
     return _digits(date, 1, 4)
 
 
+def year_and_month_of(date: str) -> Column:
+    """Digits 1 to 6."""
+    return _digits(date, 1, 6)
+
+
 def month_of(date: str) -> Column:
     """Digits 5 and 6."""
     return _digits(date, 5, 2)

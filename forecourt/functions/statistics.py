@@ -11,6 +11,10 @@ from forecourt.functions.columns import quoted
 
 TIE_DECIMALS = 9
 
+# G1 and G2 of Joanes and Gill (1998), from the uncorrected g1 and g2 of n values.
+_SKEWNESS = "{g1} * sqrt({n} * ({n} - 1)) / ({n} - 2)"
+_KURTOSIS = "(({n} + 1) * {g2} + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
+
 
 def _unless_constant(formula: str, column: str, least_values: int) -> Column:
     """``formula`` over a column ``{x}`` of ``{n}`` values: null with too few of them, 0 if constant."""
@@ -43,13 +47,35 @@ def population_variance(column: str) -> Column:
 
 
 def sample_skewness(column: str) -> Column:
-    """The bias-corrected skewness G1 of Joanes and Gill (1998)."""
-    return _unless_constant("skewness({x}) * sqrt({n} * ({n} - 1)) / ({n} - 2)", column, 3)
+    """The bias-corrected skewness."""
+    return _unless_constant(_SKEWNESS.format(g1="skewness({x})", n="{n}"), column, 3)
 
 
 def excess_kurtosis(column: str) -> Column:
-    """The bias-corrected excess kurtosis G2 of Joanes and Gill (1998)."""
-    return _unless_constant("(({n} + 1) * kurtosis({x}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))", column, 4)
+    """The bias-corrected excess kurtosis."""
+    return _unless_constant(_KURTOSIS.format(g2="kurtosis({x})", n="{n}"), column, 4)
+
+
+def central_sums(column: str) -> dict[str, Column]:
+    """The aggregates ``m2``, ``m3`` and ``m4``: the sums of those powers of the values' distances from their mean."""
+    n, variance = F.count(column), F.var_pop(column)
+    standardized = {2: F.lit(1.0), 3: F.skewness(column), 4: F.kurtosis(column) + 3}
+    return {f"m{k}": F.coalesce(n * moment * variance ** (k / 2), F.lit(0.0)) for k, moment in standardized.items()}
+
+
+def figures_from_moments() -> dict[str, Column]:
+    """The statistics above by name, for a row that holds the counts, the extremes and the ``central_sums``."""
+    n = "double(n_values)"
+    formulas = {
+        "std": (2, f"sqrt(m2 / ({n} - 1))"),
+        "population_std": (1, f"sqrt(m2 / {n})"),
+        "sample_variance": (2, f"m2 / ({n} - 1)"),
+        "skew": (3, _SKEWNESS.format(g1=f"try_divide(sqrt({n}) * m3, pow(m2, 1.5D))", n=n)),
+        "excess_kurtosis": (4, _KURTOSIS.format(g2=f"(try_divide({n} * m4, m2 * m2) - 3)", n=n)),
+    }
+    guarded = "CASE WHEN n_values < {} THEN NULL WHEN minimum = maximum THEN 0D ELSE {} END"
+    figures = {name: F.expr(guarded.format(*formula)) for name, formula in formulas.items()}
+    return {"n_missing": F.expr("n_rows - n_values"), **figures}
 
 
 def pearson(first: str, second: str) -> Column:

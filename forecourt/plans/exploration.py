@@ -1,19 +1,21 @@
 """A first look at the raw listings: sizes, gaps, distributions, and how price relates to the rest."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.arithmetic import clipped, percent
 from forecourt.functions.columns import named
-from forecourt.functions.dates import year_of
+from forecourt.functions.dates import year_and_month_of, year_of
 from forecourt.functions.draws import DEFAULT_SEED, random_key
 from forecourt.functions.statistics import excess_kurtosis, sample_skewness, sample_std
 from forecourt.listings import DAMAGE, ID, LUXURY_PRICE, MAX_PLAUSIBLE_POWER, MEASUREMENTS, MIN_GENUINE_PRICE, PRICE
 from forecourt.operators import distributions, profile, sampling
 from forecourt.operators.datasets import DATASET, SCORE, TRAIN, per_dataset, stack
+from forecourt.operators.moments import StoredProfile, moments_by_delivery
 from forecourt.operators.profile import COLUMN, VALUE
 from forecourt.operators.quantiles import MEDIAN, exact_quantiles
 from forecourt.operators.ranking import with_place
@@ -47,6 +49,29 @@ def describe_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return described.select(DATASET, COLUMN, *counts, "mean", "std", "minimum", "q1", "median", "q3", "maximum")
 
 
+def incremental_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a profile of the sold listings current month by month, and return it as it stood after each month.
+
+    The sales of a month are one delivery, and undated ones count as month 0. The months that ``out_dir`` does not
+    cover yet are measured in one scan, which skips the files of covered months, and are added in rising order.
+    """
+    train = read_train(spark, data_dir)
+    store = Store.for_job(spark, "incremental_column_profile", out_dir)
+    stored = StoredProfile(store.folder("profile"), numeric_columns(train, exclude=[ID]))
+    covered, sale_date = list(map(int, stored.deliveries)), F.col("creat_date")
+    sale_month = F.coalesce(year_and_month_of("creat_date"), F.lit(0))
+
+    # Parquet's statistics can rule a file out by ranges of dates, but not by a month that is computed from them.
+    is_elsewhere = reduce(and_, (~sale_date.between(100 * month, 100 * month + 99) for month in covered), F.lit(True))
+    new = train.where((is_elsewhere | (sale_date.isNull() & (0 not in covered))) & ~sale_month.isin(covered))
+    for month, moments in moments_by_delivery(new.withColumn("sale_month", sale_month), stored.columns, "sale_month"):
+        stored.add_moments(str(month), moments)
+    return stored.history().select(
+        F.col("delivery").cast("long").alias("sale_month"),
+        *(COLUMN, "n_rows", "n_missing", "n_values", "mean", "std", "minimum", "maximum", "skew", "excess_kurtosis"),
+    )
+
+
 def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the measurements and the price, far enough out to show their tails."""
     columns = [*MEASUREMENTS, PRICE]
