@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.profile import COLUMN, VALUE, to_cells
 from forecourt.operators.ranking import number_rows
+from forecourt.operators.sampling import FOLD
 from forecourt.runtime import in_parallel
 from forecourt.sources.store import Store
 
@@ -90,6 +91,47 @@ class Vocabulary:
         return cls(Lookup.of(codes, codes.drop("_code").columns))
 
 
+@dataclass(frozen=True)
+class TargetEncoding:
+    """Describes a code by the mean target of its training rows, drawn towards the overall mean (Micci-Barreca 2001).
+
+    Tables have a ``fold`` column. A row learns only from the training rows of the other folds, so its own target
+    never reaches its features. A row with a null fold learns from all. Every figure is therefore kept as an array
+    whose first entry is for those rows, followed by one for each fold.
+    """
+
+    target: str
+    priors: list[float | None]
+    means: list[Lookup]
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, columns: Sequence[str], target: str, n_folds: int, smoothing: float
+    ) -> "TargetEncoding":
+        """Learn the means of each column's codes. The overall mean counts as much as ``smoothing`` rows of a code."""
+        value = F.col(target).cast("double")
+        sources = [value, *(F.when(F.col(FOLD) != fold, value) for fold in range(n_folds))]
+        priors = list(train.agg(*map(F.avg, sources)).first())
+
+        def smoothed(source: Column, prior: float | None) -> Column:
+            return F.try_divide(F.sum(source) + smoothing * F.lit(prior).cast("double"), F.count(source) + smoothing)
+
+        def learn(column: str) -> Lookup:
+            means = F.array(*map(smoothed, sources, priors)).alias("_means")
+            return Lookup.of(train.dropna(subset=[column, target]).groupBy(column).agg(means), [column])
+
+        return cls(target, priors, in_parallel(train.sparkSession, *(partial(learn, column) for column in columns)))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``prior_<target>`` and each ``<column>_target``. A null code or one without sources gets the prior."""
+        entry, prior = F.coalesce(F.col(FOLD) + 1, F.lit(0)).cast("int"), f"prior_{self.target}"
+        df = df.withColumn(prior, F.lit(self.priors).cast("array<double>")[entry])
+        for means in self.means:
+            encoded = F.coalesce(F.col("_means")[entry], prior)
+            df = means.attach(df).withColumn(f"{means.keys[0]}_target", encoded).drop("_means")
+        return df
+
+
 def frequency_encode(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_freq``: how many training rows share the row's value, or null for a null value."""
 

@@ -13,6 +13,7 @@ from forecourt.operators.lookup import Lookup
 from forecourt.operators.ranking import Order, number_rows
 
 HOLDOUT_SHARE = 0.2
+FOLD = "fold"
 
 # Each scan for a cut-off reads this many more bits of the random keys, and so yields 4,096 counts.
 _BITS_PER_SCAN = 12
@@ -81,6 +82,11 @@ def in_holdout(id_column: str, share: float = HOLDOUT_SHARE, seed: int = DEFAULT
     return random_fraction(id_column, "holdout", seed) < share
 
 
+def random_fold(id_column: str, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
+    """A row's ``fold``, from 0. Folds are about equally large, and no row changes its fold as the table grows."""
+    return F.floor(random_fraction(id_column, FOLD, seed) * n_folds).alias(FOLD)
+
+
 def exact_holdout(df: DataFrame, id_column: str, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``is_validation``, true for exactly ``share`` of the rows, rounded up. No row is shuffled."""
     key = random_key(id_column, "holdout", seed)

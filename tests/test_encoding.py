@@ -1,7 +1,7 @@
 import pytest
 
-from forecourt.operators.encoding import GroupStatistics, Vocabulary, find_categories
-from tests.support import rows_of
+from forecourt.operators.encoding import GroupStatistics, TargetEncoding, Vocabulary, find_categories
+from tests.support import assert_same_rows, rows_of
 
 
 def test_group_statistics_fall_back_to_the_whole_table(spark, store):
@@ -25,3 +25,19 @@ def test_saved_vocabulary_gives_null_for_new_text(spark, store):
 def test_categories_have_fewer_than_ten_values_before_truncation(spark):
     table = spark.range(200).selectExpr("id", "id % 10 AS ten", "id % 9 / 2 - 1.5 AS nine", "double(NULL) AS empty")
     assert find_categories(table, table.columns) == {"nine": [-1, 0, 1, 2]}
+
+
+def test_a_code_is_encoded_from_the_other_folds_only(spark):
+    train = [(0, 0, "a", 10), (1, 1, "a", 40), (2, 1, "b", 70), (3, 0, None, 20), (4, 0, "b", None)]
+    unlabelled = [(5, None, "a", None), (6, None, "new", None)]
+    table = spark.createDataFrame(train + unlabelled, "id int, fold int, code string, y int")
+    encoded = TargetEncoding.fit(table.where("id < 5"), ["code"], "y", n_folds=2, smoothing=2).transform(table)
+    expected = [(55.0, 50.0), (15.0, 40 / 3), (15.0, 15.0), (55.0, 55.0), (55.0, 60.0), (35.0, 30.0), (35.0, 35.0)]
+    found = rows_of(encoded.select("id", "prior_y", "code_target"))
+    assert_same_rows(found, [(number, *figures) for number, figures in enumerate(expected)])
+
+
+def test_a_fold_without_sources_has_no_encoding(spark):
+    table = spark.createDataFrame([(0, 1, 5.0), (None, 1, None)], "fold int, code int, y double")
+    encoded = TargetEncoding.fit(table.dropna(), ["code"], "y", n_folds=2, smoothing=0).transform(table)
+    assert rows_of(encoded.select("fold", "prior_y", "code_target")) == [(None, 5.0, 5.0), (0, None, None)]
