@@ -13,6 +13,11 @@ def to_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(points), len(values) // max(len(points), 1))
 
 
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def with_column(table: pa.Table, name: str, values: pa.Array) -> pa.Table:
     """The table with one column's values replaced."""
     return table.set_column(table.column_names.index(name), name, values)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import random_fraction
@@ -64,6 +64,26 @@ class BlockLayout:
         trees = {_COMMON_VIEW: common} | {slot: lay_out(slot) for slot in demand if needless_visits(slot) > n_donors}
         return cls(list(trees), donors.sparkSession.sparkContext.broadcast(trees))
 
+    def as_record(self) -> list[list]:
+        """The trees in a form that JSON can hold."""
+        return [
+            [view, space, tree, starts.tolist()]
+            for view, spaces in self.trees.value.items()
+            for space, (tree, starts) in spaces.items()
+        ]
+
+    @classmethod
+    def from_record(cls, spark: SparkSession, record: list[list]) -> "BlockLayout":
+        """The layout that gave ``as_record``."""
+
+        def as_node(stored: int | list) -> Node:
+            return tuple(map(as_node, stored)) if isinstance(stored, list) else stored
+
+        trees = {}
+        for view, space, tree, starts in record:
+            trees.setdefault(view, {})[space] = (as_node(tree), np.array(starts))
+        return cls(list(trees), spark.sparkContext.broadcast(trees))
+
     def place_donors(self, donors: DataFrame) -> DataFrame:
         """Each donor once per ``view``, with the ``block`` that it lies in."""
         return self._with_block(donors.withColumn("view", F.explode(F.lit(self.views))), use_blanks=True)

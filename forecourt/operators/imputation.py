@@ -5,15 +5,16 @@ Fills are a table of their own, with one row per gap: ``dataset``, the id, ``col
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import double_array, for_each, null_count, quoted
-from forecourt.operators.datasets import DATASET, train_rows
-from forecourt.operators.neighbours import with_neighbours
+from forecourt.operators.datasets import DATASET, TRAIN, train_rows
+from forecourt.operators.neighbours import DonorIndex
 from forecourt.operators.profile import COLUMN
-from forecourt.runtime import in_parallel
+from forecourt.sources.store import Store
 
 FILLED = "filled_value"
 DEFAULT_NEIGHBOURS = 7
@@ -39,6 +40,58 @@ def neighbour_mean(weighted: bool = False) -> Column:
     return F.expr(f"{total.format(f'{weight} * it.value')} / {total.format(weight)}")
 
 
+@dataclass(frozen=True)
+class NeighbourImputer:
+    """Fills a gap from the nearest training rows that have the column, or with its training mean if there are none.
+
+    Rows are compared on all ``columns``, unscaled, and only original values are used.
+    """
+
+    index: DonorIndex
+    columns: list[str]
+    means: list[float | None]
+    id_column: str
+    weighted: bool
+
+    @classmethod
+    def fit(
+        cls,
+        stacked: DataFrame,
+        columns: Sequence[str],
+        id_column: str,
+        k: int = DEFAULT_NEIGHBOURS,
+        weighted: bool = False,
+    ) -> "NeighbourImputer":
+        """Index the training rows of a stacked table, in blocks that suit the gaps of all its rows."""
+        per_column = f"struct(avg(IF({DATASET} = '{TRAIN}', double({{0}}), NULL)), count(*) - count({{0}}))"
+        means, n_gaps = zip(*stacked.agg(*for_each(per_column, columns)).first(), strict=True)
+        donor_id, point = F.col(id_column).alias("donor_id"), double_array(columns).alias("point")
+        demand = {slot: n for slot, n in enumerate(n_gaps) if n}
+        index = DonorIndex.build(train_rows(stacked).select(_one_space(), donor_id, point), k, demand)
+        return cls(index, list(columns), list(means), id_column, weighted)
+
+    def fills(self, stacked: DataFrame, slack: float = 0.0) -> DataFrame:
+        """One row per gap of any stacked table, with its ``donor_ids``. See ``DonorIndex.search`` for ``slack``."""
+        gaps = find_gaps(stacked, self.columns, [DATASET, self.id_column]).select("*", _one_space())
+        return self.index.search(gaps, slack).select(
+            DATASET,
+            self.id_column,
+            COLUMN,
+            F.coalesce(F.sort_array("neighbours.donor_id"), F.array()).alias("donor_ids"),
+            F.coalesce(neighbour_mean(self.weighted), F.lit(self.means)[F.col("slot")]).alias(FILLED),
+        )
+
+    def save(self, store: Store) -> None:
+        """Store what ``load`` needs."""
+        self.index.save(store)
+        store.write_record("settings", {name: value for name, value in vars(self).items() if name != "index"})
+
+    @classmethod
+    def load(cls, store: Store) -> "NeighbourImputer":
+        """Restore a saved imputer."""
+        return cls(DonorIndex.load(store), **store.read_record("settings"))
+
+
 def neighbour_fills(
     stacked: DataFrame,
     columns: Sequence[str],
@@ -47,26 +100,8 @@ def neighbour_fills(
     weighted: bool = False,
     slack: float = 0.0,
 ) -> DataFrame:
-    """Fill each gap from the ``k`` nearest training rows that have the column, listed in ``donor_ids``.
-
-    Rows are compared on all ``columns``, unscaled, and only original values are used. A gap without
-    donors takes the column's training mean. See ``with_neighbours`` for ``slack``.
-    """
-    train, one_space = train_rows(stacked), F.lit(0).cast("long").alias("space")
-    donors = train.select(one_space, F.col(id_column).alias("donor_id"), double_array(columns).alias("point"))
-    gaps = find_gaps(stacked, columns, [DATASET, id_column]).select("*", one_space)
-    answered, means = in_parallel(
-        stacked.sparkSession,
-        lambda: with_neighbours(gaps, donors, k, slack),
-        lambda: train.agg(*for_each("avg(double({0}))", columns)).first(),
-    )
-    return answered.select(
-        DATASET,
-        id_column,
-        COLUMN,
-        F.coalesce(F.sort_array("neighbours.donor_id"), F.array()).alias("donor_ids"),
-        F.coalesce(neighbour_mean(weighted), F.lit(list(means))[F.col("slot")]).alias(FILLED),
-    )
+    """The fills of a ``NeighbourImputer`` for the table that it is fitted on."""
+    return NeighbourImputer.fit(stacked, columns, id_column, k, weighted).fills(stacked, slack)
 
 
 def apply_fills(stacked: DataFrame, fills: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
@@ -87,3 +122,7 @@ def apply_fills(stacked: DataFrame, fills: DataFrame, columns: Sequence[str], id
         for position, name in enumerate(columns, start=1)
     }
     return complete.unionByName(gappy).selectExpr(*(filled.get(name, quoted(name)) for name in stacked.columns))
+
+
+def _one_space() -> Column:
+    return F.lit(0).cast("long").alias("space")

@@ -1,7 +1,7 @@
 """A k-nearest-neighbour join for points with gaps, without comparing all pairs.
 
 1. Equal requests are asked once, and of equal donors only the ``k`` that can win a tie are kept.
-2. The donors are shuffled into blocks by region.
+2. The donors are placed in blocks by region, once. The blocks can be stored, to serve later requests.
 3. Each request searches the block it falls in. Its k-th distance there bounds the true one.
 4. It then visits only the blocks that come nearer than that bound, and the finds are merged.
 
@@ -9,6 +9,7 @@ The distance between two points is the root mean squared difference over the coo
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,8 @@ from forecourt.kernels.nearest import nearest_in_block
 from forecourt.operators.blocks import BlockLayout
 from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
 from forecourt.operators.ranking import top_rows
-from forecourt.runtime import checkpoint, checkpoint_and_measure, in_parallel, task_count
+from forecourt.runtime import checkpoint, checkpoint_and_measure, task_count
+from forecourt.sources.store import Store
 
 MIN_BLOCK_ROWS = 1_000
 MAX_BLOCK_ROWS = 250_000
@@ -34,45 +36,84 @@ FEW_REQUESTS = 100_000
 _FINGERPRINT = ["salt", "second_hash"]
 _REQUEST = [*_FINGERPRINT, "slot"]
 _FINDS = "finds array<struct<distance double, donor_id bigint, value double>>"
+_BLOCK = ["space", "view", "block"]
 
 
-def with_neighbours(
-    requests: DataFrame, donors: DataFrame, k: int, slack: float = 0.0, block_rows: int | None = None
-) -> DataFrame:
-    """Replace ``point`` with ``neighbours``: up to ``k`` structs (distance, donor_id, value), or null if none.
-
-    ``requests`` has the columns ``space``, ``slot`` and ``point``; ``donors`` has ``space``, ``donor_id``
-    and ``point``. A request is served by the donors of its space whose point has a value at its slot
-    and shares some coordinate with its own. The nearest come first, and ties go to the smaller id.
+@dataclass(frozen=True)
+class DonorIndex:
+    """Donors placed in blocks, with the trees that lead a request to its blocks, for finding up to ``k`` neighbours.
 
-    With ``slack`` above 0 the search is approximate and visits fewer blocks: no neighbour is more than
-    ``1 + slack`` times as far away as the true one in its place (Arya et al. 1998).
+    A saved index has a folder for each block. A search of the loaded index opens only those that it visits.
     """
-    spark = requests.sparkSession
-    (contenders, n_donors), (requests, distinct, demand) = in_parallel(
-        spark, lambda: _contenders(_fingerprinted(donors), k), lambda: _gather(_fingerprinted(requests))
-    )
-    n_requests = sum(demand.values())
-
-    block_rows = block_rows or min(max(n_donors // PREFERRED_BLOCKS, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    layout = BlockLayout.plan(contenders, n_donors, demand, block_rows)
-    search = _BlockSearch(
-        donors=layout.place_donors(contenders).drop("salt"),
-        k=k,
-        thoroughness=(1 + slack) ** -2,
-        requests_per_lane=block_rows if n_requests > FEW_REQUESTS else None,
-        n_tasks=task_count(spark, n_donors * len(layout.views) + n_requests, MIN_BLOCK_ROWS, 2 * MAX_BLOCK_ROWS),
-    )
-    at_home = checkpoint(search.run(layout.place_requests(distinct.withColumn("radius", F.lit(math.inf)))))
-    nearby = search.run(layout.further_visits(at_home.drop("finds"), search.thoroughness))
-
-    finds = at_home.unionByName(nearby).select(*_REQUEST, F.inline("finds"))
-    nearest = (
-        top_rows(finds, ["distance", "donor_id"], k, _REQUEST)
-        .groupBy(*_REQUEST)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "donor_id", "value"))).alias("neighbours"))
-    )
-    return Lookup.of(nearest, _REQUEST).attach(requests.drop("point")).drop(*_FINGERPRINT)
+
+    layout: BlockLayout
+    donors: DataFrame
+    k: int
+    n_donors: int
+    block_rows: int
+    is_in_folders: bool = False
+
+    @classmethod
+    def build(cls, donors: DataFrame, k: int, demand: Mapping[int, int], block_rows: int | None = None) -> "DonorIndex":
+        """Place donors, which have a ``space``, a ``donor_id`` and a ``point``.
+
+        ``demand`` gives the number of requests to expect per slot. It shapes the blocks, but any slot can be served.
+        """
+        contenders, n_donors = _contenders(_fingerprinted(donors), k)
+        block_rows = block_rows or min(max(n_donors // PREFERRED_BLOCKS, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+        layout = BlockLayout.plan(contenders, n_donors, demand, block_rows)
+        return cls(layout, checkpoint(layout.place_donors(contenders).drop("salt")), k, n_donors, block_rows)
+
+    def search(self, requests: DataFrame, slack: float = 0.0) -> DataFrame:
+        """Replace ``point`` with ``neighbours``: up to ``k`` structs (distance, donor_id, value), or null if none.
+
+        ``requests`` has the columns ``space``, ``slot`` and ``point``. A request is served by the donors of its
+        space whose point has a value at its slot and shares some coordinate with its own. The nearest come
+        first, and ties go to the smaller id.
+
+        With ``slack`` above 0 the search is approximate and visits fewer blocks: no neighbour is more than
+        ``1 + slack`` times as far away as the true one in its place (Arya et al. 1998).
+        """
+        requests, distinct, n_requests = _gather(_fingerprinted(requests))
+        search = _BlockSearch(self, (1 + slack) ** -2, n_requests)
+        at_home = checkpoint(search.run(self.layout.place_requests(distinct.withColumn("radius", F.lit(math.inf)))))
+        nearby = search.run(self.layout.further_visits(at_home.drop("finds"), search.thoroughness))
+
+        finds = at_home.unionByName(nearby).select(*_REQUEST, F.inline("finds"))
+        nearest = (
+            top_rows(finds, ["distance", "donor_id"], self.k, _REQUEST)
+            .groupBy(*_REQUEST)
+            .agg(F.sort_array(F.collect_list(F.struct("distance", "donor_id", "value"))).alias("neighbours"))
+        )
+        return Lookup.of(nearest, _REQUEST).attach(requests.drop("point")).drop(*_FINGERPRINT)
+
+    def donors_for(self, visits: DataFrame) -> tuple[DataFrame, int]:
+        """The donors that are to be read for some visits, and about how many they are."""
+        n_placed = self.n_donors * len(self.layout.views)
+        if not self.is_in_folders:
+            return self.donors, n_placed
+        address = f"concat_ws('/', {', '.join(_BLOCK)})"
+        visited = [f"'{block}'" for (block,) in visits.selectExpr(address).distinct().collect()]
+        wanted = self.donors.where(f"{address} IN ({', '.join(visited)})" if visited else "false")
+        return wanted, min(n_placed, len(visited) * self.block_rows)
+
+    def save(self, store: Store, name: str = "donor_index") -> None:
+        """Store the trees and the blocks as one version."""
+        sizes = {"k": self.k, "n_donors": self.n_donors, "block_rows": self.block_rows}
+        description = {"sizes": sizes, "schema": self.donors.schema.toDDL(), "layout": self.layout.as_record()}
+        n_tasks = task_count(store.spark, self.n_donors * len(self.layout.views), MIN_BLOCK_ROWS, 2 * MAX_BLOCK_ROWS)
+        with store.new_version(name) as path:
+            self.donors.repartition(n_tasks, *_BLOCK).write.parquet(f"{path}/blocks", partitionBy=_BLOCK)
+            Store(store.spark, path).write_record("description", description)
+
+    @classmethod
+    def load(cls, store: Store, name: str = "donor_index") -> "DonorIndex":
+        """Restore a saved index, without reading any donor."""
+        path = store.path(name)
+        description = Store(store.spark, path).read_record("description")
+        donors = store.spark.read.schema(description["schema"]).parquet(f"{path}/blocks")
+        layout = BlockLayout.from_record(store.spark, description["layout"])
+        return cls(layout, donors, **description["sizes"], is_in_folders=True)
 
 
 def _fingerprinted(df: DataFrame) -> DataFrame:
@@ -89,30 +130,25 @@ def _contenders(donors: DataFrame, k: int) -> tuple[DataFrame, int]:
     return stored, measured["n"]
 
 
-def _gather(requests: DataFrame) -> tuple[DataFrame, DataFrame, dict[int, int]]:
-    """All requests, the distinct ones that have some coordinate to go by, and the number of those per slot."""
+def _gather(requests: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """All requests, the distinct ones that have some coordinate to go by, and the number of those."""
     stored = checkpoint(requests)
-    answerable = stored.where("NOT isnan(array_min(point)) AND point IS NOT NULL")
-    distinct = checkpoint(answerable.select(*_REQUEST, "space", "point").dropDuplicates(_REQUEST))
-    return stored, distinct, dict(sorted(distinct.groupBy("slot").count().collect()))
+    answerable = stored.where("NOT isnan(array_min(point)) AND point IS NOT NULL").select(*_REQUEST, "space", "point")
+    distinct, measured = checkpoint_and_measure(answerable.dropDuplicates(_REQUEST), n=F.count("*"))
+    return stored, distinct, measured["n"]
 
 
 @dataclass(frozen=True)
 class _BlockSearch:
-    """Brings visits and donors together by block, and searches each block.
-
-    A block with more than ``requests_per_lane`` visits, if that is given, is searched by several tasks.
-    """
+    """Brings visits and donors together by block, and searches each block. A crowded one gets several tasks."""
 
-    donors: DataFrame
-    k: int
+    index: DonorIndex
     thoroughness: float
-    requests_per_lane: int | None
-    n_tasks: int
+    n_requests: int
 
     def run(self, visits: DataFrame) -> DataFrame:
         """The visits with their ``finds``, and with their squared ``radius`` narrowed to the k-th of them."""
-        k, thoroughness = self.k, self.thoroughness
+        k, thoroughness = self.index.k, self.thoroughness
 
         def search_block(visitors: pa.Table, donors: pa.Table) -> pa.Table:
             donors = donors.sort_by("donor_id")
@@ -129,11 +165,15 @@ class _BlockSearch:
             narrowed = with_column(visitors.drop_columns(LANE), "radius", pa.array(best[:, -1]))
             return narrowed.append_column("finds", pa.ListArray.from_arrays(np.r_[0, n_found.cumsum()], finds))
 
-        keys = ["space", "view", "block"]
-        if self.requests_per_lane:
-            sides = spread_hot_keys(checkpoint(visits), self.donors, keys, self.requests_per_lane, F.col("second_hash"))
+        may_crowd = self.n_requests > FEW_REQUESTS
+        if may_crowd or self.index.is_in_folders:
+            visits = checkpoint(visits)
+        wanted, n_donors = self.index.donors_for(visits)
+        if may_crowd:
+            sides = spread_hot_keys(visits, wanted, _BLOCK, self.index.block_rows, F.col("second_hash"))
         else:
-            sides = (side.withColumn(LANE, F.lit(0)) for side in (visits, self.donors))
-        visitors, donors = (side.repartition(self.n_tasks, *keys, LANE).groupBy(*keys, LANE) for side in sides)
+            sides = (side.withColumn(LANE, F.lit(0)) for side in (visits, wanted))
+        n_tasks = task_count(visits.sparkSession, n_donors + self.n_requests, MIN_BLOCK_ROWS, 2 * MAX_BLOCK_ROWS)
+        visitors, donors = (side.repartition(n_tasks, *_BLOCK, LANE).groupBy(*_BLOCK, LANE) for side in sides)
         schema = ", ".join([*map(" ".join, visits.dtypes), _FINDS])
         return visitors.cogroup(donors).applyInArrow(search_block, schema)

@@ -1,7 +1,7 @@
 import pytest
 
-from forecourt.operators.imputation import apply_fills, neighbour_fills
-from forecourt.operators.segment_imputation import SegmentImputer
+from forecourt.operators.imputation import NeighbourImputer, apply_fills, neighbour_fills
+from forecourt.operators.segment_imputation import SegmentFiller, SegmentImputer
 from tests.support import assert_same_rows, rows_of
 
 IMPUTER = SegmentImputer("segment", "id")
@@ -30,6 +30,19 @@ def test_numeric_strategy_follows_the_rate_of_gaps(spark):
     assert rows_of(fills) == [(1, 100.0), (2, 40.0), (16, None)]
 
 
+def test_saved_imputers_fill_later_rows_as_if_they_had_been_there(spark, store):
+    rows = [("train", x, x % 2, x, None if x % 10 == 1 else 10.0 * x) for x in range(60)]
+    rows += [("score", 1, 0, 8, None), ("score", 2, 1, 8, None), ("score", 3, 1, None, 95.0), ("score", 4, 7, 1, None)]
+    table = spark.createDataFrame(rows, "dataset string, id bigint, segment bigint, x int, y double")
+    train, later = table.where("dataset = 'train'"), table.where("dataset = 'score'")
+    IMPUTER.fit(train, ["x", "y"]).save(store)
+    NeighbourImputer.fit(train, ["x", "y"], "id", k=2).save(store)
+
+    by_segment, by_neighbours = (saved.load(store).fills(later) for saved in (SegmentFiller, NeighbourImputer))
+    assert rows_of(by_segment.select("id", "filled_value")) == [(1, 290.0), (2, 74.0), (3, 30.0), (4, None)]
+    assert rows_of(by_neighbours.select("id", "filled_value")) == [(1, 75.0), (2, 75.0), (3, 9.5), (4, 10.0)]
+
+
 def test_column_without_correlates_takes_the_median(spark):
     rows = [("train", number, 0, 1, y) for number, y in enumerate([1.0, 2.0, 3.0, 4.0, 90.0, None, None])]
     table = spark.createDataFrame(rows, "dataset string, id bigint, segment bigint, x int, y double")

@@ -1,14 +1,21 @@
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.kernels.nearest import nearest_in_block
 from forecourt.kernels.regions import split_space, within_reach
 from forecourt.listings import VEHICLE_FEATURES
 from forecourt.operators import blocks, neighbours
+from forecourt.operators.neighbours import DonorIndex
 from forecourt.plans.imputation import approx_knn_fill
 from tests.support import gappy_distances, read_pandas, rows_of
 
 K = 4
+DONORS = "space bigint, donor_id bigint, point array<double>"
+REQUESTS = "space bigint, row int, slot int, point array<double>"
 
 
 def gappy_points(n, seed):
@@ -70,22 +77,37 @@ def test_join_matches_brute_force(request, monkeypatch, session, sample_rows, fe
     points[150:, 0] = np.nan
     asked = [(space, int(row), int(slot)) for space in donors for row, slot in np.argwhere(np.isnan(points))]
 
-    answered = neighbours.with_neighbours(
-        spark.createDataFrame(
-            [(space, row, slot, as_list(points[row])) for space, row, slot in asked],
-            "space bigint, row int, slot int, point array<double>",
-        ),
-        spark.createDataFrame(
-            [(space, number, as_list(point)) for space, pool in donors.items() for number, point in enumerate(pool)],
-            "space bigint, donor_id bigint, point array<double>",
-        ),
-        K,
-        block_rows=20,
-    )
+    pooled = [(space, number, as_list(point)) for space, pool in donors.items() for number, point in enumerate(pool)]
+    demand = Counter(slot for _, _, slot in asked)
+    index = DonorIndex.build(spark.createDataFrame(pooled, DONORS), K, demand, block_rows=20)
+    requests = [(space, row, slot, as_list(points[row])) for space, row, slot in asked]
+    answered = index.search(spark.createDataFrame(requests, REQUESTS))
     expected = [(space, row, slot, brute_force(points[row], slot, donors[space]) or None) for space, row, slot in asked]
     assert rows_of(answered.select("space", "row", "slot", "neighbours.donor_id")) == expected
 
 
+def test_a_saved_index_is_exact_and_opens_only_the_blocks_that_it_visits(spark, store):
+    donors = np.random.default_rng(4).random((2_000, 3)) * [1_000, 5, 1]
+    table = spark.createDataFrame([(0, number, as_list(point)) for number, point in enumerate(donors)], DONORS)
+    DonorIndex.build(table, K, demand={}, block_rows=100).save(store)
+
+    def assert_exact(points):
+        asked = [(0, row, int(np.isnan(point).argmax()), as_list(point)) for row, point in enumerate(points)]
+        answered = DonorIndex.load(store).search(spark.createDataFrame(asked, REQUESTS))
+        expected = [(row, brute_force(points[row], slot, donors)) for _, row, slot, _ in asked]
+        assert rows_of(answered.select("row", "neighbours.donor_id")) == expected
+
+    assert_exact(np.where(np.eye(3)[np.arange(90) % 3], np.nan, donors[:90] + 0.1))
+    files = list(Path(store.path("donor_index")).rglob("*.parquet"))
+    remote = [file for file in files if min(pq.read_table(file)["point"].to_pylist())[0] > 150]
+    assert len(remote) > 0.7 * len(files)
+    for file in remote:
+        # Made up for the test: a file that is not Parquet.
+        file.write_text("not a table")
+    assert_exact(np.array([[40.0, 2.0, np.nan], [93.0, np.nan, 0.5]]))
+    assert_exact(np.empty((0, 3)))
+
+
 def test_approximate_donors_are_nearly_always_the_nearest(spark, large_dir):
     tables = {
         name: read_pandas(large_dir, f"{name}_listings").set_index("sale_id")[list(VEHICLE_FEATURES)].astype(float)
