@@ -1,35 +1,55 @@
-"""Gradient-boosted regression trees on MLlib, with gaps, categories, early stopping and importances."""
+"""Gradient boosting on squared error (Friedman 2001) that stops early and can be resumed.
 
+MLlib's own booster can neither go on from stored trees nor wait out a bad stretch, and gives its first tree full
+weight. So here each row's running prediction is kept in a stored table, starting from the mean, and MLlib grows
+each further tree on the residual. The table is brought up to date after every leg of a few trees, and a
+``FitJournal`` keeps the legs.
+
+A round depends only on the rows, the settings and its own number: samples are drawn by hash, and residuals are
+rounded to a grid on which their sums are exact in any order. A resumed fit thus equals an unbroken one.
+"""
+
+import hashlib
+import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import for_each
-from forecourt.functions.draws import DEFAULT_SEED
+from forecourt.functions.columns import double_literal, for_each
+from forecourt.functions.draws import DEFAULT_SEED, random_fraction, random_key
+from forecourt.operators.ensembles import FitJournal, LearningCurve, Tree, ensemble
 from forecourt.operators.schema import require_columns
 from forecourt.operators.vectors import FeatureLayout
-from forecourt.runtime import checkpoint_and_measure, in_parallel, task_count
+from forecourt.runtime import RollingCheckpoint, checkpoint, in_parallel, task_count
 from forecourt.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 VALIDATION = "is_validation"
 PREDICTION = "prediction"
 
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 1_500
 MAX_ROWS_PER_TASK = 1_000_000
 
-_VECTOR, _OUTPUT = "_vector", "_output"
+# A stop loses fewer than this many trees.
+ROUNDS_PER_LEG = 25
 
-WeightedTree = tuple[DecisionTreeRegressionModel, float]
+_VECTOR, _OUTPUT = "_vector", "_output"
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Settings of a fit on squared error. Those that MLlib lacks, such as a leaf penalty, are not accepted."""
+    """Settings of a fit. Those that MLlib's trees lack, such as a leaf penalty, are not accepted.
+
+    Each tree sees its own ``row_share`` of the rows and ``feature_share`` of the features.
+    """
 
     rounds: int
     learning_rate: float
@@ -38,75 +58,29 @@ class BoostingParams:
     row_share: float = 1.0
     feature_share: float = 1.0
     patience: int = 100
-    bins: int = 64
+    bins: int = 255
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        shares = self.learning_rate, self.row_share, self.feature_share
+        if min(self.rounds, self.patience) < 1 or not all(0 < share <= 1 for share in shares):
+            raise ValueError(f"rounds and patience must be at least 1, and rates and shares within (0, 1]: {self}")
+
     def within(self, budget: int | None) -> "BoostingParams":
         """The same settings with at most ``budget`` boosting rounds, or unchanged for None."""
         return self if budget is None else replace(self, rounds=min(self.rounds, budget))
 
-    def attempts(self) -> list[int]:
-        """Lengths that rise fourfold up to the budget, so that all but the last add only a third to its cost."""
-        lengths = [self.rounds]
-        while lengths[0] // 4 > self.patience:
-            lengths.insert(0, lengths[0] // 4)
-        return lengths
-
-    def booster(self) -> GBTRegressor:
-        """The boosting estimator.
-
-        MLlib gives the first tree full weight. The later ones fit twice the residual, so the step is
-        half the learning rate.
-        """
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=self.rounds,
-            stepSize=self.learning_rate / 2,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxDepth=self.tree_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            maxBins=self.bins,
-            seed=self.seed,
-        )
-
-
-@dataclass(frozen=True)
-class LearningCurve:
-    """The RMSE after each boosted tree, up to where the patience ran out.
-
-    ``validation_rmse`` is empty if no rows were held out.
-    """
-
-    fit_rmse: list[float]
-    validation_rmse: list[float]
-
-    @classmethod
-    def until_stopped(cls, fit_rmse: list[float], validation_rmse: list[float], patience: int) -> "LearningCurve":
-        """The curves cut at the first entry that lies ``patience`` entries after the best so far."""
-        best = 0
-        for position, error in enumerate(validation_rmse):
-            if error < validation_rmse[best]:
-                best = position
-            if position - best >= patience:
-                return cls(fit_rmse[: position + 1], validation_rmse[: position + 1])
-        return cls(fit_rmse, validation_rmse)
-
-    @property
-    def best_round(self) -> int:
-        """The number of trees, from 1, with the lowest validation error; without validation, all of them."""
-        return int(np.argmin(self.validation_rmse)) + 1 if self.validation_rmse else len(self.fit_rmse)
-
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees with all that is needed to apply and explain them.
+    """A ``base`` value plus fitted trees, with all that is needed to apply and explain them.
 
     ``importances`` gives each feature's share of the error that the splits removed, largest first.
     """
 
     layout: FeatureLayout
     params: BoostingParams
+    base: float
     trees: GBTRegressionModel
     curve: LearningCurve
     importances: dict[str, float]
@@ -120,24 +94,32 @@ class BoostedModel:
         id_column: str,
         params: BoostingParams,
         categories: Mapping[str, list[int]] | None = None,
+        progress: Store | None = None,
     ) -> "BoostedModel":
-        """Fit once. See ``TrainingSet`` for what the table must hold."""
-        return TrainingSet.of(labelled, features, target, id_column, categories).fit(params)
+        """Fit once. See ``TrainingSet`` for what the table must hold, and its ``fit`` for ``progress``."""
+        return TrainingSet.of(labelled, features, target, id_column, categories).fit(params, progress)
+
+    @property
+    def ran_out_of_patience(self) -> bool:
+        """Whether the fit ended because the validation error no longer fell, so that more rounds would not help."""
+        return self.curve.rounds_run - self.curve.best_round >= self.params.patience
 
     def predict(self, df: DataFrame, name: str = PREDICTION, floor: float | None = None) -> DataFrame:
         """Add the prediction, raised to ``floor`` if one is given. Works on streams too."""
         require_columns(df, self.layout.features, "the table to predict")
         trees = self.trees.copy().setFeaturesCol(_VECTOR).setPredictionCol(_OUTPUT)
-        prediction = F.col(_OUTPUT) if floor is None else F.greatest(_OUTPUT, F.lit(float(floor)))
+        total = self.base + F.col(_OUTPUT)
+        prediction = total if floor is None else F.greatest(total, F.lit(float(floor)))
         predicted = trees.transform(df.select("*", self.layout.vector(_VECTOR)))
         return predicted.withColumn(name, prediction).drop(_VECTOR, _OUTPUT)
 
     def save(self, store: Store, name: str = "model") -> None:
         """Store the trees and their description as one version."""
-        description = {"layout": asdict(self.layout), "params": asdict(self.params), "curve": asdict(self.curve)}
+        description = {part: asdict(getattr(self, part)) for part in ("layout", "params", "curve")}
+        description |= {"base": self.base, "importances": self.importances}
         with store.new_version(name) as path:
             self.trees.write().session(store.spark).save(f"{path}/trees")
-            Store(store.spark, path).write_record("description", description | {"importances": self.importances})
+            Store(store.spark, path).write_record("description", description)
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> "BoostedModel":
@@ -147,6 +129,7 @@ class BoostedModel:
         return cls(
             FeatureLayout(**description["layout"]),
             BoostingParams(**description["params"]),
+            description["base"],
             GBTRegressionModel.read().session(store.spark).load(f"{path}/trees"),
             LearningCurve(**description["curve"]),
             description["importances"],
@@ -155,12 +138,19 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled vectors in shared storage, ready for any number of fits."""
+    """Labelled vectors in shared storage, ready for any number of fits.
+
+    The mean and variance are those of the fitted labels. The ``digest`` changes with any id, feature, label or
+    holdout mark. All three go by single precision, since the last digits of aggregates vary from run to run.
+    """
 
     layout: FeatureLayout
     vectors: DataFrame
-    label_variance: float
+    n_fitted: int
     n_validation: int
+    label_mean: float
+    label_variance: float
+    digest: int
 
     @classmethod
     def of(
@@ -173,74 +163,154 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Prepare the rows that have a target. Those marked ``is_validation`` are held out.
 
-        To make fits repeatable the rows are laid out by id, since MLlib samples by position, and the
-        means that stand in for gaps are cut to single precision, since their last digits vary.
+        The rows are laid out by id, since MLlib takes the split points of a large table from a sample by position.
         """
+        require_columns(df, features, "the table to fit")
         labelled = df.dropna(subset=target)
-        figures = [F.count("*"), F.var_pop(target), *for_each("float(avg({0}))", features)]
-        n_rows, variance, *means = labelled.where(~F.col(VALIDATION)).agg(*figures).first()
+        figures = [F.count("*"), *for_each("any({0} IS NULL OR isnan({0}))", features)]
+        n_rows, *has_gaps = labelled.where(~F.col(VALIDATION)).agg(*figures).first()
         if not n_rows:
             raise ValueError(f"there are no rows with a {target} to fit")
-        stand_ins = {name: mean or 0.0 for name, mean in zip(features, means, strict=True)}
+        with_gaps = [name for name, has_gap in zip(features, has_gaps, strict=True) if has_gap]
         splittable = {name: values for name, values in (categories or {}).items() if len(values) < n_rows}
-        layout = FeatureLayout(list(features), stand_ins, splittable)
-        vectors, measured = checkpoint_and_measure(
-            labelled.repartition(task_count(df.sparkSession, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK), id_column)
-            .sortWithinPartitions(id_column)
-            .select(layout.vector("features"), F.col(target).cast("double").alias("label"), VALIDATION),
-            n_validation=F.count_if(VALIDATION),
+        layout = FeatureLayout(list(features), with_gaps, splittable)
+
+        n_tasks = task_count(df.sparkSession, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+        laid_out = labelled.repartition(n_tasks, id_column).sortWithinPartitions(id_column)
+        vectors = laid_out.select(
+            random_key(id_column, "boosting").alias("key"),
+            F.xxhash64(*for_each("coalesce(float({0}), float('NaN'))", [*features, target])).alias("checksum"),
+            layout.vector("features"),
+            F.col(target).cast("double").alias("label"),
+            VALIDATION,
         )
-        return cls(layout, vectors, variance, measured["n_validation"])
+        return cls._measured(layout, checkpoint(vectors))
+
+    @classmethod
+    def _measured(cls, layout: FeatureLayout, vectors: DataFrame) -> "TrainingSet":
+        figures = vectors.selectExpr(
+            f"count_if(NOT {VALIDATION})",
+            f"count_if({VALIDATION})",
+            f"float(avg(label) FILTER (WHERE NOT {VALIDATION}))",
+            f"float(var_pop(label) FILTER (WHERE NOT {VALIDATION}))",
+            f"bit_xor(xxhash64(key, checksum, {VALIDATION}))",
+        )
+        return cls(layout, vectors, *figures.first())
 
     def without_holdout(self) -> "TrainingSet":
         """The same rows, all of them to be fitted."""
-        variance = self.vectors.agg(F.var_pop("label")).first()[0]
-        return TrainingSet(self.layout, self.vectors.withColumn(VALIDATION, F.lit(False)), variance, 0)
+        return self._measured(self.layout, self.vectors.withColumn(VALIDATION, F.lit(False)))
 
-    def fit(self, params: BoostingParams) -> BoostedModel:
-        """Boost until the budget or the patience runs out, and keep the trees up to the best validation error.
+    def fit(self, params: BoostingParams, progress: Store | None = None) -> BoostedModel:
+        """Boost until the rounds or the patience run out, and keep the trees up to the best validation error.
 
-        MLlib can neither resume a fit nor wait out a bad stretch. So a long budget is approached in ever
-        longer attempts, the first of which to run out of patience ends the fit.
+        With ``progress``, the rounds are stored there under ``fits``, and none that is stored is fitted again.
+        That holds across a stop and for a later fit with more rounds or patience. Fits on other rows or with
+        other settings get folders of their own, so any number of them can share one store.
         """
-        for length in params.attempts() if self.n_validation else [params.rounds]:
-            boosted = params.within(length).booster().fit(self.vectors.where(~F.col(VALIDATION)))
-            trees = list(zip(boosted.trees, boosted.treeWeights, strict=True))
-            curve = LearningCurve.until_stopped(*self._errors(trees), params.patience)
-            if len(curve.fit_rmse) - curve.best_round >= params.patience:
-                break
+        booster, journal = _Booster(self, params), self._journal(params, progress) if progress else None
+        curve = journal.curve().until_stopped(params.rounds, params.patience) if journal else LearningCurve()
+        trees = journal.trees(curve.rounds_run) if journal else []
+        rows, unapplied = self.vectors.withColumn("running", F.lit(self.label_mean)), trees
+        with RollingCheckpoint() as running:
+            while n_due := curve.rounds_due(params.rounds, params.patience):
+                if unapplied:
+                    rows = running.store(booster.advanced(rows, unapplied))
+                unapplied = booster.grow(rows, len(trees) + 1, min(n_due, ROUNDS_PER_LEG))
+                errors = booster.errors(rows, unapplied)
+                if journal:
+                    journal.append(len(trees) + 1, booster.summed(unapplied), errors)
+                trees, curve = trees + unapplied, curve + errors
+                log.info("boosted %d rounds; the best is round %d", curve.rounds_run, curve.best_round)
 
         kept = trees[: curve.best_round]
-        ensemble = _ensemble(self.vectors.sparkSession, kept)
-        return BoostedModel(self.layout, params, ensemble, curve, self._importances(kept, curve.fit_rmse))
+        importances = self._importances(kept, curve.fit_rmse)
+        return BoostedModel(self.layout, params, self.label_mean, booster.summed(kept), curve, importances)
+
+    def _journal(self, params: BoostingParams, progress: Store) -> FitJournal:
+        """The journal is named after all that shapes a round, which the limits on their number do not."""
+        settings = {name: value for name, value in asdict(params).items() if name not in ("rounds", "patience")}
+        identity = json.dumps([asdict(self.layout), settings, self.n_fitted, self.digest], sort_keys=True)
+        return FitJournal(progress.folder(f"fits/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"))
 
-    def _errors(self, trees: list[WeightedTree]) -> list[list[float]]:
-        """The RMSE after each tree, on the fitted rows and on the held-out ones."""
-        ensemble = _ensemble(self.vectors.sparkSession, trees)
+    def _importances(self, trees: Sequence[Tree], fit_rmse: list[float]) -> dict[str, float]:
+        """Divide each tree's actual gain among its features. MLlib's own figure ignores how much a tree helped."""
+        gains = np.maximum(-np.diff([self.label_variance, *np.square(fit_rmse[: len(trees)])]), 0.0)
+        removed = dict.fromkeys(self.layout.features, 0.0)
+        for gain, tree in zip(gains.tolist(), trees, strict=True):
+            # The vector of a tree that was loaded ends at the last slot that the tree uses.
+            for (name, _), share in zip(self.layout.slots, tree.featureImportances.toArray().tolist(), strict=False):
+                removed[name] += gain * share
+        total = sum(removed.values()) or 1.0
+        return {name: removed[name] / total for name in sorted(removed, key=lambda name: (-removed[name], name))}
+
+
+@dataclass(frozen=True)
+class _Booster:
+    """The steps of one fit, on the vectors of a training set with their ``running`` prediction."""
+
+    training_set: TrainingSet
+    params: BoostingParams
+
+    def summed(self, trees: Sequence[Tree]) -> GBTRegressionModel:
+        """The shrunk sum of some trees."""
+        return ensemble(self.training_set.vectors.sparkSession, trees, self.params.learning_rate)
+
+    def advanced(self, rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+        """The rows with some more trees added to their running prediction."""
+        if not trees:
+            return rows
+        others = (name for name in rows.columns if name != "running")
+        return self.summed(trees).transform(rows).selectExpr(*others, "running + prediction AS running")
+
+    def grow(self, rows: DataFrame, first_round: int, n_rounds: int) -> list[Tree]:
+        """The trees of some consecutive rounds, each fitted to what all before it leave unexplained."""
+        params, fitted = self.params, rows.where(~F.col(VALIDATION))
+        learner = DecisionTreeRegressor(
+            maxDepth=params.tree_depth, minInstancesPerNode=params.min_leaf_rows, maxBins=params.bins, seed=params.seed
+        )
+        is_always_drawn, residual, trees = self._is_always_drawn(fitted), self._residual(), []
+        for number in range(first_round, first_round + n_rounds):
+            is_drawn = random_fraction("key", f"round {number}", params.seed) < params.row_share
+            sample = self.advanced(fitted.where(is_always_drawn | is_drawn), trees).select("features", residual)
+            trees.append(learner.fit(self._with_drawn_features(sample, number)))
+        return trees
+
+    def errors(self, rows: DataFrame, trees: Sequence[Tree]) -> LearningCurve:
+        """The RMSE after each of some further trees, without the last digits, which depend on the order of rows."""
+        summed, residuals = self.summed(trees), rows.withColumn("label", F.expr("label - running"))
 
         def errors_where(condition: Column) -> list[float]:
-            return list(map(math.sqrt, ensemble.evaluateEachIteration(self.vectors.where(condition), "squared")))
+            mean_squares = summed.evaluateEachIteration(residuals.where(condition), "squared")
+            return [float(f"{math.sqrt(mean_square):.10g}") for mean_square in mean_squares]
 
-        return in_parallel(
-            self.vectors.sparkSession,
+        fit_rmse, validation_rmse = in_parallel(
+            rows.sparkSession,
             lambda: errors_where(~F.col(VALIDATION)),
-            lambda: errors_where(F.col(VALIDATION)) if self.n_validation else [],
+            lambda: errors_where(F.col(VALIDATION)) if self.training_set.n_validation else [],
         )
-
-    def _importances(self, trees: list[WeightedTree], fit_rmse: list[float]) -> dict[str, float]:
-        """Divide each tree's actual gain among its features. MLlib's own figure ignores the tree weights."""
-        gains = np.maximum(-np.diff([self.label_variance, *np.square(fit_rmse[: len(trees)])]), 0.0)
-        totals = gains @ np.array([tree.featureImportances.toArray() for tree, _ in trees])
-        shares = zip(self.layout.features, (totals / (totals.sum() or 1.0)).tolist(), strict=True)
-        return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
-
-
-def _ensemble(spark: SparkSession, trees: list[WeightedTree]) -> GBTRegressionModel:
-    """The weighted sum of some trees as one model, through a public constructor that PySpark does not wrap."""
-    gateway = spark.sparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for position, (tree, weight) in enumerate(trees):
-        members[position], weights[position] = tree._java_obj, weight
-    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", members, weights))
+        return LearningCurve(fit_rmse, validation_rmse)
+
+    def _residual(self) -> Column:
+        """The residual in steps of a power of two, so coarse that even the sum of all squares fits a double exactly."""
+        _, magnitude = math.frexp(math.sqrt(self.training_set.n_fitted * self.training_set.label_variance))
+        step = double_literal(2.0 ** (magnitude - 25))
+        return F.expr(f"rint((label - running) / {step}) * {step} AS label")
+
+    def _is_always_drawn(self, fitted: DataFrame) -> Column:
+        """Marks a few rows to be in every sample, because MLlib refuses one with fewer rows than categories."""
+        if self.params.row_share == 1:
+            return F.lit(True)
+        n_rows = 1 + max(map(len, self.training_set.layout.categories.values()), default=0)
+        return F.col("key") <= fitted.select("key").orderBy("key").take(n_rows)[-1].key
+
+    def _with_drawn_features(self, sample: DataFrame, round_no: int) -> DataFrame:
+        """Blank the features that a round does without. All slots keep their places, so that trees can be summed."""
+        layout = self.training_set.layout
+        n_drawn = math.ceil(self.params.feature_share * len(layout.features))
+        if n_drawn == len(layout.features):
+            return sample
+        drawn = set(np.random.default_rng([self.params.seed, round_no]).permutation(layout.features)[:n_drawn])
+        mask = [float(name in drawn) for name, _ in layout.slots]
+        masked = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="masked").transform(sample)
+        return masked.select(F.col("masked").alias("features", metadata=layout.metadata), "label")

@@ -1,7 +1,8 @@
 """Turning feature columns into the vectors that MLlib's trees learn from."""
 
-from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
@@ -9,34 +10,47 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import double_literal, quoted
 
+BELOW_ALL, ABOVE_ALL = -1e300, 1e300
+
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """How rows become vectors. MLlib's trees take no gaps, so a missing number gets its ``stand_ins`` value.
+    """How rows become vectors.
+
+    MLlib's trees take no gaps, so a feature listed in ``with_gaps`` gets two slots: in one a gap lies below all
+    values, and in the other above. By its choice between them, each split learns which side the gaps belong on.
+    In any other feature a gap goes with the low values.
 
     A feature listed in ``categories`` is cut to an integer and split as an unordered category. Missing
     and unseen values share one further category.
     """
 
     features: list[str]
-    stand_ins: dict[str, float]
+    with_gaps: list[str] = field(default_factory=list)
     categories: dict[str, list[int]] = field(default_factory=dict)
 
+    @cached_property
+    def slots(self) -> list[tuple[str, float]]:
+        """For each entry of a vector, its feature and the number that stands in for a gap."""
+        doubled = (name for name in self.with_gaps if name not in self.categories)
+        return [*((name, BELOW_ALL) for name in self.features), *((name, ABOVE_ALL) for name in doubled)]
+
+    @property
+    def metadata(self) -> dict[str, Any]:
+        """The column metadata from which MLlib reads which entries are categories."""
+        nominal = [
+            {"idx": self.features.index(name), "name": name, "num_vals": len(values) + 1}
+            for name, values in self.categories.items()
+        ]
+        return {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(self.slots)}}
+
     def vector(self, column: str) -> Column:
-        """The feature vector, with the metadata from which MLlib reads which entries are categories."""
-        attributes = defaultdict(list)
-        for position, name in enumerate(self.features):
-            attribute = {"idx": position, "name": name}
-            if name in self.categories:
-                attributes["nominal"].append(attribute | {"num_vals": len(self.categories[name]) + 1})
-            else:
-                attributes["numeric"].append(attribute)
-        described = {"attrs": attributes, "num_attrs": len(self.features)}
-        values = F.expr(f"array({', '.join(map(self._value, self.features))})")
-        return array_to_vector(values).alias(column, metadata={"ml_attr": described})
-
-    def _value(self, name: str) -> str:
+        """The feature vector, under the name ``column``."""
+        values = F.expr(f"array({', '.join(self._value(*slot) for slot in self.slots)})")
+        return array_to_vector(values).alias(column, metadata=self.metadata)
+
+    def _value(self, name: str, stand_in: float) -> str:
         if name in self.categories:
             known = ", ".join(f"{value}L" for value in self.categories[name])
             return f"double(coalesce(array_position(array({known}), try_cast({quoted(name)} AS BIGINT)), 0))"
-        return f"coalesce(double({quoted(name)}), {double_literal(self.stand_ins[name])})"
+        return f"coalesce(nanvl(double({quoted(name)}), NULL), {double_literal(stand_in)})"

@@ -65,17 +65,28 @@ def fit_brand_statistics(train: DataFrame) -> GroupStatistics:
     return GroupStatistics.fit(train, "brand", BRAND_MEASURES)
 
 
-def to_featured(listings: DataFrame, brands: GroupStatistics) -> DataFrame:
-    """Add the date, calendar, ratio and brand features."""
+def require_raw_columns(listings: DataFrame) -> DataFrame:
+    """The listings as they are, unless they lack a raw column that features are made from."""
+    needed = (name for name in LISTING_SCHEMA.names if name not in (PRICE, *USELESS_COLUMNS))
+    require_columns(listings, needed, "the listing table")
+    return listings
+
+
+def with_row_features(listings: DataFrame) -> DataFrame:
+    """Add the date, calendar and ratio features, which depend on no other listing."""
     return (
         with_dates_split(listings)
         .transform(features.with_season_flags, "creat_month")
         .transform(features.with_quarters, {"reg_quarter": "reg_month", "creat_quarter": "creat_month"})
         .transform(features.with_smoothed_ratios, RATIOS)
-        .transform(brands.transform)
     )
 
 
+def to_featured(listings: DataFrame, brands: GroupStatistics) -> DataFrame:
+    """Add the date, calendar, ratio and brand features."""
+    return brands.transform(with_row_features(listings))
+
+
 def to_preprocessed(featured: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Drop the useless columns and encode the damage text, which leaves only numbers."""
     return vocabulary.transform(featured.drop(*USELESS_COLUMNS))
@@ -148,26 +159,12 @@ class Preparation:
 
     def preprocessed(self, listings: DataFrame) -> DataFrame:
         """Raw listings as numeric features, with power unclipped."""
-        needed = (name for name in LISTING_SCHEMA.names if name not in (PRICE, *USELESS_COLUMNS))
-        require_columns(listings, needed, "the listing table")
-        return to_preprocessed(to_featured(listings, self.brands), self.vocabulary)
+        return to_preprocessed(to_featured(require_raw_columns(listings), self.brands), self.vocabulary)
 
     def final(self, listings: DataFrame) -> DataFrame:
         """Raw listings as the features that most models are trained on."""
         return to_final(self.preprocessed(listings))
 
-    def save(self, store: Store, name: str = "preparation") -> None:
-        """Store both parts as one version."""
-        with store.new_version(name) as path:
-            folder = Store(store.spark, path)
-            in_parallel(store.spark, lambda: self.brands.save(folder), lambda: self.vocabulary.save(folder))
-
-    @classmethod
-    def load(cls, store: Store, name: str = "preparation") -> "Preparation":
-        """Restore a saved preparation."""
-        folder = Store(store.spark, store.path(name))
-        return cls(*in_parallel(store.spark, lambda: GroupStatistics.load(folder), lambda: Vocabulary.load(folder)))
-
 
 def read_preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both datasets, preprocessed straight from the raw tables."""

@@ -1,11 +1,10 @@
 """The steps that all price-model jobs share: hold out, fit, price, report and hand in."""
 
-import os
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import islice
+from itertools import islice, zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,42 +18,43 @@ from forecourt.operators.sampling import in_holdout
 from forecourt.operators.schema import nan_to_null
 from forecourt.plans.steps import stages
 from forecourt.plans.steps.outcomes import CheckFailed, Figures
-from forecourt.runtime import checkpoint, in_parallel
+from forecourt.runtime import checkpoint, in_parallel, small_table
 from forecourt.sources.delimited import read_csv, write_csv
 from forecourt.sources.store import Store
 
-# Jobs boost for the full length of their settings, or until the patience runs out. MLlib scans the data
-# once per tree level, so a trial run may want a ``budget`` of fewer trees. This variable sets one for all jobs.
-BUDGET_VARIABLE = "FORECOURT_BUDGET"
-
 BRISK = BoostingParams(rounds=1_000, learning_rate=0.05, min_leaf_rows=5, row_share=0.8, feature_share=0.8, patience=50)
 PATIENT = BoostingParams(rounds=5_000, learning_rate=0.02, min_leaf_rows=10, patience=100)
 THOROUGH = replace(PATIENT, rounds=8_000)
 
+# The budgets of a first draft, which jobs make unless told otherwise: 1.6 / learning_rate trees, after which
+# shrinkage holds back only 4% of the variance that trees can explain. A run with a larger budget continues it.
+BRISK_DRAFT = 32
+PATIENT_DRAFT = 80
+
 PRICED_COLUMNS = (DATASET, ID, PRICE, VALIDATION)
 REPORTED_FEATURES = 20
 
 
-def tree_budget(budget: int | None) -> int | None:
-    """The most trees that a job may grow: as its caller says, else as the environment says, else any number."""
-    return budget or int(os.environ.get(BUDGET_VARIABLE, 0)) or None
-
-
-def within_budget(params: BoostingParams, budget: int | None) -> BoostingParams:
-    """A job's settings, cut to its ``tree_budget``."""
-    return params.within(tree_budget(budget))
-
-
 def with_holdout(listings: DataFrame, target: str = PRICE) -> DataFrame:
     """Mark a fifth of the training listings that have a target. The mark is a hash, so it needs no copy."""
     return listings.withColumn(VALIDATION, is_train() & F.isnotnull(target) & in_holdout(ID))
 
 
 def fit_price_model(
-    listings: DataFrame, params: BoostingParams, categories: Mapping[str, list[int]] | None = None
+    store: Store, listings: DataFrame, params: BoostingParams, categories: Mapping[str, list[int]] | None = None
 ) -> BoostedModel:
-    """Fit the price on all features of listings that have a holdout."""
-    return BoostedModel.fit(listings, stages.model_features(listings), PRICE, ID, params, categories)
+    """Fit the price on all features of listings that have a holdout, going on from any rounds in ``store``."""
+    return BoostedModel.fit(listings, stages.model_features(listings), PRICE, ID, params, categories, store)
+
+
+def learning_curve(spark: SparkSession, model: BoostedModel) -> DataFrame:
+    """A row for each round that was fitted, with the errors after it and a mark on the one that was kept."""
+    errors = enumerate(zip_longest(model.curve.fit_rmse, model.curve.validation_rmse), start=1)
+    return small_table(
+        spark,
+        [(number, model.params.rounds, *rmse, number == model.curve.best_round) for number, rmse in errors],
+        "round_no bigint, round_budget bigint, fit_rmse double, validation_rmse double, is_best boolean",
+    )
 
 
 def price_and_publish(
@@ -120,7 +120,8 @@ def report_importances(store: Store, model: BoostedModel, watched: Sequence[str]
     ]
     findings = {
         "round_budget": model.params.rounds,
-        "n_rounds": len(model.curve.fit_rmse),
+        "n_rounds": model.curve.rounds_run,
+        "ended_by": "patience" if model.ran_out_of_patience else "budget",
         "best_round": model.curve.best_round,
         "most_important": ranking[:REPORTED_FEATURES],
         "watched": [entry for entry in ranking if entry["feature"] in watched],

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -55,6 +55,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class RollingCheckpoint:
+    """The changing table of a long loop, which takes the room of two versions however many there are.
+
+    Storing a version removes the one that this object stored before, and leaving its ``with`` block the last.
+    """
+
+    def __init__(self) -> None:
+        self._current: DataFrame | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Checkpoint the next version, which may be computed from the current one."""
+        stored = checkpoint(df)
+        self._release()
+        self._current = stored
+        return stored
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release()
+
+    def _release(self) -> None:
+        if self._current is not None:
+            spark, stored_rows = self._current.sparkSession, self._current._jdf.queryExecution().analyzed().rdd()
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(stored_rows.getCheckpointFile().get())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._current = None
+
+
 def as_parquet(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for a wide table: it is compressed, and later scans read only the columns they need."""
     path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"

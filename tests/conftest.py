@@ -2,10 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from forecourt.operators.lookup import BROADCAST_SETTING
-from forecourt.plans.steps.training import BUDGET_VARIABLE
-from forecourt.plans.tuning import TRIALS_VARIABLE
 from forecourt.runtime import CHECKPOINT_SETTING, session_builder
 from forecourt.sources.store import Store
 from tests.made_up import write_awkward_tables
@@ -39,15 +38,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", autouse=True)
-def short_fits():
-    """Full-length boosting and searching would take hours, so jobs get a budget unless a test gives its own."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setenv(BUDGET_VARIABLE, "10")
-        patch.setenv(TRIALS_VARIABLE, "4")
-        yield
-
-
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
     """A session in which no table counts as small, so that every join takes the way meant for large data."""
@@ -83,3 +73,16 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def grown_trees(monkeypatch):
+    """A list that gains an entry for every tree that is fitted."""
+    grown = []
+
+    def counting(learner, rows, fit=DecisionTreeRegressor.fit):
+        grown.append(learner)
+        return fit(learner, rows)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", counting)
+    return grown
