@@ -5,7 +5,6 @@ falling order of rejections per unit of cost (Hellerstein and Stonebraker 1993),
 sample. The order saves time and never changes which documents are kept.
 """
 
-import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,11 +13,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import random_fraction
 from forecourt.llm.rows import nest, unnest
-from forecourt.runtime import checkpoint_and_measure
 
 _SPACE = r"\x20\x09-\x0D"
 _WORD = f"[^{_SPACE}]+"
-_LEAST_SECONDS = 1e-3
+_LEAST_SECONDS = 1e-9
+_TIMED_PASSES = 3
 
 
 def _matches(pattern: str) -> Callable[[Column], Column]:
@@ -108,22 +107,19 @@ DEFAULT_RULES = (
 
 
 def profile_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 500) -> list[RuleProfile]:
-    """Time each rule on at most ``sample_rows`` random documents. The best rejections per second come first."""
+    """Time each rule on at most ``sample_rows`` random documents. The best rejections per second come first.
+
+    A rule is timed in the task, text by text, so that planning and scheduling do not count. Of several passes
+    over a text the fastest is taken, which leaves out warming up and pauses for garbage collection.
+    """
     drawn = docs.where(random_fraction("doc_id", "rule profile") < sample_rows / max(docs.count(), 1))
     texts = drawn.select(F.coalesce("text", F.lit("")).alias("text")).limit(sample_rows).repartition(4)
-    sample, measured = checkpoint_and_measure(texts, n_rows=F.count("*"))
-
-    def run(rejects: Column) -> tuple[int, float]:
-        verdicts = sample.select(rejects)
-        began = time.perf_counter()
-        return sum(bool(verdict) for (verdict,) in verdicts.collect()), time.perf_counter() - began
-
-    _, overhead = run(F.col("text") == "")
+    timings = texts.select(*map(_timed, rules)).collect()
     profiles = []
-    for rule in rules:
-        n_rejected, seconds = run(rule.rejects(*map(_measure, rule.measures)))
-        share = n_rejected / max(measured["n_rows"], 1)
-        profiles.append(RuleProfile(rule, share, max(seconds - overhead, _LEAST_SECONDS)))
+    for position, rule in enumerate(rules):
+        share = sum(bool(row[position].rejects) for row in timings) / max(len(timings), 1)
+        seconds = sum(row[position].nanoseconds for row in timings) / 1e9
+        profiles.append(RuleProfile(rule, share, max(seconds, _LEAST_SECONDS)))
     return sorted(profiles, key=lambda profile: (-profile.rejected_share / profile.seconds, profile.seconds))
 
 
@@ -159,5 +155,21 @@ def _cascade(rules: Sequence[Rule], known: dict[str, Column]) -> Column:
     return F.when(rule.rejects(*(known[name] for name in rule.measures)), rule.name).otherwise(_cascade(later, known))
 
 
+def _timed(rule: Rule) -> Column:
+    """The ``nanoseconds`` that a rule takes on a row's text in its fastest pass, and whether it ``rejects``."""
+
+    def clock(name: str) -> Column:
+        return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
+
+    def one_pass(text: Column) -> Column:
+        rejects = rule.rejects(*(MEASURES[name](text).cast("long") for name in rule.measures))
+        return F.struct(clock("began"), rejects.alias("rejects"), clock("ended"))
+
+    def elapsed(done: Column) -> Column:
+        return F.struct((done.ended - done.began).alias("nanoseconds"), done.rejects.alias("rejects"))
+
+    return F.array_min(F.transform(F.transform(F.array_repeat("text", _TIMED_PASSES), one_pass), elapsed))
+
+
 def _measure(name: str) -> Column:
     return MEASURES[name](F.col("text")).cast("long")

@@ -69,6 +69,16 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
     assert shares == {"too_short": 7 / 15, "repeated_phrases": 2 / 15, "never": 0}
 
 
+def test_of_two_rules_that_reject_alike_the_cheap_one_goes_first(spark):
+    rng = random.Random(4)
+    docs = documents(spark, [(number, prose(rng, 400)) for number in range(200)])
+    cheap, costly = (Rule(name, (name,), lambda count: count >= 0) for name in ("n_lines", "n_repeat_words"))
+    for given in ([cheap, costly], [costly, cheap]):
+        first, second = profile_rules(docs, given)
+        assert (first.rule, first.rejected_share, second.rejected_share) == (cheap, 1, 1)
+        assert 3 * first.seconds < second.seconds
+
+
 def test_a_rejected_document_never_reaches_later_rules(spark, monkeypatch):
     rules = [DEFAULT_RULES[0], Rule("unreachable", ("n_words",), lambda words: 1 / (words - 2) > 1)]
     monkeypatch.setattr(quality, "profile_rules", lambda _, given: [RuleProfile(rule, 1, 1) for rule in given])
