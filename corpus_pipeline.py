@@ -14,35 +14,38 @@ from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.jobs import read_documents
 from forecourt.llm.line_dedup import drop_frequent_lines
 from forecourt.llm.mixing import mix_sources, repetition_rates
-from forecourt.llm.packing import pack_documents
+from forecourt.llm.packing import interleave_sequences, pack_documents
 from forecourt.llm.quality import drop_low_quality
 from forecourt.llm.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects, as one does all null and empty texts."""
     return drop_low_quality(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents have, and bring ``n_chars`` up to date."""
+    """Drop the lines that ten or more documents have, and bring ``n_chars`` up to date. Every row stays."""
     cleaned = drop_frequent_lines(docs, min_docs=10)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*map(quoted, docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike, and all without words."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that evens out the sources. Copies of a document keep its id."""
+    """Draw one shuffled epoch that evens out the sources. Copies keep their document's id and text, even if null."""
     return mix_sources(docs, repetition_rates(docs, size=F.col("n_chars"))).select(*map(quoted, docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens, to be read by rising id.
+
+    ``sequence_id`` and ``offset`` identify a piece, also among copies. A null or empty text is one piece of one token.
+    """
+    return interleave_sequences(pack_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ which has at most ``capacity`` entries however large the corpus is. Each piece t
 length and its rank among the pieces of that length.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from forecourt.llm.kernels.bins import Placement, plan_bins
 from forecourt.llm.kernels.buffers import binary_column, offsets_of, spread, text_blocks
 from forecourt.llm.kernels.tokens import TokenEncoder
-from forecourt.llm.scratch import stored
+from forecourt.llm.scratch import stored, totals
 from forecourt.operators.lookup import Lookup
 from forecourt.runtime import collect_bounded, small_table
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _BLOCK_BYTES = 2 * 2**20
+_GOLDEN_SHARE = (math.sqrt(5) - 1) / 2
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, rank_in_task bigint"
 
 
@@ -69,6 +71,19 @@ def pack_documents(
     )
 
 
+def interleave_sequences(pieces: DataFrame) -> DataFrame:
+    """Number the sequences of ``pack_documents`` anew, so that any range of ids holds an even mix of all kinds.
+
+    Packing gives neighbouring ids to sequences with the same pattern of lengths. Multiplying the ids by the golden
+    share of their number, and wrapping around, permutes them and spreads every such stretch over the whole order.
+    """
+    n_sequences = totals(pieces, last=F.max("sequence_id"))["last"] + 1
+    stride = int(_GOLDEN_SHARE * n_sequences)
+    while math.gcd(stride, n_sequences) != 1:
+        stride += 1
+    return pieces.withColumn("sequence_id", F.expr(f"bigint(sequence_id * {stride}BD % {n_sequences})"))
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """A row per sequence of ``pack_documents``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -166,6 +166,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert n_sequences < 1.03 * sum(row.length for row in pieces) / 2048 + 1
 
 
+def test_the_later_stages_take_null_and_empty_texts_too(spark):
+    blank = [(number, (None, "")[number % 2], None, None, 1) for number in range(40)]
+    docs = documents(spark, blank, SCHEMA)
+    cleaned, unique, mixed, pieces = (stage(spark, docs, "unused").collect() for _, stage in corpus_pipeline.STAGES[1:])
+    assert bag(row[:2] for row in cleaned) == bag(row[:2] for row in unique) == bag(row[:2] for row in blank)
+    assert mixed and {row[:5] for row in mixed} <= set(blank)
+    assert bag((row.doc_id, row.length) for row in pieces) == bag((number, 1) for number in range(40))
+
+
 def test_an_empty_corpus_passes_through_the_pipeline_and_leaves_no_table_behind(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(table_path(tmp_path, "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from forecourt.llm.kernels.bins import plan_bins
 from forecourt.llm.kernels.tokens import TokenEncoder
-from forecourt.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents
+from forecourt.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, interleave_sequences, pack_documents
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -73,6 +73,14 @@ def test_every_token_is_packed_exactly_once(request, session):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in pieces)
 
 
+def test_interleaved_sequences_do_not_follow_their_lengths(spark):
+    by_length = spark.range(1_000).selectExpr("id AS sequence_id", "id AS length")
+    ids, lengths = np.array(sorted(interleave_sequences(by_length).collect())).T
+    assert ids.tolist() == list(range(1_000))
+    assert np.abs(lengths.reshape(20, 50).mean(axis=1) - 500).max() < 50
+    assert interleave_sequences(spark.range(10**12, 10**12 + 1).toDF("sequence_id")).first().sequence_id < 10**12
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).count() == 0
 
