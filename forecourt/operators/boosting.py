@@ -206,7 +206,7 @@ class TrainingSet:
 
         With ``progress``, the rounds are stored there under ``fits``, and none that is stored is fitted again.
         That holds across a stop and for a later fit with more rounds or patience. Fits on other rows or with
-        other settings get folders of their own, so any number of them can share one store.
+        other settings get folders of their own and can share a store, but equal fits must not run side by side.
         """
         booster, journal = _Booster(self, params), self._journal(params, progress) if progress else None
         curve = journal.curve().until_stopped(params.rounds, params.patience) if journal else LearningCurve()
