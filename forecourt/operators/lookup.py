@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from forecourt.functions.columns import named, quoted
-from forecourt.runtime import checkpoint, checkpoint_and_measure
+from forecourt.runtime import checkpoint, checkpoint_and_measure, is_plain_scan
 
 BROADCAST_SETTING = "spark.forecourt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -40,10 +40,19 @@ class Lookup:
         """The lookup of only some rows."""
         return replace(self, table=self.table.where(condition))
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add the table's columns to ``rows``. A null key matches only if the table lists it."""
+    def attach(self, rows: DataFrame, how: str = "left", may_be_skewed: bool = True) -> DataFrame:
+        """Add the table's columns to ``rows``. A null key matches only if the table lists it.
+
+        Against a large table, the keys of rows that ``may_be_skewed`` are counted first. Rows that take more than
+        a scan to compute are stored for that, so they are computed once however many lookups follow each other.
+        """
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
+        if may_be_skewed and not rows.isStreaming and not is_plain_scan(rows):
+            rows, measured = checkpoint_and_measure(rows, n_rows=F.count("*"))
+            may_be_skewed = measured["n_rows"] > JOIN_ROWS_PER_LANE
+        if not may_be_skewed:
+            return join_on(rows, self.table, self.keys, how)
         if rows.isStreaming:
             # Which keys of a stream are hot cannot be counted beforehand, so all of them get lanes.
             salted = rows.withColumn(LANE, F.pmod(F.hash(*rows.columns), F.lit(STREAM_LANES)))

@@ -4,8 +4,9 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, Self
 
@@ -18,7 +19,14 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 
+# The steps of a logical plan that handle each row by itself.
+_ROW_WISE = frozenset({"Filter", "Generate", "Project", "SubqueryAlias", "Union", "View"})
+
 _checkpoint_dir_lock = threading.Lock()
+_settings_lock = threading.Lock()
+
+# Per session and setting: the number of blocks that hold it, and its value before the first of them.
+_held_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 
 
 def session_builder(app_name: str = "forecourt") -> SparkSession.Builder:
@@ -34,6 +42,26 @@ def session_builder(app_name: str = "forecourt") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. Blocks in several threads may overlap, if they ask for the same value."""
+    with _settings_lock:
+        n_holders, before = _held_settings.get((spark, name)) or (0, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+        _held_settings[spark, name] = n_holders + 1, before
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            n_holders, before = _held_settings.pop((spark, name))
+            if n_holders > 1:
+                _held_settings[spark, name] = n_holders - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -85,11 +113,29 @@ class RollingCheckpoint:
             self._current = None
 
 
-def as_parquet(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for a wide table: it is compressed, and later scans read only the columns they need."""
-    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def as_parquet(df: DataFrame, **writer_options: str) -> DataFrame:
+    """Like ``checkpoint``, for a wide table: it is compressed, and later scans read only the columns they need.
+
+    The table gets a new folder, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
+    df.write.options(**writer_options).parquet(path)
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only reads stored rows and handles them one by one, so that computing it twice costs little."""
+    pending = [df._jdf.queryExecution().analyzed()]
+    while pending:
+        step = pending.pop()
+        inputs = step.children()
+        if inputs.nonEmpty() and step.nodeName() not in _ROW_WISE:
+            return False
+        pending.extend(inputs.apply(number) for number in range(inputs.size()))
+    return True
 
 
 def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

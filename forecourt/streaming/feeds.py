@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.operators.schema import nan_to_null
+from forecourt.runtime import temporary_setting
 from forecourt.sources.store import Store
 from forecourt.sources.tables import SCHEMAS, table_path
 
@@ -51,9 +52,10 @@ def keep_summary(aggregation: DataFrame, store: Store, name: str) -> DataFrame:
 
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
-    if store.spark.conf.get(STATE_STORE_SETTING, None) is None:
-        store.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    query = writer.option("checkpointLocation", f"{store.root}/progress/{name}").trigger(availableNow=True).start()
+    # A query copies the session's settings when it starts.
+    state_store = store.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    with temporary_setting(store.spark, STATE_STORE_SETTING, state_store):
+        query = writer.option("checkpointLocation", f"{store.root}/progress/{name}").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -3,8 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators import lookup
 from forecourt.operators.lookup import LANE, Lookup, join_on, spread_hot_keys, with_totals
 from forecourt.operators.ranking import number_rows, running, top_rows
+from forecourt.runtime import is_plain_scan
 from tests.support import in_order, rows_of
 
 
@@ -81,6 +83,30 @@ def test_lookup_is_broadcast_only_within_the_limit(request, capsys, session, is_
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+@pytest.mark.parametrize("rows_per_lane", [100, 1_000_000])
+def test_chained_large_lookups_compute_their_input_once(shuffling_spark, monkeypatch, rows_per_lane):
+    monkeypatch.setattr(lookup, "JOIN_ROWS_PER_LANE", rows_per_lane)
+    n_computed = shuffling_spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    rows = skewed_rows(shuffling_spark).mapInArrow(counting, "id bigint, key bigint")
+    for name in ("first", "second"):
+        rows = Lookup.of(shuffling_spark.range(2).selectExpr("id AS key", f"id AS {name}"), ["key"]).attach(rows)
+    assert rows_of(rows.groupBy("first", "second").count()) == [(None, None, 1_999), (0, 0, 1_000), (1, 1, 1)]
+    assert n_computed.value == 3_000
+    assert (LANE in rows._jdf.queryExecution().analyzed().toString()) == (rows_per_lane == 100)
+
+
+def test_only_row_wise_plans_count_as_plain_scans(spark):
+    rows = skewed_rows(spark)
+    assert is_plain_scan(rows.union(rows).where("id > 3").select(F.explode(F.array("id", "key"))))
+    assert not any(map(is_plain_scan, [rows.distinct(), rows.union(rows.limit(3)), rows.join(rows, "id").select("id")]))
+
+
 def test_lookup_counts_long_texts_towards_its_size(spark):
     assert Lookup.of(spark.range(10).selectExpr("id", "repeat('x', 5000) AS note"), ["id"]).n_bytes > 50_000
 
