@@ -6,7 +6,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.functions.columns import named
-from forecourt.runtime import shared_dir
+from forecourt.runtime import as_parquet, shared_dir, temporary_setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
@@ -21,8 +21,9 @@ _WRITER_OPTIONS = {
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table that stays in the shared folder."""
-    return Scratch(df.sparkSession).table(df)
+    """Compute ``df`` once into a table that stays in the shared folder until the application ends."""
+    with temporary_setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return as_parquet(df, **_WRITER_OPTIONS)
 
 
 class Scratch:
@@ -36,12 +37,8 @@ class Scratch:
     def table(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back. The shuffle files that led to it are released at once."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with temporary_setting(self.spark, _SHUFFLE_CLEANUP, "true"):
             df.write.options(**_WRITER_OPTIONS).parquet(path)
-        finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def bucketed_table(self, df: DataFrame, key: str) -> DataFrame:
