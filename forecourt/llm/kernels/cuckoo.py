@@ -1,8 +1,10 @@
 """A cuckoo filter (Fan et al. 2014) that inserts, removes and looks up whole arrays of keys."""
 
+from collections.abc import Mapping
+
 import numpy as np
 
-from forecourt.llm.kernels.buffers import scramble
+from forecourt.llm.kernels.buffers import offsets_of, scramble
 
 _SLOTS = 4
 _EMPTY = 0
@@ -32,13 +34,11 @@ class CuckooFilter:
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         """False for the keys that are certainly absent."""
-        prints, bucket = self._locate(keys)
-        slots = np.hstack([self._buckets[bucket], self._buckets[self._other(bucket, prints)]])
-        return (slots == prints[:, None]).any(axis=1)
+        return _may_contain(self._buckets, 0, len(self._buckets), keys)
 
     def insert(self, keys: np.ndarray) -> bool:
         """Add keys. False means that the filter overflowed and has to be built anew."""
-        prints, bucket = self._locate(keys)
+        prints, bucket = _locate(keys, len(self._buckets))
         victims = np.random.default_rng(0)
         for _ in range(_MOST_ROUNDS):
             if not len(prints):
@@ -48,18 +48,47 @@ class CuckooFilter:
             slot = np.where(is_free.any(axis=1), is_free.argmax(axis=1), victims.integers(_SLOTS, size=len(visited)))
             self._buckets[visited, slot], prints[movers] = prints[movers], self._buckets[visited, slot]
             prints, bucket = prints[prints != _EMPTY], bucket[prints != _EMPTY]
-            bucket = self._other(bucket, prints)
+            bucket = _other(bucket, prints, len(self._buckets))
         return False
 
     def remove(self, keys: np.ndarray) -> None:
         """Take out keys that were inserted before."""
-        prints, bucket = self._locate(keys)
-        for fingerprint, *pair in zip(prints, bucket, self._other(bucket, prints), strict=True):
+        prints, bucket = _locate(keys, len(self._buckets))
+        for fingerprint, *pair in zip(prints, bucket, _other(bucket, prints, len(self._buckets)), strict=True):
             side, slot = np.argwhere(self._buckets[pair] == fingerprint)[0]
             self._buckets[pair[side], slot] = _EMPTY
 
-    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.maximum(keys.astype(np.uint16), 1), (keys >> 16) % len(self._buckets)
 
-    def _other(self, bucket: np.ndarray, prints: np.ndarray) -> np.ndarray:
-        return (bucket ^ scramble(prints.astype(np.uint64)).view(np.int64)) % len(self._buckets)
+class FilterBank:
+    """The filters of many shards in one array, so that keys of any shards are looked up in one step."""
+
+    def __init__(self, slots_by_shard: Mapping[int, bytes]) -> None:
+        shards = sorted(slots_by_shard)
+        # The last filter is empty, and answers for the shards that have none.
+        filters = [*(slots_by_shard[shard] for shard in shards), bytes(2 * _SLOTS)]
+        self._shards = np.array([*shards, np.iinfo(np.int64).max])
+        self._buckets = np.frombuffer(b"".join(filters), np.uint16).reshape(-1, _SLOTS)
+        self._bounds = offsets_of(np.array([len(slots) // (2 * _SLOTS) for slots in filters]))
+
+    def may_contain(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """False for the keys that are certainly absent from their shard."""
+        place = self._shards.searchsorted(shards)
+        place[self._shards[place] != shards] = len(self._shards) - 1
+        first = self._bounds[place]
+        return _may_contain(self._buckets, first, self._bounds[place + 1] - first, keys)
+
+
+def _may_contain(
+    buckets: np.ndarray, first: int | np.ndarray, n_buckets: int | np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    prints, bucket = _locate(keys, n_buckets)
+    slots = np.hstack([buckets[first + bucket], buckets[first + _other(bucket, prints, n_buckets)]])
+    return (slots == prints[:, None]).any(axis=1)
+
+
+def _locate(keys: np.ndarray, n_buckets: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.maximum(keys.astype(np.uint16), 1), (keys >> 16) % n_buckets
+
+
+def _other(bucket: np.ndarray, prints: np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
+    return (bucket ^ scramble(prints.astype(np.uint64)).view(np.int64)) % n_buckets

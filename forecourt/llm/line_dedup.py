@@ -6,10 +6,13 @@ key: when documents are deleted and a line falls below the threshold, it is kept
 
 The counts are kept as layers of signed changes, so an update writes only the lines that it touches. Layers of
 similar size are merged, which leaves logarithmically many.
+
+The filters take a few bytes per frequent line. While they fit the broadcast limit, cleaning probes them as it reads
+the texts, and rare lines never leave their task. Beyond it, the lines are shuffled to the filters.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -21,11 +24,11 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.kernels.buffers import spread, text_blocks
-from forecourt.llm.kernels.cuckoo import CuckooFilter
+from forecourt.llm.kernels.cuckoo import CuckooFilter, FilterBank
 from forecourt.llm.rows import nest, unnest
-from forecourt.llm.scratch import Scratch, stored
+from forecourt.llm.scratch import Scratch, stored, totals
 from forecourt.operators.datasets import union_all
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, total_bytes
 from forecourt.runtime import small_table
 from forecourt.sources.store import Store
 
@@ -38,6 +41,9 @@ _COUNTS = "high bigint, low bigint, n_docs bigint"
 _FILTERS = "shard bigint, slots binary"
 _LINES = "doc_id bigint, checksum bigint, line bigint, high bigint, low bigint, is_first_in_text boolean"
 
+# Given the two halves of some digests, says which of them to keep.
+_Sieve = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Layer(NamedTuple):
     """A row for each line whose count some updates changed, and the folder that it was loaded from, if any."""
@@ -99,8 +105,12 @@ class LineIndex:
         null or repeated. Other columns are passed on unless a result replaces them; no rows give no rows.
         """
         with Scratch(docs.sparkSession) as scratch:
-            lines = scratch.table(_digest_lines(docs))
-            frequent = self._frequent_among(lines).attach(lines, "left_semi")
+            sieve = self._sieve()
+            lines = scratch.table(_digest_lines(docs, sieve))
+            probable = lines.select(*_DIGEST).distinct()
+            if not sieve:
+                probable = self._by_shard(probable).applyInArrow(_probe, "high bigint, low bigint")
+            frequent = self._confirmed(probable).attach(lines, "left_semi")
             drops = Lookup.of(frequent.groupBy(*_IDENTITY).agg(F.collect_set("line").alias("dropped")), _IDENTITY)
         judged = drops.attach(nest(docs, **_identity()))
         judged = judged.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
@@ -157,10 +167,18 @@ class LineIndex:
         intact = replace(self, filters=self.filters.where("slots IS NOT NULL"))
         return replace(self, filters=stored(intact._by_shard(frequent).applyInArrow(_add_keys, _FILTERS)))
 
-    def _frequent_among(self, lines: DataFrame) -> Lookup:
-        """Probe the filters, and confirm what they let through in the exact counts."""
-        probable = self._by_shard(lines.select(*_DIGEST).distinct()).applyInArrow(_probe, "high bigint, low bigint")
-        counts = _summed(Lookup.of(probable, _DIGEST).attach(_changes_in(self.layers), "left_semi"))
+    def _sieve(self) -> _Sieve | None:
+        """A probe of all filters that can travel with a task, or None if they are too large to broadcast."""
+        n_bytes = totals(self.filters, n=total_bytes(self.filters))["n"]
+        if not Lookup(self.filters, ["shard"], n_bytes).is_small:
+            return None
+        bank, n_shards = FilterBank(dict(self.filters.collect())), self.n_shards
+        return lambda high, low: bank.may_contain(high % n_shards, low)
+
+    def _confirmed(self, probable: DataFrame) -> Lookup:
+        """Of the digests that the filters let through, those that are frequent by the exact counts."""
+        changes = _changes_in(self.layers)
+        counts = _summed(Lookup.of(probable, _DIGEST).attach(changes, "left_semi", may_be_skewed=False))
         return Lookup.of(counts.where(F.col("n_docs") >= self.min_docs).select(*_DIGEST), _DIGEST)
 
     def _sharded(self, digests: DataFrame) -> DataFrame:
@@ -196,7 +214,7 @@ def _identity() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "checksum": F.xxhash64("text")}
 
 
-def _digest_lines(docs: DataFrame) -> DataFrame:
+def _digest_lines(docs: DataFrame, sieve: _Sieve | None = None) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches, _BLOCK_BYTES):
             lines = pc.split_pattern(rows["text"].combine_chunks().fill_null(""), "\n")
@@ -205,6 +223,9 @@ def _digest_lines(docs: DataFrame) -> DataFrame:
             row, line = (column[has_key] for column in spread(pc.list_value_length(lines).to_numpy()))
             digests = b"".join(map(xxhash.xxh3_128_digest, keys.filter(has_key).to_numpy(zero_copy_only=False)))
             high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            if sieve:
+                passes = sieve(high, low)
+                row, line, high, low = row[passes], line[passes], high[passes], low[passes]
             _, firsts = np.unique(np.column_stack([row, high, low]), axis=0, return_index=True)
             columns = [*rows.select(_IDENTITY).take(row).columns, line, high, low, np.isin(np.arange(len(row)), firsts)]
             yield from pa.table(columns, [*_IDENTITY, "line", *_DIGEST, "is_first_in_text"]).to_batches()

@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from forecourt.llm.kernels.cuckoo import CuckooFilter
+from forecourt.llm.kernels.cuckoo import CuckooFilter, FilterBank
 from forecourt.llm.line_dedup import LineIndex, drop_frequent_lines
+from forecourt.llm.scratch import Scratch
 from tests.llm.corpus import bag, documents, lower, odd_rows, prose
 
 
@@ -81,6 +82,19 @@ def test_exact_counts_overrule_a_filter_that_is_wrong(spark):
     assert [row.text for row in stricter.clean(docs).collect()] == ["same", "same"]
 
 
+def test_rare_lines_never_leave_the_task_that_reads_them(spark, monkeypatch):
+    docs = documents(spark, [(number, f"head {number}\nfooter\ntail {number}") for number in range(100)])
+    index, n_stored = LineIndex.of(docs), []
+
+    def counting(scratch, df, table=Scratch.table):
+        n_stored.append((stored := table(scratch, df)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    assert {row.n_dropped for row in index.clean(docs).collect()} == {1}
+    assert n_stored == [100]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n \n")]])
 def test_tables_without_any_key(spark, rows):
     assert results(drop_frequent_lines(documents(spark, rows), 1)) == bag(by_counting(rows, rows, 1))
@@ -96,3 +110,14 @@ def test_the_cuckoo_filter_forgets_only_what_is_removed():
     assert cuckoo.may_contain(kept).all()
     assert cuckoo.may_contain(np.append(removed, strangers)).mean() < 0.001
     assert not cuckoo.insert(np.append(removed, strangers))
+
+
+def test_a_bank_answers_as_its_filters_do():
+    keys = np.random.default_rng(2).integers(-(2**63), 2**63, 50_000)
+    filters = {1: CuckooFilter.holding(keys[:3]), 4: CuckooFilter.holding(keys[3:9_000])}
+    bank = FilterBank({shard: cuckoo.to_bytes() for shard, cuckoo in filters.items()})
+    shards, expected = np.arange(len(keys)) % 6, np.zeros(len(keys), bool)
+    for shard, cuckoo in filters.items():
+        expected |= (shards == shard) & cuckoo.may_contain(keys)
+    assert expected.any() and (bank.may_contain(shards, keys) == expected).all()
+    assert not FilterBank({}).may_contain(shards, keys).any()
