@@ -1,33 +1,44 @@
 """Approximate nearest neighbours by inner product, with a navigable small-world graph in every shard.
 
-Vectors are dealt to shards by a hash of their id, so a crowd of similar vectors is spread like any others.
-Queries go in blocks to every shard, and the shards' best results are merged.
+Vectors go to the cell of their nearest centre, and a cell that is too full, as that of a crowd of near copies is,
+is dealt to several shards by hash. A query visits only the shards of its best cells, and their results are merged.
+A shard is sent once to each block of the queries that visit it.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.llm.kernels.buffers import offsets_of, run_heads, spread
+from forecourt.llm.kernels.cells import Cells
 from forecourt.llm.kernels.hnsw import Graph
-from forecourt.llm.scratch import stored, totals
+from forecourt.llm.scratch import Scratch, stored, totals
+from forecourt.operators.lookup import Lookup
 from forecourt.operators.ranking import top_rows
+from forecourt.runtime import checkpoint
 
-MIN_SHARDS = 4
+MIN_CELLS = 4
+MAX_CELLS = 4_096
+COVERED_NEIGHBOURS = 20
 
+_CELL = ["width", "cell"]
+_ROUTED = "vec_id bigint, vector array<double>, width int, cells array<int>"
 _SHARDS = (
-    "shard bigint, width int, degree int, vectors array<double>, layer_sizes array<bigint>, neighbours array<int>, "
-    "n_copies array<bigint>, ids array<bigint>"
+    "width int, cell int, shard bigint, degree int, n_probes int, n_ids int, centre array<float>, "
+    "vectors array<double>, layer_sizes array<bigint>, neighbours array<int>, n_copies array<bigint>, ids array<bigint>"
 )
 _RESCORED_AT_ONCE = 2**21
 
+# Given vectors of one width, returns the number of cells that each goes to, and all those cells in a row.
+_Route = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 # Given query vectors and a shard, yields arrays of query rows, nodes and scores. A query's finds come together.
 _Finder = Callable[[np.ndarray, pa.Table], Iterator[tuple[np.ndarray, ...]]]
 
@@ -44,44 +55,73 @@ class VectorIndex:
     shards: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, degree: int = 16, beam: int = 80, shard_values: int = 2**21) -> "VectorIndex":
-        """Index every row. A shard holds about ``shard_values`` components, and insertion searches ``beam`` wide."""
-        if not 2 <= degree <= beam:
-            raise ValueError("degree must be at least 2 and at most beam")
+    def build(
+        cls,
+        vectors: DataFrame,
+        degree: int = 16,
+        beam: int = 80,
+        shard_values: int = 2**21,
+        sample_values: int = 2**21,
+        coverage: float = 0.995,
+    ) -> "VectorIndex":
+        """Index every row. A shard holds up to about ``shard_values`` components, and insertion searches ``beam`` wide.
+
+        The cells are fitted on a hash sample of about ``sample_values`` components, at most one for 16 of its rows.
+        The sample also tells how many cells a query must visit to reach a share ``coverage`` of its 20 neighbours.
+        """
+        if not 2 <= degree <= beam or not 0 < coverage <= 1:
+            raise ValueError("degree must be at least 2 and at most beam, and coverage above 0 and at most 1")
         usable = _usable(vectors)
-        n_shards = max(MIN_SHARDS, _n_parts(usable, shard_values))
-        sharded = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_shards))).distinct()
-        shards = _spread_groups(sharded, n_shards, "shard", "width")
-        return cls(stored(shards.applyInArrow(lambda rows: _build_shard(rows, degree, beam), _SHARDS)))
-
-    def search(self, queries: DataFrame, k: int, beam: int = 200, block_values: int = 2**19) -> DataFrame:
+        cells = _fit_cells(usable, shard_values, sample_values, coverage)
+        routes = {width: partial(_to_homes, fitted) for width, fitted in cells.items()}
+        with Scratch(vectors.sparkSession) as scratch:
+            placed = scratch.table(_per_cell(_routed(usable.distinct(), routes)))
+            parts = Lookup.of(_parts_per_cell(placed, shard_values), _CELL)
+            sharded = parts.attach(placed).withColumn("shard", _own_part())
+            shards = _spread_groups(sharded, totals(parts.table, n=F.sum("n_parts"))["n"], *_CELL, "shard")
+            return cls(stored(shards.applyInArrow(lambda rows: _build_shard(rows, cells, degree, beam), _SHARDS)))
+
+    def search(
+        self, queries: DataFrame, k: int, beam: int = 200, block_values: int = 2**19, n_probes: int | None = None
+    ) -> DataFrame:
         """Each query's ``k`` best finds other than its own id: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        Scores are exact, in double precision, and ties go to the lesser id. A wider ``beam`` misses fewer.
+        Scores are exact, in double precision, and ties go to the lesser id. A wider ``beam`` misses fewer, and so do
+        more ``n_probes`` than ``build`` chose. A query's cells hold at least ``beam`` ids, if the index has as many.
         A shard of up to twice ``degree`` vectors has shed no link, so a query with so few candidates misses none.
         An empty index or no queries give no rows.
         """
-        return self._merge_finds(queries, k, partial(_walk_graph, k, max(beam, k + 1)), block_values)
+        beam = max(beam, k + 1)
+        return self._merge_finds(self.visits(queries, beam, n_probes), k, partial(_walk_graph, k, beam), block_values)
 
     def exact_search(self, queries: DataFrame, k: int, block_values: int = 2**19) -> DataFrame:
         """What ``search`` would give if it missed nothing. Every query is compared with every row."""
-        return self._merge_finds(queries, k, partial(_compare_all, k), block_values)
+        return self._merge_finds(self.visits(queries, n_probes=MAX_CELLS), k, partial(_compare_all, k), block_values)
 
-    def recall(self, queries: DataFrame, k: int, beam: int = 200) -> float:
-        """The share of the true neighbours that ``search`` finds, or 1 if there are none. For choosing a ``beam``."""
-        found = self.search(queries, k, beam).selectExpr("query_id", "vec_id", "true AS is_found")
+    def recall(self, queries: DataFrame, k: int, beam: int = 200, n_probes: int | None = None) -> float:
+        """The share of the true neighbours that ``search`` finds, or 1 if there are none. For choosing its settings."""
+        found = self.search(queries, k, beam, n_probes=n_probes).selectExpr("query_id", "vec_id", "true AS is_found")
         truth = self.exact_search(queries, k).join(found, ["query_id", "vec_id"], "left")
         counts = totals(truth, wanted=F.count("*"), found=F.count("is_found"))
         return counts["found"] / counts["wanted"] if counts["wanted"] else 1.0
 
-    def _merge_finds(self, queries: DataFrame, k: int, finder: _Finder, block_values: int) -> DataFrame:
-        usable = _usable(queries)
-        n_blocks, n_shards = _n_parts(usable, block_values), totals(self.shards, last=F.max("shard"))["last"] + 1
-        asked = usable.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks))).distinct()
-        asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1))))
-        offered = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1))))
-        keys = "shard", "width", "block"
-        asked, offered = (_spread_groups(side, n_shards * n_blocks, *keys) for side in (asked, offered))
+    def visits(self, queries: DataFrame, least_rows: int = 0, n_probes: int | None = None) -> DataFrame:
+        """A row for each query and ``cell`` that it visits, which is what a search costs."""
+        fitted = self.shards.where("size(centre) > 0").groupBy(*_CELL, "n_probes", F.col("centre").alias("vector"))
+        listed = fitted.agg(F.sum("n_ids").alias("n_ids")).toArrow().sort_by("cell")
+        routes = {}
+        for width, rows in _by_width(listed):
+            cells = Cells(_matrix(rows), n_probes or rows["n_probes"][0].as_py())
+            routes[width] = partial(_to_best, cells, rows["cell"].to_numpy(), rows["n_ids"].to_numpy(), least_rows)
+        return _per_cell(checkpoint(_routed(_usable(queries).distinct(), routes)))
+
+    def _merge_finds(self, visits: DataFrame, k: int, finder: _Finder, block_values: int) -> DataFrame:
+        n_shards = self.shards.groupBy(*_CELL).agg((F.max("shard") + 1).alias("n_shards"))
+        grid = Lookup.of(_parts_per_cell(visits, block_values).join(n_shards, _CELL), _CELL)
+        asked = grid.attach(visits, "inner").withColumn("block", _own_part()).withColumn("shard", _each_of("n_shards"))
+        offered = grid.attach(self.shards, "inner").withColumn("block", _each_of("n_parts"))
+        keys, n_groups = [*_CELL, "shard", "block"], totals(grid.table, n=F.expr("sum(n_parts * n_shards)"))["n"]
+        asked, offered = (_spread_groups(side.drop("n_parts", "n_shards"), n_groups, *keys) for side in (asked, offered))
         search = partial(_search_shard, k, finder)
         finds = asked.cogroup(offered).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         merged = finds.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -95,14 +135,75 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_sound).withColumn("width", F.size("vector"))
 
 
-def _n_parts(usable: DataFrame, values_per_part: int) -> int:
-    """A short vector counts as 32 values, for what else a row costs."""
-    return max(1, math.ceil(totals(usable, n=F.sum(F.greatest("width", F.lit(32))))["n"] / values_per_part))
+def _n_values() -> Column:
+    """An aggregate of the components of all rows. A short vector counts as 32, for what else a row costs."""
+    return F.sum(F.greatest("width", F.lit(32)))
+
+
+def _fit_cells(usable: DataFrame, shard_values: int, sample_values: int, coverage: float) -> dict[int, Cells]:
+    """Cells for each width in the sample. They are meant to be half a shard, so that few need a second one."""
+    n_values = totals(usable, n=_n_values())["n"]
+    stride = max(1, math.ceil(n_values / sample_values))
+    sample = usable.where(F.pmod(F.xxhash64("vector", "vec_id"), F.lit(stride)) == 0).distinct().toArrow()
+    k, cells = max(2, math.ceil(COVERED_NEIGHBOURS / stride)), {}
+    for width, rows in _by_width(sample):
+        n_cells = math.ceil(2 * n_values / shard_values * rows.num_rows / sample.num_rows)
+        cells[width] = Cells.fit(_matrix(rows), min(max(MIN_CELLS, n_cells), MAX_CELLS), k, coverage)
+    return cells
+
+
+def _to_homes(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.ones(len(vectors), int), cells.homes(vectors)
+
+
+def _to_best(
+    cells: Cells, numbers: np.ndarray, sizes: np.ndarray, least_rows: int, queries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    counts, visited = cells.visits(queries, sizes, least_rows)
+    return counts, numbers[visited]
+
+
+def _to_only_cell(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.ones(len(vectors), int), np.zeros(len(vectors), int)
+
+
+def _routed(usable: DataFrame, routes: Mapping[int, _Route]) -> DataFrame:
+    """Add each row's ``cells``. A width so rare that the sample missed it has a single one."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, rows in _by_width(pa.table(batch)):
+                counts, cells = routes.get(width, _to_only_cell)(_matrix(rows))
+                listed = pa.ListArray.from_arrays(offsets_of(counts), cells.astype(np.int32))
+                yield from rows.append_column("cells", listed).to_batches()
+
+    return usable.mapInArrow(route, _ROUTED)
+
+
+def _per_cell(routed: DataFrame) -> DataFrame:
+    return routed.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _parts_per_cell(rows: DataFrame, values_per_part: int) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(F.ceil(_n_values() / values_per_part).alias("n_parts"))
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.col("n_parts"))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
 def _spread_groups(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     """Few bytes lead to much work here, so the partitions are fixed and Spark does not merge them."""
-    return rows.repartition(4 * n_groups, *keys).groupBy(*keys)
+    return rows.repartition(max(1, 4 * n_groups), *keys).groupBy(*keys)
+
+
+def _by_width(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for width in pc.unique(rows["width"]).to_pylist():
+        yield width, rows.filter(pc.equal(rows["width"], width))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -114,21 +215,27 @@ def _for_walking(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
+def _build_shard(rows: pa.Table, cells: Mapping[int, Cells], degree: int, beam: int) -> pa.Table:
     """Equal vectors become one node, lest they fill each other's neighbour lists and cut the graph."""
     vectors, distinct_index = np.unique(_matrix(rows), axis=0, return_inverse=True)
     order = np.random.default_rng(0).permutation(len(vectors))
     vectors, node, ids = vectors[order], np.argsort(order)[distinct_index], rows["vec_id"].to_numpy()
     graph = Graph.build(_for_walking(vectors), degree, beam)
+    fitted = cells.get(rows["width"][0].as_py())
+    numbers = {"degree": degree, "n_probes": fitted.n_probes if fitted else 1, "n_ids": len(np.unique(ids))}
     arrays = {
+        "centre": fitted.centres[rows["cell"][0].as_py()] if fitted else np.empty(0, np.float32),
         "vectors": vectors.ravel(),
         "layer_sizes": graph.layer_sizes,
         "neighbours": graph.neighbours,
         "n_copies": np.bincount(node),
         "ids": ids[np.lexsort([ids, node])],
     }
-    keys = {"shard": rows["shard"][:1], "width": rows["width"][:1], "degree": pa.array([degree], pa.int32())}
-    return pa.table(keys | {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    return pa.table(
+        {name: rows[name][:1] for name in (*_CELL, "shard")}
+        | {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
+        | {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    )
 
 
 def _array(shard: pa.Table, name: str) -> np.ndarray:

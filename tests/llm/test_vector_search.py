@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm.kernels.cells import Cells
 from forecourt.llm.kernels.hnsw import Graph
 from forecourt.llm.vector_search import VectorIndex
 from tests.llm.corpus import documents
@@ -35,6 +36,50 @@ def test_recall_against_brute_force(spark, shape):
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def topics(n_topics, rows_per_topic=100):
+    rng = np.random.default_rng(n_topics)
+    centres = rng.normal(size=(n_topics, 32)).repeat(rows_per_topic, axis=0)
+    vectors = rng.permutation(centres + 0.2 * rng.normal(size=centres.shape))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("n_topics", [12, 60])
+def test_queries_among_clustered_vectors_visit_few_cells_at_any_size(spark, n_topics):
+    vectors = topics(n_topics)
+    table = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index = VectorIndex.build(table, shard_values=600 * 32, sample_values=2_000 * 32)
+    queries, query_ids = table.where("vec_id % 20 = 0"), range(0, len(vectors), 20)
+    assert index.shards.agg(F.sum("n_ids"), F.count_distinct("cell")).first() == (len(vectors), n_topics // 3)
+    assert index.visits(queries, least_rows=50).join(index.shards, "cell").count() <= 2 * len(query_ids)
+
+    wanted = {(query, other) for query in query_ids for other in exact_neighbours(vectors, query, 20)}
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, 20, beam=50).collect()}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.98 * len(wanted)
+
+
+def test_probes_follow_the_shape_of_the_data():
+    even = np.random.default_rng(2).normal(size=(4_000, 32))
+    assert Cells.fit(topics(40), 16, k=20, coverage=0.995).n_probes <= 2
+    assert Cells.fit(even, 16, k=20, coverage=0.5).n_probes < 8 < Cells.fit(even, 16, k=20, coverage=0.995).n_probes
+
+
+def test_a_query_goes_on_until_its_cells_hold_enough_rows():
+    cells, queries = Cells(np.eye(3, dtype=np.float32), n_probes=1), np.array([[3.0, 1.0, 2.0], [1.0, 3.0, 2.0]])
+    counts, visited = cells.visits(queries, sizes=np.array([2, 50, 8]), least_rows=10)
+    assert (counts.tolist(), visited.tolist()) == ([2, 1], [0, 2, 1])
+
+
+def test_a_crowded_cell_is_split_and_an_unsampled_width_is_searched(spark):
+    vectors = topics(9)
+    vectors[::3] = vectors[0]
+    table = documents(spark, [*enumerate(vectors.tolist()), (-1, [1.0]), (-2, [2.0])], SCHEMA)
+    index = VectorIndex.build(table, shard_values=200 * 32, sample_values=100 * 32)
+    assert index.shards.agg(F.max("n_ids")).first()[0] < 250
+    assert index.shards.where("width = 1").first().centre == []
+    found = sorted(index.search(table.where("vec_id IN (-1, 0)"), 3).collect())
+    assert [(row.query_id, row.vec_id) for row in found] == [(-1, -2), (0, 3), (0, 6), (0, 9)]
+
+
 def test_the_index_measures_its_own_recall(spark):
     vectors = np.random.default_rng(3).integers(-2, 3, size=(1_200, 24)).astype(float)
     table = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
