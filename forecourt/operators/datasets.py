@@ -30,6 +30,11 @@ def per_dataset(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], D
     return stack({dataset: report(table) for dataset, table in tables.items()})
 
 
+def as_stacked(step: Callable[[DataFrame], DataFrame], table: DataFrame) -> DataFrame:
+    """Apply a step that wants a stacked table to any table. The rows of a plain one count as scoring rows."""
+    return step(table) if DATASET in table.columns else step(stack({SCORE: table})).drop(DATASET)
+
+
 def unstack(stacked: DataFrame, target: str) -> dict[str, DataFrame]:
     """The training table, and the scoring table without the target."""
     return {TRAIN: train_rows(stacked), SCORE: stacked.where(F.col(DATASET) == SCORE).drop(DATASET, target)}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import double_array, for_each, null_count, quoted
-from forecourt.operators.datasets import DATASET, TRAIN, train_rows
+from forecourt.operators.datasets import DATASET, TRAIN, as_stacked, train_rows
 from forecourt.operators.neighbours import DonorIndex
 from forecourt.operators.profile import COLUMN
 from forecourt.sources.store import Store
@@ -81,6 +81,10 @@ class NeighbourImputer:
             F.coalesce(neighbour_mean(self.weighted), F.lit(self.means)[F.col("slot")]).alias(FILLED),
         )
 
+    def transform(self, table: DataFrame) -> DataFrame:
+        """A stacked or plain table with its gaps filled, which turns ``columns`` into doubles."""
+        return as_stacked(lambda rows: apply_fills(rows, self.fills(rows), self.columns, self.id_column), table)
+
     def save(self, store: Store) -> None:
         """Store what ``load`` needs."""
         self.index.save(store)

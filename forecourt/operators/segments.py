@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +90,12 @@ class SegmentMerger:
         """Add ``merged_segment``, and for the rows that move the ``distance`` between the two segments."""
         return self.moves.attach(df).withColumn("merged_segment", F.coalesce("merged_segment", *self.moves.keys))
 
+    def relabel(self, df: DataFrame) -> DataFrame:
+        """Replace each row's label with its merged one, and add nothing."""
+        (segment,) = self.moves.keys
+        targets = replace(self.moves, table=self.moves.table.select(segment, F.col("merged_segment").alias("_merged")))
+        return targets.attach(df).withColumn(segment, F.coalesce("_merged", segment)).drop("_merged")
+
     def save(self, store: Store) -> None:
         """Store what ``load`` needs."""
         store.write("moves", self.moves.table)
