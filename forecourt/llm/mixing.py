@@ -53,17 +53,19 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = DEFAULT_SEED) ->
 
     Rows gain ``copy``, counted from 0, and ``shuffle_key``, by which the result is sorted. A source that
     ``rates`` lacks is left out. Texts, null or long, are passed on as they are. Draws depend on ``doc_id``
-    and ``text``, so repeated rows draw the same count and null ids do no harm. Other columns are passed on
-    unless a result replaces them, and no rows give no rows.
+    and ``text``, so null ids do no harm, and repeated rows draw the same count and keys: their copies lie side
+    by side. Other columns are passed on unless a result replaces them, and no rows give no rows.
     """
     distributions = Lookup.of(_poisson_tables(rates), ["source"])
     rows = distributions.attach(nest(docs, source=F.col("source"), identity=F.xxhash64("doc_id", "text")), "inner")
     draw = random_fraction("identity", "copies", seed)
     n_copies = F.col("least") + F.size(F.filter("cumulative", lambda probability: probability <= draw))
-    counted = rows.select("row", "identity", n_copies.alias("n_copies")).where("n_copies > 0")
+    # The row stays last below each explode. Spark loses track of the columns after a struct whose fields it prunes.
+    counted = rows.select("identity", n_copies.alias("n_copies"), "row").where("n_copies > 0")
 
     last = F.col("n_copies") - 1
-    batches = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK_ROW))))
+    firsts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK_ROW))
+    batches = counted.select("identity", "n_copies", F.explode(firsts).alias("first"), "row")
     if not distributions.table.where(F.col("rate") > COPIES_PER_TASK_ROW).isEmpty():
         # A tiny source that is to fill much of the mix would otherwise be multiplied by the few tasks that read it.
         n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
