@@ -3,13 +3,12 @@
 Each stage takes all that the one before kept. All but the last return the columns of ``documents``.
 Null, empty and other short texts end at the first stage, and repeated rows at the third. Long texts are
 treated whole, null ids and sources pass, and an empty corpus gives no sequences. Extra columns travel along
-up to the packing; one that is named like a result of an operator takes that result's values.
+unchanged up to the packing, whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import quoted
 from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.jobs import read_documents
 from forecourt.llm.line_dedup import drop_frequent_lines
@@ -18,6 +17,8 @@ from forecourt.llm.packing import interleave_sequences, pack_documents
 from forecourt.llm.quality import drop_low_quality
 from forecourt.llm.scratch import Scratch
 
+_READ_BY_STAGES = ("doc_id", "text", "source", "n_chars")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, as one does all null and empty texts."""
@@ -26,8 +27,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents have, and bring ``n_chars`` up to date. Every row stays."""
-    cleaned = drop_frequent_lines(docs, min_docs=10)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*map(quoted, docs.columns))
+    renamed = _with_neutral_names(docs)
+    cleaned = drop_frequent_lines(renamed, min_docs=10).withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.select(renamed.columns).toDF(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that evens out the sources. Copies keep their document's id and text, even if null."""
-    return mix_sources(docs, repetition_rates(docs, size=F.col("n_chars"))).select(*map(quoted, docs.columns))
+    renamed = _with_neutral_names(docs)
+    mixed = mix_sources(renamed, repetition_rates(renamed, size=F.col("n_chars")))
+    return mixed.select(renamed.columns).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.table(stage(spark, docs, sf_dir))
         # Packing stores its pieces, so its result no longer depends on the tables in between.
         return last_stage(spark, docs, sf_dir)
+
+
+def _with_neutral_names(docs: DataFrame) -> DataFrame:
+    """Number the columns that only travel along, so that no operator's result replaces one."""
+    names = (name if name.lower() in _READ_BY_STAGES else f"passed_{at}" for at, name in enumerate(docs.columns))
+    return docs.toDF(*names)

@@ -175,6 +175,16 @@ def test_the_later_stages_take_null_and_empty_texts_too(spark):
     assert bag((row.doc_id, row.length) for row in pieces) == bag((number, 1) for number in range(40))
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_boilerplate, corpus_pipeline.balance_sources])
+def test_stages_pass_on_columns_that_are_named_like_their_results(spark, stage):
+    extras = ("copy", "shuffle_key", "n_lines", "n_dropped", "passed_2")
+    docs = documents(spark, [(number, "same", "en", "web", 4) for number in range(20)], SCHEMA)
+    docs = docs.selectExpr("*", *(f"'{name}' AS {name}" for name in extras))
+    result = stage(spark, docs, "unused")
+    assert result.dtypes == docs.dtypes
+    assert set(bag(result.select(*extras).collect())) == {extras}
+
+
 def test_an_empty_corpus_passes_through_the_pipeline_and_leaves_no_table_behind(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(table_path(tmp_path, "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
