@@ -33,8 +33,8 @@ class Cells:
         centres = _spherical_kmeans(_directions(fitted), n_cells)
 
         k, candidates = min(k, len(fitted)), fitted / np.abs(fitted).max()
-        neighbours = np.vstack([np.argpartition(-scores, k - 1)[:, :k].copy() for scores in _scores(trials, candidates)])
-        places = np.vstack([np.argsort(_ranked(scores)) for scores in _scores(trials, centres)])
+        neighbours = np.vstack([np.argpartition(-part, k - 1)[:, :k].copy() for part in _scores(trials, candidates)])
+        places = np.vstack([np.argsort(_ranked(part)) for part in _scores(trials, centres)])
         needed = 1 + np.take_along_axis(places, _nearest(fitted, centres)[neighbours], axis=1)
         return cls(centres, int(np.quantile(needed, coverage, method="higher")))
 

@@ -121,7 +121,7 @@ class VectorIndex:
         asked = grid.attach(visits, "inner").withColumn("block", _own_part()).withColumn("shard", _each_of("n_shards"))
         offered = grid.attach(self.shards, "inner").withColumn("block", _each_of("n_parts"))
         keys, n_groups = [*_CELL, "shard", "block"], totals(grid.table, n=F.expr("sum(n_parts * n_shards)"))["n"]
-        asked, offered = (_spread_groups(side.drop("n_parts", "n_shards"), n_groups, *keys) for side in (asked, offered))
+        asked, offered = (_spread_groups(df.drop("n_parts", "n_shards"), n_groups, *keys) for df in (asked, offered))
         search = partial(_search_shard, k, finder)
         finds = asked.cogroup(offered).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         merged = finds.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
