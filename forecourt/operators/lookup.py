@@ -77,14 +77,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def spread_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_lane: int, salt: Column
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_lane: int, salt: Column, load: Column | int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``LANE`` to both tables, such that no pair of key and lane holds too many ``rows``.
 
     The rows of a hot key are dealt out over its lanes by ``salt``, and its partners are copied to
-    each lane. All other keys keep a single lane, so their partners are not copied.
+    each lane. All other keys keep a single lane, so their partners are not copied. Where rows
+    differ in the work that they cause, ``load`` says for how many each one counts.
     """
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane)
+    crowded = rows.groupBy(*keys).agg(F.sum(F.lit(load)).alias("count")).where(F.col("count") > rows_per_lane)
     hot = Lookup.of(crowded.select(*keys, F.ceil(F.col("count") / rows_per_lane).alias("_lanes")), keys)
     if not hot.n_bytes:
         return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
