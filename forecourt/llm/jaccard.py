@@ -7,6 +7,10 @@ suffix filter follows, and what is left is verified, once per pair.
 Large groups never turn into all their pairs. Documents with equal sets are one node. Each prefix shingle
 first pairs its documents with just a few hubs, which connects most of a group of near copies. A second
 join then tries every remaining pair that lies in two different components, so no connection is missed.
+
+Texts made from one template share prefix shingles without being similar enough, and so stay in different
+components. The second join deals such crowds into tiles and compares short bitmaps of the sets as its condition,
+so that their pairs are neither stored, shuffled nor verified.
 """
 
 import math
@@ -23,21 +27,31 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.blocks import BLOCK_BYTES, Block, Blocks
 from forecourt.llm.components import connected_components
-from forecourt.llm.kernels.buffers import distinct, offsets_of, run_heads, spread
+from forecourt.llm.kernels.buffers import bytes_of, distinct, offsets_of, run_heads, spread
 from forecourt.llm.kernels.messages import TALLY, Request, tally_request
-from forecourt.llm.kernels.overlap import share_at_least
+from forecourt.llm.kernels.overlap import BITMAP_WORDS, SortedSets, parity_bitmap, share_at_least
 from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.rows import nest, unnest
 from forecourt.llm.scratch import Scratch, stored
+from forecourt.llm.tiles import join_in_tiles
 from forecourt.operators.datasets import union_all
 from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
 from forecourt.runtime import small_table
 
 BLOCKS_PER_BUCKET = 4
 VISITORS_PER_LANE = 5_000
+PAIRS_PER_LANE = 500_000
 
-_SETS = "doc_id bigint, checksum bigint, size bigint, fingerprint binary, prefix array<bigint>, shared binary"
+_SETS = (
+    "doc_id bigint, checksum bigint, size bigint, fingerprint binary, "
+    "prefix array<bigint>, bitmap array<bigint>, shared binary"
+)
 _IDENTITY = ["doc_id", "checksum"]
+_CLASS = ["shingle", "root", "size", "rest"]
+_OTHER_CLASS = ["shingle", "other_root", "other_size", "other_rest"]
+
+# In a join each word of a bitmap is a column, which a condition reads several times faster than an array's entry.
+_BITS, _ALL_BITS, _ANY_BITS = ([f"{stem}_{word}" for word in range(BITMAP_WORDS)] for stem in ("bits", "all", "any"))
 
 
 def near_duplicate_groups(
@@ -55,7 +69,7 @@ def near_duplicate_groups(
     """
     with Scratch(docs.sparkSession) as scratch:
         sets = _Sets.of(scratch, docs, shingle_words, threshold, block_bytes)
-        tried = _verify(_filter_pairs(_pair_with_hubs(sets.postings), sets.ratio), sets)
+        tried = _verify(_filter_pairs(_pair_with_hubs(_postings(sets.distinct, sets.ratio)), sets.ratio), sets)
         roots = connected_components(tried.where("is_link").select("left", "right"))
 
         open_pairs = _filter_pairs(_pair_across_components(sets, roots), sets.ratio)
@@ -100,7 +114,7 @@ class _Sets:
     """The ordered shingle sets of a corpus.
 
     ``rows`` has every document as a ``node``, ``classes`` the first node of each distinct set that may have a
-    partner, ``distinct`` those nodes' rows, and ``postings`` a row for each shingle of their prefixes.
+    partner, and ``distinct`` those nodes' rows.
     """
 
     scratch: Scratch
@@ -109,7 +123,6 @@ class _Sets:
     rows: DataFrame
     classes: DataFrame
     distinct: DataFrame
-    postings: DataFrame
 
     @classmethod
     def of(cls, scratch: Scratch, docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> "_Sets":
@@ -132,13 +145,10 @@ class _Sets:
             .withColumn("node", F.col("first.node"))
         )
         firsts = rows.join(classes.select("node").hint("shuffle_hash"), "node", "left_semi")
-        representatives = scratch.table(firsts.select("node", "size", "prefix", "shared"))
-
-        n_shared = F.size("prefix") + _ceiling(F.col("size") * ratio.numerator, ratio.denominator) - 1
-        placed = representatives.select("node", "size", n_shared.alias("n_shared"), F.posexplode("prefix"))
-        postings = placed.selectExpr("col AS shingle", "node", "size", "n_shared - pos AS rest")
+        contents = "prefix", "bitmap", "shared"
+        representatives = scratch.table(firsts.select("node", "size", *contents))
         n_buckets = math.ceil(blocks.n_full_blocks / BLOCKS_PER_BUCKET) + 1
-        return cls(scratch, ratio, n_buckets, rows.drop("prefix", "shared"), classes, representatives, postings)
+        return cls(scratch, ratio, n_buckets, rows.drop(*contents), classes, representatives)
 
 
 def _shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,11 +181,11 @@ def _order_sets(block: Block, n: int, ratio: Fraction) -> pa.Table:
     prefix_lengths = n_shared + (-sizes * ratio.numerator) // ratio.denominator + 1
 
     bounds = offsets_of(sizes)
-    fingerprints, prefixes, shared = ([None] * len(sizes) for _ in range(3))
+    fingerprints, prefixes, bitmaps, shared = ([None] * len(sizes) for _ in range(4))
     for row in np.flatnonzero((prefix_lengths > 0) & (sizes > 0)):
         own = shingle[bounds[row] : bounds[row + 1]]
         ordered = np.sort(tokens[own])[-n_shared[row] :]
-        fingerprints[row] = xxhash.xxh3_128_digest(hashes[own])
+        fingerprints[row], bitmaps[row] = xxhash.xxh3_128_digest(hashes[own]), parity_bitmap(tokens[own])
         prefixes[row], shared[row] = ordered[: prefix_lengths[row]], ordered.tobytes()
     return pa.table(
         {
@@ -184,11 +194,19 @@ def _order_sets(block: Block, n: int, ratio: Fraction) -> pa.Table:
             "size": sizes,
             "fingerprint": pa.array(fingerprints, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
             "shared": pa.array(shared, pa.binary()),
         }
     )
 
 
+def _postings(sets: DataFrame, ratio: Fraction, *carried: str) -> DataFrame:
+    """A row for each ``shingle`` of each set's prefix, with the ``rest`` of its shingles from that one on."""
+    n_shared = F.size("prefix") + _ceiling(F.col("size") * ratio.numerator, ratio.denominator) - 1
+    placed = sets.select("node", "size", *carried, n_shared.alias("n_shared"), F.posexplode("prefix"))
+    return placed.selectExpr("col AS shingle", "node", "size", "n_shared - pos AS rest", *carried)
+
+
 def _pair_with_hubs(postings: DataFrame) -> DataFrame:
     """Pair the sets of each prefix shingle with its hub, the one in which the fewest rarer shingles precede it.
 
@@ -212,22 +230,37 @@ def _pair_with_hubs(postings: DataFrame) -> DataFrame:
 def _pair_across_components(sets: _Sets, roots: DataFrame) -> DataFrame:
     """Pair the sets that share a prefix shingle but no component, and pass the filters there.
 
-    The filters see only a set's size and position, so they are applied to whole classes of postings before any
-    two sets meet. The smaller set of a pair must have the shingle within a still shorter prefix.
+    Postings of one component, size and position form a class, known by the bits that all of its bitmaps have and
+    that any has. Whole classes are filtered before any two sets meet. The smaller set of a pair must have the
+    shingle within a still shorter prefix.
     """
     scratch, ratio = sets.scratch, sets.ratio
-    labelled = scratch.table(sets.postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    members = _contested_postings(sets, roots)
+    bounds = members.groupBy(_CLASS).agg(*map(F.bit_and, _BITS), *map(F.bit_or, _BITS))
+    classes = scratch.table(bounds.toDF(*_CLASS, *_ALL_BITS, *_ANY_BITS))
+    hosts = _as_other(classes.where(F.col("rest") >= _needed(2 * F.col("size"), ratio)))
+    is_larger = F.expr("size > other_size AND root != other_root OR size = other_size AND root > other_root")
+    may_link = is_larger & _passes_filters(ratio) & _passes_bitmap_filter(ratio, _ALL_BITS, _ANY_BITS)
+    fitting = join_in_tiles(classes, hosts, ["shingle"]).where(may_link).select(*_CLASS, *_OTHER_CLASS[1:])
+
+    seekers = scratch.table(Lookup.of(fitting, _CLASS).attach(members, "inner"))
+    pairs = join_in_tiles(seekers, _as_other(members), _OTHER_CLASS)
+    return pairs.where(_passes_bitmap_filter(ratio, _BITS, _BITS))
+
+
+def _contested_postings(sets: _Sets, roots: DataFrame) -> DataFrame:
+    """The postings of the shingles that several components have in a prefix, with their root and bitmap."""
+    words = (F.col("bitmap")[word].alias(name) for word, name in enumerate(_BITS))
+    rooted = sets.distinct.select("node", "size", "prefix", *words).join(roots, "node", "left")
+    labelled = sets.scratch.table(rooted.withColumn("root", F.coalesce("root", "node")))
+    postings = _postings(labelled, sets.ratio, "root", *_BITS)
     is_contested = (F.min("root") != F.max("root")).alias("is_contested")
-    contested = labelled.groupBy("shingle").agg(is_contested).where("is_contested").select("shingle")
-    members = scratch.table(Lookup.of(contested, ["shingle"]).attach(labelled, "left_semi"))
+    contested = postings.groupBy("shingle").agg(is_contested).where("is_contested").select("shingle")
+    return sets.scratch.table(Lookup.of(contested, ["shingle"]).attach(postings, "left_semi"))
 
-    as_other = {name: f"other_{name}" for name in ("node", "root", "size", "rest")}
-    classes = members.drop("node").distinct()
-    hosts = classes.where(F.col("rest") >= _needed(2 * F.col("size"), ratio)).withColumnsRenamed(as_other)
-    is_larger = F.expr("size > other_size AND root != other_root OR size = other_size AND root > other_root")
-    fitting = Lookup.of(hosts, ["shingle"]).attach(classes, "inner").where(is_larger & _passes_filters(ratio))
-    seekers = Lookup.of(fitting, classes.columns).attach(members, "inner")
-    return Lookup.of(seekers, hosts.columns).attach(members.withColumnsRenamed(as_other), "inner")
+
+def _as_other(postings: DataFrame) -> DataFrame:
+    return postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "shingle"})
 
 
 def _filter_pairs(matches: DataFrame, ratio: Fraction) -> DataFrame:
@@ -250,6 +283,16 @@ def _passes_filters(ratio: Fraction) -> Column:
     return lengths_fit & (F.least("rest", "other_rest") >= _needed(size + other_size, ratio))
 
 
+def _passes_bitmap_filter(ratio: Fraction, all_bits: list[str], any_bits: list[str]) -> Column:
+    """A bit that all sets of one side have, and none of the other, stands for a shingle that a pair does not share."""
+    n_unequal = sum(
+        F.expr(f"bit_count(({in_all} & ~other_{in_any}) | (other_{in_all} & ~{in_any}))")
+        for in_all, in_any in zip(all_bits, any_bits, strict=True)
+    )
+    summed_sizes = F.col("size") + F.col("other_size")
+    return n_unequal <= summed_sizes - 2 * _needed(summed_sizes, ratio)
+
+
 def _needed(summed_sizes: Column, ratio: Fraction) -> Column:
     """The least overlap with which two sets reach the threshold."""
     return _ceiling(summed_sizes * ratio.numerator, ratio.numerator + ratio.denominator)
@@ -258,7 +301,7 @@ def _needed(summed_sizes: Column, ratio: Fraction) -> Column:
 def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
     """Test each pair. A left set is sent once to each bucket of right sets, however many partners it has there.
 
-    A bucket with too many visitors, as that of a large group's hub is, is copied to several lanes.
+    A bucket with too many visitors or pairs, as that of a large group's hub has, is copied to several lanes.
     """
 
     def bucket_of(node: str) -> Column:
@@ -267,7 +310,8 @@ def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
     partners = F.collect_list(F.struct("right", "needed")).alias("partners")
     visits = sets.scratch.table(pairs.groupBy(F.col("left").alias("node"), bucket_of("right")).agg(partners))
     homes = sets.distinct.select(bucket_of("node"), "node", "shared").toDF("bucket", "resident", "resident_shared")
-    visits, homes = spread_hot_keys(visits, homes, ["bucket"], VISITORS_PER_LANE, F.xxhash64("node", "bucket"))
+    load = F.greatest(F.lit(1), F.size("partners") * (VISITORS_PER_LANE / PAIRS_PER_LANE))
+    visits, homes = spread_hot_keys(visits, homes, ["bucket"], VISITORS_PER_LANE, F.xxhash64("node", "bucket"), load)
     visitors = visits.hint("shuffle_hash").join(sets.distinct.select("node", "shared"), "node")
     meetings = visitors.groupBy("bucket", LANE).cogroup(homes.groupBy("bucket", LANE))
     return sets.scratch.table(meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean"))
@@ -276,20 +320,16 @@ def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
 def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """Compare whole sets: a pair that met at a hub may also share rarer shingles, whose hub was a third set."""
 
-    def tokens(shared: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(shared.as_buffer(), np.int64)
+    def sets_in(shared: pa.ChunkedArray) -> SortedSets:
+        data, n_bytes = bytes_of(shared)
+        return SortedSets.of(data.view(np.int64), n_bytes // 8)
 
-    row_of = {node: row for row, node in enumerate(residents["resident"].to_numpy().tolist())}
     partners = visitors["partners"].combine_chunks()
-    left_sets, right_sets = visitors["shared"], residents["resident_shared"]
-    owners, pairs = pc.list_parent_indices(partners), partners.flatten()
-    is_link = [
-        share_at_least(tokens(left_sets[owner]), tokens(right_sets[row_of[right]]), needed)
-        for owner, right, needed in zip(*(c.to_numpy() for c in (owners, *pairs.flatten())), strict=True)
-    ]
-    return pa.table(
-        {"left": visitors["node"].take(owners), "right": pairs.field("right"), "is_link": np.array(is_link, bool)}
-    )
+    owners, (right, needed) = pc.list_parent_indices(partners), partners.flatten().flatten()
+    left_sets = sets_in(visitors["shared"])[owners.to_numpy()]
+    right_sets = sets_in(residents["resident_shared"])[pc.index_in(right, residents["resident"]).to_numpy()]
+    is_link = share_at_least(left_sets, right_sets, needed.to_numpy())
+    return pa.table({"left": visitors["node"].take(owners), "right": right, "is_link": is_link})
 
 
 def _label_documents(sets: _Sets, roots: DataFrame) -> DataFrame:

@@ -1,25 +1,84 @@
-"""Deciding whether two sorted sets of integers share enough members."""
+"""Deciding, for many pairs at once, whether two sorted sets of integers share enough members."""
+
+from dataclasses import dataclass
 
 import numpy as np
 
+from forecourt.kernels.arrays import slices
+from forecourt.llm.kernels.buffers import offsets_of
+
+BITMAP_WORDS = 8
+
 _PROBES = 7
+_PAIRS_AT_ONCE = 2**12
+
+
+@dataclass(frozen=True)
+class SortedSets:
+    """Sets as sorted stretches of one array, none of them empty. Selecting some copies no members."""
+
+    members: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, members: np.ndarray, sizes: np.ndarray) -> "SortedSets":
+        """The sets that follow each other in ``members``."""
+        return cls(members, offsets_of(sizes)[:-1], sizes.astype(np.int64))
+
+    def __getitem__(self, chosen: slice | np.ndarray) -> "SortedSets":
+        return SortedSets(self.members, self.starts[chosen], self.sizes[chosen])
+
+    def whole(self, number: int) -> np.ndarray:
+        """All members of one set."""
+        start = self.starts[number]
+        return self.members[start : start + self.sizes[number]]
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """Each set's members at its row of ``places``. A place beyond the end gives the last member."""
+        return self.members[self.starts[:, None] + np.minimum(places, self.sizes[:, None] - 1)]
 
+    def count_below(self, values: np.ndarray) -> np.ndarray:
+        """How many members of each set are less than each of its row of ``values``, by one joint binary search."""
+        counts = np.zeros(values.shape, np.int64)
+        for power in reversed(range(int(self.sizes.max()).bit_length())):
+            counts += (self.at(counts + 2**power - 1) < values) * 2**power
+        return np.minimum(counts, self.sizes[:, None])
 
-def least_difference(left: np.ndarray, right: np.ndarray) -> int:
-    """A lower bound on the members that only one set has: the suffix filter of Xiao et al. (2008).
 
-    A few members of ``left`` cut both sets into ranges. Ranges of unequal size must differ by that much.
+def parity_bitmap(members: np.ndarray) -> np.ndarray:
+    """A few words in which each of a set's hashed members flips one bit (Sandes et al. 2020).
+
+    Common members flip the same bits. So at least as many members belong to only one of two sets as their bitmaps
+    have unequal bits.
+    """
+    n_bits = 64 * BITMAP_WORDS
+    return np.packbits(np.bincount(members % n_bits, minlength=n_bits) & 1).view(np.int64)
+
+
+def least_difference(left: SortedSets, right: SortedSets) -> np.ndarray:
+    """Per pair, a lower bound on the members that only one set has: the suffix filter of Xiao et al. (2008).
+
+    A few members of the left set cut both sets into ranges. Ranges of unequal size must differ by that much.
     """
-    stride = len(left) // (_PROBES + 1) + 1
-    cuts = np.arange(stride - 1, len(left), stride)
-    before, after = right.searchsorted(left[cuts], "left"), right.searchsorted(left[cuts], "right")
-    left_sizes = np.append(cuts, len(left)) - np.append(0, cuts + 1)
-    right_sizes = np.append(before, len(right)) - np.append(0, after)
-    return int(np.abs(left_sizes - right_sizes).sum() + np.count_nonzero(before == after))
-
-
-def share_at_least(left: np.ndarray, right: np.ndarray, needed: int) -> bool:
-    """Whether the sets have ``needed`` members in common. They are intersected only if the suffix filter allows."""
-    if least_difference(left, right) > len(left) + len(right) - 2 * needed:
-        return False
-    return np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left) >= needed
+    probes = left.at(left.sizes[:, None] * np.arange(1, _PROBES + 1) // (_PROBES + 1))
+
+    def range_sizes(sets: SortedSets) -> np.ndarray:
+        """Each probe is a range of its own, unless it repeats the one before, as it may in a small set."""
+        below = sets.count_below(probes)
+        up_to = below + (sets.at(below) == probes)
+        borders = np.maximum.accumulate(np.stack([below, up_to], axis=2).reshape(len(probes), -1), axis=1)
+        return np.diff(borders, axis=1, prepend=0, append=sets.sizes[:, None])
+
+    return np.abs(range_sizes(left) - range_sizes(right)).sum(axis=1)
+
+
+def share_at_least(left: SortedSets, right: SortedSets, needed: np.ndarray) -> np.ndarray:
+    """Whether each pair has ``needed`` members in common. It is intersected only if the suffix filter allows."""
+    allowed, suffices = left.sizes + right.sizes - 2 * needed, np.zeros(len(needed), bool)
+    for part in slices(len(needed), _PAIRS_AT_ONCE):
+        suffices[part] = least_difference(left[part], right[part]) <= allowed[part]
+    for pair in np.flatnonzero(suffices):
+        own, other = left.whole(pair), right.whole(pair)
+        suffices[pair] = np.count_nonzero(other.take(other.searchsorted(own), mode="clip") == own) >= needed[pair]
+    return suffices

@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import jaccard
+from forecourt.llm import jaccard, tiles
 from forecourt.llm.components import connected_components
 from forecourt.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from forecourt.llm.kernels.overlap import least_difference, share_at_least
+from forecourt.llm.kernels.overlap import SortedSets, least_difference, parity_bitmap, share_at_least
 from forecourt.runtime import small_table
 from tests.llm.corpus import bag, documents, lower, odd_rows, prose, words_of
 
@@ -50,6 +50,29 @@ def drifting_copies(rng, n_families):
     return list(enumerate(texts))
 
 
+def filled_forms(rng, n_texts, n_fields=12, n_choices=4):
+    """Made-up texts from one template, whose fields take so few values that every shingle is a common one."""
+    fixed = [" ".join(f"fixed{field}x{word}" for word in range(11)) for field in range(n_fields)]
+    return [
+        (number, " ".join(f"value{field}x{rng.randrange(n_choices)} {words}" for field, words in enumerate(fixed)))
+        for number in range(n_texts)
+    ]
+
+
+@pytest.fixture
+def n_verified(monkeypatch):
+    """A list that gains the number of pairs of every verification."""
+    counts = []
+
+    def counting_verify(pairs, sets, verify=jaccard._verify):
+        tried = verify(pairs, sets)
+        counts.append(tried.count())
+        return tried
+
+    monkeypatch.setattr(jaccard, "_verify", counting_verify)
+    return counts
+
+
 @pytest.mark.parametrize(("session", "n", "threshold"), [("spark", 4, 0.85), ("shuffling_spark", 1, 0.2)])
 def test_groups_match_all_pairs(request, session, n, threshold):
     rows = drifting_copies(random.Random(n), 40) + odd_rows()
@@ -93,23 +116,31 @@ def test_a_pair_is_linked_when_a_third_text_is_the_hub_of_its_rarest_shingle(spa
     assert bag(found) == bag(all_pairs_groups(rows, 4, 0.85))
 
 
-def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
-    rng, n_verified, verify = random.Random(3), [], jaccard._verify
-    words = prose(rng, 200).split()
+def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch, n_verified):
+    words = prose(random.Random(3), 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]])) for n in range(1_500)]
     rows += [(1_500 + n, f"{' '.join(words)} own{n}") for n in range(500)] + [(-1, " ".join(words[:150]))]
 
-    def counting_verify(pairs, *others):
-        n_verified.append(pairs.count())
-        return verify(pairs, *others)
-
-    monkeypatch.setattr(jaccard, "_verify", counting_verify)
     monkeypatch.setattr(jaccard, "VISITORS_PER_LANE", 50)
     groups = near_duplicate_groups(documents(spark, rows))
     assert bag(groups.select("component_id").collect()) == {(0,): 2_000, (-1,): 1}
     assert sum(n_verified) < 20 * len(rows)
 
 
+def test_templated_texts_lose_no_link_and_few_of_their_pairs_are_verified(spark, monkeypatch, n_verified):
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 40)
+    monkeypatch.setattr(jaccard, "PAIRS_PER_LANE", 500)
+    rows = filled_forms(random.Random(5), 600)
+    wanted = all_pairs_groups(rows, 4, 0.85)
+    assert 10 < sum(size > 1 for *_, size in wanted) < len(rows) / 2
+
+    groups = near_duplicate_groups(documents(spark, rows), 4, 0.85)
+    assert bag(groups.select("doc_id", "n_shingles", "component_id", "component_size").collect()) == bag(wanted)
+    with_hubs, across_components = n_verified
+    assert with_hubs < 20 * len(rows)
+    assert 0 < across_components < len(rows)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, odd_rows())
     kept = drop_near_duplicates(docs)
@@ -129,10 +160,28 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1_001, 1_050), 2_000], 1_000)
 
 
+def sorted_sets(sets):
+    return SortedSets.of(np.concatenate([sorted(own) for own in sets]), np.array([len(own) for own in sets]))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.sets(st.integers(0, 60), min_size=1)] * 2), min_size=1, max_size=5))
+def test_the_suffix_filter_never_overstates_a_difference(pairs):
+    sides = [sorted_sets(side) for side in zip(*pairs, strict=True)]
+    for (left, right), bound in zip(pairs, least_difference(*sides), strict=True):
+        assert abs(len(left) - len(right)) <= bound <= len(left ^ right)
+    overlaps = np.array([len(left & right) for left, right in pairs])
+    assert share_at_least(*sides, overlaps).all()
+    assert not share_at_least(*sides, overlaps + 1).any()
+
+
+def test_the_suffix_filter_tells_apart_sets_of_equal_size():
+    assert least_difference(sorted_sets([range(80)]), sorted_sets([range(40, 120)]))[0] > 60
+
+
 @settings(deadline=None)
-@given(*[st.sets(st.integers(0, 60), min_size=1)] * 2)
-def test_the_suffix_filter_never_overstates_a_difference(left, right):
-    arrays = np.array(sorted(left)), np.array(sorted(right))
-    assert abs(len(left) - len(right)) <= least_difference(*arrays) <= len(left ^ right)
-    assert share_at_least(*arrays, len(left & right))
-    assert not share_at_least(*arrays, len(left & right) + 1)
+@given(*[st.sets(st.integers(0, 2**63 - 1) | st.integers(0, 1_100))] * 3)
+def test_bitmaps_never_overstate_a_difference(common, some, others):
+    left, right = common | some, common | others
+    own, other = (parity_bitmap(np.array(list(members), np.int64)) for members in (left, right))
+    assert len(left ^ right) % 2 <= np.bitwise_count((own ^ other).view(np.uint64)).sum() <= len(left ^ right)
