@@ -4,11 +4,15 @@ A sink works through the files that have arrived and then returns. Its progress
 beside its table, so calling it again, after new files or after a crash, carries on where it was.
 """
 
+from collections.abc import Callable
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.operators.schema import nan_to_null
-from forecourt.runtime import temporary_setting
+from forecourt.operators.upsert import CurrentTable, newest_versions
+from forecourt.runtime import as_parquet, small_table, temporary_setting
 from forecourt.sources.store import Store
 from forecourt.sources.tables import SCHEMAS, table_path
 
@@ -21,6 +25,9 @@ MAX_FILE_AGE = "36500d"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Work on the rows of one batch, which may run Spark jobs of its own.
+BatchStep = Callable[[DataFrame], DataFrame]
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, with its declared schema."""
@@ -37,6 +44,38 @@ def append_to_table(stream: DataFrame, store: Store, name: str) -> DataFrame:
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
+def append_by_batch(stream: DataFrame, step: BatchStep, schema: str, store: Store, name: str) -> DataFrame:
+    """Append what ``step`` makes of each batch to a Parquet table of the given ``schema``, and return that table.
+
+    A batch is stored whole or not at all, under its number. One that comes again is not worked on again.
+    """
+    batches, batch_name = store.folder(name), "batch_{:06d}".format
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not batches.has(batch_name(batch_id)):
+            batches.write(batch_name(batch_id), step(batch))
+
+    _catch_up(stream.writeStream.foreachBatch(append), store, name)
+    paths = [batches.path(stored) for stored in takewhile(batches.has, map(batch_name, count()))]
+    return store.spark.read.schema(schema).parquet(*paths) if paths else small_table(store.spark, [], schema)
+
+
+def keep_current(versions: DataFrame, step: BatchStep, table: CurrentTable) -> DataFrame:
+    """Merge what ``step`` makes of the arriving versions of records into an existing table, and return that table.
+
+    The step sees only the versions that beat the stored ones. The table is thus all the state that repeats, late
+    versions and a batch that is run twice need, and it grows with the records rather than with their versions.
+    """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        news = as_parquet(table.news(newest_versions(batch, table.key, table.recency)).drop("outcome"))
+        if not news.isEmpty():
+            table.merge(as_parquet(step(news)))
+
+    _catch_up(versions.writeStream.foreachBatch(merge), table.store, "merges")
+    return table.read()
+
+
 def keep_summary(aggregation: DataFrame, store: Store, name: str) -> DataFrame:
     """Store a streaming aggregation after each batch, and return its current version.
 
