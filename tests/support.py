@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.tables import table_path
 
@@ -54,6 +54,11 @@ def started_together(work: Callable, keys: Iterable[Hashable]) -> Iterator[dict[
         pool.shutdown(cancel_futures=True)
 
 
+def cached_tables(spark: SparkSession) -> set[int]:
+    """The ids of all that the executors are told to keep."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
