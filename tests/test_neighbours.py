@@ -1,3 +1,5 @@
+import gc
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -46,6 +48,22 @@ def test_block_search_matches_brute_force(seed):
         assert chosen[request][np.isfinite(best[request])].tolist() == brute_force(points[row], slot, donors)
 
 
+def test_a_searched_block_is_freed_without_a_garbage_collection():
+    donors = np.random.default_rng(0).random((20_000, 8))
+    asked = donors[:50], np.zeros(50, dtype=int), np.full(50, np.inf)
+    nearest_in_block(*asked, donors, K, 1.0)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        for _ in range(5):
+            nearest_in_block(*asked, donors, K, 1.0)
+        n_held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert n_held < donors.nbytes
+
+
 def test_regions_out_of_reach_are_not_visited():
     points = np.random.default_rng(0).random((10_000, 2))
     tree, regions = split_space(points, 100, useful=np.array([True, True]))
