@@ -1,6 +1,7 @@
 import gc
 import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from forecourt.listings import VEHICLE_FEATURES
 from forecourt.operators import blocks, neighbours
 from forecourt.operators.neighbours import DonorIndex
 from forecourt.plans.imputation import approx_knn_fill
-from tests.support import gappy_distances, read_pandas, rows_of
+from tests.support import cached_tables, gappy_distances, read_pandas, rows_of
 
 K = 4
 DONORS = "space bigint, donor_id bigint, point array<double>"
@@ -104,6 +105,36 @@ def test_join_matches_brute_force(request, monkeypatch, session, sample_rows, fe
     assert rows_of(answered.select("space", "row", "slot", "neighbours.donor_id")) == expected
 
 
+@pytest.mark.parametrize(
+    ("session", "few_requests"),
+    [("spark", 10_000), ("spark", 0), ("shuffling_spark", 0)],
+    ids=["plain", "crowded blocks", "no broadcasts"],
+)
+def test_many_donors_are_read_once_per_search_and_stay_exact(request, monkeypatch, session, few_requests):
+    spark = request.getfixturevalue(session)
+    monkeypatch.setattr(neighbours, "FEW_DONORS", 0)
+    monkeypatch.setattr(neighbours, "FEW_REQUESTS", few_requests)
+    donors, points = gappy_points(600, 1), gappy_points(300, 3)
+    table = spark.createDataFrame([(0, number, as_list(point)) for number, point in enumerate(donors)], DONORS)
+    index = DonorIndex.build(table, K, demand={}, block_rows=20)
+    n_contenders = sum(min(n, K) for n in Counter(tuple(as_list(point)) for point in donors).values())
+    assert index.n_donors == index.donors.count() == n_contenders
+
+    n_read, before = spark.sparkContext.accumulator(0), cached_tables(spark)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    asked = [(0, int(row), int(slot), as_list(points[row])) for row, slot in np.argwhere(np.isnan(points))]
+    counted = replace(index, donors=index.donors.mapInArrow(counting, index.donors.schema))
+    answered = counted.search(spark.createDataFrame(asked, REQUESTS))
+    expected = [(row, slot, brute_force(points[row], slot, donors) or None) for _, row, slot, _ in asked]
+    assert rows_of(answered.select("row", "slot", "neighbours.donor_id")) == expected
+    assert n_read.value == n_contenders and cached_tables(spark) <= before
+
+
 def test_a_saved_index_is_exact_and_opens_only_the_blocks_that_it_visits(spark, store):
     donors = np.random.default_rng(4).random((2_000, 3)) * [1_000, 5, 1]
     table = spark.createDataFrame([(0, number, as_list(point)) for number, point in enumerate(donors)], DONORS)
