@@ -32,7 +32,7 @@ from forecourt.llm.kernels.messages import TALLY, Request, tally_request
 from forecourt.llm.kernels.overlap import BITMAP_WORDS, SortedSets, parity_bitmap, share_at_least
 from forecourt.llm.kernels.words import WordStream, encode_words
 from forecourt.llm.rows import nest, unnest
-from forecourt.llm.scratch import Scratch, stored
+from forecourt.llm.scratch import Scratch, small_batches, stored
 from forecourt.llm.tiles import join_in_tiles
 from forecourt.operators.datasets import union_all
 from forecourt.operators.lookup import LANE, Lookup, spread_hot_keys
@@ -314,7 +314,8 @@ def _verify(pairs: DataFrame, sets: _Sets) -> DataFrame:
     visits, homes = spread_hot_keys(visits, homes, ["bucket"], VISITORS_PER_LANE, F.xxhash64("node", "bucket"), load)
     visitors = visits.hint("shuffle_hash").join(sets.distinct.select("node", "shared"), "node")
     meetings = visitors.groupBy("bucket", LANE).cogroup(homes.groupBy("bucket", LANE))
-    return sets.scratch.table(meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean"))
+    with small_batches(pairs.sparkSession):
+        return sets.scratch.table(meetings.applyInArrow(_verify_bucket, "left bigint, right bigint, is_link boolean"))
 
 
 def _verify_bucket(visitors: pa.Table, residents: pa.Table) -> pa.Table:

@@ -1,6 +1,6 @@
 """Flat arrays: cutting texts into blocks, runs and ranges, hashing and compression."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,19 @@ import zstandard
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(task: Task) -> Task:
+    """The same task, which ends by handing freed memory back. A reused worker would keep it through all later jobs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     """Regroup rows into tables whose ``text`` takes about ``n_bytes``. No row is ever cut."""

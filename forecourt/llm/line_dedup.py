@@ -23,10 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.kernels.buffers import spread, text_blocks
+from forecourt.llm.kernels.buffers import releasing_memory, spread, text_blocks
 from forecourt.llm.kernels.cuckoo import CuckooFilter, FilterBank
 from forecourt.llm.rows import nest, unnest
-from forecourt.llm.scratch import Scratch, stored, totals
+from forecourt.llm.scratch import Scratch, small_batches, stored, totals
 from forecourt.operators.datasets import union_all
 from forecourt.operators.lookup import Lookup, total_bytes
 from forecourt.runtime import small_table
@@ -104,7 +104,7 @@ class LineIndex:
         Every row stays, even if no line does, and a null text stays null. Texts may be of any length, and ids
         null or repeated. Other columns are passed on unless a result replaces them; no rows give no rows.
         """
-        with Scratch(docs.sparkSession) as scratch:
+        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
             sieve = self._sieve()
             lines = scratch.table(_digest_lines(docs, sieve))
             probable = lines.select(*_DIGEST).distinct()
@@ -146,7 +146,8 @@ class LineIndex:
         return cls(layers, parts.read("filters"), manifest["min_docs"], manifest["n_shards"])
 
     def _update(self, docs: DataFrame, sign: int) -> "LineIndex":
-        new = Layer.of(_digest_lines(docs).where("is_first_in_text").withColumn("n_docs", F.lit(sign)))
+        with small_batches(docs.sparkSession):
+            new = Layer.of(_digest_lines(docs).where("is_first_in_text").withColumn("n_docs", F.lit(sign)))
         known = _summed(_changes_in(self.layers).join(new.changes, _DIGEST, "left_semi")).toDF(*_DIGEST, "before")
         touched = new.changes.join(known, _DIGEST, "left")
         before = F.coalesce("before", F.lit(0))
@@ -230,7 +231,7 @@ def _digest_lines(docs: DataFrame, sieve: _Sieve | None = None) -> DataFrame:
             columns = [*rows.select(_IDENTITY).take(row).columns, line, high, low, np.isin(np.arange(len(row)), firsts)]
             yield from pa.table(columns, [*_IDENTITY, "line", *_DIGEST, "is_first_in_text"]).to_batches()
 
-    return docs.select("doc_id", "text").withColumns(_identity()).mapInArrow(digest, _LINES)
+    return docs.select("doc_id", "text").withColumns(_identity()).mapInArrow(releasing_memory(digest), _LINES)
 
 
 def _add_keys(lines: pa.Table, old: pa.Table) -> pa.Table:

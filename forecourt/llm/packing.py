@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.kernels.bins import Placement, plan_bins
-from forecourt.llm.kernels.buffers import binary_column, offsets_of, spread, text_blocks
+from forecourt.llm.kernels.buffers import binary_column, offsets_of, releasing_memory, spread, text_blocks
 from forecourt.llm.kernels.tokens import TokenEncoder
-from forecourt.llm.scratch import stored, totals
+from forecourt.llm.scratch import small_batches, stored, totals
 from forecourt.operators.lookup import Lookup
 from forecourt.runtime import collect_bounded, small_table
 
@@ -128,4 +128,5 @@ def _cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return stored(texts.mapInArrow(cut, _PIECES).withColumn("task", F.spark_partition_id()))
+    with small_batches(docs.sparkSession):
+        return stored(texts.mapInArrow(releasing_memory(cut), _PIECES).withColumn("task", F.spark_partition_id()))
