@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from forecourt.plans import clustering, explanation, pricing, refined
+from forecourt.plans.steps import stages
 from forecourt.runtime import temporary_setting
 from tests.support import Stopped
 
@@ -36,6 +38,30 @@ def test_a_setting_is_restored_by_the_last_of_overlapping_blocks(spark, before):
     assert session.conf.get(SETTING, None) == before
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        pricing.final_table_price_model,
+        pricing.per_segment_price_models,
+        explanation.feature_importance_ranking,
+        clustering.fixed_k_cluster_quality,
+        refined.compare_refined_tables,
+    ],
+)
+def test_wide_features_are_derived_in_methods_that_the_jvm_compiles(spark, small_dir, monkeypatch, job):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+
+    def stop(*_):
+        limits.append(int(spark.conf.get(setting)))
+        raise Stopped
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(stages.Preparation, "fit", stop)
+    with pytest.raises(Stopped):
+        job(spark, small_dir)
+    assert max(limits) <= 8_000 and spark.conf.get(setting) == before
+
+
 def test_intermediate_tables_end_with_the_application_and_outputs_stay(tmp_path):
     # The JVM shares the captured pipes, so the call returns only when it has ended too.
     command = [sys.executable, "-c", STORE_A_TABLE_AND_AN_OUTPUT, tmp_path]
