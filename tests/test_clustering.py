@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from forecourt.kernels.centres import Survey, descend
+from forecourt.kernels.centres import Block, Survey, descend
 from forecourt.listings import ANCHORS, CODES_WITH_GAPS
 from forecourt.operators import segments, silhouette
 from forecourt.operators.kmeans import KMeans, clearest
@@ -78,6 +78,21 @@ def test_steps_on_the_frontier_alone_are_plain_lloyd_steps(seed):
     assert totals[:, 1].sum() == pytest.approx(squared_distances(points, centres).min(axis=1).sum())
 
 
+@pytest.mark.parametrize("k", [1, 2, 7])
+def test_one_layout_of_a_block_measures_any_centres_as_directly(k):
+    points = np.random.default_rng(k).normal(size=(900, 5)) + 1_000
+    points[600:] += 10_000
+    block = Block(points)
+    for centres in (points[::130][:k], points[::-130][:k], points[[5] * k]):
+        direct = squared_distances(points, centres)
+        ordered = np.sort(np.column_stack([direct, np.full(len(points), np.inf)]))
+        labels, least, second = block.two_nearest(centres)
+        np.testing.assert_array_equal(labels, direct.argmin(axis=1))
+        np.testing.assert_allclose(least, ordered[:, 0], rtol=1e-9)
+        np.testing.assert_allclose(second, ordered[:, 1], rtol=1e-9, atol=1e-5)
+        np.testing.assert_array_equal(block.least_squares(centres), least)
+
+
 def test_bounds_save_most_scans_and_change_no_start(spark, monkeypatch):
     points, settings = point_table(spark, np.random.default_rng(0).normal(size=(3_000, 4))), KMeans(starts=4)
     bounded = settings.fit(points, "id", 5)
