@@ -3,11 +3,14 @@ import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.kernels.arrays import from_matrix
 from forecourt.kernels.nearest import nearest_in_block
 from forecourt.kernels.regions import split_space, within_reach
 from forecourt.listings import VEHICLE_FEATURES
@@ -65,6 +68,26 @@ def test_a_searched_block_is_freed_without_a_garbage_collection():
     assert n_held < donors.nbytes
 
 
+def test_routing_takes_no_more_memory_for_more_requests():
+    points = np.random.default_rng(0).random((10_000, 30))
+    tree, regions = split_space(points, 2_500, useful=np.ones(30, dtype=bool))
+    layout = blocks.BlockLayout([0], SimpleNamespace(value={0: {None: (tree, np.arange(len(regions) + 1))}}))
+    route = layout.further_visits(SimpleNamespace(mapInArrow=lambda task, _: task, schema=None), 1.0)
+    address = dict.fromkeys(["view", "space", "block"], np.zeros(len(points), dtype=np.int64))
+    batch = pa.record_batch(address | {"point": from_matrix(points), "radius": np.full(len(points), np.inf)})
+
+    def peak_bytes(n_batches):
+        tracemalloc.start()
+        try:
+            n_visits = sum(visits.num_rows for visits in route([batch] * n_batches))
+            assert n_visits == n_batches * len(points) * (len(regions) - 1)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(10) < 1.5 * peak_bytes(2)
+
+
 def test_regions_out_of_reach_are_not_visited():
     points = np.random.default_rng(0).random((10_000, 2))
     tree, regions = split_space(points, 100, useful=np.array([True, True]))
