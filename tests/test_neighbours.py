@@ -80,6 +80,26 @@ def test_a_search_within_a_radius_computes_one_number_per_pair():
     assert peak_bytes(lambda: nearest_in_block(*asked, donors, K, 1.0)) < 2 * 170 * 380 * donors.itemsize
 
 
+def test_cutting_a_block_into_regions_does_not_copy_it():
+    donors = np.random.default_rng(0).random((20_000, 23))
+    assert peak_bytes(lambda: split_space(donors, 2_000, useful=np.arange(23) > 0)) < donors.nbytes / 3
+
+
+def test_a_block_of_unordered_donors_is_searched_with_a_single_copy():
+    random = np.random.default_rng(0)
+    points, ids = random.integers(0, 2, (30_000, 23)).astype(float), random.permutation(30_000)
+    table = pa.table({"donor_id": ids, "point": from_matrix(points[ids])})
+    donors = pa.Table.from_batches(table.to_batches(max_chunksize=7_000))
+    visitors = pa.table({"slot": [0] * 5, "radius": [np.inf] * 5, "point": from_matrix(points[:5])})
+
+    def search():
+        return neighbours._search_block(visitors, donors, K, 1.0)["finds"].to_pylist()
+
+    found = [[find["donor_id"] for find in finds] for finds in search()]
+    assert found == [brute_force(point, 0, points) for point in points[:5]]
+    assert peak_bytes(search) < 2 * points.nbytes
+
+
 def test_a_searched_block_is_freed_without_a_garbage_collection():
     donors = np.random.default_rng(0).random((20_000, 8))
     asked = donors[:50], np.zeros(50, dtype=int), np.full(50, np.inf)
