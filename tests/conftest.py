@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from forecourt.operators.lookup import BROADCAST_SETTING
+from forecourt.operators.lookup import BROADCAST_SETTING, Lookup
 from forecourt.runtime import CHECKPOINT_SETTING, session_builder
 from forecourt.sources.store import Store
 from tests.made_up import write_awkward_tables
@@ -86,3 +86,16 @@ def grown_trees(monkeypatch):
 
     monkeypatch.setattr(DecisionTreeRegressor, "fit", counting)
     return grown
+
+
+@pytest.fixture
+def looked_up(monkeypatch):
+    """A list that gains the number of rows of every table that is joined to a lookup."""
+    sizes = []
+
+    def counting(lookup, rows, *args, attach=Lookup.attach, **options):
+        sizes.append(rows.count())
+        return attach(lookup, rows, *args, **options)
+
+    monkeypatch.setattr(Lookup, "attach", counting)
+    return sizes

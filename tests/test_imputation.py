@@ -58,3 +58,14 @@ def test_text_strategy_follows_the_rate_of_gaps(spark):
     table = spark.createDataFrame([*rows, ("score", 11, None)], "dataset string, segment bigint, text string")
     fills = IMPUTER.with_text_fill(table, "text").select("segment", "missing_rate", "filled_text").distinct()
     assert rows_of(fills) == [(5, 0.5, "a"), (6, 0.6, "Unknown"), (10, 1.0, None), (11, None, None)]
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_medians_are_learned_without_a_join_for_every_cell(request, looked_up, session):
+    gaps = {"a": "0, 1", "b": "2", "c": "3"}
+    columns = (f"IF(id IN ({ids}), NULL, id) AS {name}" for name, ids in gaps.items())
+    table = request.getfixturevalue(session).range(100)
+    table = table.selectExpr("'train' AS dataset", "id", "id % 2 AS segment", *columns)
+    medians = IMPUTER.fit(table, list(gaps), for_any_gap=False).medians.table
+    assert rows_of(medians) == [(0, "a", 50.0), (0, "b", 50.0), (1, "a", 51.0), (1, "c", 51.0)]
+    assert max(looked_up) <= 100

@@ -7,7 +7,7 @@ import pytest
 from forecourt.listings import MEASUREMENTS
 from forecourt.operators.correlation import correlation_matrix
 from forecourt.operators.distributions import histograms, normal_probability_plot
-from forecourt.operators.outliers import Fences, outlier_impact, outlying_cells
+from forecourt.operators.outliers import Fences, outlier_counts, outlier_impact, outlying_cells
 from forecourt.plans.clustering import principal_component_map
 from forecourt.plans.exploration import SKETCHED_QUANTILES, approx_column_profile, price_normal_qq
 from forecourt.plans.quality import approx_outlier_fences
@@ -114,3 +114,22 @@ def test_constant_column_has_no_outliers(spark):
     assert outlying_cells(table, ["x"], "id").collect() == []
     impact = outlier_impact(table, Fences.fit(table, "x"), "y").select("row_group", "n_rows", "r_target", "target_gap")
     assert rows_of(impact) == [("all", 49, None, 0.0), ("normal", 49, None, 0.0), ("outlier", 0, 0.0, None)]
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_outliers_are_counted_without_a_join_for_every_cell(request, looked_up, session):
+    values = pd.DataFrame(np.random.default_rng(0).standard_t(3, (2_000, 4)), columns=list("dcba")).assign(e=1.0)
+    groups = np.arange(2_000) % 2
+    table = request.getfixturevalue(session).createDataFrame(values.assign(g=groups))
+    table = table.selectExpr(*values, "double(NULL) AS empty", "nullif(g, 0) AS g")
+    counts = outlier_counts(table, [*values, "empty"], ["g"])
+    found = {(row.g, row.column_name): (row.n_below, row.n_above, row.n_zscore) for row in counts.collect()}
+
+    expected = {(group, "empty"): (0, 0, 0) for group in (None, 1)}
+    for group, members in values.groupby(groups):
+        for name, x in members.items():
+            q1, q3 = x.quantile([0.25, 0.75])
+            breaches = x < q1 - 1.5 * (q3 - q1), x > q3 + 1.5 * (q3 - q1), abs(x - x.mean()) > 3 * x.std(ddof=0)
+            expected[group or None, name] = tuple(map(sum, breaches))
+    assert found == expected
+    assert max(looked_up) <= len(values)
