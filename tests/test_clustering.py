@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from forecourt.kernels.centres import Block, Survey, descend
+from forecourt.kernels.distances import _runs, _sums
 from forecourt.listings import ANCHORS, CODES_WITH_GAPS
 from forecourt.operators import segments, silhouette
 from forecourt.operators.kmeans import KMeans, clearest
@@ -177,6 +178,22 @@ def test_eleven_labellings_share_one_pass_and_match_brute_force(spark, monkeypat
     assert silhouette.overall_silhouettes(table, n_labels) == expected
 
 
+@pytest.mark.parametrize("arranged", [np.sort, np.asarray])
+def test_distance_sums_over_packed_weights_match_brute_force(arranged):
+    random = np.random.default_rng(0)
+    left, right = random.normal(size=(300, 6)), random.normal(size=(1_100, 6))
+    left_weights, right_weights = (
+        np.eye(3)[arranged(random.choice(3, n, p=[0.6, 0.3, 0.1]))] * random.integers(1, 4, (n, 1))
+        for n in (len(left), len(right))
+    )
+    direct = np.sqrt(squared_distances(left, right))
+
+    from_left, from_right = _sums(left, left_weights, right, right_weights)
+    np.testing.assert_allclose(from_left, direct @ right_weights, rtol=1e-12)
+    np.testing.assert_allclose(from_right, direct.T @ left_weights, rtol=1e-12)
+    assert [weights.flags.c_contiguous for *_, weights in _runs(right_weights, 512)] == [True] * 3
+
+
 def test_single_segment_has_no_silhouette(spark):
     table = point_table(spark, [[0], [1], [2]], [4, 4, None])
     assert rows_of(silhouette.exact_silhouettes(table, "segment")) == [(4, 2, None, None)]
